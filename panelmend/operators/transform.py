@@ -1,0 +1,73 @@
+"""Applying your own function to each entity's column."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from panelmend.operators.panel import Aggregate, Panel, helper_name, next_of, previous_of
+from panelmend.operators.statistics import median_of, mode_of, with_medians, with_modes
+
+
+@dataclass
+class History:
+    """What a function can ask about the history that a row belongs to. Every answer is exact for hot keys too."""
+
+    panel: Panel
+
+    def whole(self, aggregate: Column) -> Column:
+        """One aggregate, such as `F.avg(value)`, over the whole history."""
+        name = self._new_name()
+        self.panel = self.panel.with_aggregate(name, aggregate)
+        return F.col(name)
+
+    def so_far(self, value: Column, aggregate: Aggregate, merge: Callable[[Column, Column], Column]) -> Column:
+        """An aggregate up to and including the row; see `Panel.with_running`."""
+        name = self._new_name()
+        self.panel = self.panel.with_running(name, value, aggregate, merge)
+        return F.col(name)
+
+    def position(self) -> Column:
+        """The row's place in the history, from 1."""
+        name = self._new_name()
+        self.panel = self.panel.with_position(name)
+        return F.col(name)
+
+    def neighbours(self, value: Column) -> tuple[Column, Column]:
+        """The nearest known value before the row, and the nearest after it."""
+        name = self._new_name()
+        self.panel = self.panel.with_columns({name: value}).with_neighbours(name)
+        return previous_of(name), next_of(name)
+
+    def median(self, value: Column) -> Column:
+        """The exact median over the whole history."""
+        name = self._new_name()
+        self.panel = with_medians(self.panel, {name: value})
+        return median_of(name)
+
+    def mode(self, value: Column) -> Column:
+        """The most frequent value of the whole history; the smallest wins a tie."""
+        name = self._new_name()
+        self.panel = with_modes(self.panel.with_columns({name: value}), name)
+        return mode_of(name)
+
+    def _new_name(self) -> str:
+        return helper_name("answer", str(len(self.panel.rows.columns)))
+
+
+def group_transform(
+    panel: Panel, column: str, function: Callable[[Column, History], Column], into: str | None = None
+) -> Panel:
+    """Write `function(column, history)` to every row, in `into` or in place.
+
+    The result may be one value per entity, one per row, or any mix::
+
+        group_transform(panel, "debt", lambda debt, history: history.whole(F.avg(debt)), into="mean_debt")
+        group_transform(panel, "debt", lambda debt, history: debt - history.median(debt), into="excess")
+    """
+    history = History(panel)
+    result = function(F.col(column), history)
+    return history.panel.with_columns({into or column: result})

@@ -1,0 +1,108 @@
+"""A Parquet table that takes merges without being rewritten whole.
+
+Rows are hashed into bucket folders, and a merge rewrites only the buckets it touches. Each bucket has two
+sides: a merge writes to the side that is not in use, and a journal note then switches all buckets at once. A job
+that dies half-way therefore leaves the table as it was. One job may write at a time.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from panelmend.sources.storage import Journal, join_path
+
+
+@dataclass(frozen=True)
+class BucketedTable:
+    """The table at `path`. Rows that a merge must see together need the same `bucket_by` value."""
+
+    spark: SparkSession
+    path: str
+    bucket_by: Column
+    n_buckets: int | None = None
+    """Used when the table is created; by default one bucket per core."""
+
+    def exists(self) -> bool:
+        """Whether anything, even an empty table, has been stored."""
+        return self._journal.latest() is not None
+
+    def read(self) -> DataFrame:
+        """The table as of the last finished write. Use it before the second merge from now."""
+        state = self._journal.latest()
+        if state is None:
+            raise FileNotFoundError(f"There is no table at {self.path}.")
+        return self._read(state, state["sides"])
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        self._replace_all(rows, batch_id=None)
+
+    def merge(self, changes: DataFrame, rewrite: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
+        """Replace the stored rows of the buckets that `changes` fall in by `rewrite(those rows)`.
+
+        A table that does not exist yet counts as empty, with the columns of `changes`. With a rising `batch_id`,
+        a batch that was merged before is skipped, which makes replays after a restart harmless.
+        """
+        state = self._journal.latest()
+        if state is None:
+            self._replace_all(rewrite(changes.limit(0)), batch_id)
+            return
+        touched = {row[0] for row in changes.select(self._bucket(state["n_buckets"])).distinct().collect()}
+        replayed = None not in (batch_id, state["batch_id"]) and batch_id <= state["batch_id"]
+        if touched and not replayed:
+            untouched = {bucket: side for bucket, side in state["sides"].items() if bucket not in touched}
+            self._write(rewrite(self._read(state, touched)), state["n_buckets"], state["sides"], untouched, batch_id)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add rows, which replace any stored rows with the same key. Null keys match each other."""
+
+        def replace_matches(stored: DataFrame) -> DataFrame:
+            same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"new.{name}")) for name in key]
+            return stored.alias("stored").join(rows.alias("new"), same_key, "left_anti").unionByName(rows)
+
+        self.merge(rows, replace_matches)
+
+    @property
+    def _journal(self) -> Journal:
+        return Journal(self.spark, join_path(self.path, "journal"))
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), n_buckets).cast("string")
+
+    def _read(self, state: dict[str, Any], buckets: Collection[str]) -> DataFrame:
+        folders = [
+            join_path(self.path, "data", f"_bucket={bucket}", f"_side={side}")
+            for bucket, side in state["sides"].items()
+            if bucket in buckets
+        ]
+        return self.spark.read.schema(StructType.fromJson(state["schema"])).parquet(*folders)
+
+    def _replace_all(self, rows: DataFrame, batch_id: int | None) -> None:
+        in_use = (self._journal.latest() or {}).get("sides", {})
+        self._write(rows, self.n_buckets or self.spark.sparkContext.defaultParallelism, in_use, {}, batch_id)
+
+    def _write(
+        self, rows: DataFrame, n_buckets: int, in_use: dict[str, int], kept: dict[str, int], batch_id: int | None
+    ) -> None:
+        on_first_side = {bucket for bucket, side in in_use.items() if side == 0}
+        written = Observation()
+        (
+            rows.withColumn("_bucket", self._bucket(n_buckets))
+            # Gathers each bucket into few files, while a hot bucket is still written by many tasks.
+            .hint("rebalance", "_bucket")
+            .withColumn("_side", F.col("_bucket").isin(sorted(on_first_side)).cast("int"))
+            .observe(written, F.collect_set("_bucket").alias("buckets"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_bucket", "_side")
+            .parquet(join_path(self.path, "data"))
+        )
+        sides = kept | {bucket: int(bucket in on_first_side) for bucket in written.get["buckets"]}
+        schema = rows.schema.jsonValue()
+        self._journal.append({"schema": schema, "n_buckets": n_buckets, "sides": sides, "batch_id": batch_id})
