@@ -90,5 +90,13 @@ def repair_outliers_carry(panel: Panel, column: str, low: float, high: float, de
     return panel.with_columns({column: fill_constant(F.col(column), default)})
 
 
+def compare_repairs(panel: Panel, column: str, low: float, high: float) -> DataFrame:
+    """Any panel's rows with the column's `valid_value`, and that value `carried`, `interpolated` and `median_filled`."""
+    valid = range_to_null(F.col(column), low, high)
+    panel = panel.with_columns(dict.fromkeys(("valid_value", "carried", "interpolated", "median_filled"), valid))
+    panel = interpolate_linear(carry_fill(panel, "carried"), "interpolated")
+    return median_fill(panel, "median_filled").to_df()
+
+
 def _fill(panel: Panel, columns: Names, donor: Callable[[str], Column]) -> Panel:
     return panel.with_columns({column: F.coalesce(F.col(column), donor(column)) for column in as_names(columns)})

@@ -32,6 +32,11 @@ def as_names(names: Names) -> tuple[str, ...]:
     return (names,) if isinstance(names, str) else tuple(names)
 
 
+def quoted(name: str) -> str:
+    """A column name as an identifier, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def helper_name(role: str, column: str) -> str:
     """The name of a working column, which `Panel.to_df` leaves out."""
     return f"{HELPER_PREFIX}{role}_{column}"
@@ -217,4 +222,4 @@ class Panel:
 
 def _nearest_known(direction: str, column: str) -> Column:
     """`lag` or `lead` past nulls. Both take linear time in the same sort order, unlike an open-ended frame."""
-    return F.expr(f"{direction}(`{column.replace('`', '``')}`) IGNORE NULLS")
+    return F.expr(f"{direction}({quoted(column)}) IGNORE NULLS")

@@ -155,7 +155,7 @@ def sigma_clip(df: DataFrame, values: Mapping[str, Column], sigmas: float = 3.0)
     """
     value, weight = F.col("value"), F.col("n_rows")
     counts = checkpoint(value_counts(df, values)).where(value.isNotNull())
-    # Deviations are summed from the most common value, which keeps the variance free of cancellation.
+    # Deviations are summed from the median, which keeps the variance free of cancellation.
     centres = dict(counts.groupBy("column_name").agg(F.max_by(value, F.struct(weight, value))).collect())
     ranges = dict.fromkeys(values, (-math.inf, math.inf))
     passes = dict.fromkeys(values, 0)

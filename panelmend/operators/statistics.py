@@ -87,7 +87,7 @@ def _medians_by_rank(df: DataFrame, key: Sequence[str], columns: Sequence[str])
     values = df.select(*key, F.posexplode(F.array(*[F.col(c).cast("double") for c in columns])).alias("_no", "_value"))
     counts = values.where(F.col("_value").isNotNull()).groupBy(*key, "_no", "_value").agg(F.count("*").alias("_rows"))
     ranked = (
-        Panel.of(materialise(counts), (*key, "_no"), "_value")
+        Panel.of(materialise(counts).withColumn("_group", F.struct(*key, "_no")), "_group", "_value")
         .with_running("_through", F.col("_rows"), F.sum, add)
         .with_aggregate("_total", F.sum("_rows"))
         .rows

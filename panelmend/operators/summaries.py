@@ -9,7 +9,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelmend.operators.tables import melt, union_by_name
+from panelmend.operators.tables import complete_groups, melt, union_by_name
 
 Bounds = tuple[float, float]
 
@@ -109,18 +109,15 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     The coefficient is null when either column is constant over those rows.
     """
     pairs = list(combinations(sorted(columns), 2))
-    points = df.select(
-        F.stack(
-            F.lit(len(pairs)),
-            *[
-                part
-                for a, b in pairs
-                for part in (F.lit(a), F.lit(b), F.col(a).cast("double"), F.col(b).cast("double"))
-            ],
-        ).alias("measure_a", "measure_b", "a", "b")
-    )
+    arguments = [part for index, pair in enumerate(pairs) for part in (F.lit(index), *pair)]
+    numbers = df.select(*[F.col(column).cast("double") for column in columns])
+    points = numbers.select(F.stack(F.lit(len(pairs)), *arguments).alias("pair", "a", "b"))
     # Spark's `corr` divides by zero for a constant column, which ANSI mode turns into an error.
     spread = F.sqrt(F.regr_sxx("b", "a")) * F.sqrt(F.regr_syy("b", "a"))
-    return points.groupBy("measure_a", "measure_b").agg(
+    figures = points.groupBy("pair").agg(
         F.regr_count("b", "a").alias("n_rows"), F.try_divide(F.regr_sxy("b", "a"), spread).alias("correlation")
     )
+    first, second = (F.lit(list(names))[F.col("pair")] for names in zip(*pairs))
+    return complete_groups(figures, "pair", range(len(pairs)), ["n_rows"]).select(
+        first.alias("measure_a"), second.alias("measure_b"), "n_rows", "correlation"
+    )

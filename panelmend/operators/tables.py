@@ -71,7 +71,7 @@ def melt(df: DataFrame, keep: Names, values: Mapping[str, Column]) -> DataFrame:
     return wide.unpivot(list(as_names(keep)), [F.col(f"_{name}").alias(name) for name in values], "column_name", "value")
 
 
-def complete_groups(figures: DataFrame, column: str, labels: Iterable[str], counts: Sequence[str]) -> DataFrame:
+def complete_groups(figures: DataFrame, column: str, labels: Iterable[str | int], counts: Sequence[str]) -> DataFrame:
     """Give each of a few known labels its row even if no input had it, with 0 in `counts` and null elsewhere."""
     expected = figures.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(labels))).alias(column))
     return expected.join(figures, column, "left").fillna(0, list(counts))

@@ -21,7 +21,7 @@ TABLE_SCHEMAS = {
     "landing_lines": schema.LINES_SCHEMA,
     "prior_personal": schema.PERSONAL_SCHEMA,
     "prior_banking": schema.BANKING_SCHEMA,
-    "events": "event_id long, ts timestamp_ntz, user_id long, value double",
+    "events": schema.EVENTS_SCHEMA,
 }
 
 

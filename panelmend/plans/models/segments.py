@@ -25,7 +25,8 @@ def segment_customers(banking: DataFrame, n_segments: int = 5, seed: int = 1) ->
     )
     customers = means.select(CUSTOMER, "n_rows", _standardised(means).alias("point"))
     customers = customers.withColumn("features", array_to_vector("point"))
-    if customers.isEmpty():
+    if customers.where(F.array_max("point") > 0).isEmpty():
+        # No two customers differ, which k-means cannot handle.
         members = customers.withColumn("segment", F.lit(0))
     else:
         k_means = KMeans(k=n_segments, seed=seed, maxIter=100, tol=0.02, predictionCol="segment")

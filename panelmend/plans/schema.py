@@ -106,6 +106,14 @@ LINES_SCHEMA = StructType(
         StructField("line_text", TEXT),
     ]
 )
+EVENTS_SCHEMA = StructType(
+    [
+        StructField("event_id", WHOLE),
+        StructField("ts", TimestampNTZType()),
+        StructField("user_id", WHOLE),
+        StructField("value", REAL),
+    ]
+)
 PANEL_SCHEMA = StructType(
     [StructField("src", TEXT), StructField("row_no", WHOLE), *[StructField(name, kind) for _, name, kind in COLUMNS]]
 )

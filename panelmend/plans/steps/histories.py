@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelmend.functions.rules import range_to_null
 from panelmend.operators import impute
 from panelmend.operators.panel import Panel
 from panelmend.operators.statistics import group_median, group_mode
@@ -142,18 +141,10 @@ def table_backward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_event_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three gap repairs side by side on another panel: users' timestamped events."""
     events = read_table(spark, data_dir, "events")
-    repairs = compare_repairs(Panel.of(events, "user_id", ("ts", "event_id", "value")), "value", *EVENT_RANGE)
+    repairs = impute.compare_repairs(Panel.of(events, "user_id", ("ts", "event_id", "value")), "value", *EVENT_RANGE)
     return repairs.select("event_id", "user_id", "valid_value", "carried", "interpolated", "median_filled")
 
 
-def compare_repairs(panel: Panel, column: str, low: float, high: float) -> DataFrame:
-    """Any panel's rows with the column's `valid_value`, and that value `carried`, `interpolated` and `median_filled`."""
-    valid = range_to_null(F.col(column), low, high)
-    panel = panel.with_columns(dict.fromkeys(("valid_value", "carried", "interpolated", "median_filled"), valid))
-    panel = impute.interpolate_linear(impute.carry_fill(panel, "carried"), "interpolated")
-    return impute.median_fill(panel, "median_filled").to_df()
-
-
 def _customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_records(spark, data_dir).where(F.col("customer_id").isNotNull()).withColumnRenamed("customer_id", CUSTOMER)
 

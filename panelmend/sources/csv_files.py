@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from panelmend.functions.rules import sentinel_to_null
+from panelmend.operators.panel import quoted
 from panelmend.operators.tables import union_by_name
 from panelmend.sources.file_order import number_in_file_order
 from panelmend.sources.storage import join_path
@@ -63,12 +64,8 @@ def csv_scan(
         table = number_in_file_order(table, row_number)
     if not na_values:
         return table
-    return table.select(
-        *[
-            sentinel_to_null(table[index], na_values).alias(field.name) if field.dataType == StringType() else table[index]
-            for index, field in enumerate(table.schema)
-        ]
-    )
+    texts = [field.name for field in table.schema if field.dataType == StringType()]
+    return table.withColumns({name: sentinel_to_null(F.col(quoted(name)), na_values) for name in texts})
 
 
 def landing_scan(spark: SparkSession, folder: str, sources: Mapping[str, str], multi_line: bool = False) -> DataFrame:
