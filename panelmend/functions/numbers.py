@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelmend.functions.text import WHITE_SPACE, keep_decimal_chars, keep_digits
+from panelmend.functions.text import DIGITS, WHITE_SPACE, scrub_text
 
 # Spark's own cast also takes `7d`, `1f`, `NaN`, `inf` and hexadecimal text, none of which is a number here.
 DECIMAL_TEXT = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
@@ -15,24 +15,23 @@ DECIMAL_TEXT = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?
 
 def coerce_numeric(text: Column) -> Column:
     """Read finite decimal text as a double. A sign, an exponent and outer white space are allowed."""
-    number = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
     # Adding zero turns -0.0 into 0.0, so that the two never count as different values.
-    return _unless(_unless(number, math.inf), -math.inf) + 0.0
+    return _finite(F.when(text.rlike(DECIMAL_TEXT), text).try_cast("double")) + 0.0
 
 
 def digits_as_number(text: Column) -> Column:
     """Read the digits of a text as one double: `28_` is 28, `-5` is 5 and `3.0` is 30."""
-    return _unless(_cast_filled(keep_digits(text), "double"), math.inf)
+    return _finite(_scrubbed(text, DIGITS).try_cast("double"))
 
 
 def digits_as_long(text: Column) -> Column:
     """Read the digits of a text as one exact whole number; null beyond 64 bits."""
-    return _cast_filled(keep_digits(text), "long")
+    return _scrubbed(text, DIGITS).try_cast("long")
 
 
 def decimal_chars_as_number(text: Column) -> Column:
     """Read the digits and dots of a text as a double: `__7500__` is 7500 and `1.2.3` is null."""
-    return _unless(_cast_filled(keep_decimal_chars(text), "double"), math.inf)
+    return _finite(_scrubbed(text, DIGITS + ".").try_cast("double"))
 
 
 def round_decimals(number: Column, places: int = 2) -> Column:
@@ -43,12 +42,12 @@ def round_decimals(number: Column, places: int = 2) -> Column:
 
 def round_to_long(number: Column) -> Column:
     """Round half to even and return a whole number; null beyond 64 bits."""
-    return _unless(F.rint(number), 2.0**63).try_cast("long")
+    return F.when((number >= -(2.0**63)) & (number < 2.0**63), F.rint(number)).try_cast("long")
 
 
 def extract_number(text: Column, pattern: str, data_type: str = "double") -> Column:
     """Read the first capture group of `pattern` as a number; null without a match."""
-    return _cast_filled(F.regexp_extract(text, pattern, 1), data_type)
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0).try_cast(data_type)
 
 
 def count_of_unit(text: Column, unit: str) -> Column:
@@ -61,10 +60,11 @@ def duration_to_months(text: Column) -> Column:
     return F.try_add(F.try_multiply(count_of_unit(text, "Year"), F.lit(12)), count_of_unit(text, "Month"))
 
 
-def _unless(value: Column, unwanted: float | str) -> Column:
-    return F.nullif(value, F.lit(unwanted))
+def _finite(number: Column) -> Column:
+    """Null for infinity, whose remainder is NaN. Unlike a comparison, this evaluates the number only once."""
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
-def _cast_filled(text: Column, data_type: str) -> Column:
-    """A failed cast costs an exception, so the most common failure, empty text, is sorted out first."""
-    return _unless(text, "").try_cast(data_type)
+def _scrubbed(text: Column, keep: str) -> Column:
+    """Clean text skips the scrubbing. Text without a digit becomes null here, as a failed cast costs an exception."""
+    return F.when(text.rlike(rf"\A[0-9][{keep}]*+\z"), text).when(text.rlike("[0-9]"), scrub_text(text, keep))

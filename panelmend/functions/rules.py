@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 def sentinel_to_null(value: Column, sentinels: Sequence[Any]) -> Column:
     """Turn whole-value matches of a placeholder into null."""
-    return F.when(~value.isin(list(sentinels)), value)
+    # With the value twice in the condition, Spark computes it once and reuses it for the result.
+    return F.when(value.isNotNull() & ~value.isin(list(sentinels)), value)
 
 
 def range_to_null(value: Column, low: float, high: float) -> Column:

@@ -46,9 +46,9 @@ def strip_whitespace(text: Column) -> Column:
 
 def title_case(text: Column) -> Column:
     """Give each run of letters a capital, then lower case: `j.r.mcDONALD` becomes `J.R.Mcdonald`."""
-    # `initcap` only starts a word after a space, so every other separator borrows one for the call.
-    spaced = F.regexp_replace(text, f"([^{LETTERS} ])", "$1 ")
-    return F.regexp_replace(F.initcap(spaced), f"([^{LETTERS} ]) ", "$1")
+    # `initcap` only starts a word after a space, so the text is cut after every other separator.
+    pieces = F.split(text, f"(?<=[^{LETTERS} ])")
+    return F.array_join(F.transform(pieces, lambda piece: F.initcap(piece)), "")
 
 
 def digit_shape(text: Column) -> Column:

@@ -26,7 +26,7 @@ def link_clusters(df: DataFrame, entity: str, shared: str) -> DataFrame:
     while not _are_stars(links):
         links = _small_star(_large_star(links))
 
-    members = Panel.of(links, "low", "high").with_aggregate("others", F.count("*")).to_df()
+    members = Panel.of(links, "low", "high").derive(lambda star: {"others": star.whole(F.count("*"))}).to_df()
     centres = links.groupBy("low").agg(F.count("*").alias("others")).withColumn("high", F.col("low"))
     clustered = members.unionByName(centres).withColumnRenamed("high", "node")
     return (
@@ -64,7 +64,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _with_smallest(df: DataFrame, key: str, column: str) -> DataFrame:
-    return Panel.of(df, key, column).with_aggregate("smallest", F.min(column)).to_df()
+    return Panel.of(df, key, column).derive(lambda group: {"smallest": group.whole(F.min(column))}).to_df()
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:

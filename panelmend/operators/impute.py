@@ -1,102 +1,94 @@
-"""Repairs that draw on an entity's own history. Each takes a `Panel`, returns one, and keeps every row."""
+"""Rules that repair a cell from its entity's own history, for `Panel.transform` and `group_transform`.
+
+A rule takes the column and the history and returns the repaired column, so rules nest like any functions. Bind
+further arguments with `functools.partial`.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from panelmend.functions.numbers import round_to_long
 from panelmend.functions.rules import fill_constant, range_to_null
-from panelmend.operators.panel import Names, Panel, as_names, helper_name, next_of, previous_of
-from panelmend.operators.statistics import median_of, mode_of, with_medians, with_modes
+from panelmend.operators.history import History
+from panelmend.operators.names import Names, as_names
+from panelmend.operators.panel import Panel, group_transform
 
 
-def mode_overwrite(panel: Panel, columns: Names) -> Panel:
+def mode_overwrite(value: Column, history: History) -> Column:
     """Replace every value, valid or not, by the history's most frequent one. The smallest wins a tie."""
-    return with_modes(panel, columns).with_columns({column: mode_of(column) for column in as_names(columns)})
+    return history.mode(value)
 
 
-def mode_fill(panel: Panel, columns: Names, default: Any = None) -> Panel:
+def mode_fill(value: Column, history: History, default: Any = None) -> Column:
     """Fill gaps with the history's most frequent value, else with `default`."""
-    return _fill(with_modes(panel, columns), columns, lambda column: fill_constant(mode_of(column), default))
+    return F.coalesce(value, history.mode(value), F.lit(default))
 
 
-def median_fill(panel: Panel, columns: Names, default: float | None = None) -> Panel:
-    """Fill gaps with the history's exact median, else with `default`. The columns become doubles."""
-    panel = with_medians(panel, {column: F.col(column) for column in as_names(columns)})
-    return _fill(panel, columns, lambda column: fill_constant(median_of(column), default))
+def median_fill(value: Column, history: History, default: float | None = None) -> Column:
+    """Fill gaps with the history's exact median, else with `default`. The result is a double."""
+    return F.coalesce(value, history.median(value), F.lit(default))
 
 
-def masked_median_fill(panel: Panel, column: str, target: Column, donors: Column, default: float | None = None) -> Panel:
+def masked_median_fill(
+    value: Column, history: History, target: Column, donors: Column, default: float | None = None
+) -> Column:
     """Give the `target` rows the median over the history's `donors` rows, else `default`."""
-    panel = with_medians(panel, {column: F.when(donors, F.col(column))})
-    repaired = F.when(target, fill_constant(median_of(column), default)).otherwise(F.col(column))
-    return panel.with_columns({column: repaired})
+    return F.when(target, fill_constant(history.median(F.when(donors, value)), default)).otherwise(value)
 
 
-def forward_fill(panel: Panel, columns: Names) -> Panel:
+def forward_fill(value: Column, history: History) -> Column:
     """Fill gaps with the nearest earlier value, however far away."""
-    return _fill(panel.with_neighbours(columns), columns, previous_of)
+    return F.coalesce(value, history.previous(value))
 
 
-def backward_fill(panel: Panel, columns: Names) -> Panel:
+def backward_fill(value: Column, history: History) -> Column:
     """Fill gaps with the nearest later value, however far away."""
-    return _fill(panel.with_neighbours(columns), columns, next_of)
-
+    return F.coalesce(value, history.next(value))
 
-def carry_fill(panel: Panel, columns: Names) -> Panel:
-    """Fill gaps forward, and the leading ones backward, in one pass."""
-    panel = panel.with_neighbours(columns)
-    return _fill(panel, columns, lambda column: F.coalesce(previous_of(column), next_of(column)))
 
+def carry_fill(value: Column, history: History) -> Column:
+    """Fill gaps forward, and the leading ones backward."""
+    return F.coalesce(value, history.previous(value), history.next(value))
 
-def table_backward_fill(df: DataFrame, order: Names, columns: Names) -> DataFrame:
-    """Fill gaps with the nearest later value in the whole table, whichever entity it belongs to."""
-    return backward_fill(Panel.of(df, (), order), columns).to_df() if columns else df
 
-
-def interpolate_linear(panel: Panel, column: str) -> Panel:
+def interpolate_linear(value: Column, history: History, whole_numbers: bool = False) -> Column:
     """Fill inner gaps linearly by row position, and edge gaps with the nearest value.
 
-    In a column of whole numbers the filled values are rounded half to even.
+    With `whole_numbers` the filled values are rounded half to even.
     """
-    position, point = helper_name("position", column), helper_name("point", column)
-    known = F.struct(F.col(position).alias("x"), F.col(column).alias("y"))
-    panel = (
-        panel.with_position(position)
-        .with_columns({point: F.when(F.col(column).isNotNull(), known)})
-        .with_neighbours(point)
-    )
-    start, end = previous_of(point), next_of(point)
+    position = history.position()
+    point = F.when(value.isNotNull(), F.struct(position.alias("x"), value.alias("y")))
+    start, end = history.previous(point), history.next(point)
     slope = F.try_divide(end["y"].cast("double") - start["y"], end["x"] - start["x"])
-    between = slope * (F.col(position) - start["x"]) + start["y"]
-    if isinstance(panel.rows.schema[column].dataType, IntegralType):
-        between = round_to_long(between)
-    return panel.with_columns({column: F.coalesce(F.col(column), between, start["y"], end["y"])})
+    between = slope * (position - start["x"]) + start["y"]
+    return F.coalesce(value, round_to_long(between) if whole_numbers else between, start["y"], end["y"])
 
 
-def repair_outliers_median(panel: Panel, column: str, low: float, high: float, default: float | None = None) -> Panel:
+def repair_outliers_median(
+    value: Column, history: History, low: float, high: float, default: float | None = None
+) -> Column:
     """Replace gaps and values outside the inclusive bounds by the median of the history's valid values."""
-    return median_fill(panel.with_columns({column: range_to_null(F.col(column), low, high)}), column, default)
+    return median_fill(range_to_null(value, low, high), history, default)
 
 
-def repair_outliers_carry(panel: Panel, column: str, low: float, high: float, default: float | None = None) -> Panel:
-    """Replace gaps and values outside the inclusive bounds from neighbouring rows, so real steps survive."""
-    panel = carry_fill(panel.with_columns({column: range_to_null(F.col(column), low, high)}), column)
-    return panel.with_columns({column: fill_constant(F.col(column), default)})
+def repair_outliers_carry(
+    value: Column, history: History, low: float, high: float, default: float | None = None
+) -> Column:
+    """Replace gaps and values outside the inclusive bounds from neighbouring rows, so that real steps survive."""
+    return fill_constant(carry_fill(range_to_null(value, low, high), history), default)
 
 
-def compare_repairs(panel: Panel, column: str, low: float, high: float) -> DataFrame:
-    """Any panel's rows with the column's `valid_value`, and that value `carried`, `interpolated` and `median_filled`."""
-    valid = range_to_null(F.col(column), low, high)
-    panel = panel.with_columns(dict.fromkeys(("valid_value", "carried", "interpolated", "median_filled"), valid))
-    panel = interpolate_linear(carry_fill(panel, "carried"), "interpolated")
-    return median_fill(panel, "median_filled").to_df()
+def table_backward_fill(df: DataFrame, order: Names, columns: Names) -> DataFrame:
+    """Fill gaps with the nearest later value in the whole table, whichever entity it belongs to."""
+    return group_transform(df, (), order, dict.fromkeys(as_names(columns), backward_fill))
 
 
-def _fill(panel: Panel, columns: Names, donor: Callable[[str], Column]) -> Panel:
-    return panel.with_columns({column: F.coalesce(F.col(column), donor(column)) for column in as_names(columns)})
+def compare_repairs(df: DataFrame, key: Names, order: Names, column: str, low: float, high: float) -> DataFrame:
+    """The rows with the column's `valid_value`, and beside it that value `carried`, `interpolated` and `median_filled`."""
+    panel = Panel.of(df, key, order).with_columns({"valid_value": range_to_null(F.col(column), low, high)})
+    rules = {"carried": carry_fill, "interpolated": interpolate_linear, "median_filled": median_fill}
+    return panel.apply("valid_value", **rules).to_df()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmend.operators.panel import Names, as_names
+from panelmend.operators.names import Names, as_names
 from panelmend.operators.skew import find_hot_keys
 
 BROADCAST_BYTES_SETTING = "spark.panelmend.broadcastBytes"

@@ -1,177 +1,106 @@
-"""A table seen as one ordered history per entity, with window calculations that survive hot keys.
-
-Ordinary histories are handled by windows on the key, and any number of steps share one shuffle. The history
-of a hot key is cut into ordered slices that go to different tasks. What a slice needs to know about the rest
-of its history (rows before it, nearest known values, whole-history figures) is aggregated separately into a
-table with at most one row per slice, which is broadcast; `skew.MAX_SLICES` bounds its size.
-"""
+"""A table seen as one ordered history per entity, with calculations over histories that survive hot keys."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelmend.operators.skew import find_hot_keys, nulls_last_fields
-from panelmend.sources.storage import checkpoint, materialise
-
-Aggregate = Callable[[Column], Column]
-Names = str | Sequence[str]
-
-HELPER_PREFIX = "__"
-_SLICE = HELPER_PREFIX + "slice"
-_TIE_BREAKER = HELPER_PREFIX + "tie_breaker"
-
-
-def as_names(names: Names) -> tuple[str, ...]:
-    """Accept one column name wherever several are allowed."""
-    return (names,) if isinstance(names, str) else tuple(names)
-
-
-def quoted(name: str) -> str:
-    """A column name as an identifier, whatever characters it has."""
-    return "`" + name.replace("`", "``") + "`"
+from panelmend.operators.history import POSITION, History, Rule
+from panelmend.operators.names import Names, as_names, quoted
+from panelmend.operators.skew import HotKeys, find_hot_keys, measure_splits
+from panelmend.operators.slices import SLICE, answer_across_slices
+from panelmend.sources.storage import materialise
 
-
-def helper_name(role: str, column: str) -> str:
-    """The name of a working column, which `Panel.to_df` leaves out."""
-    return f"{HELPER_PREFIX}{role}_{column}"
-
-
-def previous_of(column: str) -> Column:
-    """The nearest earlier known value, once `Panel.with_neighbours` has run."""
-    return F.col(helper_name("previous", column))
-
-
-def next_of(column: str) -> Column:
-    """The nearest later known value, once `Panel.with_neighbours` has run."""
-    return F.col(helper_name("next", column))
+_TIE_BREAKER = "__tie_breaker"
 
 
 @dataclass(frozen=True)
 class Panel:
     """Rows grouped into histories. Build one with `Panel.of`, chain steps, and finish with `to_df`.
 
-    A row whose key is null belongs to no history: it neither gives values nor takes any.
+    Ordinary histories are handled by windows on the key, and any number of steps share one shuffle and one sort.
+    The history of a hot key is cut into ordered slices that go to different tasks; see `slices`. A row whose key
+    is null belongs to no history: it neither gives values nor takes any.
     """
 
-    rows: DataFrame
     key: tuple[str, ...]
     order: tuple[str, ...]
-    is_hot: Column | None = None
+    hot_keys: HotKeys | None
+    ordinary: DataFrame | None = None
+    sliced: DataFrame | None = None
 
     @classmethod
     def of(cls, df: DataFrame, key: Names, order: Names) -> Panel:
         """Group by `key` and sort by `order`, ascending with nulls last. With no key the table is one history.
 
-        This counts the rows and samples the key and order columns, so pass an input that is cheap to read.
+        This counts the rows and samples the key and order columns, so pass an input that is cheap to read and add
+        costly columns with `with_columns`.
         """
         key, order = as_names(key), as_names(order)
-        hot = find_hot_keys(df, key, order)
-        if hot is None:
-            return cls(df, key, order)
-        if hot.has_long_ties:
+        splits = measure_splits(df)
+        hot_keys = find_hot_keys(df, key, order, splits.n_rows)
+        if hot_keys and hot_keys.has_long_ties:
             numbered = materialise(df.withColumn(_TIE_BREAKER, F.monotonically_increasing_id()))
             return cls.of(numbered, key, (*order, _TIE_BREAKER))
-        return cls(df.withColumn(_SLICE, hot.slice_no), key, order, hot.is_hot)
-
-    def to_df(self) -> DataFrame:
-        """The rows without the working columns."""
-        return self.rows.drop(*[name for name in self.rows.columns if name.startswith(HELPER_PREFIX)])
+        panel = cls(key, order, hot_keys).with_rows(df)
+        if key and splits.are_lopsided:
+            # The windows need this shuffle anyway. Doing it first spreads the work per row over all cores.
+            return panel.map_rows(lambda rows: rows.repartition(splits.n_tasks, *panel._partition))
+        return panel
+
+    def with_rows(self, df: DataFrame) -> Panel:
+        """Group another version of the same rows, without looking for hot keys again."""
+        if self.hot_keys is None:
+            return replace(self, ordinary=df)
+        df = df.withColumn(SLICE, self.hot_keys.slice_no)
+        if not self.key:
+            return replace(self, sliced=df)
+        is_sliced = self.hot_keys.is_hot & self._has_key
+        return replace(self, ordinary=df.where(~is_sliced), sliced=df.where(is_sliced))
 
     def with_columns(self, columns: Mapping[str, Column]) -> Panel:
         """Add or replace columns other than the key and the order, row by row."""
-        return replace(self, rows=self.rows.withColumns(dict(columns))) if columns else self
-
-    def with_position(self, name: str) -> Panel:
-        """Number the rows of each history from 1."""
-        position = F.when(self._has_key, F.row_number().over(self._ordered)).otherwise(1).cast("long")
-        panel = self.with_columns({name: position})
-        if self.is_hot is None:
-            return panel
-        sizes = self._per_slice(F.count("*").alias(name))
-        rows_before = sizes.withColumn(name, F.sum(name).over(self._earlier_slices))
-        return panel._complete(rows_before, self._partition, lambda own, before: own + F.coalesce(before, F.lit(0)))
-
-    def with_neighbours(self, columns: Names) -> Panel:
-        """Find each column's nearest known value before and after the row: `previous_of` and `next_of`."""
-        columns = as_names(columns)
-        inside = {}
-        for column in columns:
-            inside[helper_name("previous", column)] = _nearest_known("lag", column).over(self._ordered)
-            inside[helper_name("next", column)] = _nearest_known("lead", column).over(self._ordered)
-        panel = self.with_columns({name: F.when(self._has_key, value) for name, value in inside.items()})
-        if self.is_hot is None or not columns:
-            return panel
-
-        place = F.struct(*nulls_last_fields(self.order))
-        slices = Window.partitionBy(*self.key).orderBy(_SLICE)
-        ends, beyond = [], {}
-        for column in columns:
-            known_place = F.when(F.col(column).isNotNull(), place)
-            for role, pick, direction in (("previous", F.max_by, "lag"), ("next", F.min_by, "lead")):
-                name = helper_name(role, column)
-                ends.append(pick(column, known_place).alias(name))
-                beyond[name] = _nearest_known(direction, name).over(slices)
-        return panel._complete(self._per_slice(*ends).withColumns(beyond), self._partition, F.coalesce)
-
-    def with_running(
-        self, name: str, value: Column, aggregate: Aggregate, merge: Callable[[Column, Column], Column]
-    ) -> Panel:
-        """Aggregate each history up to and including the row.
-
-        `aggregate` must give the same result when applied to its own partial results, as `sum`, `min` and
-        `max` do. `merge(earlier, later)` combines two such results, neither of them null.
-        """
-        so_far = aggregate(value).over(self._ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        panel = self.with_columns({name: F.when(self._has_key, so_far).otherwise(self._alone(aggregate(value)))})
-        if self.is_hot is None:
-            return panel
-
-        def merge_known(own: Column, earlier: Column) -> Column:
-            return F.when(earlier.isNull(), own).when(own.isNull(), earlier).otherwise(merge(earlier, own))
-
-        totals = self._per_slice(aggregate(value).alias(name))
-        earlier_total = totals.withColumn(name, aggregate(F.col(name)).over(self._earlier_slices))
-        return panel._complete(earlier_total, self._partition, merge_known)
-
-    def with_aggregate(self, name: str, aggregate: Column) -> Panel:
-        """Repeat a single aggregate function with a fixed-size state, such as a mean, on every row of its history."""
-        figure = F.when(self._has_key, aggregate.over(self._whole)).otherwise(self._alone(aggregate))
-        panel = self.with_columns({name: figure})
-        if self.is_hot is None:
-            return panel
-        return panel._replace_for_hot_keys(self._hot_rows.groupBy(*self.key).agg(aggregate.alias(name)))
-
-    def with_typical(
-        self,
-        values: Mapping[str, Column],
-        statistic: Aggregate,
-        at_any_size: Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame],
-    ) -> Panel:
-        """Repeat a statistic that needs all values at once, such as a median, on every row of its history.
-
-        `statistic` holds a history in memory, so hot keys use `at_any_size(rows, key, columns)` instead, which
-        returns one row per key. A row without a key gets its own value.
-        """
-        if not values:
-            return self
-        in_memory = self._has_key if self.is_hot is None else self._has_key & ~self.is_hot
-        panel = self.with_columns(
-            {
-                name: F.when(self._has_key, statistic(F.when(in_memory, value)).over(self._whole)).otherwise(value)
-                for name, value in values.items()
-            }
-        )
-        if self.is_hot is None:
-            return panel
-        hot_values = self._hot_rows.select(*self.key, *[value.alias(name) for name, value in values.items()])
-        figures = at_any_size(hot_values, self.key, list(values)).select(*self.key, *values)
-        return panel._replace_for_hot_keys(figures)
+        return self.map_rows(lambda rows: rows.withColumns(dict(columns)))
+
+    def map_rows(self, change: Callable[[DataFrame], DataFrame]) -> Panel:
+        """Project or filter row by row. The change must keep the key, the order and columns it does not know."""
+        ordinary, sliced = (None if rows is None else change(rows) for rows in (self.ordinary, self.sliced))
+        return replace(self, ordinary=ordinary, sliced=sliced)
+
+    def transform(self, rules: Mapping[str, Rule]) -> Panel:
+        """Rewrite each named column by its rule. All rules see the old values and share the same passes."""
+        return self.derive(lambda history: {name: rule(F.col(quoted(name)), history) for name, rule in rules.items()})
+
+    def apply(self, column: str, **rules: Rule) -> Panel:
+        """Apply several rules to one column, and add each result under the rule's name."""
+        return self.derive(lambda history: {name: rule(F.col(quoted(column)), history) for name, rule in rules.items()})
+
+    def derive(self, define: Callable[[History], Mapping[str, Column]]) -> Panel:
+        """Add or replace the columns that `define` builds from its questions about each row's history."""
+        history = History()
+        columns = {name: column.alias(name) for name, column in define(history).items()}
+
+        def finish(rows: DataFrame, answered: DataFrame) -> DataFrame:
+            return answered.select(*({name: quoted(name) for name in rows.columns} | columns).values())
+
+        ordinary, sliced = self.ordinary, self.sliced
+        if ordinary is not None:
+            ordinary = finish(ordinary, self._answer_in_windows(ordinary, history))
+        if sliced is not None:
+            # The slices are read several times, so they are picked out of the input only once.
+            picked = materialise(sliced) if self.key else sliced
+            sliced = finish(sliced, answer_across_slices(picked, self.key, self.order, history))
+        return replace(self, ordinary=ordinary, sliced=sliced)
+
+    def to_df(self) -> DataFrame:
+        """All rows, in no particular order."""
+        parts = [rows for rows in (self.ordinary, self.sliced) if rows is not None]
+        return reduce(lambda upper, lower: upper.union(lower), parts).drop(SLICE, _TIE_BREAKER)
 
     @property
     def _has_key(self) -> Column:
@@ -179,47 +108,42 @@ class Panel:
 
     @property
     def _partition(self) -> tuple[str, ...]:
-        return self.key if self.is_hot is None else (*self.key, _SLICE)
-
-    @property
-    def _whole(self) -> WindowSpec:
-        return Window.partitionBy(*self._partition)
-
-    @property
-    def _ordered(self) -> WindowSpec:
-        return self._whole.orderBy(*[F.asc_nulls_last(name) for name in self.order])
-
-    @property
-    def _earlier_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-
-    @property
-    def _hot_rows(self) -> DataFrame:
-        return self.rows.where(self.is_hot & self._has_key)
-
-    def _alone(self, aggregate: Column) -> Column:
-        return aggregate.over(self._ordered.rowsBetween(Window.currentRow, Window.currentRow))
-
-    def _per_slice(self, *aggregates: Column) -> DataFrame:
-        return self._hot_rows.groupBy(*self._partition).agg(*aggregates)
-
-    def _replace_for_hot_keys(self, figures: DataFrame) -> Panel:
-        sliced = self.is_hot & self._has_key
-        return self._complete(figures, self.key, lambda own, whole: F.when(sliced, whole).otherwise(own))
-
-    def _complete(self, outside: DataFrame, on: Sequence[str], merge: Callable[[Column, Column], Column]) -> Panel:
-        """Merge what each slice worked out alone with the same-named figures from outside the slice."""
-        if not on:
-            figures = checkpoint(outside)
-            return self.with_columns(
-                {name: merge(F.col(name), figures.select(name).scalar()) for name in figures.columns}
-            )
-        renamed = {name: helper_name("outside", name) for name in outside.columns if name not in on}
-        joined = self.rows.join(F.broadcast(checkpoint(outside.withColumnsRenamed(renamed))), list(on), "left")
-        merged = {name: merge(F.col(name), F.col(other)).alias(name) for name, other in renamed.items()}
-        return replace(self, rows=joined.select(*[merged.get(name, name) for name in self.rows.columns]))
-
-
-def _nearest_known(direction: str, column: str) -> Column:
-    """`lag` or `lead` past nulls. Both take linear time in the same sort order, unlike an open-ended frame."""
-    return F.expr(f"{direction}({quoted(column)}) IGNORE NULLS")
+        """Among ordinary rows the slice only spreads those without a key, should there be very many."""
+        return self.key if self.hot_keys is None else (*self.key, SLICE)
+
+    def _answer_in_windows(self, rows: DataFrame, history: History) -> DataFrame:
+        has_key = self._has_key
+        whole = Window.partitionBy(*self._partition)
+        ordered = whole.orderBy(*map(F.asc_nulls_last, self.order))
+        up_to_row = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        row_alone = ordered.rowsBetween(Window.currentRow, Window.currentRow)
+
+        positions, in_order, overall = {}, {}, {}
+        if history.asks_position:
+            positions[POSITION] = F.when(has_key, F.row_number().over(ordered)).otherwise(1).cast("long")
+        for name, neighbour in history.neighbours.items():
+            in_order[name] = F.when(has_key, neighbour.function().over(ordered))
+        for name, running in history.running.items():
+            figure = running.aggregate(running.value)
+            in_order[name] = F.when(has_key, figure.over(up_to_row)).otherwise(figure.over(row_alone))
+        for name, figure in history.aggregates.items():
+            overall[name] = F.when(has_key, figure.over(whole)).otherwise(figure.over(row_alone))
+        for name, value in history.medians.items():
+            overall[name] = F.when(has_key, F.median(value).over(whole)).otherwise(value)
+        for name, value in history.modes.items():
+            overall[name] = F.when(has_key, F.mode(value, deterministic=True).over(whole)).otherwise(value)
+        for answers in (positions, in_order, overall):
+            if answers:
+                rows = rows.withColumns(answers)
+        return rows
+
+
+def group_transform(df: DataFrame, key: Names, order: Names, rules: Mapping[str, Rule]) -> DataFrame:
+    """Rewrite columns from each entity's history, with the rules in `impute` or your own::
+
+        group_transform(df, "customer", "month", {
+            "salary": impute.carry_fill,
+            "debt": lambda debt, history: debt - history.median(debt),
+        })
+    """
+    return Panel.of(df, key, order).transform(rules).to_df()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StringType
 
@@ -16,6 +16,9 @@ from panelmend.operators.summaries import Bounds, bounds_of
 from panelmend.operators.tables import complete_groups, melt, top_per_group, with_costly_column
 from panelmend.sources.storage import checkpoint
 
+# A variance that is a smaller part of the mean square than this has lost too many digits to the subtraction.
+_LEAST_SAFE_VARIANCE = 1e-4
+
 
 def value_counts(df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     """`n_rows` per `column_name` and distinct `value`, null included."""
@@ -153,44 +156,51 @@ def sigma_clip(df: DataFrame, values: Mapping[str, Column], sigmas: float = 3.0)
 
     The table is read once, into counts per distinct value. Each pass aggregates those to one row per column.
     """
-    value, weight = F.col("value"), F.col("n_rows")
+    value = F.col("value")
     counts = checkpoint(value_counts(df, values)).where(value.isNotNull())
-    # Deviations are summed from the median, which keeps the variance free of cancellation.
-    centres = dict(counts.groupBy("column_name").agg(F.max_by(value, F.struct(weight, value))).collect())
     ranges = dict.fromkeys(values, (-math.inf, math.inf))
+    centres = dict.fromkeys(values, 0.0)
     passes = dict.fromkeys(values, 0)
-    centre = encode_values(F.col("column_name"), {name: centres.get(name, 0.0) for name in values})
-    counts = counts.withColumn("offset", value - centre)
-
-    def kept_mean(of: Column) -> Column:
-        return F.try_divide(F.sum(F.when(F.col("kept"), of * weight)), _rows_where(F.col("kept")))
-
-    figures = [
-        _rows_where(F.col("kept")).alias("n_kept"),
-        _rows_where(~F.col("kept")).alias("n_removed"),
-        F.min(F.when(F.col("kept"), value)).alias("lower_bound"),
-        F.max(F.when(F.col("kept"), value)).alias("upper_bound"),
-        kept_mean(value).alias("kept_mean"),
-        (kept_mean(F.col("offset") ** 2) - kept_mean(F.col("offset")) ** 2).alias("variance"),
+    figures = _kept_figures()
+    settled = False
+    while not settled:
+        offset = value - encode_values(F.col("column_name"), centres)
+        marked = counts.withColumns({"kept": value.between(*bounds_of(ranges)), "offset": offset})
+        summary = marked.groupBy("column_name").agg(*figures)
+        settled = True
+        for kept in summary.collect():
+            name, extent = kept.column_name, (kept.lower_bound, kept.upper_bound)
+            variance = kept.mean_square - kept.mean_offset * kept.mean_offset
+            if kept.lower_bound == kept.upper_bound or not math.isfinite(variance):
+                continue
+            if variance < kept.mean_square * _LEAST_SAFE_VARIANCE and centres[name] != kept.kept_mean:
+                # The centre is so far from what is left that the variance lost its digits; measure it again.
+                centres[name], settled = kept.kept_mean, False
+                continue
+            reach = sigmas * math.sqrt(max(variance, 0.0))
+            close = max(kept.lower_bound, kept.kept_mean - reach), min(kept.upper_bound, kept.kept_mean + reach)
+            if close != extent:
+                ranges[name], passes[name], settled = close, passes[name] + 1, False
+    n_passes = encode_values(F.col("column_name"), passes).alias("n_rounds")
+    return summary.select("column_name", n_passes, "n_kept", "n_removed", "lower_bound", "upper_bound", "kept_mean")
+
+
+def _kept_figures() -> list[Column]:
+    """Aggregates over the value counts that are marked as `kept`."""
+    kept, value, offset = F.col("kept"), F.col("value"), F.col("offset")
+
+    def mean(of: Column) -> Column:
+        return F.try_divide(F.sum(F.when(kept, of * F.col("n_rows"))), _rows_where(kept))
+
+    return [
+        _rows_where(kept).alias("n_kept"),
+        _rows_where(~kept).alias("n_removed"),
+        F.min(F.when(kept, value)).alias("lower_bound"),
+        F.max(F.when(kept, value)).alias("upper_bound"),
+        mean(value).alias("kept_mean"),
+        mean(offset).alias("mean_offset"),
+        mean(offset * offset).alias("mean_square"),
     ]
-    while True:
-        summary = counts.withColumn("kept", value.between(*bounds_of(ranges))).groupBy("column_name").agg(*figures)
-        narrower = {row.column_name: bounds for row in summary.collect() if (bounds := _narrower_range(row, sigmas))}
-        if not narrower:
-            break
-        ranges |= narrower
-        passes |= {name: passes[name] + 1 for name in narrower}
-    n_passes = encode_values(F.col("column_name"), passes)
-    return summary.select("column_name", n_passes.alias("n_rounds"), *summary.columns[1:-1])
-
-
-def _narrower_range(kept: Row, sigmas: float) -> Bounds | None:
-    """The part of a column's kept range that is close enough to its mean, or None if that is all of it."""
-    if kept.lower_bound == kept.upper_bound or not math.isfinite(kept.variance):
-        return None
-    reach = sigmas * math.sqrt(max(kept.variance, 0.0))
-    bounds = max(kept.lower_bound, kept.kept_mean - reach), min(kept.upper_bound, kept.kept_mean + reach)
-    return None if bounds == (kept.lower_bound, kept.upper_bound) else bounds
 
 
 def _rows_where(condition: Column) -> Column:

@@ -45,9 +45,11 @@ class HotKeys:
     """Whether more than a slice of rows are equal in key and order, so that no cut can part them."""
 
 
-def find_hot_keys(df: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> HotKeys | None:
+def find_hot_keys(
+    df: DataFrame, key: Sequence[str], order: Sequence[str] = (), n_rows: int | None = None
+) -> HotKeys | None:
     """Look for hot keys, reading only the key and order columns. Without a key the table is one group."""
-    total = df.count()
+    total = df.count() if n_rows is None else n_rows
     slice_rows = _slice_rows(df, total, MIN_KEY_SLICE_ROWS if key else MIN_TABLE_SLICE_ROWS)
     if total <= slice_rows * SLICES_PER_CORE:
         return None
@@ -74,17 +76,32 @@ def find_hot_keys(df: DataFrame, key: Sequence[str], order: Sequence[str] = ())
     return HotKeys(is_hot, slice_no, has_long_ties=len(texts) < len(cuts))
 
 
-def spread(df: DataFrame, row_id: str) -> DataFrame:
-    """Share rows out by `row_id` ahead of costly work per row, if one input split holds far more than its share.
+@dataclass(frozen=True)
+class Splits:
+    """How a table's rows lie in its input splits."""
+
+    n_rows: int
+
+    are_lopsided: bool
+    """Whether one split holds far more than a core's share, as a large file that cannot be split does."""
+
+    n_tasks: int
+    """Among how many tasks to share the rows out instead."""
 
-    That happens with a large file that cannot be split. Input that is already even is returned as it is.
-    """
+
+def measure_splits(df: DataFrame) -> Splits:
+    """Count the rows of each input split, reading no column."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     sizes = [split["count"] for split in df.groupBy(F.spark_partition_id()).count().collect()]
     fair_share = max(sum(sizes) // cores, MIN_KEY_SLICE_ROWS)
-    if max(sizes, default=0) <= 2 * fair_share:
-        return df
-    return df.repartition(max(cores, len(sizes)), row_id)
+    n_tasks = max(cores, sum(sizes) // (MAX_SLICE_ROWS * SLICES_PER_CORE))
+    return Splits(sum(sizes), max(sizes, default=0) > 2 * fair_share, n_tasks)
+
+
+def spread(df: DataFrame, row_id: str) -> DataFrame:
+    """Share lopsided input out by `row_id`, ahead of costly work per row. Even input is returned as it is."""
+    splits = measure_splits(df)
+    return df.repartition(splits.n_tasks, row_id) if splits.are_lopsided else df
 
 
 def nulls_last_fields(order: Sequence[str]) -> list[Column]:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from operator import add
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelmend.operators.panel import Names, Panel, as_names, helper_name
+from panelmend.operators.names import Names, as_names
 from panelmend.operators.skew import find_hot_keys
-from panelmend.sources.storage import materialise
+from panelmend.sources.storage import checkpoint, materialise
+
+# Buckets per doubling of the value, in the two passes before the last. A double has 2^12 doublings of 2^52 values
+# each, so no pass of `medians_by_narrowing` can meet more than a few million buckets per key.
+_BUCKETS_PER_DOUBLING = (2.0**10, 2.0**31)
+_SMALLEST_EXPONENT = -1075
 
 
 def group_mode(df: DataFrame, key: Names, columns: Names) -> DataFrame:
@@ -39,9 +43,10 @@ def most_voted(value: Column, votes: Column) -> Column:
 
 
 def group_median(df: DataFrame, key: Names, columns: Names, *also: Column) -> DataFrame:
-    """One row per key with the exact median of each column, and any aggregates in `also` from the same pass.
+    """One row per key with any aggregates in `also`, and the exact median of each column from the same pass.
 
-    An even number of values gives the mean of the middle two, and no value gives null.
+    An even number of values gives the mean of the middle two, and no value gives null. Spark's own median holds
+    a key's values in memory, so hot keys get theirs from `medians_by_narrowing`.
     """
     key, columns = as_names(key), as_names(columns)
     hot = find_hot_keys(df, key)
@@ -51,52 +56,50 @@ def group_median(df: DataFrame, key: Names, columns: Names, *also: Column) -> Da
     ordinary = df.groupBy(*key).agg(
         *also, *[F.median(F.when(~hot.is_hot, F.col(column))).alias(column) for column in columns]
     )
-    renamed = {column: helper_name("median", column) for column in columns}
-    of_hot_keys = _medians_by_rank(df.where(hot.is_hot), key, columns).withColumnsRenamed(renamed)
-    same_key = [ordinary[name].eqNullSafe(of_hot_keys[name]) for name in key]
-    return ordinary.join(F.broadcast(of_hot_keys), same_key, "left").select(
-        *[ordinary[name] for name in ordinary.columns if name not in renamed],
-        *[F.coalesce(ordinary[column], other).alias(column) for column, other in renamed.items()],
+    hot_medians = medians_by_narrowing(materialise(df.where(hot.is_hot).select(*key, *columns)), key, columns)
+    hot_medians = checkpoint(hot_medians.select(F.struct(*key).alias("_key"), F.struct(*columns).alias("_medians")))
+    return (
+        ordinary.join(F.broadcast(hot_medians), F.struct(*key) == F.col("_key"), "left")
+        .withColumns({column: F.coalesce(column, F.col("_medians")[column]) for column in columns})
+        .drop("_key", "_medians")
     )
 
 
-def with_modes(panel: Panel, columns: Names) -> Panel:
-    """Make each column's mode within the history available as `mode_of`."""
-    values = {helper_name("mode", column): F.col(column) for column in as_names(columns)}
-    return panel.with_typical(values, lambda value: F.mode(value, deterministic=True), group_mode)
-
-
-def mode_of(column: str) -> Column:
-    """The history's most frequent value, once `with_modes` has run."""
-    return F.col(helper_name("mode", column))
-
-
-def with_medians(panel: Panel, donors: Mapping[str, Column]) -> Panel:
-    """Make the median of each column's donor values within the history available as `median_of`."""
-    values = {helper_name("median", column): value.cast("double") for column, value in donors.items()}
-    return panel.with_typical(values, F.median, _medians_by_rank)
-
-
-def median_of(column: str) -> Column:
-    """The history's median, once `with_medians` has run."""
-    return F.col(helper_name("median", column))
+def medians_by_narrowing(df: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Exact medians for a few keys with very many values each. No value is shuffled or sorted, only counts.
 
-
-def _medians_by_rank(df: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Medians without holding a key's values in one task: count each value, then find the middle ranks."""
-    values = df.select(*key, F.posexplode(F.array(*[F.col(c).cast("double") for c in columns])).alias("_no", "_value"))
-    counts = values.where(F.col("_value").isNotNull()).groupBy(*key, "_no", "_value").agg(F.count("*").alias("_rows"))
-    ranked = (
-        Panel.of(materialise(counts).withColumn("_group", F.struct(*key, "_no")), "_group", "_value")
-        .with_running("_through", F.col("_rows"), F.sum, add)
-        .with_aggregate("_total", F.sum("_rows"))
-        .rows
+    Each of three passes counts the values in ordered buckets and keeps the range of the buckets that hold the middle
+    ranks, for the next pass to divide more finely. That range, one row per key and column, is broadcast.
+    """
+    value = F.col("value")
+    numbers = F.array(*[F.col(column).cast("double") for column in columns])
+    values = df.select(F.struct(*key).alias("key"), F.posexplode(numbers).alias("index", "value"))
+    inside = values.where(value.isNotNull()).withColumns({"n_below": F.lit(0), "n_above": F.lit(0)})
+    for resolution in _BUCKETS_PER_DOUBLING:
+        magnitude = F.rint((F.log2(F.abs(value)) - _SMALLEST_EXPONENT) * resolution)
+        middle = _middle_range(inside, F.coalesce(F.signum(value) * magnitude, F.lit(0.0)))
+        inside = values.join(F.broadcast(middle), ["key", "index"]).where(value.between(F.col("low"), F.col("high")))
+
+    median = F.col("low") / 2 + F.col("high") / 2
+    per_column = [F.max(F.when(F.col("index") == index, median)).alias(name) for index, name in enumerate(columns)]
+    return _middle_range(inside, value).groupBy("key").agg(*per_column).select("key.*", *columns)
+
+
+def _middle_range(values: DataFrame, bucket: Column) -> DataFrame:
+    """The `low` and `high` end of the buckets that hold the middle ranks, and how many values lie outside them."""
+    buckets = values.groupBy("key", "index", "n_below", "n_above", bucket).agg(
+        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    same_column = Window.partitionBy("key", "index")
+    through = F.sum("size").over(same_column.orderBy("low"))
+    placed = buckets.withColumns(
+        {
+            "n_below": F.col("n_below") + through - F.col("size"),
+            "n_above": F.col("n_above") + F.sum("size").over(same_column) - through,
+        }
+    )
+    return (
+        placed.where(F.abs(F.col("n_below") - F.col("n_above")) <= F.col("size"))
+        .groupBy("key", "index")
+        .agg(*[F.min(name).alias(name) for name in ("low", "n_below", "n_above")], F.max("high").alias("high"))
     )
-    through, total = F.col("_through"), F.col("_total")
-    middle = ranked.where((2 * through >= total) & (2 * (through - F.col("_rows")) <= total))
-
-    def midpoint(number: int) -> Column:
-        value = F.when(F.col("_no") == number, F.col("_value"))
-        return F.min(value) / 2 + F.max(value) / 2
-
-    return middle.groupBy(*key).agg(*[midpoint(number).alias(column) for number, column in enumerate(columns)])

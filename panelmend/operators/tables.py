@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelmend.operators.panel import Names, Panel, as_names
+from panelmend.operators.names import Names, as_names
+from panelmend.operators.panel import Panel
 from panelmend.operators.skew import nulls_last_fields
 
 # Up to this rank, Spark by default lets each task discard its losers before the shuffle.
@@ -40,7 +41,7 @@ def sort_panel(df: DataFrame, key: Names, order: Names) -> DataFrame:
 
 def number_rows(df: DataFrame, order: Names, name: str) -> DataFrame:
     """Number all rows from 1 without gaps, ascending with nulls last, without gathering them in one task."""
-    return Panel.of(df, (), order).with_position(name).to_df()
+    return Panel.of(df, (), order).derive(lambda table: {name: table.position()}).to_df()
 
 
 def latest_per_key(df: DataFrame, key: Names, order: Names, nulls_last: bool = True) -> DataFrame:
@@ -55,7 +56,7 @@ def latest_per_key(df: DataFrame, key: Names, order: Names, nulls_last: bool = T
 def top_per_group(df: DataFrame, group: Names, order: Sequence[Column], places: int) -> DataFrame:
     """Keep each group's first rows in the given order, numbered from 1 in `place`."""
     if places > MAX_TOP_PLACES:
-        raise ValueError(f"For more than {MAX_TOP_PLACES} places, filter on Panel.with_position instead.")
+        raise ValueError(f"For more than {MAX_TOP_PLACES} places, filter on History.position instead.")
     place = F.row_number().over(Window.partitionBy(*as_names(group)).orderBy(*order))
     return df.withColumn("place", place).where(F.col("place") <= places)
 

@@ -2,26 +2,51 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmend.functions.numbers import coerce_numeric
-from panelmend.operators.panel import next_of, previous_of
-from panelmend.operators.statistics import median_of, mode_of
+from panelmend.functions.rules import encode_values, range_to_null
+from panelmend.operators.history import History
 from panelmend.operators.tables import complete_groups, melt
-from panelmend.plans.cleaning import repair
-from panelmend.plans.cleaning.cells import raw_number, read_cell
-from panelmend.plans.cleaning.repair import PROFILE_COLUMNS, Profile, clean_records, repair_records
-from panelmend.plans.schema import CUSTOMER, PANEL_NAMES, PANEL_SCHEMA, ROW_ID, TEXT, VALID_RANGES
-
-AUDITED_COLUMNS = tuple(raw for raw in PANEL_NAMES if raw not in ("id", "customer_id"))
-
-# Columns whose text is translated instead of scrubbed, with the rule that does it.
-TRANSLATIONS = {"credit_history_age": "converted_to_months", "payment_of_min_amount": "encoded"}
-
-Case = tuple[Column, str]
+from panelmend.plans import schema
+from panelmend.plans.cleaning.repair import (
+    CALENDAR_RULES,
+    PROFILE_COLUMNS,
+    UNSPECIFIED_MIX,
+    Profile,
+    apply_rules,
+    clean_records,
+)
+from panelmend.plans.schema import CUSTOMER, PANEL_NAMES, ROW_ID, VALID_RANGES
+
+# The raw column behind each panel column that the cleaning can change.
+AUDITED_COLUMNS = {name: raw for raw, name in PANEL_NAMES.items() if raw not in ("id", "customer_id")}
+
+# The name of the rule that changes a cell's own text, where it is neither `scrubbed` nor `rounded`.
+TRANSLATIONS = {schema.CREDIT_HISTORY: "converted_to_months", schema.MINIMUM_PAID: "encoded"}
+
+# The name of the rule that gives a cell another value, where it is not `customer_mode`.
+REPLACEMENTS = {
+    **dict.fromkeys((schema.CARDS, schema.LATE_PAYMENTS), "customer_median"),
+    **dict.fromkeys((schema.INSTALMENT, schema.INVESTMENT, schema.BALANCE), "customer_median"),
+    schema.CREDIT_HISTORY: "interpolated",
+    schema.DELAY: "raised_to_zero",
+    schema.LOAN_TYPE: "no_loan",
+}
+
+# Columns whose gaps are first offered the value of a neighbouring month.
+CARRIED_COLUMNS = (schema.AGE, schema.SALARY, schema.LATE_PAYMENTS, schema.LIMIT_CHANGE, schema.INQUIRIES)
+
+# Columns that get a fixed value when the customer has no usable one.
+DEFAULTED_COLUMNS = (
+    *[PANEL_NAMES[raw] for raw in VALID_RANGES],
+    schema.LOANS,
+    schema.INSTALMENT,
+    schema.INVESTMENT,
+    schema.BALANCE,
+    schema.BEHAVIOUR,
+)
 
 
 def change_log(records: DataFrame) -> DataFrame:
@@ -31,11 +56,33 @@ def change_log(records: DataFrame) -> DataFrame:
     only changes its spelling, such as `4.0` to 4, is no change. The log holds names and social security numbers,
     so it needs the same protection as the personal table.
     """
-    before = {f"old_{raw}": F.col(raw) for raw in AUDITED_COLUMNS} | {f"own_{raw}": read_cell(raw) for raw in AUDITED_COLUMNS}
-    cleaned = repair_records(records.withColumns(before)).rows
-    cleaned = cleaned.withColumns({f"plain_{raw}": _plain_reading(raw) for raw in AUDITED_COLUMNS})
-    changes = F.array_compact(F.array(*[_change(raw) for raw in AUDITED_COLUMNS]))
-    return cleaned.select(*ROW_ID, CUSTOMER, F.inline(changes))
+    old_texts = F.struct(*[F.col(raw).alias(name) for name, raw in AUDITED_COLUMNS.items()])
+    cleaned = apply_rules(
+        records.withColumn("old", old_texts),
+        schema.PANEL_COLUMNS,
+        CALENDAR_RULES,
+        own=lambda *_: F.struct(*AUDITED_COLUMNS),
+        n_usable=lambda _, history: _usable_counts(history),
+        carried=lambda _, history: F.struct(*[_carrying_rule(name, history).alias(name) for name in CARRIED_COLUMNS]),
+    )
+    cells = cleaned.select(*ROW_ID, CUSTOMER, F.inline(F.array_compact(F.array(*map(_changed_cell, AUDITED_COLUMNS)))))
+
+    name, keeps_own = F.col("column_name"), F.col("keeps_own")
+    has_range = name.isin(*[PANEL_NAMES[raw] for raw in VALID_RANGES], schema.DELAY)
+    problem = (
+        F.when(F.col("old_value").isNull(), "missing")
+        .when(~F.col("is_readable"), "unreadable")
+        .when(keeps_own, "format")
+        .when(has_range, "out_of_range")
+        .otherwise("inconsistent")
+    )
+    is_rounding = F.abs(coerce_numeric(F.col("old_value")) - F.col("new_number")) <= 0.5
+    rule = (
+        F.when(F.col("new_value").isNull(), "set_to_null")
+        .when(keeps_own, F.coalesce(encode_values(name, TRANSLATIONS), F.when(is_rounding, "rounded"), F.lit("scrubbed")))
+        .otherwise(F.coalesce("special_rule", encode_values(name, REPLACEMENTS), F.lit("customer_mode")))
+    )
+    return cells.select(*ROW_ID, CUSTOMER, name, "old_value", "new_value", rule.alias("rule"), problem.alias("problem"))
 
 
 def change_summary(log: DataFrame) -> DataFrame:
@@ -67,70 +114,52 @@ def profile_differences(records: DataFrame) -> DataFrame:
     return complete_groups(report, "column_name", PROFILE_COLUMNS, report.columns[1:])
 
 
-def _is_number(raw: str) -> bool:
-    return PANEL_SCHEMA[PANEL_NAMES[raw]].dataType != TEXT
+def _usable(name: str, value: Column) -> Column:
+    """The value if the cleaning would let it stand or fill other cells with it, else null."""
+    if AUDITED_COLUMNS[name] in VALID_RANGES:
+        return range_to_null(value, *VALID_RANGES[AUDITED_COLUMNS[name]])
+    return F.when(value != 0, value) if name == schema.INSTALMENT else value
+
+
+def _usable_counts(history: History) -> Column:
+    return F.struct(*[history.whole(F.count(_usable(name, F.col(name)))).alias(name) for name in DEFAULTED_COLUMNS])
 
 
-def _plain_reading(raw: str) -> Column:
-    """What the old cell says to a reader who cleans nothing."""
-    return coerce_numeric(F.col(f"old_{raw}")) if _is_number(raw) else F.col(f"old_{raw}")
+def _carrying_rule(name: str, history: History) -> Column:
+    """From which side a neighbouring month would repair the cell; null if none would."""
+    value = _usable(name, F.col(name)) if name == schema.AGE else F.col(name)
+    earlier, later = history.previous(value), history.next(value)
+    is_carried = value.isNull() & _usable(name, F.coalesce(earlier, later)).isNotNull()
+    return F.when(is_carried, F.when(earlier.isNull(), "carried_backward").otherwise("carried_forward"))
 
 
-def _change(raw: str) -> Column:
-    """The log entry for one column of a row, or null if the cell is unchanged."""
-    name = PANEL_NAMES[raw]
-    old, new = F.col(f"old_{raw}"), F.col(name)
-    unchanged = F.when(new.isNull(), old.isNull()).otherwise(new.eqNullSafe(F.col(f"plain_{raw}")))
-    entry = F.struct(
+def _changed_cell(name: str) -> Column:
+    """What is known about one cell of a cleaned row, or null if the cell is unchanged."""
+    old, own, new = F.col(f"old.{name}"), F.col(f"own.{name}"), F.col(name)
+    is_text = schema.PANEL_SCHEMA[name].dataType == schema.TEXT
+    unchanged = new.eqNullSafe(old) if is_text else F.coalesce(new == coerce_numeric(old), new.isNull() & old.isNull())
+    keeps_own = _usable(name, own).isNotNull() if AUDITED_COLUMNS[name] in VALID_RANGES else own == new
+    facts = F.struct(
         F.lit(name).alias("column_name"),
         old.alias("old_value"),
         new.cast("string").alias("new_value"),
-        _first_that_applies(_rules(raw)).alias("rule"),
-        _first_that_applies(_problems(raw)).alias("problem"),
+        (F.lit(None) if is_text else new).cast("double").alias("new_number"),
+        (own.isNotNull() & (own != "") if is_text else own.isNotNull()).alias("is_readable"),
+        keeps_own.alias("keeps_own"),
+        _special_rule(name).alias("special_rule"),
     )
-    return F.when(~unchanged, entry)
-
-
-def _keeps_own_value(raw: str) -> Column:
-    """Whether the final value comes from the cell's own text."""
-    own, new = F.col(f"own_{raw}"), F.col(PANEL_NAMES[raw])
-    return own.between(*VALID_RANGES[raw]) if raw in VALID_RANGES else own == new
-
-
-def _problems(raw: str) -> list[Case]:
-    own = F.col(f"own_{raw}")
-    cases = [(F.col(f"old_{raw}").isNull(), "missing"), (own.isNull(), "unreadable")]
-    if not _is_number(raw):
-        cases.append((own == "", "unreadable"))
-    cases.append((_keeps_own_value(raw), "format"))
-    out_of_range = raw in VALID_RANGES or PANEL_NAMES[raw] == repair.DELAY
-    return [*cases, (F.lit(True), "out_of_range" if out_of_range else "inconsistent")]
-
-
-def _rules(raw: str) -> list[Case]:
-    name = PANEL_NAMES[raw]
-    own, new, always = F.col(f"own_{raw}"), F.col(name), F.lit(True)
-    cases = [(new.isNull(), "set_to_null")]
-    if name in (repair.LOAN_TYPE, repair.INSTALMENT):
-        cases.append((F.col(repair.LOANS) == 0, "no_loan"))
-    if _is_number(raw) and raw not in TRANSLATIONS:
-        only_rounded = F.col(f"plain_{raw}") == raw_number(raw, F.col(f"old_{raw}"))
-        cases.append((_keeps_own_value(raw) & only_rounded, "rounded"))
-    cases.append((_keeps_own_value(raw), TRANSLATIONS.get(raw, "scrubbed")))
-    if name == repair.DELAY:
-        cases.append((always, "raised_to_zero"))
-    if name == repair.CREDIT_MIX:
-        cases.append((mode_of(name) == "", "default"))
-    if name in (*repair.STABLE_COLUMNS, repair.BEHAVIOUR):
-        cases.append((mode_of(name).isNotNull(), "customer_mode"))
-    if name in (*repair.CARRIED_COLUMNS, repair.AGE):
-        is_gap = own.isNull() if name == repair.LATE_PAYMENTS else always
-        cases.append((is_gap & (previous_of(name) == new), "carried_forward"))
-        cases.append((is_gap & previous_of(name).isNull() & (next_of(name) == new), "carried_backward"))
-    if name in repair.MEDIAN_COLUMNS:
-        cases.append((median_of(name).isNotNull(), "customer_median"))
-    return [*cases, (always, "interpolated" if name == repair.CREDIT_HISTORY else "default")]
-
-
-def _first_that_applies(cases: list[Case]) -> Column:
-    return reduce(lambda label, case: label.when(*case), cases[1:], F.when(*cases[0]))
+    return F.when(~unchanged, facts)
+
+
+def _special_rule(name: str) -> Column:
+    """The rule that replaced a cell, where it is not the column's usual one."""
+    rules = []
+    if name == schema.INSTALMENT:
+        rules.append(F.when(F.col(schema.LOANS) == 0, "no_loan"))
+    if name in CARRIED_COLUMNS:
+        rules.append(F.col(f"carried.{name}"))
+    if name == schema.CREDIT_MIX:
+        rules.append(F.when(F.col(name) == UNSPECIFIED_MIX, "default"))
+    if name in DEFAULTED_COLUMNS:
+        rules.append(F.when(F.col(f"n_usable.{name}") == 0, "default"))
+    return F.coalesce(*rules, F.lit(None).cast("string"))

@@ -69,7 +69,7 @@ _READERS: dict[str, Callable[[Column], Column]] = {
     "credit_mix": strip_whitespace,
     "credit_history_age": duration_to_months,
     "payment_of_min_amount": lambda text: encode_values(text, MINIMUM_PAYMENT_CODES).cast("long"),
-    "payment_behaviour": lambda text: F.nullif(text, F.lit("")),
+    "payment_behaviour": lambda text: sentinel_to_null(text, [""]),
 }
 
 

@@ -6,12 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelmend.functions.numbers import round_to_long
 from panelmend.operators.tables import number_rows, rename_columns
-from panelmend.plans.cleaning import audit, repair
+from panelmend.plans.cleaning import audit
 from panelmend.plans.cleaning.cells import read_cell, valid_cell
 from panelmend.plans.cleaning.repair import Profile, clean_records
-from panelmend.plans.inputs import read_records, read_records_evenly
+from panelmend.plans.inputs import read_records
 from panelmend.plans.refresh.silver import build_bronze
-from panelmend.plans.schema import CUSTOMER, PANEL_COLUMNS, PANEL_NAMES, ROW_ID, SCORE
+from panelmend.plans.schema import (
+    ACCOUNTS,
+    AGE,
+    BALANCE,
+    BEHAVIOUR,
+    CARDS,
+    CREDIT_HISTORY,
+    CREDIT_MIX,
+    CUSTOMER,
+    DEBT,
+    DELAY,
+    INCOME,
+    INQUIRIES,
+    INSTALMENT,
+    INVESTMENT,
+    LATE_PAYMENTS,
+    LIMIT_CHANGE,
+    LOAN_TYPE,
+    LOANS,
+    MINIMUM_PAID,
+    PANEL_COLUMNS,
+    PANEL_NAMES,
+    RATE,
+    ROW_ID,
+    SALARY,
+    SCORE,
+    UTILISATION,
+)
 from panelmend.sources.storage import work_folder
 
 DIRTY_TEXT_COLUMNS = ("full_name", "ssn", "occupation", "credit_mix", "payment_behaviour")
@@ -51,8 +78,8 @@ def clean_panel_literal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_row_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that need no history: ids, month, delay, debt, utilisation and the minimum-payment code."""
-    money = ("saldo_devedor", "taxa_de_utilizacao_de_credito", "pagamento_do_valor_minimo")
-    return clean_records(read_records(spark, data_dir), columns=("id", CUSTOMER, "mes", repair.DELAY, *money))
+    money = (DEBT, UTILISATION, MINIMUM_PAID)
+    return clean_records(read_records(spark, data_dir), columns=("id", CUSTOMER, "mes", DELAY, *money))
 
 
 def clean_identity_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,54 +89,53 @@ def clean_identity_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_stable_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income, account count, interest rate, credit mix and score, each the customer's most frequent value."""
-    columns = ("renda_anual", "numero_de_contas_bancarias", "taxa_de_juros", repair.CREDIT_MIX, SCORE)
+    columns = (INCOME, ACCOUNTS, RATE, CREDIT_MIX, SCORE)
     return clean_records(read_records(spark, data_dir), columns=columns)
 
 
 def fill_monthly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary, limit change and inquiries, with gaps filled from the customer's neighbouring months."""
-    columns = [column for column in repair.CARRIED_COLUMNS if column != repair.LATE_PAYMENTS]
-    return clean_records(read_records(spark, data_dir), columns=columns)
+    return clean_records(read_records(spark, data_dir), columns=(SALARY, LIMIT_CHANGE, INQUIRIES))
 
 
 def interpolate_credit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of the credit history in months, as parsed and with its gaps filled linearly."""
     records = read_records(spark, data_dir).withColumn("parsed_months", read_cell("credit_history_age"))
-    cleaned = clean_records(records, columns=[repair.CREDIT_HISTORY])
-    return cleaned.select(*ROW_ID, "parsed_months", repair.CREDIT_HISTORY)
+    cleaned = clean_records(records, columns=[CREDIT_HISTORY])
+    return cleaned.select(*ROW_ID, "parsed_months", CREDIT_HISTORY)
 
 
 def fill_payment_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment behaviour, with only its gaps filled by the customer's most frequent one."""
     records = read_records(spark, data_dir).withColumn("was_filled", read_cell("payment_behaviour").isNull())
-    return clean_records(records, columns=[repair.BEHAVIOUR])
+    return clean_records(records, columns=[BEHAVIOUR])
 
 
 def fill_money_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly investment and balance, with gaps filled by the customer's exact median."""
-    return clean_records(read_records(spark, data_dir), columns=("valor_total_investido_mensalmente", "saldo_mensal"))
+    return clean_records(read_records(spark, data_dir), columns=(INVESTMENT, BALANCE))
 
 
 def apply_loan_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer's loan count, with the loan type and the instalment made to agree with it."""
-    return clean_records(read_records(spark, data_dir), columns=(repair.LOANS, repair.LOAN_TYPE, repair.INSTALMENT))
+    return clean_records(read_records(spark, data_dir), columns=(LOANS, LOAN_TYPE, INSTALMENT))
 
 
 def repair_card_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card counts, with missing or implausible ones replaced by the median of the customer's plausible ones."""
     records = read_records(spark, data_dir).withColumn("was_repaired", valid_cell("num_credit_card").isNull())
-    return clean_records(records, columns=[repair.CARDS])
+    return clean_records(records, columns=[CARDS])
 
 
 def repair_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ages, with missing or implausible ones taken from neighbouring months so that birthdays survive."""
     records = read_records(spark, data_dir).withColumn("was_repaired", valid_cell("age").isNull())
-    return clean_records(records, columns=[repair.AGE])
+    return clean_records(records, columns=[AGE])
 
 
 def repair_late_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-payment counts, gap-filled first, and then with implausible ones replaced by the customer's median."""
-    return clean_records(read_records(spark, data_dir), columns=[repair.LATE_PAYMENTS])
+    return clean_records(read_records(spark, data_dir), columns=[LATE_PAYMENTS])
 
 
 def scrub_text_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +158,7 @@ def literal_profile_differences(spark: SparkSession, data_dir: str) -> DataFrame
 
 def cleaning_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell that changes from raw to bronze, with its old value, new value and the rule that changed it."""
-    return audit.change_log(read_records_evenly(spark, data_dir))
+    return audit.change_log(read_records(spark, data_dir))
 
 
 def cleaning_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,55 @@
-"""The cleaning of credit records: read each cell, then repair it from the customer's other months.
-
-The order of the steps matters. Late payments are gap-filled before their range is checked, so that an outlier
-spreads into the gaps behind it and is repaired there too; ages are checked first and filled afterwards.
-"""
+"""The cleaning of credit records: read each cell, then repair it from the customer's other months."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmend.functions.numbers import round_to_long
-from panelmend.functions.rules import clip_lower, fill_constant, label_blank, label_when, range_to_null, zero_when
+from panelmend.functions.rules import clip_lower, fill_constant, label_blank, label_when, zero_when
 from panelmend.operators import impute
+from panelmend.operators.history import History, Rule
+from panelmend.operators.names import quoted
 from panelmend.operators.panel import Panel
 from panelmend.plans.cleaning.cells import read_cell
 from panelmend.plans.inputs import with_month_no
-from panelmend.plans.schema import CALENDAR_ORDER, CUSTOMER, PANEL_COLUMNS, PANEL_NAMES, ROW_ID, SCORE, VALID_RANGES
+from panelmend.plans.schema import (
+    ACCOUNTS,
+    AGE,
+    BALANCE,
+    BEHAVIOUR,
+    CALENDAR_ORDER,
+    CARDS,
+    CREDIT_HISTORY,
+    CREDIT_MIX,
+    CUSTOMER,
+    DELAY,
+    INCOME,
+    INQUIRIES,
+    INSTALMENT,
+    INVESTMENT,
+    LATE_PAYMENTS,
+    LIMIT_CHANGE,
+    LOAN_TYPE,
+    LOANS,
+    PANEL_COLUMNS,
+    PANEL_NAMES,
+    RATE,
+    ROW_ID,
+    SALARY,
+    SCORE,
+    VALID_RANGES,
+)
+from panelmend.sources.storage import materialise
+
+# Labels written where the data has none.
+NO_LOAN = "No Loan"
+UNSPECIFIED_MIX = "Not Specific"
+DEFAULT_BEHAVIOUR = "Low_spent_Small_value_payments"
 
 
 class Profile(StrEnum):
@@ -31,45 +62,39 @@ class Profile(StrEnum):
     """Fill in file order, leading gaps from the next row of any customer, and leave instalments of zero."""
 
 
-AGE = "idade"
-CARDS = "numero_de_cartoes_de_credito"
-LATE_PAYMENTS = "numero_de_pagamentos_atrasados"
-DELAY = "atraso_na_data_de_vencimento"
-LOANS = "numero_de_emprestimos"
-LOAN_TYPE = "tipo_de_emprestimo"
-INSTALMENT = "valor_total_em_parcelas_mensais"
-CREDIT_MIX = "tipos_de_creditos"
-CREDIT_HISTORY = "tempo_de_uso_de_credito_em_meses"
-BEHAVIOUR = "comportamento_de_pagamento"
-
-# Columns that should not vary within a customer, so that any disagreement is taken for a typing error.
-STABLE_COLUMNS = (
-    "nome",
-    "ssn",
-    "profissao",
-    "renda_anual",
-    "numero_de_contas_bancarias",
-    "taxa_de_juros",
-    LOANS,
-    CREDIT_MIX,
-    SCORE,
-)
-# Columns that change slowly, so that a neighbouring month is the best guess for a gap.
-CARRIED_COLUMNS = (
-    "salario_liquido_mensal",
-    LATE_PAYMENTS,
-    "quantidade_de_mudancas_de_limite",
-    "numero_de_consultas_de_credito",
-)
-# Columns that jump from month to month, so that the median is the best guess for a gap.
-MEDIAN_COLUMNS = (CARDS, LATE_PAYMENTS, INSTALMENT, "valor_total_investido_mensalmente", "saldo_mensal")
-HISTORY_COLUMNS = (*STABLE_COLUMNS, *CARRIED_COLUMNS, *MEDIAN_COLUMNS, AGE, CREDIT_HISTORY, BEHAVIOUR)
-PROFILE_COLUMNS = (*CARRIED_COLUMNS, CREDIT_HISTORY, INSTALMENT)
+def _repair_count(raw_column: str, count: Column, history: History) -> Column:
+    return round_to_long(impute.repair_outliers_median(count, history, *VALID_RANGES[raw_column], default=0))
 
-# Labels written where the data has none.
-NO_LOAN = "No Loan"
-UNSPECIFIED_MIX = "Not Specific"
-DEFAULT_BEHAVIOUR = "Low_spent_Small_value_payments"
+
+def _repair_late_payments(late: Column, history: History) -> Column:
+    """Gaps are filled before the range is checked, so an outlier spreads into them and is repaired there too."""
+    return _repair_count("num_of_delayed_payment", impute.carry_fill(late, history), history)
+
+
+CALENDAR_RULES: dict[str, Rule] = {
+    # These should not vary within a customer, so any disagreement is taken for a typing error.
+    **dict.fromkeys(("nome", "ssn", "profissao", INCOME, ACCOUNTS, RATE, SCORE), impute.mode_overwrite),
+    LOANS: lambda loans, history: history.mode(fill_constant(loans, 0)),
+    CREDIT_MIX: lambda mix, history: label_blank(history.mode(mix), UNSPECIFIED_MIX),
+    # These change slowly, so neighbouring months are the best guess.
+    **dict.fromkeys((SALARY, LIMIT_CHANGE, INQUIRIES), impute.carry_fill),
+    AGE: lambda age, history: impute.repair_outliers_carry(age, history, *VALID_RANGES["age"], default=0),
+    CREDIT_HISTORY: partial(impute.interpolate_linear, whole_numbers=True),
+    LATE_PAYMENTS: _repair_late_payments,
+    # These jump from month to month, so the typical month is the best guess.
+    **dict.fromkeys((INVESTMENT, BALANCE), partial(impute.median_fill, default=0)),
+    INSTALMENT: lambda paid, history: impute.median_fill(F.when(paid != 0, paid), history, default=0),
+    CARDS: partial(_repair_count, "num_credit_card"),
+    BEHAVIOUR: partial(impute.mode_fill, default=DEFAULT_BEHAVIOUR),
+}
+
+# What the literal profile does within a customer, in file order, before it fills backward across the table.
+BORROWING_COLUMNS = (SALARY, LATE_PAYMENTS, LIMIT_CHANGE, INQUIRIES)
+FILE_ORDER_RULES: dict[str, Rule] = {
+    **dict.fromkeys(BORROWING_COLUMNS, impute.forward_fill),
+    CREDIT_HISTORY: CALENDAR_RULES[CREDIT_HISTORY],
+}
+PROFILE_COLUMNS = (*FILE_ORDER_RULES, INSTALMENT)
 
 
 def clean_records(
@@ -77,86 +102,56 @@ def clean_records(
 ) -> DataFrame:
     """Clean raw records into the panel: one row per record, with `src`, `row_no` and the wanted `columns`.
 
-    Columns that the cleaning does not know pass through unchanged. Note that the score is copied into a
-    customer's unlabelled months, so a model must not be trained on the cleaned score.
+    `src` and `row_no` must identify a record. Columns that the cleaning does not know pass through unchanged.
+    The score is copied into a customer's unlabelled months, so a model must not be trained on the cleaned score.
     """
-    unknown = [column for column in records.columns if column not in (*ROW_ID, *PANEL_NAMES)]
-    return repair_records(records, profile, columns).rows.select(*ROW_ID, *columns, *unknown)
+    if Profile(profile) is Profile.CALENDAR:
+        cleaned = apply_rules(records, columns, CALENDAR_RULES)
+    else:
+        rules = CALENDAR_RULES | {INSTALMENT: lambda paid, _: fill_constant(paid, 0)}
+        cleaned = apply_rules(records, set(columns) - set(FILE_ORDER_RULES), rules)
+        if in_file_order := [column for column in columns if column in FILE_ORDER_RULES]:
+            cleaned = cleaned.join(_fill_in_file_order(records, in_file_order), list(ROW_ID))
+    unknown = [quoted(column) for column in records.columns if column not in (*ROW_ID, *PANEL_NAMES)]
+    return cleaned.select(*ROW_ID, *columns, *unknown)
+
+
+def apply_rules(records: DataFrame, columns: Collection[str], rules: Mapping[str, Rule], **also: Rule) -> DataFrame:
+    """Read the panel's `columns` and repair them in calendar order. `also` adds columns in the same passes."""
+    columns = {*columns, LOANS} if LOAN_TYPE in columns or INSTALMENT in columns else set(columns)
+    rules = {column: rule for column, rule in rules.items() if column in columns} | also
+    if rules:
+        panel = Panel.of(with_month_no(records), "customer_id", CALENDAR_ORDER)
+        repaired = panel.map_rows(partial(_read_cells, columns)).transform(rules).to_df()
+    else:
+        repaired = _read_cells(columns, records)
 
-
-def repair_records(
-    records: DataFrame, profile: Profile = Profile.CALENDAR, columns: Sequence[str] = PANEL_COLUMNS
-) -> Panel:
-    """The cleaning, as a panel that still holds the modes, medians and neighbours behind each repair."""
-    cells = _read_cells(records, columns)
-    panel = _fill_in_file_order(cells) if Profile(profile) is Profile.LITERAL else _fill_in_month_order(cells)
-    panel = _rewrite(
-        panel,
-        {
-            CARDS: lambda cards: range_to_null(cards, *VALID_RANGES["num_credit_card"]),
-            LATE_PAYMENTS: lambda late: range_to_null(late, *VALID_RANGES["num_of_delayed_payment"]),
-            LOANS: lambda loans: fill_constant(loans, 0),
-        },
-    )
-    panel = impute.median_fill(panel, _present(cells, MEDIAN_COLUMNS), default=0)
-    panel = impute.mode_overwrite(panel, _present(cells, STABLE_COLUMNS))
-    panel = impute.mode_fill(panel, _present(cells, [BEHAVIOUR]), DEFAULT_BEHAVIOUR)
     without_loans = F.col(LOANS) == 0
-    return _rewrite(
-        panel,
-        {
-            AGE: lambda age: fill_constant(age, 0),
-            CARDS: round_to_long,
-            LATE_PAYMENTS: round_to_long,
-            DELAY: lambda delay: clip_lower(delay, 0),
-            CREDIT_MIX: lambda mix: label_blank(mix, UNSPECIFIED_MIX),
-            LOAN_TYPE: lambda loan_type: label_when(loan_type, without_loans, NO_LOAN),
-            INSTALMENT: lambda instalment: zero_when(instalment, without_loans),
-        },
-    )
+    row_rules = {
+        DELAY: clip_lower(F.col(DELAY), 0),
+        LOAN_TYPE: label_when(F.col(LOAN_TYPE), without_loans, NO_LOAN),
+        INSTALMENT: zero_when(F.col(INSTALMENT), without_loans),
+        CUSTOMER: F.col("customer_id"),
+    }
+    return repaired.withColumns({column: value for column, value in row_rules.items() if column in columns})
 
 
-def _read_cells(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    needed = {CUSTOMER, *columns}
-    if needed & {LOAN_TYPE, INSTALMENT}:
-        needed.add(LOANS)
-    records = with_month_no(records)
+def _read_cells(columns: Collection[str], records: DataFrame) -> DataFrame:
+    """Replace the raw columns, except the customer id, by the cells of the wanted panel columns."""
     return records.select(
-        *[column for column in records.columns if column not in PANEL_NAMES],
-        *[read_cell(raw).alias(name) for raw, name in PANEL_NAMES.items() if name in needed],
+        *[quoted(column) for column in records.columns if column not in PANEL_NAMES or column == "customer_id"],
+        *[read_cell(raw).alias(name) for raw, name in PANEL_NAMES.items() if name in columns and name != CUSTOMER],
     )
 
 
-def _fill_in_month_order(cells: DataFrame) -> Panel:
-    panel = impute.carry_fill(_calendar_panel(cells), _present(cells, (*CARRIED_COLUMNS, AGE)))
-    panel = _interpolate_history(panel)
-    return _rewrite(panel, {INSTALMENT: lambda instalment: F.when(instalment != 0, instalment)})
-
-
-def _fill_in_file_order(cells: DataFrame) -> Panel:
-    carried = _present(cells, CARRIED_COLUMNS)
-    within_customer = _interpolate_history(impute.forward_fill(Panel.of(cells, CUSTOMER, ROW_ID), carried))
-    across_customers = impute.table_backward_fill(within_customer.to_df(), ROW_ID, carried)
-    panel = impute.carry_fill(_calendar_panel(across_customers), _present(cells, [AGE]))
-    return _rewrite(panel, {INSTALMENT: lambda instalment: fill_constant(instalment, 0)})
-
-
-def _calendar_panel(cells: DataFrame) -> Panel:
-    """Customers' histories in month order, with implausible ages turned into gaps."""
-    if not _present(cells, HISTORY_COLUMNS):
-        return Panel(cells, (CUSTOMER,), CALENDAR_ORDER)
-    panel = Panel.of(cells, CUSTOMER, CALENDAR_ORDER)
-    return _rewrite(panel, {AGE: lambda age: range_to_null(age, *VALID_RANGES["age"])})
-
-
-def _interpolate_history(panel: Panel) -> Panel:
-    return impute.interpolate_linear(panel, CREDIT_HISTORY) if CREDIT_HISTORY in panel.rows.columns else panel
-
-
-def _rewrite(panel: Panel, rules: dict[str, Callable[[Column], Column]]) -> Panel:
-    """Apply each rule to its column, if that column is being cleaned."""
-    return panel.with_columns({column: rules[column](F.col(column)) for column in _present(panel.rows, rules)})
-
-
-def _present(df: DataFrame, columns: Iterable[str]) -> list[str]:
-    return [column for column in columns if column in df.columns]
+def _fill_in_file_order(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The literal profile's own columns. They take three shuffles, so they go without the rest of the record."""
+    panel = Panel.of(records.select(*ROW_ID, *PANEL_NAMES), "customer_id", ROW_ID)
+    rules = {column: FILE_ORDER_RULES[column] for column in columns}
+    filled = panel.map_rows(partial(_read_cells, columns)).transform(rules).to_df()
+    if borrowing := [column for column in columns if column in BORROWING_COLUMNS]:
+        filled = impute.table_backward_fill(materialise(filled), ROW_ID, borrowing)
+    if LATE_PAYMENTS in columns:
+        repair = partial(_repair_count, "num_of_delayed_payment")
+        filled = panel.with_rows(filled).transform({LATE_PAYMENTS: repair}).to_df()
+    return filled.select(*ROW_ID, *columns)

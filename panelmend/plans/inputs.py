@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from panelmend.functions.calendar import month_number
 from panelmend.operators.panel import Panel
-from panelmend.operators.skew import spread
 from panelmend.operators.tables import union_by_name
 from panelmend.plans import schema
 from panelmend.sources.storage import join_path
@@ -65,11 +64,6 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_extracts(read_extracts(spark, data_dir))
 
 
-def read_records_evenly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw records, shared out over all cores for jobs that parse many columns."""
-    return spread(read_records(spark, data_dir), "row_no")
-
-
 def with_month_no(records: DataFrame) -> DataFrame:
     """Add the calendar number of `month_name`, which `schema.CALENDAR_ORDER` sorts by."""
     return records.withColumn("month_no", month_number(F.col("month_name")))
@@ -77,9 +71,7 @@ def with_month_no(records: DataFrame) -> DataFrame:
 
 def customer_histories(records: DataFrame, **values: Column) -> Panel:
     """The named values of raw records as one history per customer, in calendar order."""
-    rows = with_month_no(records).select(
-        F.col("customer_id").alias(schema.CUSTOMER),
-        *schema.CALENDAR_ORDER,
-        *[value.alias(name) for name, value in values.items()],
-    )
-    return Panel.of(rows, schema.CUSTOMER, schema.CALENDAR_ORDER)
+    keyed = with_month_no(records).withColumnRenamed("customer_id", schema.CUSTOMER)
+    unused = [column for column in schema.RAW_COLUMNS if column not in values]
+    panel = Panel.of(keyed, schema.CUSTOMER, schema.CALENDAR_ORDER)
+    return panel.map_rows(lambda rows: rows.withColumns(values).drop(*unused))

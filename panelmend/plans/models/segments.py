@@ -7,12 +7,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmend.plans.cleaning.repair import DELAY, LATE_PAYMENTS
-from panelmend.plans.models.features import DEBT, INCOME
-from panelmend.plans.schema import CUSTOMER
+from panelmend.plans.schema import CUSTOMER, DEBT, DELAY, INCOME, LATE_PAYMENTS, RATE
 from panelmend.sources.storage import checkpoint
 
-MEASURES = (INCOME, DEBT, "taxa_de_juros", DELAY, LATE_PAYMENTS)
+MEASURES = (INCOME, DEBT, RATE, DELAY, LATE_PAYMENTS)
 
 
 def segment_customers(banking: DataFrame, n_segments: int = 5, seed: int = 1) -> DataFrame:

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from panelmend.functions.calendar import MONTHS
 from panelmend.functions.text import keep_digits
 from panelmend.operators.components import link_clusters
-from panelmend.operators.panel import Panel, next_of, previous_of
-from panelmend.operators.statistics import mode_of, with_modes
 from panelmend.plans.cleaning.cells import raw_number, read_cell
 from panelmend.plans.inputs import customer_histories, with_month_no
 from panelmend.plans.schema import CUSTOMER, ROW_ID, TEST_SCHEMA, VALID_RANGES
@@ -70,25 +68,21 @@ def coverage_gaps(records: DataFrame) -> DataFrame:
 def sequence_breaks(records: DataFrame) -> DataFrame:
     """Records whose credit history does not rise by one a month in step with most of the customer's records."""
     panel = customer_histories(records, history_months=read_cell("credit_history_age"))
-    panel = with_modes(panel.with_columns({"offset": F.col("history_months") - F.col("month_no")}), "offset")
-    expected = F.try_add(mode_of("offset"), F.col("month_no"))
-    return panel.rows.where(F.col("offset") != mode_of("offset")).select(
+    offset = F.col("history_months") - F.col("month_no")
+    rows = panel.derive(lambda history: {"usual_offset": history.mode(offset)}).to_df()
+    expected = F.try_add("usual_offset", "month_no")
+    return rows.where(offset != F.col("usual_offset")).select(
         *ROW_ID, CUSTOMER, "month_no", "history_months", expected.alias("expected_months")
     )
 
 
 def card_spikes(records: DataFrame) -> DataFrame:
     """Card counts that leave the valid range for one record and then return to the same value."""
-    panel = customer_histories(records, cards=raw_number("num_credit_card"))
-    spikes = isolated_spikes(panel, "cards", *VALID_RANGES["num_credit_card"])
-    return spikes.select(*ROW_ID, CUSTOMER, F.col("cards").alias("spike_value"), "usual_value")
-
-
-def isolated_spikes(panel: Panel, column: str, low: float, high: float) -> DataFrame:
-    """Rows outside the bounds whose nearest known neighbours both hold one `usual_value` inside them."""
-    before = previous_of(column)
-    is_spike = ~F.col(column).between(low, high) & before.between(low, high) & (before == next_of(column))
-    return panel.with_neighbours(column).rows.where(is_spike).withColumn("usual_value", before)
+    cards, usual, valid = F.col("spike_value"), F.col("usual_value"), VALID_RANGES["num_credit_card"]
+    panel = customer_histories(records, spike_value=raw_number("num_credit_card"))
+    rows = panel.derive(lambda history: {"usual_value": history.previous(cards), "after": history.next(cards)}).to_df()
+    is_spike = ~cards.between(*valid) & usual.between(*valid) & (usual == F.col("after"))
+    return rows.where(is_spike).select(*ROW_ID, CUSTOMER, cards, usual)
 
 
 def shared_identities(records: DataFrame) -> DataFrame:

@@ -7,7 +7,17 @@ from pyspark.sql import functions as F
 
 from panelmend.functions.calendar import MONTHS
 from panelmend.plans.cleaning import repair
-from panelmend.plans.schema import CUSTOMER, VALID_RANGES
+from panelmend.plans.schema import (
+    AGE,
+    CARDS,
+    CUSTOMER,
+    DELAY,
+    INSTALMENT,
+    LATE_PAYMENTS,
+    LOAN_TYPE,
+    LOANS,
+    VALID_RANGES,
+)
 
 
 def release_checks(personal: DataFrame, banking: DataFrame) -> DataFrame:
@@ -15,24 +25,24 @@ def release_checks(personal: DataFrame, banking: DataFrame) -> DataFrame:
 
     Each table is read once and reduced to one row per customer, however many checks fail. No row is removed.
     """
-    loan_fields_agree = (F.col(repair.LOAN_TYPE) == repair.NO_LOAN) & (F.col(repair.INSTALMENT) == 0)
+    loan_fields_agree = (F.col(LOAN_TYPE) == repair.NO_LOAN) & (F.col(INSTALMENT) == 0)
     row_failures = {
         "known_month": _not_true(F.col("mes").isin(*MONTHS)),
-        "card_range": _not_true(F.col(repair.CARDS).between(*VALID_RANGES["num_credit_card"])),
-        "late_range": _not_true(F.col(repair.LATE_PAYMENTS).between(*VALID_RANGES["num_of_delayed_payment"])),
-        "delay_not_negative": F.col(repair.DELAY) < 0,
-        "no_loan_rule": (F.col(repair.LOANS) == 0) & _not_true(loan_fields_agree),
+        "card_range": _not_true(F.col(CARDS).between(*VALID_RANGES["num_credit_card"])),
+        "late_range": _not_true(F.col(LATE_PAYMENTS).between(*VALID_RANGES["num_of_delayed_payment"])),
+        "delay_not_negative": F.col(DELAY) < 0,
+        "no_loan_rule": (F.col(LOANS) == 0) & _not_true(loan_fields_agree),
     }
     accounts = banking.groupBy(CUSTOMER).agg(
         F.count("*").alias("n_records"),
         (F.count("mes") - F.count_distinct("mes")).alias("repeated_months"),
         *[F.count_if(failure).alias(check) for check, failure in row_failures.items()],
     )
-    customers = accounts.join(personal.select(CUSTOMER, repair.AGE, F.lit(1).alias("n_people")), CUSTOMER, "full")
+    customers = accounts.join(personal.select(CUSTOMER, AGE, F.lit(1).alias("n_people")), CUSTOMER, "full")
 
     people, records = F.col("n_people"), F.col("n_records")
     checked_and_failed = {
-        "age_range": (people, F.when(_not_true(F.col(repair.AGE).between(*VALID_RANGES["age"])), people)),
+        "age_range": (people, F.when(_not_true(F.col(AGE).between(*VALID_RANGES["age"])), people)),
         "has_records": (people, F.when(records.isNull(), people)),
         "known_customer": (records, F.when(people.isNull(), records)),
         **{check: (records, F.col(check)) for check in row_failures},

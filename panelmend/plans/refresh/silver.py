@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmend.functions.calendar import month_number
-from panelmend.operators.skew import spread
 from panelmend.operators.tables import latest_per_key, split_domains
 from panelmend.plans import schema
 from panelmend.plans.cleaning.repair import Profile, clean_records
@@ -21,7 +20,7 @@ PANEL_TABLE = "panel"
 
 def build_bronze(records: DataFrame, base: str, profile: Profile = Profile.CALENDAR) -> DataFrame:
     """Clean raw records, replace the bronze panel under `base`, and return the panel as stored."""
-    return store(clean_records(spread(records, "row_no"), profile), base, BRONZE, PANEL_TABLE)
+    return store(clean_records(records, profile), base, BRONZE, PANEL_TABLE)
 
 
 def read_bronze(spark: SparkSession, base: str) -> DataFrame:

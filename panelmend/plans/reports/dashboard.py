@@ -11,10 +11,7 @@ from panelmend.operators.statistics import group_mode
 from panelmend.operators.summaries import total_of
 from panelmend.operators.tables import union_by_name
 from panelmend.plans.cleaning.cells import read_cell
-from panelmend.plans.cleaning.repair import BEHAVIOUR
-from panelmend.plans.schema import CUSTOMER, SCORE, SCORE_CLASSES
-
-INCOME = "renda_anual"
+from panelmend.plans.schema import BEHAVIOUR, CUSTOMER, INCOME, MINIMUM_PAID, SCORE, SCORE_CLASSES
 
 
 def score_overview(records: DataFrame) -> DataFrame:
@@ -88,7 +85,7 @@ def occupation_and_age_breakdown(banking: DataFrame, personal: DataFrame) -> Dat
 
 def behaviour_cross_table(banking: DataFrame) -> DataFrame:
     """Rows per payment behaviour and score class, with the share that pays the minimum where that is stated."""
-    minimum_paid = F.col("pagamento_do_valor_minimo")
+    minimum_paid = F.col(MINIMUM_PAID)
     return banking.groupBy(BEHAVIOUR).agg(
         *[F.count_if(F.col(SCORE) == score).alias(f"n_{score.lower()}") for score in SCORE_CLASSES],
         (F.count("*") - F.count_if(F.col(SCORE).isin(*SCORE_CLASSES))).alias("n_other"),

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from panelmend.functions.calendar import MONTHS, month_number
 from panelmend.operators.tables import number_rows, top_per_group
-from panelmend.plans.cleaning.repair import DELAY, LOAN_TYPE, NO_LOAN
-from panelmend.plans.schema import CUSTOMER, SCORE
+from panelmend.plans.cleaning.repair import NO_LOAN
+from panelmend.plans.schema import CUSTOMER, DEBT, DELAY, INCOME, LOAN_TYPE, SCORE, UTILISATION
 from panelmend.sources.storage import checkpoint
 
-DEBT = "saldo_devedor"
-
 
 def monthly_trend(banking: DataFrame) -> DataFrame:
     """Debt, utilisation and delay per score class and month; `debt_ratio` compares with the month before."""
@@ -23,7 +21,7 @@ def monthly_trend(banking: DataFrame) -> DataFrame:
             F.count("*").alias("n_rows"),
             F.count_distinct(CUSTOMER).alias("n_customers"),
             F.sum(DEBT).alias("total_debt"),
-            F.avg("taxa_de_utilizacao_de_credito").alias("mean_utilisation"),
+            F.avg(UTILISATION).alias("mean_utilisation"),
             F.avg(DELAY).alias("mean_delay"),
         )
     )
@@ -56,7 +54,7 @@ def debt_to_income_deciles(banking: DataFrame) -> DataFrame:
         .groupBy(CUSTOMER)
         .agg(
             F.max(DEBT).alias("debt"),
-            F.max("renda_anual").alias("income"),
+            F.max(INCOME).alias("income"),
             (F.count_if(F.col(SCORE) == "Poor") > 0).alias("was_poor"),
         )
         .where(F.col("debt").isNotNull() & (F.col("income") > 0))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelmend.operators import summaries
 from panelmend.plans.inputs import read_banking, read_personal, read_records, read_table
 from panelmend.plans.reports import dashboard, migration, portfolio
-from panelmend.plans.schema import CUSTOMER, SCORE
+from panelmend.plans.schema import CUSTOMER, INCOME, SCORE
 
 
 def score_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual income per score class: over monthly rows, which inflates the sum, and counting each customer once."""
-    totals = summaries.entity_grain_totals(read_banking(spark, data_dir), SCORE, "renda_anual", CUSTOMER)
+    totals = summaries.entity_grain_totals(read_banking(spark, data_dir), SCORE, INCOME, CUSTOMER)
     return totals.toDF(SCORE, "monthly_mean", "monthly_sum", "n_customers", "customer_mean", "customer_sum")
 
 

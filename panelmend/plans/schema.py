@@ -44,8 +44,31 @@ PANEL_NAMES = dict(zip(RAW_COLUMNS, PANEL_COLUMNS))
 # What downloaded CSV files call each raw column, in lower case.
 HEADER_NAMES = {raw: raw for raw in RAW_COLUMNS} | {"month_name": "month", "full_name": "name"}
 
-CUSTOMER = "id_do_cliente"
-SCORE = "pontuacao_de_credito"
+# English handles for the panel's columns.
+CUSTOMER = PANEL_NAMES["customer_id"]
+AGE = PANEL_NAMES["age"]
+INCOME = PANEL_NAMES["annual_income"]
+SALARY = PANEL_NAMES["monthly_inhand_salary"]
+ACCOUNTS = PANEL_NAMES["num_bank_accounts"]
+CARDS = PANEL_NAMES["num_credit_card"]
+RATE = PANEL_NAMES["interest_rate"]
+LOANS = PANEL_NAMES["num_of_loan"]
+LOAN_TYPE = PANEL_NAMES["type_of_loan"]
+DELAY = PANEL_NAMES["delay_from_due_date"]
+LATE_PAYMENTS = PANEL_NAMES["num_of_delayed_payment"]
+LIMIT_CHANGE = PANEL_NAMES["changed_credit_limit"]
+INQUIRIES = PANEL_NAMES["num_credit_inquiries"]
+CREDIT_MIX = PANEL_NAMES["credit_mix"]
+DEBT = PANEL_NAMES["outstanding_debt"]
+UTILISATION = PANEL_NAMES["credit_utilization_ratio"]
+CREDIT_HISTORY = PANEL_NAMES["credit_history_age"]
+MINIMUM_PAID = PANEL_NAMES["payment_of_min_amount"]
+INSTALMENT = PANEL_NAMES["total_emi_per_month"]
+INVESTMENT = PANEL_NAMES["amount_invested_monthly"]
+BEHAVIOUR = PANEL_NAMES["payment_behaviour"]
+BALANCE = PANEL_NAMES["monthly_balance"]
+SCORE = PANEL_NAMES["credit_score"]
+
 SCORE_CLASSES = ("Good", "Standard", "Poor")
 
 # A record is identified by its extract and its place there. Sorting by both gives file order, `test` first.

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmend.operators import impute
+from panelmend.operators.history import History, Rule
 from panelmend.operators.panel import Panel
 from panelmend.operators.statistics import group_median, group_mode
-from panelmend.operators.transform import History, group_transform
 from panelmend.plans.cleaning.cells import raw_number, read_cell
 from panelmend.plans.cleaning.repair import UNSPECIFIED_MIX
 from panelmend.plans.inputs import customer_histories, read_banking, read_records, read_table
-from panelmend.plans.schema import CUSTOMER, ROW_ID, VALID_RANGES
+from panelmend.plans.schema import BEHAVIOUR, CUSTOMER, INSTALMENT, INVESTMENT, ROW_ID, VALID_RANGES
+from panelmend.sources.storage import checkpoint
 
 # Inclusive bounds of a plausible event value.
 EVENT_RANGE = (0, 100)
@@ -38,43 +41,43 @@ def customer_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usual_payment_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's most frequent payment behaviour in the banking table."""
-    return group_mode(read_banking(spark, data_dir).dropna(subset=CUSTOMER), CUSTOMER, "comportamento_de_pagamento")
+    return group_mode(read_banking(spark, data_dir).dropna(subset=CUSTOMER), CUSTOMER, BEHAVIOUR)
 
 
 def median_investments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's median investment and instalment in the banking table, where spikes distort a mean."""
-    columns = ("valor_total_investido_mensalmente", "valor_total_em_parcelas_mensais")
+    columns = (INVESTMENT, INSTALMENT)
     return group_median(read_banking(spark, data_dir).dropna(subset=CUSTOMER), CUSTOMER, columns)
 
 
 def settled_interest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interest rate, overwritten in every month by the customer's most frequent one."""
-    return _rows(impute.mode_overwrite(_history(spark, data_dir, "interest_rate"), "interest_rate"))
+    return _repaired(spark, data_dir, "interest_rate", impute.mode_overwrite)
 
 
 def filled_credit_mixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credit mix, with only its nulls filled by the customer's most frequent one."""
-    return _rows(impute.mode_fill(_history(spark, data_dir, "credit_mix"), "credit_mix", UNSPECIFIED_MIX))
+    return _repaired(spark, data_dir, "credit_mix", partial(impute.mode_fill, default=UNSPECIFIED_MIX))
 
 
 def median_filled_debts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The debt, with gaps filled by the customer's median."""
-    return _rows(impute.median_fill(_history(spark, data_dir, "outstanding_debt"), "outstanding_debt"))
+    return _repaired(spark, data_dir, "outstanding_debt", impute.median_fill)
 
 
 def forward_filled_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The salary as last known in each month; no later month is looked at."""
-    return _rows(impute.forward_fill(_history(spark, data_dir, "monthly_inhand_salary"), "monthly_inhand_salary"))
+    return _repaired(spark, data_dir, "monthly_inhand_salary", impute.forward_fill)
 
 
 def backward_filled_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The salary, with gaps filled from the customer's next known month."""
-    return _rows(impute.backward_fill(_history(spark, data_dir, "monthly_inhand_salary"), "monthly_inhand_salary"))
+    return _repaired(spark, data_dir, "monthly_inhand_salary", impute.backward_fill)
 
 
 def interpolated_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly balance, with gaps filled linearly between the customer's known months."""
-    return _rows(impute.interpolate_linear(_history(spark, data_dir, "monthly_balance"), "monthly_balance"))
+    return _repaired(spark, data_dir, "monthly_balance", impute.interpolate_linear)
 
 
 def repaired_instalments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,19 +85,22 @@ def repaired_instalments(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = _history(spark, data_dir, "num_of_loan", "total_emi_per_month")
     is_paid = F.coalesce("total_emi_per_month", F.lit(0)) != 0
     is_missing = (F.col("num_of_loan") > 0) & ~is_paid
-    return _rows(impute.masked_median_fill(panel, "total_emi_per_month", is_missing, donors=is_paid, default=0))
+    rule = partial(impute.masked_median_fill, target=is_missing, donors=is_paid, default=0)
+    return _rows(panel.transform({"total_emi_per_month": rule}))
 
 
 def median_repaired_late_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late payments with gaps and outliers alike replaced by the customer's median, unrounded."""
-    column = "num_of_delayed_payment"
-    return _rows(impute.repair_outliers_median(_history(spark, data_dir, column), column, *VALID_RANGES[column], default=0))
+    low, high = VALID_RANGES["num_of_delayed_payment"]
+    rule = partial(impute.repair_outliers_median, low=low, high=high, default=0)
+    return _repaired(spark, data_dir, "num_of_delayed_payment", rule)
 
 
 def carried_card_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card counts with gaps and outliers replaced from neighbouring months, so that a new card shows as a step."""
-    column = "num_credit_card"
-    return _rows(impute.repair_outliers_carry(_history(spark, data_dir, column), column, *VALID_RANGES[column], default=0))
+    low, high = VALID_RANGES["num_credit_card"]
+    rule = partial(impute.repair_outliers_carry, low=low, high=high, default=0)
+    return _repaired(spark, data_dir, "num_credit_card", rule)
 
 
 def debt_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +110,7 @@ def debt_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
         return history.whole(F.max(debt)) - history.whole(F.min(debt))
 
     panel = _history(spark, data_dir, "outstanding_debt")
-    return _rows(group_transform(panel, "outstanding_debt", spread, into="debt_spread"))
+    return _rows(panel.apply("outstanding_debt", debt_spread=spread))
 
 
 def customer_group_transform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,17 +123,15 @@ def customer_group_transform(spark: SparkSession, data_dir: str) -> DataFrame:
         return history.whole(F.avg(value))
 
     panel = customer_histories(read_records(spark, data_dir), utilisation=raw_number("credit_utilization_ratio"))
-    panel = group_transform(panel, "utilisation", peak, into="running_peak")
-    panel = group_transform(panel, "utilisation", mean, into="customer_mean")
-    return panel.rows.select(*ROW_ID, "utilisation", "customer_mean", "running_peak")
+    return _rows(panel.apply("utilisation", customer_mean=mean, running_peak=peak))
 
 
 def table_backward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary filled forward per customer, then backward across the table, showing which rows borrow from others."""
-    records = read_records(spark, data_dir).select(*ROW_ID, "customer_id", raw_number("monthly_inhand_salary").alias("own"))
-    forward = impute.forward_fill(Panel.of(records.withColumn("salary", F.col("own")), "customer_id", ROW_ID), "salary")
+    panel = Panel.of(read_records(spark, data_dir).select(*ROW_ID, "customer_id", "monthly_inhand_salary"), "customer_id", ROW_ID)
+    forward = panel.with_columns({"own": raw_number("monthly_inhand_salary")}).apply("own", salary=impute.forward_fill)
     donor = F.when(F.col("salary").isNotNull(), F.struct("salary", "customer_id"))
-    filled = impute.table_backward_fill(forward.to_df().withColumn("donor", donor), ROW_ID, "donor")
+    filled = impute.table_backward_fill(checkpoint(forward.to_df()).withColumn("donor", donor), ROW_ID, "donor")
     origin = (
         F.when(F.col("own").isNotNull(), "own")
         .when(F.col("salary").isNotNull(), "forward")
@@ -141,7 +145,7 @@ def table_backward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_event_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three gap repairs side by side on another panel: users' timestamped events."""
     events = read_table(spark, data_dir, "events")
-    repairs = impute.compare_repairs(Panel.of(events, "user_id", ("ts", "event_id", "value")), "value", *EVENT_RANGE)
+    repairs = impute.compare_repairs(events, "user_id", ("ts", "event_id", "value"), "value", *EVENT_RANGE)
     return repairs.select("event_id", "user_id", "valid_value", "carried", "interpolated", "median_filled")
 
 
@@ -153,5 +157,9 @@ def _history(spark: SparkSession, data_dir: str, *columns: str) -> Panel:
     return customer_histories(read_records(spark, data_dir), **{column: read_cell(column) for column in columns})
 
 
+def _repaired(spark: SparkSession, data_dir: str, column: str, rule: Rule) -> DataFrame:
+    return _rows(_history(spark, data_dir, column).transform({column: rule}))
+
+
 def _rows(panel: Panel) -> DataFrame:
     return panel.to_df().drop(CUSTOMER, "month_no")

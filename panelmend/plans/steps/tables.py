@@ -10,9 +10,8 @@ from panelmend.operators import summaries, tables
 from panelmend.operators.joins import join_profile
 from panelmend.plans import schema
 from panelmend.plans.cleaning.cells import raw_number
-from panelmend.plans.cleaning.repair import CREDIT_MIX, DELAY
 from panelmend.plans.inputs import read_banking, read_extracts, read_personal, read_records, read_updates, with_month_no
-from panelmend.plans.schema import CALENDAR_ORDER, CUSTOMER, ROW_ID, SCORE
+from panelmend.plans.schema import CALENDAR_ORDER, CREDIT_MIX, CUSTOMER, DEBT, DELAY, INCOME, ROW_ID, SCORE
 from panelmend.plans.updates.merges import UPDATE_ORDER
 from panelmend.sources.csv_files import csv_sink, read_csv_sink
 from panelmend.sources.layers import SILVER, store
@@ -90,12 +89,12 @@ def credit_mix_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_income_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's bar chart: mean annual income over the monthly rows of each score class."""
-    return summaries.mean_by_category(read_banking(spark, data_dir), SCORE, "renda_anual")
+    return summaries.mean_by_category(read_banking(spark, data_dir), SCORE, INCOME)
 
 
 def debt_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Debt per score class over monthly rows, and counting each customer once."""
-    return summaries.entity_grain_totals(read_banking(spark, data_dir), SCORE, "saldo_devedor", CUSTOMER)
+    return summaries.entity_grain_totals(read_banking(spark, data_dir), SCORE, DEBT, CUSTOMER)
 
 
 def age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelmend.plans.inputs import read_personal, read_records, read_updates
 from panelmend.plans.refresh.silver import PANEL_TABLE
-from panelmend.plans.schema import CUSTOMER, PERSONAL_TABLE, RAW_COLUMNS, SCORE
+from panelmend.plans.schema import CUSTOMER, INCOME, PERSONAL_TABLE, RAW_COLUMNS, SCORE
 from panelmend.plans.updates import merges, reclean
 from panelmend.plans.updates.score_history import score_periods
 from panelmend.sources.layers import BRONZE, RAW, SILVER, store
@@ -38,9 +38,9 @@ def incremental_customer_reclean(spark: SparkSession, data_dir: str) -> DataFram
     return (
         reclean.reclean_affected(table, records, read_updates(spark, data_dir))
         .where(F.col(CUSTOMER).isNotNull())
-        .groupBy(CUSTOMER, SCORE, "renda_anual")
+        .groupBy(CUSTOMER, SCORE, INCOME)
         .agg(F.count("*").alias("n_rows"), F.count_if(F.col("src") == merges.UPDATE_SRC).alias("n_from_updates"))
-        .select(CUSTOMER, "n_rows", "n_from_updates", SCORE, "renda_anual")
+        .select(CUSTOMER, "n_rows", "n_from_updates", SCORE, INCOME)
     )
 
 

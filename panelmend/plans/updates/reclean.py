@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmend.operators.joins import join_profile
-from panelmend.operators.skew import spread
 from panelmend.plans.cleaning.repair import clean_records
 from panelmend.plans.schema import CUSTOMER, ROW_ID
 from panelmend.plans.updates.merges import UPDATE_SRC, as_records, newest_versions
@@ -24,7 +23,7 @@ def panel_table(spark: SparkSession, path: str) -> BucketedTable:
 
 def store_panel(table: BucketedTable, records: DataFrame) -> None:
     """Replace the panel with a full cleaning of the raw records."""
-    table.overwrite(clean_records(spread(records, "row_no")))
+    table.overwrite(clean_records(records))
 
 
 def winning_updates(updates: DataFrame) -> DataFrame:
@@ -53,7 +52,7 @@ def reclean_affected(table: BucketedTable, records: DataFrame, updates: DataFram
     def of_affected(rows: DataFrame, customer: str, how: str = "left_semi") -> DataFrame:
         return join_profile(rows.withColumn("history", _history(customer)), affected.select("history"), "history", how).drop("history")
 
-    cleaned = clean_records(spread(materialise(of_affected(apply_updates(records, winners), "customer_id")), "row_no"))
+    cleaned = clean_records(materialise(of_affected(apply_updates(records, winners), "customer_id")))
     table.merge(affected, lambda rows: of_affected(rows, CUSTOMER, "left_anti").unionByName(cleaned))
     return of_affected(table.read(), CUSTOMER)
 

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from operator import add
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmend.operators.panel import Panel, next_of, previous_of
+from panelmend.operators.history import History
+from panelmend.operators.panel import Panel
 from panelmend.plans.schema import CUSTOMER
 from panelmend.plans.updates.merges import UPDATE_ORDER
 from panelmend.sources.storage import checkpoint
@@ -16,24 +15,35 @@ from panelmend.sources.storage import checkpoint
 def score_periods(updates: DataFrame) -> DataFrame:
     """One row per run of updates with the same score, numbered by `version`. The current run has no `valid_to`."""
     reports = updates.select(F.col("customer_id").alias(CUSTOMER), "credit_score", *UPDATE_ORDER).dropna()
-    panel = Panel.of(checkpoint(reports.distinct()), CUSTOMER, UPDATE_ORDER)
-
-    starts_run = ~F.col("credit_score").eqNullSafe(previous_of("credit_score"))
-    panel = (
-        panel.with_position("position")
-        .with_neighbours("credit_score")
-        .with_columns({"start": F.when(starts_run, F.struct("changed_at", "position"))})
-        .with_neighbours("start")
-        .with_running("version", starts_run.cast("long"), F.sum, add)
-        .with_aggregate("n_reports", F.count("*"))
+    periods = (
+        Panel.of(checkpoint(reports.distinct()), CUSTOMER, UPDATE_ORDER)
+        .derive(_mark_changes)
+        .map_rows(lambda rows: rows.where("is_change"))
+        .derive(_measure_periods)
     )
-    next_run = next_of("start")
-    return panel.rows.where(starts_run).select(
+    return periods.to_df().select(
         CUSTOMER,
         "version",
         "credit_score",
         F.col("changed_at").alias("valid_from"),
-        next_run["changed_at"].alias("valid_to"),
-        next_run.isNull().alias("is_current"),
-        (F.coalesce(next_run["position"], F.col("n_reports") + 1) - F.col("position")).alias("n_updates"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
+        "n_updates",
     )
+
+
+def _mark_changes(reports: History) -> dict[str, Column]:
+    score = F.col("credit_score")
+    return {
+        "is_change": ~score.eqNullSafe(reports.previous(score)),
+        "reports_left": reports.whole(F.count("*")) - reports.position() + 1,
+    }
+
+
+def _measure_periods(changes: History) -> dict[str, Column]:
+    reports_left = F.col("reports_left")
+    return {
+        "version": changes.position(),
+        "valid_to": changes.next(F.col("changed_at")),
+        "n_updates": reports_left - F.coalesce(changes.next(reports_left), F.lit(0)),
+    }

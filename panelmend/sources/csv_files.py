@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from panelmend.functions.rules import sentinel_to_null
-from panelmend.operators.panel import quoted
+from panelmend.operators.names import quoted
 from panelmend.operators.tables import union_by_name
 from panelmend.sources.file_order import number_in_file_order
 from panelmend.sources.storage import join_path

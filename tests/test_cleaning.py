@@ -6,11 +6,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelmend.functions.calendar import MONTHS
-from panelmend.plans.cleaning import audit, repair
+from panelmend.plans.cleaning import audit
 from panelmend.plans.cleaning.repair import Profile, clean_records
 from panelmend.plans.inputs import read_records
 from panelmend.plans.refresh.silver import silver_tables
-from panelmend.plans.schema import CUSTOMER, PANEL_NAMES, PANEL_SCHEMA, PERSONAL_TABLE, RAW_COLUMNS
+from panelmend.plans.schema import (
+    AGE,
+    CREDIT_HISTORY,
+    CUSTOMER,
+    INSTALMENT,
+    PANEL_NAMES,
+    PANEL_SCHEMA,
+    PERSONAL_TABLE,
+    RAW_COLUMNS,
+    SALARY,
+)
 from tests.made_up import frame
 from tests.support import assert_same_rows
 
@@ -85,14 +95,14 @@ def test_the_panel_has_its_declared_types(worked_records, profile):
 @pytest.mark.parametrize(("profile", "january"), [(Profile.CALENDAR, 101), (Profile.LITERAL, 106)])
 def test_file_order_puts_december_before_january(spark, profile, january):
     rows = history("a", "credit_history_age", [None, *(f"0 Years and {months} Months" for months in range(101, 112))])
-    assert cleaned_cells(spark, rows, repair.CREDIT_HISTORY, profile)[0] == january
+    assert cleaned_cells(spark, rows, CREDIT_HISTORY, profile)[0] == january
 
 
 @pytest.mark.parametrize(("profile", "salary"), [(Profile.CALENDAR, 100), (Profile.LITERAL, 900)])
 def test_only_file_order_borrows_from_another_customer(spark, profile, salary):
     cells = [("test", "a", "September", None), ("test", "b", "September", "900"), ("train", "a", "January", "100")]
     rows = [dict(zip(("src", "customer_id", "month_name", "monthly_inhand_salary"), cell)) for cell in cells]
-    assert cleaned_cells(spark, rows, "salario_liquido_mensal", profile)[0] == salary
+    assert cleaned_cells(spark, rows, SALARY, profile)[0] == salary
 
 
 @pytest.mark.parametrize(
@@ -101,11 +111,11 @@ def test_only_file_order_borrows_from_another_customer(spark, profile, salary):
 )
 def test_instalments_follow_the_loan_count(spark, profile, loans, expected):
     rows = history("a", "total_emi_per_month", ["100", "0", None, "120"], num_of_loan=loans)
-    assert cleaned_cells(spark, rows, repair.INSTALMENT, profile) == expected
+    assert cleaned_cells(spark, rows, INSTALMENT, profile) == expected
 
 
 def test_rows_without_a_customer_do_not_fill_each_other(spark):
-    assert cleaned_cells(spark, history(None, "age", ["30", None, "40"]), repair.AGE, Profile.CALENDAR) == [30, 0, 40]
+    assert cleaned_cells(spark, history(None, "age", ["30", None, "40"]), AGE, Profile.CALENDAR) == [30, 0, 40]
 
 
 def test_a_customer_depends_neither_on_others_nor_on_partitioning(spark, odd_folder, odd_panel):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from panelmend.plans import schema
 from panelmend.plans.inputs import read_banking, read_table
 from panelmend.plans.models import anomalies, queries, scoring, segments
+from panelmend.plans.schema import INCOME, RATE, SALARY
 from tests.made_up import frame
 from tests.support import scale_folder
 
@@ -79,7 +80,7 @@ def test_cells_that_do_not_fit_together_rank_first(spark):
 
     def record(income, salary, **other):
         noise = {name: chance.randrange(10, 20) for name in (*anomalies.MONEY_MEASURES, *anomalies.PLAIN_MEASURES)}
-        return noise | {"renda_anual": income, "salario_liquido_mensal": salary} | other
+        return noise | {INCOME: income, SALARY: salary} | other
 
     mismatched = [record(25_000, 7_000), record(90_000, 2_000)] * 10
     unusable = [record(50_000, None), record(50_000, 4_200, taxa_de_juros=5_000)]
@@ -88,8 +89,8 @@ def test_cells_that_do_not_fit_together_rank_first(spark):
     ranked = anomalies.rank_anomalies(frame(spark, rows, schema.PANEL_SCHEMA)).orderBy("row_no").collect()
 
     assert sorted(row.anomaly_rank for row in ranked[:20]) == list(range(1, 21))
-    assert all(row.is_anomaly and row.suspect_column in ("renda_anual", "salario_liquido_mensal") for row in ranked[:20])
-    assert [(row.anomaly_rank, row.suspect_column) for row in ranked[20:22]] == [(None, "salario_liquido_mensal"), (None, "taxa_de_juros")]
+    assert all(row.is_anomaly and row.suspect_column in (INCOME, SALARY) for row in ranked[:20])
+    assert [(row.anomaly_rank, row.suspect_column) for row in ranked[20:22]] == [(None, SALARY), (None, RATE)]
     assert sum(row.is_anomaly for row in ranked[22:]) <= 3
 
 

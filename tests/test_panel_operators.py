@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from panelmend.operators import impute, tables
 from panelmend.operators.components import link_clusters
 from panelmend.operators.joins import join_profile
-from panelmend.operators.panel import Panel
+from panelmend.operators.panel import Panel, group_transform
 from panelmend.operators.statistics import group_median, group_mode
-from panelmend.operators.transform import group_transform
 from tests.made_up import frame
 from tests.support import assert_same_rows, rows_of
 
@@ -76,8 +75,7 @@ def test_fills_match_brute_force(any_spark, rows):
         "overwritten": (impute.mode_overwrite, lambda values, i: mode(values)),
     }
     panel = Panel.of(shuffled(any_spark, rows), "key", "time").with_columns(dict.fromkeys(operators, F.col("value")))
-    for column, (operator, _) in operators.items():
-        panel = operator(panel, column)
+    panel = panel.transform({column: rule for column, (rule, _) in operators.items()})
     expected = [
         (time, *[brute_force(values, index) for _, brute_force in operators.values()])
         for times, values in histories(rows)
@@ -103,6 +101,19 @@ def test_median_of_a_hot_key_with_many_distinct_values(skewed_spark, size):
     assert_same_rows(group_median(shuffled(skewed_spark, rows), "key", "value"), [("hot", expected), (None, expected)])
 
 
+def test_medians_are_exact_for_values_that_are_very_close_or_far_apart(skewed_spark):
+    chance = random.Random(9)
+    groups = {
+        "neighbouring doubles": [1 + step * 2.0**-52 for step in range(31)],
+        "narrow": [-1e6 - chance.random() for _ in range(200)],
+        "wide": [sign * 10.0**power for sign in (1, 1, -1) for power in range(-300, 300, 25)] + [0.0, float("inf")],
+        "two heaps": [-5.0] * 20 + [1e-9] * 20,
+    }
+    rows = [(key, 0, value) for key, values in groups.items() for value in values]
+    medians = group_median(shuffled(skewed_spark, rows), "key", "value").collect()
+    assert dict(medians) == {key: statistics.median(values) for key, values in groups.items()}
+
+
 @given(rows=PANELS)
 def test_table_wide_operators_match_brute_force(any_spark, rows):
     values = [value for _, _, value in rows]
@@ -122,28 +133,29 @@ def test_own_functions_can_mix_whole_and_running_figures(any_spark, key):
             value - history.whole(F.avg(value)),
             history.so_far(value, F.sum, add),
             history.position(),
-            history.neighbours(value)[0],
+            history.previous(value),
             history.median(value) + history.mode(value),
         )
 
-    result = group_transform(Panel.of(shuffled(any_spark, rows), key, "time"), "value", describe, into="out")
+    result = group_transform(shuffled(any_spark, rows), key, "time", {"value": describe})
     expected = [
         (time, value - statistics.mean(values), total, place, before, median(values) + mode(values))
         for times, values in histories(rows if key else [("all", *row[1:]) for row in rows])
         for place, (time, value, total, before) in enumerate(zip(times, values, accumulate(values), (None, *values)), 1)
     ]
-    assert_same_rows(result.to_df().select("time", "out.*"), expected)
+    assert_same_rows(result.select("time", "value.*"), expected)
 
 
 def test_a_key_of_several_columns_needs_all_of_them(any_spark):
     rows = [("x", part, time, float(time) if time == 0 else None) for part in (1, None) for time in range(20)]
     panel = Panel.of(shuffled(any_spark, rows, "key string, part int, time long, value double"), ["key", "part"], "time")
     expected = [(key, part, time, 0.0 if part else value) for key, part, time, value in rows]
-    assert_same_rows(impute.forward_fill(panel, "value").to_df(), expected)
+    assert_same_rows(panel.transform({"value": impute.forward_fill}).to_df(), expected)
 
 
 def test_exact_copies_get_distinct_positions(any_spark):
-    panel = Panel.of(frame(any_spark, [("hot", 1, 1.0)] * 50, COLUMNS), "key", "time").with_position("n")
+    panel = Panel.of(frame(any_spark, [("hot", 1, 1.0)] * 50, COLUMNS), "key", "time")
+    panel = panel.derive(lambda history: {"n": history.position()})
     assert sorted(row.n for row in panel.to_df().collect()) == list(range(1, 51))
 
 

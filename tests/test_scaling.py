@@ -49,7 +49,7 @@ def largest_task_share(df, column):
 @pytest.mark.parametrize("skew", [{}, {"hot_key": None}, {"copies": True}], ids=["hot key", "null key", "copies"])
 def test_no_task_gets_a_whole_hot_history(wide_spark, skew):
     panel = Panel.of(skewed_rows(wide_spark, **skew), "key", "time")
-    assert largest_task_share(impute.forward_fill(panel, "value").to_df(), "value") < 0.1
+    assert largest_task_share(panel.transform({"value": impute.forward_fill}).to_df(), "value") < 0.1
 
 
 def test_no_task_gets_the_whole_table_for_a_global_order(wide_spark):
@@ -67,10 +67,18 @@ def test_even_input_is_left_alone(spark):
     assert spread(even, "id") is even
 
 
-def test_the_whole_cleaning_shuffles_and_sorts_the_panel_once(any_spark, odd_folder):
-    plan = plan_of(clean_records(read_records(any_spark, odd_folder)))
-    assert re.findall(r"- Exchange (\w+)", plan) == ["hashpartitioning"]
-    assert plan.count("- Sort ") == 1
+@pytest.mark.parametrize(("session", "n_branches"), [("spark", 1), ("skewed_spark", 2)])
+def test_the_whole_cleaning_shuffles_and_sorts_each_row_once(request, odd_folder, session, n_branches):
+    """With hot keys, ordinary and sliced rows each take a branch of their own."""
+    plan = plan_of(clean_records(read_records(request.getfixturevalue(session), odd_folder)))
+    assert re.findall(r"- Exchange (\w+)", plan) == ["hashpartitioning"] * n_branches
+    assert plan.count("- Sort ") == n_branches
+
+
+def test_lopsided_input_is_shared_out_without_a_second_shuffle(spark):
+    one_split = spark.range(ROWS, numPartitions=1).select(F.floor(F.col("id") / 12).alias("key"), "id")
+    panel = Panel.of(one_split, "key", "id").with_columns({"value": F.col("id") * 2})
+    assert plan_of(panel.transform({"value": impute.median_fill}).to_df()).count("- Exchange ") == 1
 
 
 def test_cleaning_a_few_columns_reads_only_those(spark, odd_folder):
