@@ -13,10 +13,8 @@ LETTERS = string.ascii_letters
 DIGITS = string.digits
 WHITE_SPACE = r"\p{IsWhite_Space}"
 
-# Every character with the Unicode White_Space property.
-WHITE_SPACE_CHARACTERS = "".join(
-    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
-)
+# Every character with the Unicode White_Space property. Python also counts four separator controls as space.
+WHITE_SPACE_CHARACTERS = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in "\x1c\x1d\x1e\x1f")
 
 
 def scrub_text(text: Column, keep: str) -> Column:

@@ -2,7 +2,7 @@
 
 The links are contracted with the alternating large-star and small-star steps of Kiveris et al., "Connected
 Components in MapReduce and Beyond" (2014). The number of links never grows, and a chain needs a number of passes
-that is logarithmic in its length.
+that is about logarithmic in its length.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ def link_clusters(df: DataFrame, entity: str, shared: str) -> DataFrame:
     of the value, so a value held by many gives that many links, not their square.
     """
     holdings = checkpoint(df.where(F.col(entity).isNotNull()).select(F.col(entity).alias("node"), shared).distinct())
-    links = _with_smallest(holdings, shared, "node").select(F.col("node").alias("high"), F.col("smallest").alias("low"))
-    links = _distinct_links(links)
+    holders = _with_smallest(holdings.where(F.col(shared).isNotNull()), shared, "node")
+    links = _distinct_links(holders.select(F.col("node").alias("high"), F.col("smallest").alias("low")))
     while not _are_stars(links):
         links = _small_star(_large_star(links))
 
@@ -50,12 +50,14 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie every node, and its smaller neighbours, to the smallest of those."""
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return _distinct_links(_with_smallest(links, "high", "low").select(moved.alias("high"), F.col("smallest").alias("low")))
+    around = _with_smallest(links, "high", "low")
+    return _distinct_links(around.select(moved.alias("high"), F.col("smallest").alias("low")))
 
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other neighbour."""
-    nodes = _both_ways(links).groupBy("node").agg(F.count("*").alias("all"), F.count_if(F.col("other") < F.col("node")).alias("smaller"))
+    neighbours = [F.count("*").alias("all"), F.count_if(F.col("other") < F.col("node")).alias("smaller")]
+    nodes = _both_ways(links).groupBy("node").agg(*neighbours)
     return nodes.where((F.col("smaller") > 0) & (F.col("all") > 1)).isEmpty()
 
 

@@ -60,12 +60,17 @@ def interpolate_linear(value: Column, history: History, whole_numbers: bool = Fa
 
     With `whole_numbers` the filled values are rounded half to even.
     """
+    earlier, between, later = line_between_neighbours(value, history)
+    return F.coalesce(value, round_to_long(between) if whole_numbers else between, earlier, later)
+
+
+def line_between_neighbours(value: Column, history: History) -> tuple[Column, Column, Column]:
+    """The nearest known value before the row, the row's value on a straight line, and the nearest after it."""
     position = history.position()
     point = F.when(value.isNotNull(), F.struct(position.alias("x"), value.alias("y")))
     start, end = history.previous(point), history.next(point)
     slope = F.try_divide(end["y"].cast("double") - start["y"], end["x"] - start["x"])
-    between = slope * (position - start["x"]) + start["y"]
-    return F.coalesce(value, round_to_long(between) if whole_numbers else between, start["y"], end["y"])
+    return start["y"], slope * (position - start["x"]) + start["y"], end["y"]
 
 
 def repair_outliers_median(
@@ -88,7 +93,7 @@ def table_backward_fill(df: DataFrame, order: Names, columns: Names) -> DataFram
 
 
 def compare_repairs(df: DataFrame, key: Names, order: Names, column: str, low: float, high: float) -> DataFrame:
-    """The rows with the column's `valid_value`, and beside it that value `carried`, `interpolated` and `median_filled`."""
+    """The rows with the column's `valid_value`, and that value `carried`, `interpolated` and `median_filled`."""
     panel = Panel.of(df, key, order).with_columns({"valid_value": range_to_null(F.col(column), low, high)})
     rules = {"carried": carry_fill, "interpolated": interpolate_linear, "median_filled": median_fill}
     return panel.apply("valid_value", **rules).to_df()

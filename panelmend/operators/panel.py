@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmend.operators.history import POSITION, History, Rule
 from panelmend.operators.names import Names, as_names, quoted
-from panelmend.operators.skew import HotKeys, find_hot_keys, measure_splits
+from panelmend.operators.skew import HotKeys, find_hot_keys, has_key, measure_splits
 from panelmend.operators.slices import SLICE, answer_across_slices
 from panelmend.sources.storage import materialise
 
@@ -57,10 +56,12 @@ class Panel:
         """Group another version of the same rows, without looking for hot keys again."""
         if self.hot_keys is None:
             return replace(self, ordinary=df)
-        df = df.withColumn(SLICE, self.hot_keys.slice_no)
+        df = self.hot_keys.with_slice(df, SLICE)
         if not self.key:
             return replace(self, sliced=df)
-        is_sliced = self.hot_keys.is_hot & self._has_key
+        if self.hot_keys.only_null:
+            return replace(self, ordinary=df)
+        is_sliced = self.hot_keys.is_hot & has_key(self.key)
         return replace(self, ordinary=df.where(~is_sliced), sliced=df.where(is_sliced))
 
     def with_columns(self, columns: Mapping[str, Column]) -> Panel:
@@ -102,17 +103,13 @@ class Panel:
         parts = [rows for rows in (self.ordinary, self.sliced) if rows is not None]
         return reduce(lambda upper, lower: upper.union(lower), parts).drop(SLICE, _TIE_BREAKER)
 
-    @property
-    def _has_key(self) -> Column:
-        return reduce(and_, [F.col(name).isNotNull() for name in self.key]) if self.key else F.lit(True)
-
     @property
     def _partition(self) -> tuple[str, ...]:
         """Among ordinary rows the slice only spreads those without a key, should there be very many."""
         return self.key if self.hot_keys is None else (*self.key, SLICE)
 
     def _answer_in_windows(self, rows: DataFrame, history: History) -> DataFrame:
-        has_key = self._has_key
+        keyed = has_key(self.key)
         whole = Window.partitionBy(*self._partition)
         ordered = whole.orderBy(*map(F.asc_nulls_last, self.order))
         up_to_row = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -120,18 +117,18 @@ class Panel:
 
         positions, in_order, overall = {}, {}, {}
         if history.asks_position:
-            positions[POSITION] = F.when(has_key, F.row_number().over(ordered)).otherwise(1).cast("long")
+            positions[POSITION] = F.when(keyed, F.row_number().over(ordered)).otherwise(1).cast("long")
         for name, neighbour in history.neighbours.items():
-            in_order[name] = F.when(has_key, neighbour.function().over(ordered))
+            in_order[name] = F.when(keyed, neighbour.function().over(ordered))
         for name, running in history.running.items():
             figure = running.aggregate(running.value)
-            in_order[name] = F.when(has_key, figure.over(up_to_row)).otherwise(figure.over(row_alone))
+            in_order[name] = F.when(keyed, figure.over(up_to_row)).otherwise(figure.over(row_alone))
         for name, figure in history.aggregates.items():
-            overall[name] = F.when(has_key, figure.over(whole)).otherwise(figure.over(row_alone))
+            overall[name] = F.when(keyed, figure.over(whole)).otherwise(figure.over(row_alone))
         for name, value in history.medians.items():
-            overall[name] = F.when(has_key, F.median(value).over(whole)).otherwise(value)
+            overall[name] = F.when(keyed, F.median(value).over(whole)).otherwise(value)
         for name, value in history.modes.items():
-            overall[name] = F.when(has_key, F.mode(value, deterministic=True).over(whole)).otherwise(value)
+            overall[name] = F.when(keyed, F.mode(value, deterministic=True).over(whole)).otherwise(value)
         for answers in (positions, in_order, overall):
             if answers:
                 rows = rows.withColumns(answers)

@@ -13,7 +13,7 @@ from panelmend.functions.numbers import coerce_numeric
 from panelmend.functions.rules import category_ordinal, encode_values
 from panelmend.functions.text import digit_shape, strip_whitespace
 from panelmend.operators.summaries import Bounds, bounds_of
-from panelmend.operators.tables import complete_groups, melt, top_per_group, with_costly_column
+from panelmend.operators.tables import complete_groups, melt, top_per_group, union_by_name, with_costly_column
 from panelmend.sources.storage import checkpoint
 
 # A variance that is a smaller part of the mean square than this has lost too many digits to the subtraction.
@@ -44,10 +44,9 @@ def text_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def content_summary(df: DataFrame) -> DataFrame:
     """Per column of any type, figures that show whether a copy of a table is whole: values, gaps and characters."""
-    values = {
-        field.name: (df[field.name] + 0 if isinstance(field.dataType, FractionalType) else df[field.name]).cast("string")
-        for field in df.schema
-    }
+    # Adding zero turns -0.0 into 0.0, so that numbers are told apart by value.
+    fractions = {field.name: df[field.name] + 0 for field in df.schema if isinstance(field.dataType, FractionalType)}
+    values = {name: fractions.get(name, df[name]).cast("string") for name in df.columns}
     summary = (
         value_counts(df, values)
         .groupBy("column_name")
@@ -87,8 +86,14 @@ def range_violations(df: DataFrame, key: str, values: Mapping[str, Column], rang
     """Per column, the cells that are missing, below, inside and above its range, and the entities concerned."""
     low, high = bounds_of(ranges)
     value = F.col("value")
-    cases = {"n_missing": value.isNull(), "n_below": value < low, "n_valid": value.between(low, high), "n_above": value > high}
-    per_entity = melt(df, key, values).groupBy("column_name", key).agg(*[F.count_if(c).alias(n) for n, c in cases.items()])
+    cases = {
+        "n_missing": value.isNull(),
+        "n_below": value < low,
+        "n_valid": value.between(low, high),
+        "n_above": value > high,
+    }
+    counts = [F.count_if(case).alias(name) for name, case in cases.items()]
+    per_entity = melt(df, key, values).groupBy("column_name", key).agg(*counts)
     has_key = F.col(key).isNotNull()
     report = per_entity.groupBy("column_name").agg(
         *[F.sum(name).alias(name) for name in cases],
@@ -130,14 +135,15 @@ def distribution_drift(before: DataFrame, after: DataFrame, buckets: Mapping[str
     Each bucket gets half a row extra on both sides, so that one missing from a side has a finite weight.
     """
     as_text = {name: bucket.cast("string") for name, bucket in buckets.items()}
-    sides = [melt(df, (), as_text).withColumn("is_after", F.lit(later)) for df, later in ((before, False), (after, True))]
+    is_after = F.col("is_after")
+    both = union_by_name([before.withColumn("is_after", F.lit(False)), after.withColumn("is_after", F.lit(True))])
     counts = checkpoint(
-        sides[0]
-        .unionByName(sides[1])
+        melt(both, "is_after", as_text)
         .groupBy("column_name", "value")
-        .agg((F.count_if(~F.col("is_after")) + 0.5).alias("before"), (F.count_if("is_after") + 0.5).alias("after"))
+        .agg((F.count_if(~is_after) + 0.5).alias("before"), (F.count_if(is_after) + 0.5).alias("after"))
     )
-    per_column = counts.groupBy("column_name").agg(F.sum("before").alias("all_before"), F.sum("after").alias("all_after"))
+    totals = [F.sum("before").alias("all_before"), F.sum("after").alias("all_after")]
+    per_column = counts.groupBy("column_name").agg(*totals)
     p, q = F.col("before") / F.col("all_before"), F.col("after") / F.col("all_after")
     drift = (
         counts.join(F.broadcast(per_column), "column_name")

@@ -36,7 +36,8 @@ def approx_percentiles(
 ) -> DataFrame:
     """Per `column_name` and `pct`, an `estimate` whose rank is off by at most `rank_error` of the `n_values`."""
     estimates = F.percentile_approx("value", [percent / 100 for percent in percents], math.ceil(1 / rank_error))
-    per_column = melt(df, (), values).groupBy("column_name").agg(F.count("value").alias("n_values"), estimates.alias("all"))
+    figures = [F.count("value").alias("n_values"), estimates.alias("all")]
+    per_column = melt(df, (), values).groupBy("column_name").agg(*figures)
     return (
         complete_groups(per_column, "column_name", values, ["n_values"])
         .select("*", F.posexplode(F.lit(list(percents))).alias("index", "pct"))

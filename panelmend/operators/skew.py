@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 SLICE_ROWS_SETTING = "spark.panelmend.sliceRows"
 
@@ -33,47 +35,81 @@ _FULL_PRECISION = {
 
 @dataclass(frozen=True)
 class HotKeys:
-    """How to treat the rows of hot keys. Both columns depend only on the row, so a retried task agrees."""
+    """The hot keys of a table and where to cut them. Both depend only on the row, so a retried task agrees."""
 
     is_hot: Column
     """True on every row of a hot key."""
 
-    slice_no: Column
-    """Rises with the order within a hot key; 0 for all other keys."""
+    only_null: bool
+    """Whether the rows without a key are the only hot group."""
 
-    has_long_ties: bool
-    """Whether more than a slice of rows are equal in key and order, so that no cut can part them."""
+    place: Column
+    """A value that sorts rows by key, then order."""
+
+    cuts: Sequence[str]
+    """The places at which slices begin, ascending, as JSON."""
+
+    place_type: DataType
+
+    @property
+    def has_long_ties(self) -> bool:
+        """Whether more than a slice of rows are equal in key and order, so that no cut can part them."""
+        return len(set(self.cuts)) < len(self.cuts)
+
+    def with_slice(self, df: DataFrame, name: str) -> DataFrame:
+        """Add a number that rises with the order within a hot key, and is the same on all rows of any other key.
+
+        It is the number of cuts up to the row, found by a binary search with one projection per halving.
+        """
+        df = df.withColumns({"__place": self.place, name: F.lit(0)})
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            midpoints = self.cuts[2**bit - 1 :: 2 ** (bit + 1)]
+            midpoints = F.from_json(F.lit(f"[{','.join(midpoints)}]"), ArrayType(self.place_type), _FULL_PRECISION)
+            upper_half = F.when(F.get(midpoints, name) <= F.col("__place"), 1).otherwise(0)
+            df = df.withColumn(name, 2 * F.col(name) + upper_half)
+        return df.drop("__place")
 
 
 def find_hot_keys(
     df: DataFrame, key: Sequence[str], order: Sequence[str] = (), n_rows: int | None = None
 ) -> HotKeys | None:
     """Look for hot keys, reading only the key and order columns. Without a key the table is one group."""
-    total = df.count() if n_rows is None else n_rows
-    slice_rows = _slice_rows(df, total, MIN_KEY_SLICE_ROWS if key else MIN_TABLE_SLICE_ROWS)
-    if total <= slice_rows * SLICES_PER_CORE:
+    n_rows = df.count() if n_rows is None else n_rows
+    slice_rows = _slice_rows(df, n_rows, MIN_KEY_SLICE_ROWS if key else MIN_TABLE_SLICE_ROWS)
+    if n_rows <= slice_rows * SLICES_PER_CORE:
         return None
 
     key_hash = F.xxhash64(*key) if key else F.lit(0)
     place = F.struct(key_hash.alias("key_hash"), *nulls_last_fields(order))
     stride = min(slice_rows, SAMPLES_PER_SLICE)
-    sample = df.select(*key, *order).sample(stride / slice_rows, seed=1).select(place.alias("place"))
+    sample = df.select(*key, *order).sample(stride / slice_rows, seed=1)
+    sample = sample.select(place.alias("place"), has_key(key).alias("has_key"))
     same_key = Window.partitionBy("place.key_hash")
-    cuts = (
-        sample.withColumns({"rank": F.row_number().over(same_key.orderBy("place")), "size": F.count("*").over(same_key)})
+    found = (
+        sample.withColumn("rank", F.row_number().over(same_key.orderBy("place")))
+        .withColumn("size", F.count("*").over(same_key))
         .where((F.col("size") > stride * SLICES_PER_CORE) & (F.col("rank") % stride == 0))
-        .select("place.key_hash", F.to_json("place", _FULL_PRECISION).alias("text"))
+        .select("place.key_hash", "rank", F.to_json("place", _FULL_PRECISION).alias("text"), "has_key")
         .collect()
     )
-    if not cuts:
+    if not found:
         return None
+    is_hot = key_hash.isin(sorted({cut.key_hash for cut in found}))
+    only_null = not any(cut.has_key for cut in found)
+    return HotKeys(is_hot, only_null, place, [cut.text for cut in sorted(found)], sample.schema["place"].dataType)
+
+
+def has_key(key: Sequence[str]) -> Column:
+    """Whether none of the key's columns is null."""
+    return reduce(and_, [F.col(name).isNotNull() for name in key]) if key else F.lit(True)
 
-    texts = sorted({cut.text for cut in cuts})
-    cut_type = ArrayType(sample.schema["place"].dataType)
-    sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), cut_type, _FULL_PRECISION))
-    is_hot = key_hash.isin(sorted({cut.key_hash for cut in cuts}))
-    slice_no = F.when(is_hot, _count_up_to(sorted_cuts, len(texts), place)).otherwise(0)
-    return HotKeys(is_hot, slice_no, has_long_ties=len(texts) < len(cuts))
+
+def nulls_last_fields(order: Sequence[str]) -> list[Column]:
+    """Fields of a struct that compares like the columns in ascending order with nulls last."""
+    fields = []
+    for index, name in enumerate(order):
+        fields += [F.col(name).isNull().alias(f"n{index}"), F.col(name).alias(f"v{index}")]
+    return fields
 
 
 @dataclass(frozen=True)
@@ -92,10 +128,10 @@ class Splits:
 def measure_splits(df: DataFrame) -> Splits:
     """Count the rows of each input split, reading no column."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    sizes = [split["count"] for split in df.groupBy(F.spark_partition_id()).count().collect()]
-    fair_share = max(sum(sizes) // cores, MIN_KEY_SLICE_ROWS)
-    n_tasks = max(cores, sum(sizes) // (MAX_SLICE_ROWS * SLICES_PER_CORE))
-    return Splits(sum(sizes), max(sizes, default=0) > 2 * fair_share, n_tasks)
+    sizes = df.groupBy(F.spark_partition_id()).count()
+    n_rows, largest = sizes.agg(F.sum("count").alias("all"), F.max("count").alias("most")).fillna(0).first()
+    fair_share = max(n_rows // cores, MIN_KEY_SLICE_ROWS)
+    return Splits(n_rows, largest > 2 * fair_share, max(cores, n_rows // (MAX_SLICE_ROWS * SLICES_PER_CORE)))
 
 
 def spread(df: DataFrame, row_id: str) -> DataFrame:
@@ -104,26 +140,8 @@ def spread(df: DataFrame, row_id: str) -> DataFrame:
     return df.repartition(splits.n_tasks, row_id) if splits.are_lopsided else df
 
 
-def nulls_last_fields(order: Sequence[str]) -> list[Column]:
-    """Fields of a struct that compares like the columns in ascending order with nulls last."""
-    fields = []
-    for index, name in enumerate(order):
-        fields += [F.col(name).isNull().alias(f"n{index}"), F.col(name).alias(f"v{index}")]
-    return fields
-
-
-def _slice_rows(df: DataFrame, total: int, smallest: int) -> int:
+def _slice_rows(df: DataFrame, n_rows: int, smallest: int) -> int:
     spark = df.sparkSession
-    even_share = total // (spark.sparkContext.defaultParallelism * SLICES_PER_CORE)
+    even_share = n_rows // (spark.sparkContext.defaultParallelism * SLICES_PER_CORE)
     wanted = spark.conf.get(SLICE_ROWS_SETTING, None) or min(max(even_share, smallest), MAX_SLICE_ROWS)
-    return max(int(wanted), total // MAX_SLICES + 1)
-
-
-def _count_up_to(sorted_values: Column, size: int, value: Column) -> Column:
-    """How many of the sorted values are at most `value`, by binary search."""
-    steps = [1 << bit for bit in reversed(range(size.bit_length()))]
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(sorted_values, count + step - 1) <= value, count + step).otherwise(count)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    return max(int(wanted), n_rows // MAX_SLICES + 1)

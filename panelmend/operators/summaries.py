@@ -103,6 +103,11 @@ def range_persistence(df: DataFrame, key: str, value: Column, period: Column, lo
     )
 
 
+def varies(value: Column) -> Column:
+    """Aggregate to whether two values differ. A variance cannot tell, as rounding may leave it just above zero."""
+    return F.min(value) < F.max(value)
+
+
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for each pair of columns over the `n_rows` that have both, all in one pass.
 
@@ -113,10 +118,9 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     numbers = df.select(*[F.col(column).cast("double") for column in columns])
     points = numbers.select(F.stack(F.lit(len(pairs)), *arguments).alias("pair", "a", "b"))
     # Spark's `corr` divides by zero for a constant column, which ANSI mode turns into an error.
-    spread = F.sqrt(F.regr_sxx("b", "a")) * F.sqrt(F.regr_syy("b", "a"))
-    figures = points.groupBy("pair").agg(
-        F.regr_count("b", "a").alias("n_rows"), F.try_divide(F.regr_sxy("b", "a"), spread).alias("correlation")
-    )
+    pearson = F.try_divide(F.regr_sxy("b", "a"), F.sqrt(F.regr_sxx("b", "a")) * F.sqrt(F.regr_syy("b", "a")))
+    correlation = F.when(varies(F.col("a")) & varies(F.col("b")), pearson)
+    figures = points.dropna().groupBy("pair").agg(F.count("*").alias("n_rows"), correlation.alias("correlation"))
     first, second = (F.lit(list(names))[F.col("pair")] for names in zip(*pairs))
     return complete_groups(figures, "pair", range(len(pairs)), ["n_rows"]).select(
         first.alias("measure_a"), second.alias("measure_b"), "n_rows", "correlation"

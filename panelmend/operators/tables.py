@@ -15,6 +15,9 @@ from panelmend.operators.skew import nulls_last_fields
 # Up to this rank, Spark by default lets each task discard its losers before the shuffle.
 MAX_TOP_PLACES = 1_000
 
+# Spark pads part numbers to five digits, so more parts than this would not sort by name.
+MAX_ORDERED_PARTS = 100_000
+
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. Columns that a table lacks are null, and repeated rows stay."""
@@ -36,7 +39,14 @@ def split_domains(df: DataFrame, domains: Mapping[str, Sequence[str]]) -> dict[s
 
 def sort_panel(df: DataFrame, key: Names, order: Names) -> DataFrame:
     """Sort the whole table by key, then order, ascending with nulls last."""
-    return df.orderBy(*[F.asc_nulls_last(name) for name in (*as_names(key), *as_names(order))])
+    return sort_for_files(df, [F.asc_nulls_last(name) for name in (*as_names(key), *as_names(order))])
+
+
+def sort_for_files(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Sort the whole table so that, once written, its parts are in order by name."""
+    if int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= MAX_ORDERED_PARTS:
+        return df.orderBy(*order)
+    return df.repartitionByRange(MAX_ORDERED_PARTS, *order).sortWithinPartitions(*order)
 
 
 def number_rows(df: DataFrame, order: Names, name: str) -> DataFrame:
@@ -69,7 +79,8 @@ def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
 def melt(df: DataFrame, keep: Names, values: Mapping[str, Column]) -> DataFrame:
     """One row per input row and named value, in `column_name` and `value`. The values share one type."""
     wide = df.select(*as_names(keep), *[value.alias(f"_{name}") for name, value in values.items()])
-    return wide.unpivot(list(as_names(keep)), [F.col(f"_{name}").alias(name) for name in values], "column_name", "value")
+    named = [F.col(f"_{name}").alias(name) for name in values]
+    return wide.unpivot(list(as_names(keep)), named, "column_name", "value")
 
 
 def complete_groups(figures: DataFrame, column: str, labels: Iterable[str | int], counts: Sequence[str]) -> DataFrame:

@@ -65,7 +65,10 @@ def change_log(records: DataFrame) -> DataFrame:
         n_usable=lambda _, history: _usable_counts(history),
         carried=lambda _, history: F.struct(*[_carrying_rule(name, history).alias(name) for name in CARRIED_COLUMNS]),
     )
-    cells = cleaned.select(*ROW_ID, CUSTOMER, F.inline(F.array_compact(F.array(*map(_changed_cell, AUDITED_COLUMNS)))))
+    cells = (
+        cleaned.select(*ROW_ID, CUSTOMER, F.array(*map(_changed_cell, AUDITED_COLUMNS)).alias("cells"))
+        .select(*ROW_ID, CUSTOMER, F.inline(F.array_compact("cells")))
+    )
 
     name, keeps_own = F.col("column_name"), F.col("keeps_own")
     has_range = name.isin(*[PANEL_NAMES[raw] for raw in VALID_RANGES], schema.DELAY)
@@ -77,11 +80,9 @@ def change_log(records: DataFrame) -> DataFrame:
         .otherwise("inconsistent")
     )
     is_rounding = F.abs(coerce_numeric(F.col("old_value")) - F.col("new_number")) <= 0.5
-    rule = (
-        F.when(F.col("new_value").isNull(), "set_to_null")
-        .when(keeps_own, F.coalesce(encode_values(name, TRANSLATIONS), F.when(is_rounding, "rounded"), F.lit("scrubbed")))
-        .otherwise(F.coalesce("special_rule", encode_values(name, REPLACEMENTS), F.lit("customer_mode")))
-    )
+    own_rule = F.coalesce(encode_values(name, TRANSLATIONS), F.when(is_rounding, "rounded"), F.lit("scrubbed"))
+    replacing_rule = F.coalesce("special_rule", encode_values(name, REPLACEMENTS), F.lit("customer_mode"))
+    rule = F.when(F.col("new_value").isNull(), "set_to_null").when(keeps_own, own_rule).otherwise(replacing_rule)
     return cells.select(*ROW_ID, CUSTOMER, name, "old_value", "new_value", rule.alias("rule"), problem.alias("problem"))
 
 

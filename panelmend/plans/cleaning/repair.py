@@ -111,7 +111,7 @@ def clean_records(
         rules = CALENDAR_RULES | {INSTALMENT: lambda paid, _: fill_constant(paid, 0)}
         cleaned = apply_rules(records, set(columns) - set(FILE_ORDER_RULES), rules)
         if in_file_order := [column for column in columns if column in FILE_ORDER_RULES]:
-            cleaned = cleaned.join(_fill_in_file_order(records, in_file_order), list(ROW_ID))
+            cleaned = cleaned.join(_fill_in_file_order(records, in_file_order).hint("merge"), list(ROW_ID))
     unknown = [quoted(column) for column in records.columns if column not in (*ROW_ID, *PANEL_NAMES)]
     return cleaned.select(*ROW_ID, *columns, *unknown)
 

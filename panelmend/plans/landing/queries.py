@@ -21,9 +21,11 @@ def extract_latest_download(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_raw_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all downloads as CSV files and read them into one all-text table, aligned by column name."""
-    raw = join_path(work_folder(spark, "read_raw_csv_files"), RAW)
-    lines = downloads.archive_downloads(read_table(spark, data_dir, "landing_lines"), raw)
-    return downloads.read_download_records(CsvLines.of(lines, downloads.FILE))
+    base = work_folder(spark, "read_raw_csv_files")
+    lines = downloads.archive_downloads(read_table(spark, data_dir, "landing_lines"), join_path(base, RAW))
+    files = CsvLines.of(lines, downloads.FILE)
+    downloads.quarantine_unreadable(files, base)
+    return downloads.read_download_records(files)
 
 
 def validate_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:

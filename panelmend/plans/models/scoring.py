@@ -124,16 +124,18 @@ def _fit(inputs: DataFrame) -> PipelineModel:
         for column, usual in ranges.items()
     ]
     repair = SQLTransformer(statement=f"SELECT {', '.join(['*', *repairs])} FROM __THIS__")
-    assemble = VectorAssembler(inputCols=[*[f"usable_{column}" for column in ranges], *FLAG_INPUTS], outputCol="features")
+    usable = [f"usable_{column}" for column in ranges]
+    assemble = VectorAssembler(inputCols=[*usable, *FLAG_INPUTS], outputCol="features")
     examples = assemble.transform(repair.transform(_with_every_class(inputs))).withMetadata("label", _LABEL_METADATA)
-    classifier = LogisticRegression(family="multinomial", regParam=0.001, maxIter=50, tol=1e-3).fit(examples)
+    classifier = LogisticRegression(family="multinomial", regParam=0.001, maxIter=50, tol=0.01).fit(examples)
     return PipelineModel([repair, assemble, classifier])
 
 
 def _with_every_class(inputs: DataFrame) -> DataFrame:
     """Add one blank example per class (Laplace smoothing), so that no class is ever impossible."""
     labels = inputs.sparkSession.range(len(SCORE_CLASSES), numPartitions=1)
-    blanks = labels.select(F.col("id").cast("double").alias("label"), *[F.lit(False).alias(name) for name in FLAG_INPUTS])
+    no_flags = [F.lit(False).alias(name) for name in FLAG_INPUTS]
+    blanks = labels.select(F.col("id").cast("double").alias("label"), *no_flags)
     return union_by_name([inputs, blanks])
 
 

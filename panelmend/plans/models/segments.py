@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelmend.operators.summaries import varies
 from panelmend.plans.schema import CUSTOMER, DEBT, DELAY, INCOME, LATE_PAYMENTS, RATE
 from panelmend.sources.storage import checkpoint
 
@@ -18,9 +19,8 @@ def segment_customers(banking: DataFrame, n_segments: int = 5, seed: int = 1) ->
 
     `distance` is how far the customer lies from the mean of their segment's members, in standard deviations.
     """
-    means = checkpoint(
-        banking.groupBy(CUSTOMER).agg(F.count("*").alias("n_rows"), *[F.avg(name).alias(name) for name in MEASURES]).dropna()
-    )
+    yearly = [F.avg(name).alias(name) for name in MEASURES]
+    means = checkpoint(banking.groupBy(CUSTOMER).agg(F.count("*").alias("n_rows"), *yearly).dropna())
     customers = means.select(CUSTOMER, "n_rows", _standardised(means).alias("point"))
     customers = customers.withColumn("features", array_to_vector("point"))
     if customers.where(F.array_max("point") > 0).isEmpty():
@@ -33,12 +33,16 @@ def segment_customers(banking: DataFrame, n_segments: int = 5, seed: int = 1) ->
     axes = [F.col("point")[index] for index in range(len(MEASURES))]
     centres = members.groupBy("segment").agg(F.array(*map(F.avg, axes)).alias("centre"))
     distance = F.sqrt(sum((axis - F.col("centre")[index]) ** 2 for index, axis in enumerate(axes)))
-    return members.join(F.broadcast(centres), "segment").select(CUSTOMER, "n_rows", "segment", distance.alias("distance"))
+    placed = members.join(F.broadcast(centres), "segment")
+    return placed.select(CUSTOMER, "n_rows", "segment", distance.alias("distance"))
 
 
 def _standardised(means: DataFrame) -> Column:
     """The measures as an array with mean 0 and standard deviation 1 over all customers; 0 where constant."""
-    moments = means.agg(*[F.array(F.avg(name), F.stddev_pop(name)) for name in MEASURES]).first()
-    return F.array(
-        *[(F.col(name) - mean) / deviation if deviation else F.lit(0.0) for name, (mean, deviation) in zip(MEASURES, moments)]
-    )
+    columns = [F.col(name) for name in MEASURES]
+    moments = means.agg(*[F.array(F.avg(column), F.when(varies(column), F.stddev_pop(column))) for column in columns])
+    scores = [
+        (column - mean) / deviation if deviation else F.lit(0.0)
+        for column, (mean, deviation) in zip(columns, moments.first())
+    ]
+    return F.array(*scores)

@@ -88,4 +88,5 @@ def card_spikes(records: DataFrame) -> DataFrame:
 def shared_identities(records: DataFrame) -> DataFrame:
     """Every customer id with the cluster of ids that shared social security numbers link it to."""
     numbers = records.select(F.col("customer_id").alias(CUSTOMER), keep_digits(F.col("ssn")).alias("ssn"))
-    return link_clusters(numbers.withColumn("ssn", F.when(F.col("ssn").rlike(USABLE_SSN), F.col("ssn"))), CUSTOMER, "ssn")
+    usable = F.when(F.col("ssn").rlike(USABLE_SSN), F.col("ssn"))
+    return link_clusters(numbers.withColumn("ssn", usable), CUSTOMER, "ssn")

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from panelmend.functions.calendar import month_number
 from panelmend.functions.rules import clip
 from panelmend.operators import profiling, sketches, summaries
+from panelmend.operators.backtest import backtest_fills
 from panelmend.operators.tables import union_by_name
 from panelmend.plans.cleaning.cells import DECIMAL_COLUMNS, DIGIT_COLUMNS, raw_number, read_cell
-from panelmend.plans.inputs import read_banking, read_extracts, read_personal, read_records
+from panelmend.plans.inputs import customer_histories, read_banking, read_extracts, read_personal, read_records
 from panelmend.plans.quality import histories
 from panelmend.plans.quality.release import release_checks
 from panelmend.plans.schema import CUSTOMER, RAW_COLUMNS, VALID_RANGES
@@ -42,7 +43,8 @@ def dirty_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def range_violation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells and customers that break the age, card and late-payment ranges before they are repaired."""
-    report = profiling.range_violations(read_records(spark, data_dir), "customer_id", _numbers(VALID_RANGES), VALID_RANGES)
+    records = read_records(spark, data_dir)
+    report = profiling.range_violations(records, "customer_id", _numbers(VALID_RANGES), VALID_RANGES)
     return report.withColumnsRenamed(
         {"entities_affected": "customers_affected", "entities_without_valid": "customers_without_valid"}
     )
@@ -55,7 +57,8 @@ def late_payment_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_range_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value frequencies and the maximum inside the doubtful ranges of age, cards and late payments."""
-    profile = summaries.range_profile(read_records(spark, data_dir), "customer_id", _numbers(DOUBTFUL_RANGES), DOUBTFUL_RANGES)
+    records = read_records(spark, data_dir)
+    profile = summaries.range_profile(records, "customer_id", _numbers(DOUBTFUL_RANGES), DOUBTFUL_RANGES)
     return profile.withColumnRenamed("n_entities", "n_customers")
 
 
@@ -95,13 +98,21 @@ def history_sequence_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.sequence_breaks(read_records(spark, data_dir))
 
 
+def gap_fill_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well carrying and interpolating would guess the known cells of the columns that are filled that way."""
+    columns = ("monthly_inhand_salary", "changed_credit_limit", "num_credit_inquiries", "credit_history_age")
+    panel = customer_histories(read_records(spark, data_dir), **{column: read_cell(column) for column in columns})
+    return backtest_fills(panel, columns)
+
+
 def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the distributions of five model inputs shift from January-August to September-December."""
     extracts = read_extracts(spark, data_dir)
     numbers = _numbers(("credit_utilization_ratio", "num_credit_inquiries"))
     buckets = {column: F.col(column) for column in ("credit_mix", "payment_behaviour", "payment_of_min_amount")}
     buckets |= {column: F.floor(clip(F.col(column) / 5, 0, 19)) for column in numbers}
-    return profiling.distribution_drift(extracts["train"].withColumns(numbers), extracts["test"].withColumns(numbers), buckets)
+    earlier, later = (extracts[src].withColumns(numbers) for src in ("train", "test"))
+    return profiling.distribution_drift(earlier, later, buckets)
 
 
 def sigma_clipped_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,9 @@ from panelmend.operators.tables import number_rows, rename_columns, sort_panel,
 from panelmend.plans import schema
 from panelmend.plans.cleaning.repair import Profile
 from panelmend.plans.inputs import read_banking, read_extracts, read_personal, read_records, read_table, with_month_no
-from panelmend.plans.landing.downloads import HEADER_METADATA
+from panelmend.plans.landing.downloads import HEADER_METADATA, REJECTED_TABLE
 from panelmend.plans.refresh import daily, silver
-from panelmend.plans.refresh.origins import REJECTED_TABLE, Download, Extracts
+from panelmend.plans.refresh.origins import Download, Extracts
 from panelmend.plans.schema import BANKING_TABLE, CALENDAR_ORDER, CUSTOMER, PERSONAL_TABLE, ROW_ID, SILVER_SCHEMAS
 from panelmend.sources import layers
 from panelmend.sources.csv_files import csv_sink
@@ -70,9 +71,10 @@ def refresh_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a refresh between its two published tables, resume it, and report each stage."""
     base, publish_uri = _new_locations(spark, "refresh_restart_after_stop")
     extracts = Extracts(read_extracts(spark, data_dir))
+    refresh = partial(daily.full_refresh, spark, extracts, base, publish_uri, run_id="drill")
     with suppress(daily.RefreshStopped):
-        daily.full_refresh(spark, extracts, base, publish_uri, run_id="drill", stop_before=lambda step: step == BANKING_TABLE)
-    states = daily.full_refresh(spark, extracts, base, publish_uri, run_id="drill")
+        refresh(stop_before=lambda step: step == BANKING_TABLE)
+    states = refresh()
 
     def stage_row(stage: str, tables: Iterable[DataFrame]) -> DataFrame:
         return union_by_name(table.select() for table in tables).agg(

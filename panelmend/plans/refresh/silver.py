@@ -9,22 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmend.functions.calendar import month_number
-from panelmend.operators.tables import latest_per_key, split_domains
+from panelmend.operators.tables import latest_per_key, rename_columns, sort_panel, split_domains
 from panelmend.plans import schema
 from panelmend.plans.cleaning.repair import Profile, clean_records
 from panelmend.plans.schema import BANKING_TABLE, CALENDAR_ORDER, CUSTOMER, PERSONAL_TABLE
-from panelmend.sources.layers import BRONZE, SILVER, layer_scan, layer_write, store
+from panelmend.sources.layers import BRONZE, SILVER, layer_scan, layer_write
 
 PANEL_TABLE = "panel"
 
 
 def build_bronze(records: DataFrame, base: str, profile: Profile = Profile.CALENDAR) -> DataFrame:
     """Clean raw records, replace the bronze panel under `base`, and return the panel as stored."""
-    return store(clean_records(records, profile), base, BRONZE, PANEL_TABLE)
+    panel = clean_records(records, profile)
+    layer_write(panel, base, BRONZE, PANEL_TABLE)
+    return read_bronze(records.sparkSession, base)
 
 
 def read_bronze(spark: SparkSession, base: str) -> DataFrame:
-    """The known columns of the stored panel."""
+    """The stored panel with its declared schema, which leaves out any unknown columns."""
     return layer_scan(spark, base, BRONZE, PANEL_TABLE, schema.PANEL_SCHEMA)
 
 
@@ -46,6 +48,16 @@ def read_silver(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return {name: layer_scan(spark, base, SILVER, name, columns) for name, columns in schema.SILVER_SCHEMAS.items()}
 
 
+def for_publication(table: DataFrame, in_order: bool = False) -> DataFrame:
+    """A silver table under the headers that dashboards know, and if asked sorted by customer and calendar month."""
+    if in_order and "mes" in table.columns:
+        monthly = table.withColumn("month_no", month_number(F.col("mes")))
+        table = sort_panel(monthly, CUSTOMER, ("month_no", "id")).drop("month_no")
+    elif in_order:
+        table = sort_panel(table, CUSTOMER, ())
+    return rename_columns(table, schema.PUBLISHED_NAMES)
+
+
 def store_banking_by_month(banking: DataFrame, base: str) -> int:
     """Replace the silver banking table with one that has a folder per month."""
     return layer_write(banking, base, SILVER, BANKING_TABLE, partition_by=["mes"])

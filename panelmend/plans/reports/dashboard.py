@@ -33,8 +33,8 @@ def score_overview(records: DataFrame) -> DataFrame:
         )
         .withColumn("total_customers", total_of("n_customers"))
     )
-    share = F.try_divide("n_customers", "total_customers")
-    return classes.select(SCORE, "n_rows", "n_customers", "total_customers", share.alias("customer_share"), "mean_income")
+    share = F.try_divide("n_customers", "total_customers").alias("customer_share")
+    return classes.select(SCORE, "n_rows", "n_customers", "total_customers", share, "mean_income")
 
 
 def with_profile(banking: DataFrame, personal: DataFrame) -> DataFrame:
@@ -45,7 +45,8 @@ def with_profile(banking: DataFrame, personal: DataFrame) -> DataFrame:
 
 def customer_totals(personal: DataFrame, banking: DataFrame) -> DataFrame:
     """One row that reconciles the distinct customers of the two tables."""
-    sightings = personal.select(CUSTOMER, F.lit(True).alias("is_personal")).union(banking.select(CUSTOMER, F.lit(False)))
+    in_personal = personal.select(CUSTOMER, F.lit(True).alias("is_personal"))
+    sightings = in_personal.union(banking.select(CUSTOMER, F.lit(False)))
     customers = (
         sightings.where(F.col(CUSTOMER).isNotNull())
         .groupBy(CUSTOMER)
@@ -96,8 +97,8 @@ def behaviour_cross_table(banking: DataFrame) -> DataFrame:
 def approx_customer_counts(banking: DataFrame) -> DataFrame:
     """Estimated customers per score class and month, per class, and in total."""
     counts = approx_distinct_rollup(banking, (SCORE, "mes"), CUSTOMER)
-    grain = F.get(F.lit(["score_month", "score", "total"]), F.col("level"))
-    return counts.select(grain.alias("grain"), SCORE, "mes", "n_rows", F.col("approx_entities").alias("approx_customers"))
+    grain = F.get(F.lit(["score_month", "score", "total"]), F.col("level")).alias("grain")
+    return counts.select(grain, SCORE, "mes", "n_rows", F.col("approx_entities").alias("approx_customers"))
 
 
 def _weighted_mean(value: Column, weight: Column) -> Column:

@@ -53,7 +53,8 @@ def project_shares(labelled: DataFrame, months: int = 12) -> DataFrame:
 
 def _monthly_moves(labelled: DataFrame) -> DataFrame:
     """One row per customer and labelled month: its score, the next month's if known, and whether it `is_last`."""
-    usable = F.col("customer_id").isNotNull() & F.col("month_name").isin(*MONTHS) & F.col("credit_score").isin(*SCORE_CLASSES)
+    has_label = F.col("month_name").isin(*MONTHS) & F.col("credit_score").isin(*SCORE_CLASSES)
+    usable = F.col("customer_id").isNotNull() & has_label
     months = (
         with_month_no(labelled.where(usable))
         .groupBy("customer_id", "month_no")

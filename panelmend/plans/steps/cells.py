@@ -61,8 +61,8 @@ def whole_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_years_and_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two numbers in the credit-history text, each null where it is absent."""
-    history = F.col("credit_history_age")
-    return _select(spark, data_dir, years=numbers.count_of_unit(history, "Year"), months=numbers.count_of_unit(history, "Month"))
+    years, months = (numbers.count_of_unit(F.col("credit_history_age"), unit) for unit in ("Year", "Month"))
+    return _select(spark, data_dir, years=years, months=months)
 
 
 def history_in_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,8 @@ def labelled_loan_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zeroed_instalments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instalment, which becomes 0 where the record itself counts no loans."""
-    return _select(spark, data_dir, total_emi_per_month=rules.zero_when(read_cell("total_emi_per_month"), _loans() == 0))
+    instalment = rules.zero_when(read_cell("total_emi_per_month"), _loans() == 0)
+    return _select(spark, data_dir, total_emi_per_month=instalment)
 
 
 def missing_instalments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ def customer_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's most frequent raw occupation, score and interest rate, with the votes that each got."""
     values = {"occupation": F.col("occupation"), "score": F.col("credit_score"), "rate": raw_number("interest_rate")}
     modes = group_mode(_customer_records(spark, data_dir).withColumns(values), CUSTOMER, list(values))
-    return modes.select(CUSTOMER, *[part for name in values for part in (F.col(name).alias(f"{name}_mode"), f"{name}_votes")])
+    renamed = modes.withColumnsRenamed({name: f"{name}_mode" for name in values})
+    return renamed.select(CUSTOMER, *[f"{name}_{figure}" for name in values for figure in ("mode", "votes")])
 
 
 def customer_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +129,8 @@ def customer_group_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_backward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary filled forward per customer, then backward across the table, showing which rows borrow from others."""
-    panel = Panel.of(read_records(spark, data_dir).select(*ROW_ID, "customer_id", "monthly_inhand_salary"), "customer_id", ROW_ID)
+    records = read_records(spark, data_dir).select(*ROW_ID, "customer_id", "monthly_inhand_salary")
+    panel = Panel.of(records, "customer_id", ROW_ID)
     forward = panel.with_columns({"own": raw_number("monthly_inhand_salary")}).apply("own", salary=impute.forward_fill)
     donor = F.when(F.col("salary").isNotNull(), F.struct("salary", "customer_id"))
     filled = impute.table_backward_fill(checkpoint(forward.to_df()).withColumn("donor", donor), ROW_ID, "donor")
@@ -150,7 +152,7 @@ def repair_event_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_records(spark, data_dir).where(F.col("customer_id").isNotNull()).withColumnRenamed("customer_id", CUSTOMER)
+    return read_records(spark, data_dir).withColumnRenamed("customer_id", CUSTOMER).where(F.col(CUSTOMER).isNotNull())
 
 
 def _history(spark: SparkSession, data_dir: str, *columns: str) -> Panel:

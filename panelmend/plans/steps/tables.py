@@ -68,12 +68,14 @@ def exported_personal_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_banking_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the banking table in a silver layer, and return it as stored."""
-    return store(read_banking(spark, data_dir), work_folder(spark, "stored_banking_table"), SILVER, schema.BANKING_TABLE)
+    base = work_folder(spark, "stored_banking_table")
+    return store(read_banking(spark, data_dir), base, SILVER, schema.BANKING_TABLE)
 
 
 def input_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of both extracts and both published tables."""
-    silver = {schema.PERSONAL_TABLE: read_personal(spark, data_dir), schema.BANKING_TABLE: read_banking(spark, data_dir)}
+    personal, banking = read_personal(spark, data_dir), read_banking(spark, data_dir)
+    silver = {schema.PERSONAL_TABLE: personal, schema.BANKING_TABLE: banking}
     return summaries.stage_row_counts(read_extracts(spark, data_dir) | silver)
 
 

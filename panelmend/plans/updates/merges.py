@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelmend.operators.tables import latest_per_key, union_by_name
+from panelmend.operators.tables import latest_per_key
 from panelmend.plans.cleaning.cells import read_cell, valid_cell
 from panelmend.plans.schema import CUSTOMER, PERSONAL_COLUMNS, RAW_COLUMNS, ROW_ID
 from panelmend.sources.bucketed import BucketedTable
@@ -15,6 +15,7 @@ UPDATE_ORDER = ("changed_at", "update_id")
 
 # The `src` of a record that came from the feed, whose `row_no` is its `update_id`. It sorts after both extracts.
 UPDATE_SRC = "update"
+_RECORD_VERSION = ("src", "changed_at", "row_no")
 
 
 def latest_known(value: Column) -> Column:
@@ -24,19 +25,19 @@ def latest_known(value: Column) -> Column:
 
 def as_records(updates: DataFrame) -> DataFrame:
     """Updates in the shape of raw records, plus `changed_at`."""
-    return updates.select(F.lit(UPDATE_SRC).alias("src"), F.col("update_id").alias("row_no"), "changed_at", *RAW_COLUMNS)
+    row_id = [F.lit(UPDATE_SRC).alias("src"), F.col("update_id").alias("row_no")]
+    return updates.select(*row_id, "changed_at", *RAW_COLUMNS)
 
 
 def newest_versions(records: DataFrame) -> DataFrame:
     """One row per record id: its newest update, else its last extract row. Rows without an id all stay, once."""
-    lone_row = F.when(F.col("id").isNull(), F.struct(*ROW_ID))
-    order = ("src", "changed_at", "row_no")
-    return latest_per_key(records.withColumn("lone_row", lone_row), ("id", "lone_row"), order, nulls_last=False).drop("lone_row")
+    keyed = records.withColumn("record", _record_key())
+    return latest_per_key(keyed, "record", _RECORD_VERSION, nulls_last=False).drop("record")
 
 
 def record_table(spark: SparkSession, path: str) -> BucketedTable:
     """The table of raw records that `store_records` and `merge_records` keep."""
-    return BucketedTable(spark, path, F.coalesce("id", F.col("row_no").cast("string")))
+    return BucketedTable(spark, path, _record_key())
 
 
 def store_records(table: BucketedTable, records: DataFrame) -> None:
@@ -46,8 +47,7 @@ def store_records(table: BucketedTable, records: DataFrame) -> None:
 
 def merge_records(table: BucketedTable, updates: DataFrame) -> None:
     """Merge updates by record id. Any batching, order or repetition of the updates gives the same table."""
-    changes = as_records(updates)
-    table.merge(changes, lambda stored: newest_versions(union_by_name([stored, changes])))
+    table.upsert(newest_versions(as_records(updates)), [_record_key()], _RECORD_VERSION)
 
 
 def personal_table(spark: SparkSession, path: str) -> BucketedTable:
@@ -84,3 +84,8 @@ def merge_people(table: BucketedTable, updates: DataFrame) -> DataFrame:
     )
     table.upsert(changes.drop("action"), [CUSTOMER])
     return changes
+
+
+def _record_key() -> Column:
+    """The record id; a row without one is a record of its own."""
+    return F.coalesce(F.concat(F.lit("id "), "id"), F.concat_ws(" ", *ROW_ID))

@@ -32,7 +32,8 @@ def upsert_personal_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_customer_reclean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update a stored panel by cleaning only the affected customers again, and summarise those customers."""
-    table = reclean.panel_table(spark, join_path(work_folder(spark, "incremental_customer_reclean"), BRONZE, PANEL_TABLE))
+    base = work_folder(spark, "incremental_customer_reclean")
+    table = reclean.panel_table(spark, join_path(base, BRONZE, PANEL_TABLE))
     records = read_records(spark, data_dir)
     reclean.store_panel(table, records)
     return (

@@ -47,10 +47,12 @@ def reclean_affected(table: BucketedTable, records: DataFrame, updates: DataFram
     pending = winners.join(stored.where(F.col("src") == UPDATE_SRC), list(ROW_ID), "left_anti")
     pending = checkpoint(pending.select("id", F.col("customer_id").alias(CUSTOMER)))
     replaced = join_profile(stored.select("id", CUSTOMER), pending.select("id"), "id", "left_semi")
-    affected = checkpoint(pending.unionByName(replaced).withColumn("history", _history(CUSTOMER)).dropDuplicates(["history"]))
+    touched = pending.unionByName(replaced).withColumn("history", _history(CUSTOMER))
+    affected = checkpoint(touched.dropDuplicates(["history"]))
 
     def of_affected(rows: DataFrame, customer: str, how: str = "left_semi") -> DataFrame:
-        return join_profile(rows.withColumn("history", _history(customer)), affected.select("history"), "history", how).drop("history")
+        named = rows.withColumn("history", _history(customer))
+        return join_profile(named, affected.select("history"), "history", how).drop("history")
 
     cleaned = clean_records(materialise(of_affected(apply_updates(records, winners), "customer_id")))
     table.merge(affected, lambda rows: of_affected(rows, CUSTOMER, "left_anti").unionByName(cleaned))

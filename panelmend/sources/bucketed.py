@@ -15,7 +15,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelmend.sources.storage import Journal, join_path
+from panelmend.operators.joins import join_profile
+from panelmend.sources.storage import Journal, join_path, materialise
+
+# With more shuffle partitions than buckets, few buckets hash to the same task.
+_PARTITIONS_PER_BUCKET = 8
 
 
 @dataclass(frozen=True)
@@ -59,14 +63,28 @@ class BucketedTable:
             untouched = {bucket: side for bucket, side in state["sides"].items() if bucket not in touched}
             self._write(rewrite(self._read(state, touched)), state["n_buckets"], state["sides"], untouched, batch_id)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add rows, which replace any stored rows with the same key. Null keys match each other."""
+    def upsert(self, rows: DataFrame, key: Sequence[str | Column], version: Sequence[str] = ()) -> None:
+        """Add rows, one per key, in place of the stored rows with the same key. Null keys match each other.
+
+        With `version` columns, where null is oldest, a row only replaces an older one. The keys of a small
+        change are broadcast, so the stored rows are shuffled only once, into their buckets.
+        """
+        if not self.exists():
+            self.overwrite(rows)
+            return
+        row_key = F.struct(*key).alias("_key")
+        winners = rows.select("*", row_key)
+        if version:
+            stored = self.read().select(row_key, F.struct(*version).alias("_stored"))
+            is_newer = F.col("_stored").isNull() | (F.struct(*version) > F.col("_stored"))
+            winners = winners.join(stored, "_key", "left").where(is_newer).drop("_stored")
+        winners = materialise(winners)
 
-        def replace_matches(stored: DataFrame) -> DataFrame:
-            same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"new.{name}")) for name in key]
-            return stored.alias("stored").join(rows.alias("new"), same_key, "left_anti").unionByName(rows)
+        def replace_matches(touched: DataFrame) -> DataFrame:
+            kept = join_profile(touched.select("*", row_key), winners.select("_key"), "_key", "left_anti")
+            return kept.unionByName(winners).drop("_key")
 
-        self.merge(rows, replace_matches)
+        self.merge(winners, replace_matches)
 
     @property
     def _journal(self) -> Journal:
@@ -95,7 +113,7 @@ class BucketedTable:
         (
             rows.withColumn("_bucket", self._bucket(n_buckets))
             # Gathers each bucket into few files, while a hot bucket is still written by many tasks.
-            .hint("rebalance", "_bucket")
+            .hint("rebalance", _PARTITIONS_PER_BUCKET * n_buckets, "_bucket")
             .withColumn("_side", F.col("_bucket").isin(sorted(on_first_side)).cast("int"))
             .observe(written, F.collect_set("_bucket").alias("buckets"))
             .write.mode("overwrite")

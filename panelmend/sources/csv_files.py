@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from panelmend.functions.rules import sentinel_to_null
 from panelmend.operators.names import quoted
 from panelmend.operators.tables import union_by_name
 from panelmend.sources.file_order import number_in_file_order
-from panelmend.sources.storage import join_path
+from panelmend.sources.storage import join_path, replacing
 
 # Whole fields that mean "missing" in a raw file; the same ones that pandas reads as missing.
 MISSING_TOKENS = (
@@ -64,8 +65,9 @@ def csv_scan(
         table = number_in_file_order(table, row_number)
     if not na_values:
         return table
+    tokens = [F.lit(token) for token in na_values]
     texts = [field.name for field in table.schema if field.dataType == StringType()]
-    return table.withColumns({name: sentinel_to_null(F.col(quoted(name)), na_values) for name in texts})
+    return table.withColumns({name: sentinel_to_null(F.col(quoted(name)), tokens) for name in texts})
 
 
 def landing_scan(spark: SparkSession, folder: str, sources: Mapping[str, str], multi_line: bool = False) -> DataFrame:
@@ -73,15 +75,13 @@ def landing_scan(spark: SparkSession, folder: str, sources: Mapping[str, str], m
 
     `row_no` counts the rows of each source in file order.
     """
-    return union_by_name(
-        csv_scan(spark, join_path(folder, name), multi_line=multi_line, row_number="row_no").withColumn("src", F.lit(src))
-        for src, name in sources.items()
-    )
+    scan = partial(csv_scan, spark, multi_line=multi_line, row_number="row_no")
+    return union_by_name(scan(join_path(folder, name)).withColumn("src", F.lit(src)) for src, name in sources.items())
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
     """Replace `path` with the table as CSV parts. Null and empty text are both an empty field; nothing is trimmed."""
-    df.write.mode("overwrite").options(
+    replacing(df, path).options(
         **_DIALECT,
         lineSep="\n",
         emptyValue="",

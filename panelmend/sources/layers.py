@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelmend.sources.csv_files import csv_sink, read_csv_sink
-from panelmend.sources.storage import join_path
+from panelmend.sources.storage import join_path, replacing
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +35,7 @@ def layer_write(
     if file_format == "csv":
         csv_sink(df, path)
     else:
-        df.write.save(path, file_format, "overwrite", list(partition_by), partitionOverwriteMode="static")
+        replacing(df, path).save(path, file_format, partitionBy=list(partition_by))
     n_rows = written.get["n_rows"]
     log.info("Stored %d rows in %s", n_rows, path)
     return n_rows

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import json
+import re
 import tempfile
 import uuid
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# What Spark puts in a table's folder: parts, partition folders, markers and the staging folders of a cut-off write.
+_TABLE_ENTRY = re.compile(r"part-|\w+=|_|\.spark-staging-")
+
 
 def join_path(base: str, *parts: str) -> str:
     """Append parts to a path or URI."""
@@ -58,6 +62,21 @@ def materialise(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def replacing(df: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces the table in `folder`. A folder with anything but a table in it is refused."""
+    if not has_entry(df.sparkSession, folder, "_SUCCESS"):
+        foreign = [name for name in list_names(df.sparkSession, folder) if not _TABLE_ENTRY.match(name)]
+        if foreign:
+            raise FileExistsError(f"{folder} holds {foreign[0]}, which is not part of a table, so it is not replaced.")
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
+def has_entry(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether a folder holds anything whose name matches a glob pattern."""
+    file_system, path = _locate(spark, join_path(folder, pattern))
+    return bool(file_system.globStatus(path))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, path = _locate(spark, folder)

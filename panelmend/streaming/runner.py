@@ -44,7 +44,7 @@ class StreamJob:
         return self.writer.option("checkpointLocation", join_path(self.folder, "checkpoint"))
 
 
-def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> DataStreamWriter:
+def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A sink that calls `handle(batch, batch_id)`. The batch is cached, so reading it twice updates state once."""
 
     def handle_cached(batch: DataFrame, batch_id: int) -> None:
@@ -54,4 +54,4 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None],
         finally:
             batch.unpersist()
 
-    return stream.writeStream.outputMode(mode).foreachBatch(handle_cached)
+    return stream.writeStream.foreachBatch(handle_cached)

@@ -6,8 +6,6 @@ good. On a long feed, run with Spark's RocksDB state store, which keeps them on
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +22,7 @@ from panelmend.sources.storage import join_path
 from panelmend.streaming.runner import StreamJob, for_each_batch
 
 # An update that takes longer than this to arrive counts as late.
-LATE_AFTER = timedelta(hours=24)
+LATE_AFTER_HOURS = 24
 
 SSN_DIGITS = 9
 ALERT_SCHEMA = "update_id long, customer_id string, alert string"
@@ -52,7 +50,7 @@ def latest_records(updates: DataFrame, folder: str) -> StreamJob:
     table = BucketedTable(updates.sparkSession, join_path(folder, "latest_records"), F.col("id"))
 
     def upsert(batch: DataFrame, _: int) -> None:
-        table.merge(batch, lambda stored: latest_per_key(stored.unionByName(batch), "id", UPDATE_ORDER, nulls_last=False))
+        table.upsert(latest_per_key(batch, "id", UPDATE_ORDER, nulls_last=False), ["id"], UPDATE_ORDER)
 
     versions = updates.where(F.col("id").isNotNull()).select("id", *UPDATE_ORDER, *RAW_COLUMNS[1:])
     return StreamJob(versions.writeStream.foreachBatch(upsert), folder, lambda: table.read().drop("changed_at"))
@@ -61,15 +59,15 @@ def latest_records(updates: DataFrame, folder: str) -> StreamJob:
 def daily_quality(updates: DataFrame, folder: str) -> StreamJob:
     """Keep volume, late arrivals and out-of-range values per day of change. A late update counts in its own day."""
     flags = {
-        "n_late": F.col("received_at") > F.col("changed_at") + F.make_dt_interval(secs=F.lit(LATE_AFTER.total_seconds())),
+        "n_late": F.col("received_at") > F.col("changed_at") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS)),
         "n_no_customer": F.col("customer_id").isNull(),
         "n_bad_age": valid_cell("age").isNull(),
         "n_bad_cards": valid_cell("num_credit_card").isNull(),
         "n_bad_late_payments": valid_cell("num_of_delayed_payment").isNull(),
     }
-    dated = updates.where(F.col("changed_at").isNotNull())
+    dated = updates.where(F.col("changed_at").isNotNull()).withColumns(flags)
     days = (
-        _each_once(dated, F.to_date("changed_at").alias("change_day"), *[flag.alias(name) for name, flag in flags.items()])
+        _each_once(dated, F.to_date("changed_at").alias("change_day"), *flags)
         .groupBy("change_day")
         .agg(F.count("*").alias("n_updates"), *[F.count_if(name).alias(name) for name in flags])
     )
@@ -86,15 +84,15 @@ def customer_state(updates: DataFrame, folder: str) -> StreamJob:
     cells = _each_once(
         updates.where(F.col("customer_id").isNotNull()),
         F.col("customer_id").alias(CUSTOMER),
-        F.col("changed_at"),
+        "changed_at",
         raw_number("monthly_inhand_salary").alias("salary"),
         valid_cell("age").alias("age"),
         raw_number("interest_rate").alias("rate"),
     )
-    by_rate = cells.groupBy(CUSTOMER, "rate").agg(
-        F.count("*").alias("votes"),
-        *[F.max(F.when(F.col(name).isNotNull(), F.struct(*UPDATE_ORDER, name))).alias(name) for name in ("salary", "age")],
-    )
+    newest = [
+        F.max(F.when(F.col(name).isNotNull(), F.struct(*UPDATE_ORDER, name))).alias(name) for name in ("salary", "age")
+    ]
+    by_rate = cells.groupBy(CUSTOMER, "rate").agg(F.count("*").alias("votes"), *newest)
     table = BucketedTable(updates.sparkSession, join_path(folder, "customer_state"), F.col(CUSTOMER))
 
     def per_customer() -> DataFrame:
@@ -109,15 +107,17 @@ def customer_state(updates: DataFrame, folder: str) -> StreamJob:
             )
         )
 
-    writer = for_each_batch(by_rate, lambda changed, _: table.upsert(changed, [CUSTOMER, "rate"]), mode="update")
-    return StreamJob(writer, folder, per_customer)
+    def upsert(changed: DataFrame, _: int) -> None:
+        table.upsert(changed, [CUSTOMER, "rate"])
+
+    return StreamJob(by_rate.writeStream.outputMode("update").foreachBatch(upsert), folder, per_customer)
 
 
 def score_counts(updates: DataFrame, history: DataFrame, folder: str) -> StreamJob:
     """Keep the customers per score class current, as updates vote on top of the raw labelled `history`.
 
-    The history is counted once, when the job first runs. After that a batch costs only as much as the buckets of
-    customers that it touches: their votes are merged, and the figures of just those buckets are counted again.
+    The history is read once, when the job first runs, into a narrow table of votes per customer and score. Each
+    batch is merged into that table, and the figures are counted from it.
     """
     spark = updates.sparkSession
     votes = BucketedTable(spark, join_path(folder, "votes"), F.col("customer_id"))
@@ -130,7 +130,7 @@ def score_counts(updates: DataFrame, history: DataFrame, folder: str) -> StreamJ
         votes.merge(arrived, lambda stored: _tally(union_by_name([stored, arrived])), batch_id)
         figures.overwrite(_class_figures(votes.read()))
 
-    ballots = _each_once(updates.where(F.col("customer_id").isNotNull()), F.col("customer_id"), F.col("credit_score"))
+    ballots = _each_once(updates.where(F.col("customer_id").isNotNull()), "customer_id", "credit_score")
     return StreamJob(for_each_batch(ballots, count_votes), folder, figures.read)
 
 
@@ -150,15 +150,16 @@ def identity_alerts(updates: DataFrame, personal: DataFrame, folder: str) -> Str
     )
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        checked = join_profile(batch, registered, "customer_id").select("update_id", "customer_id", alert.alias("alert"))
+        checked = join_profile(batch, registered, "customer_id").withColumn("alert", alert)
+        alerts = checked.where(F.col("alert").isNotNull()).select("update_id", "customer_id", "alert")
         # Each batch has its own folder, so a replay overwrites what it wrote before.
-        checked.dropna(subset="alert").write.mode("overwrite").parquet(join_path(path, f"batch={batch_id}"))
+        alerts.write.mode("overwrite").parquet(join_path(path, f"batch={batch_id}"))
 
-    writer = for_each_batch(_each_once(updates, F.col("customer_id"), _full_ssn().alias("ssn")), raise_alerts)
+    writer = for_each_batch(_each_once(updates, "customer_id", _full_ssn().alias("ssn")), raise_alerts)
     return StreamJob(writer, folder, lambda: updates.sparkSession.read.schema(ALERT_SCHEMA).parquet(path).drop("batch"))
 
 
-def _each_once(updates: DataFrame, *columns: Column) -> DataFrame:
+def _each_once(updates: DataFrame, *columns: Column | str) -> DataFrame:
     """`update_id` and the given columns, for the first delivery of each message."""
     return updates.select("update_id", *columns).dropDuplicates(["update_id"])
 
@@ -175,7 +176,8 @@ def _ballots(records: DataFrame, source: str) -> DataFrame:
 
 
 def _tally(ballots: DataFrame) -> DataFrame:
-    return ballots.groupBy("customer_id", "credit_score").agg(F.sum("history").alias("history"), F.sum("feed").alias("feed"))
+    totals = [F.sum(source).alias(source) for source in ("history", "feed")]
+    return ballots.groupBy("customer_id", "credit_score").agg(*totals)
 
 
 def _class_figures(votes: DataFrame) -> DataFrame:

@@ -22,17 +22,43 @@ EM_SPACE = "\N{EM SPACE}"
 FACE = "\N{GRINNING FACE}"
 
 # One customer holds a third of all rows. The last two ids sort differently in UTF-16 than by code point.
-CUSTOMERS = ["pool"] * 12 + [None, None, "", "NA", "c1 ", "C1", *(f"c{n}" for n in range(16)), "\N{FULLWIDTH TILDE}", FACE]
+CUSTOMERS = ["pool"] * 12 + [
+    None,
+    None,
+    "",
+    "NA",
+    "c1 ",
+    "C1",
+    *(f"c{n}" for n in range(16)),
+    "\N{FULLWIDTH TILDE}",
+    FACE,
+]
 ODD_NUMBERS = [None, None, "", " ", "_", ".", "1.2.3", "7d", "inf", "NaN", "0x10", "1e999", "1_000", "12,5", "4\xa0"]
 ODD_NUMBERS += ["-0", "-3", "+4", " 5 ", "6\n", "4.5", "5.5", ".5", "3.", "1e1", "28_", "__7500__", "2.675", "9" * 25]
 TEXTS = {
     "month_name": [*MONTHS, *MONTHS, None, "JUNE", "Marzo", ""],
-    "full_name": [None, "", "99", "ann j.r.mcDONALD-7", "José o'neil", 'A "B", C\\', "x\ny\r\nz", f"{EM_SPACE}a\xa0b{FACE}"],
+    "full_name": [
+        None,
+        "",
+        "99",
+        "ann j.r.mcDONALD-7",
+        "José o'neil",
+        'A "B", C\\',
+        "x\ny\r\nz",
+        f"{EM_SPACE}a\xa0b{FACE}",
+    ],
     "ssn": [None, "", "#x%8", "000-00-0000", "007-00-1234", *(f"9{n:02d}-00-1234" for n in range(400))],
     "occupation": [None, "", " ", "____", "Valor ausente", "Valor_ausente_", "Data__Analyst", "\tBaker\xa0", "Baker"],
     "type_of_loan": [None, "", "No Loan", "A Loan", "A Loan, A Loan, and B Loan", " and  and C ,,and", "\tD"],
     "credit_mix": [None, "", "_", "Good", " Good\xa0", "Bad*", "Standard"],
-    "credit_history_age": [None, None, "5 Years", "2 years and 1 months", f"{'9' * 20} Years 1 Month", "3 Months, 1\xa0Year"]
+    "credit_history_age": [
+        None,
+        None,
+        "5 Years",
+        "2 years and 1 months",
+        f"{'9' * 20} Years 1 Month",
+        "3 Months, 1\xa0Year",
+    ]
     + [f"{years} Years and {months} Months" for years in (1, 22) for months in range(4)],
     "payment_of_min_amount": [None, "No", "Yes", "NM", "yes", "Yes "],
     "payment_behaviour": [None, "!@9#", "Valor ausente", "Low_spent", "High_spent, often"],
@@ -49,8 +75,12 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "credit_test": _extract(chance, 90),
         "credit_updates": _updates(chance),
         "landing_lines": _lines(chance),
-        "prior_personal": [_cleaned(chance, schema.PERSONAL_SCHEMA, name) for name in ["pool", "", "NA", "gone", *CUSTOMERS[20:]]],
-        "prior_banking": _repeat_some(chance, [_cleaned(chance, schema.BANKING_SCHEMA, chance.choice(CUSTOMERS)) for _ in range(250)]),
+        "prior_personal": [
+            _cleaned(chance, schema.PERSONAL_SCHEMA, name) for name in ["pool", "", "NA", "gone", *CUSTOMERS[20:]]
+        ],
+        "prior_banking": _repeat_some(
+            chance, [_cleaned(chance, schema.BANKING_SCHEMA, chance.choice(CUSTOMERS)) for _ in range(250)]
+        ),
         "events": _events(chance),
     }
 
@@ -78,7 +108,10 @@ def frame(spark: SparkSession, rows: list, columns: str | StructType) -> DataFra
 def _record(chance: random.Random) -> dict:
     numbers = ODD_NUMBERS + [str(n) for n in (0, 1, 2, 2, 2, 2, 3, 10, 11, 20, 25, 28, 29, 30, 56, 57, 100)] * 2
     record = {column: chance.choice(TEXTS.get(column, numbers)) for column in schema.RAW_COLUMNS}
-    return record | {"id": chance.choice([None] * 9 + ["", *map(str, range(120))]), "customer_id": chance.choice(CUSTOMERS)}
+    return record | {
+        "id": chance.choice([None] * 9 + ["", *map(str, range(120))]),
+        "customer_id": chance.choice(CUSTOMERS),
+    }
 
 
 def _repeat_some(chance: random.Random, rows: list[dict]) -> list[dict]:
@@ -96,7 +129,11 @@ def _updates(chance: random.Random) -> list[dict]:
         return datetime(2026, 3, 27) + timedelta(hours=12 * chance.randrange(8), microseconds=chance.randrange(2))
 
     rows = [
-        _record(chance) | {"update_id": number, "changed_at": chance.choice([None, *[moment()] * 5]), "received_at": moment()}
+        _record(chance) | {
+            "update_id": number,
+            "changed_at": chance.choice([None, *[moment()] * 5]),
+            "received_at": moment(),
+        }
         for number in range(90)
     ]
     return _repeat_some(chance, rows + [rows[0] | {"update_id": 99, "id": "new", "customer_id": "newcomer"}])
@@ -130,9 +167,14 @@ def _csv_line(fields: list[str | None]) -> str:
 
 def _cleaned(chance: random.Random, columns: StructType, customer: str | None) -> dict:
     raw_names = {name: raw for raw, name in schema.PANEL_NAMES.items()}
-    numbers = {schema.WHOLE: [None, -1, 0, 0, 1, 2, 11, 29, 30, 57], schema.REAL: [None, 0.0, -0.0, -2.5, 1e-7, 0.1 + 0.2, 12345678.9]}
+    numbers = {
+        schema.WHOLE: [None, -1, 0, 0, 1, 2, 11, 29, 30, 57],
+        schema.REAL: [None, 0.0, -0.0, -2.5, 1e-7, 0.1 + 0.2, 12345678.9],
+    }
     row = {
-        field.name: chance.choice(numbers.get(field.dataType) or TEXTS.get(raw_names[field.name], [None, "NA", " 007 "]))
+        field.name: chance.choice(
+            numbers.get(field.dataType) or TEXTS.get(raw_names[field.name], [None, "NA", " 007 "])
+        )
         for field in columns
     }
     return row | {schema.CUSTOMER: customer}
@@ -144,7 +186,9 @@ def _events(chance: random.Random) -> list[dict]:
             "event_id": chance.randrange(40),
             "ts": chance.choice([None, *(datetime(2026, 1, 1, microsecond=n) for n in range(9))]),
             "user_id": chance.choice([None, 0, 0, 0, 1, 2, 3, 4, 5]),
-            "value": chance.choice([None, float("nan"), -1.0, 101.0, 0.0, 100.0, chance.uniform(0, 100), chance.uniform(0, 100)]),
+            "value": chance.choice(
+                [None, float("nan"), -1.0, 101.0, 0.0, 100.0, chance.uniform(0, 100), chance.uniform(0, 100)]
+            ),
         }
 
     copies = [event() | {"user_id": 0, "value": None}] * 40

@@ -25,7 +25,13 @@ def random_texts(alphabet: str, count: int = 2_000) -> list[str]:
 
 
 RAW_CELLS = {
-    "full_name": {"ann j.r.mcDONALD-7": "Ann J.R.Mcdonald", "o'neil": "Oneil", "José": "Jos", "99": "", " a\xa0b": " A\xa0B"},
+    "full_name": {
+        "ann j.r.mcDONALD-7": "Ann J.R.Mcdonald",
+        "o'neil": "Oneil",
+        "José": "Jos",
+        "99": "",
+        " a\xa0b": " A\xa0B",
+    },
     "ssn": {"007-00-1234": "007001234", "#x%8": "8", "xx": ""},
     "occupation": {"Data__Analyst": "Data  Analyst", "_____": None, "Valor ausente": None, "\tBaker\xa0": "Baker"},
     "age": {"28_": 28, "-500": 500, "3.0": 30, "_": None, "9" * 30: None},
@@ -33,7 +39,12 @@ RAW_CELLS = {
     "changed_credit_limit": {"-6.5": 6, "7.5": 8, ".": None},
     "monthly_balance": {"__-333__": None, "-12.5": -12.5, "1.005": 1.0, "1.015": 1.01, "2.675": 2.68},
     "delay_from_due_date": {"-2.5": -2, "4 days": None, "9223372036854775808": None, "-1e30": None},
-    "credit_history_age": {"22 Years and 1 Months": 265, "1 Year 0 Month": 12, "5 Years": None, "1 years 2 months": None},
+    "credit_history_age": {
+        "22 Years and 1 Months": 265,
+        "1 Year 0 Month": 12,
+        "5 Years": None,
+        "1 years 2 months": None,
+    },
     "payment_behaviour": {"!@9#": None, "Valor ausente": "Valorausente"},
     "payment_of_min_amount": {"No": 0, "Yes": 1, "NM": 2, "yes": None},
     "credit_mix": {"_": "", " Bad*\xa0": "Bad"},
@@ -91,7 +102,9 @@ def test_cell_rules(spark, rule, expected):
 
 
 def test_months_have_calendar_numbers(spark):
-    assert apply(spark, calendar.month_number(F.col("cell")), ["January", "December", "Marzo", None]) == [1, 12, None, None]
+    assert apply(
+        spark, calendar.month_number(F.col("cell")), ["January", "December", "Marzo", None]
+    ) == [1, 12, None, None]
 
 
 def test_csv_fields_agree_with_the_python_reader(spark):

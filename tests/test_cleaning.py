@@ -57,7 +57,12 @@ def records(spark, rows):
 
 def history(customer, column, cells, **constant):
     return [
-        {"customer_id": customer, "month_name": month, "src": "test" if index >= 8 else "train", column: cell} | constant
+        {
+            "customer_id": customer,
+            "month_name": month,
+            "src": "test" if index >= 8 else "train",
+            column: cell,
+        } | constant
         for index, (month, cell) in enumerate(zip(MONTHS, cells))
     ]
 
@@ -68,7 +73,9 @@ def cleaned_cells(spark, rows, column, profile):
 
 @pytest.fixture(scope="module")
 def worked_records(spark):
-    return records(spark, [row for case, (column, cells, _) in enumerate(HISTORIES) for row in history(str(case), column, cells)])
+    return records(
+        spark, [row for case, (column, cells, _) in enumerate(HISTORIES) for row in history(str(case), column, cells)]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -107,7 +114,11 @@ def test_only_file_order_borrows_from_another_customer(spark, profile, salary):
 
 @pytest.mark.parametrize(
     ("profile", "loans", "expected"),
-    [(Profile.CALENDAR, "2", [100, 110, 110, 120]), (Profile.LITERAL, "2", [100, 0, 0, 120]), (Profile.CALENDAR, "0", [0] * 4)],
+    [
+        (Profile.CALENDAR, "2", [100, 110, 110, 120]),
+        (Profile.LITERAL, "2", [100, 0, 0, 120]),
+        (Profile.CALENDAR, "0", [0] * 4),
+    ],
 )
 def test_instalments_follow_the_loan_count(spark, profile, loans, expected):
     rows = history("a", "total_emi_per_month", ["100", "0", None, "120"], num_of_loan=loans)
@@ -124,7 +135,10 @@ def test_a_customer_depends_neither_on_others_nor_on_partitioning(spark, odd_fol
 
 
 def test_an_unknown_month_is_the_latest_for_the_personal_table(spark):
-    rows = [{"customer_id": "a", "month_name": "Marzo", "age": "30"}, {"customer_id": "a", "month_name": "December", "age": "31"}]
+    rows = [
+        {"customer_id": "a", "month_name": "Marzo", "age": "30"},
+        {"customer_id": "a", "month_name": "December", "age": "31"},
+    ]
     assert_same_rows(silver_tables(clean_records(records(spark, rows)))[PERSONAL_TABLE], [("a", None, 30, None, None)])
 
 
@@ -144,7 +158,11 @@ def test_replaying_the_change_log_on_the_raw_records_gives_the_panel(spark, odd_
 
 def test_the_change_log_names_problem_and_rule(spark):
     cases = {
-        "age": [(None, "missing", "carried_backward"), ("30_", "format", "scrubbed"), ("500", "out_of_range", "carried_forward")],
+        "age": [
+            (None, "missing", "carried_backward"),
+            ("30_", "format", "scrubbed"),
+            ("500", "out_of_range", "carried_forward"),
+        ],
         "num_credit_card": [("2.0", None, None), ("4.5", "format", "rounded"), ("?", "unreadable", "customer_median")],
         "interest_rate": [("9", None, None), ("9", None, None), ("5000", "inconsistent", "customer_mode")],
         "credit_history_age": [("1 Year 0 Month", "format", "converted_to_months"), (None, "missing", "interpolated")],
@@ -154,7 +172,11 @@ def test_the_change_log_names_problem_and_rule(spark):
         "credit_mix": [("_", "unreadable", "default")],
         "payment_of_min_amount": [("Yes", "format", "encoded")],
     }
-    rows = [row for column, cells in cases.items() for row in history(PANEL_NAMES[column], column, [cell[0] for cell in cells])]
+    rows = [
+        row
+        for column, cells in cases.items()
+        for row in history(PANEL_NAMES[column], column, [cell[0] for cell in cells])
+    ]
     log = audit.change_log(records(spark, rows)).where(F.col(CUSTOMER) == F.col("column_name")).checkpoint()
     expected = [(PANEL_NAMES[column], *cell) for column, cells in cases.items() for cell in cells if cell[1]]
     assert_same_rows(log.select("column_name", "old_value", "problem", "rule"), expected)

@@ -20,17 +20,25 @@ from tests.support import scale_folder
 def test_the_saved_model_beats_any_constant_answer_on_later_months(spark):
     folder = scale_folder("sf0.01")
     labels = defaultdict(Counter)
-    for customer, score in read_table(spark, folder, "credit_train").select("customer_id", "credit_score").dropna().collect():
+    for customer, score in read_table(
+        spark, folder, "credit_train"
+    ).select("customer_id", "credit_score").dropna().collect():
         labels[customer][score] += score in schema.SCORE_CLASSES
     usual = {customer: max(sorted(votes), key=votes.get) for customer, votes in labels.items() if votes.total()}
-    outcomes = [(row.predicted_score, usual[row.customer_id]) for row in queries.predict_credit_score(spark, folder).collect() if row.customer_id in usual]
+    outcomes = [
+        (row.predicted_score, usual[row.customer_id])
+        for row in queries.predict_credit_score(spark, folder).collect()
+        if row.customer_id in usual
+    ]
     best_constant = max(Counter(truth for _, truth in outcomes).values())
     assert sum(guess == truth for guess, truth in outcomes) > best_constant + 0.12 * len(outcomes)
 
 
 def test_every_odd_record_gets_probabilities(spark, odd_folder):
     predictions = queries.predict_credit_score(spark, odd_folder).collect()
-    assert sorted(row.row_no for row in predictions) == sorted(row.row_no for row in read_table(spark, odd_folder, "credit_test").collect())
+    assert sorted(row.row_no for row in predictions) == sorted(
+        row.row_no for row in read_table(spark, odd_folder, "credit_test").collect()
+    )
     for row in predictions:
         chances = dict(zip(schema.SCORE_CLASSES, (row.p_good, row.p_standard, row.p_poor)))
         assert sum(chances.values()) == pytest.approx(1) and chances[row.predicted_score] == max(chances.values())
@@ -42,14 +50,19 @@ def test_cross_validation_holds_out_whole_customers(spark):
     folds = {row.customer_id: row.fold for row in rows}
     assert all(row.fold == folds[row.customer_id] for row in rows)
     assert all(0.1 < list(folds.values()).count(fold) / len(folds) < 0.3 for fold in range(5))
-    assert scoring.report_accuracy(predictions) > max(Counter(row.credit_score for row in rows).values()) / len(rows) + 0.2
+    assert scoring.report_accuracy(predictions) > max(
+        Counter(row.credit_score for row in rows).values()
+    ) / len(rows) + 0.2
 
 
 def test_cross_validation_cannot_learn_labels_that_only_identify_the_customer(spark):
     chance = random.Random(1)
     inputs = (*scoring.MONEY_INPUTS, *scoring.PLAIN_INPUTS)
     customers = [
-        {column: str(chance.randrange(100)) for column in inputs} | {"customer_id": str(n), "credit_score": schema.SCORE_CLASSES[n % 3]}
+        {column: str(chance.randrange(100)) for column in inputs} | {
+            "customer_id": str(n),
+            "credit_score": schema.SCORE_CLASSES[n % 3],
+        }
         for n in range(30)
     ]
     records = frame(spark, [row | {"row_no": n} for n, row in enumerate(customers * 8)], schema.TRAIN_SCHEMA)
@@ -70,7 +83,9 @@ def test_segments_are_compact_and_distances_exact(spark):
 
 
 def test_identical_customers_share_one_segment(spark):
-    rows = [dict.fromkeys(segments.MEASURES, 1) | {schema.CUSTOMER: name} for name in ("a", "b", None)] + [{schema.CUSTOMER: "c"}]
+    rows = [
+        dict.fromkeys(segments.MEASURES, 1) | {schema.CUSTOMER: name} for name in ("a", "b", None)
+    ] + [{schema.CUSTOMER: "c"}]
     found = segments.segment_customers(frame(spark, rows, schema.BANKING_SCHEMA))
     assert sorted(map(tuple, found.collect())) == [("a", 1, 0, 0.0), ("b", 1, 0, 0.0)]
 
@@ -96,5 +111,7 @@ def test_cells_that_do_not_fit_together_rank_first(spark):
 
 def test_odd_records_are_all_kept_by_the_anomaly_ranking(spark, odd_folder):
     ranked = queries.learned_record_anomalies(spark, odd_folder)
-    assert ranked.count() == sum(read_table(spark, odd_folder, name).count() for name in ("credit_test", "credit_train"))
+    assert ranked.count() == sum(
+        read_table(spark, odd_folder, name).count() for name in ("credit_test", "credit_train")
+    )
     assert ranked.where(F.isnan("anomaly_score")).isEmpty()

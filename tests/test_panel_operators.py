@@ -27,7 +27,9 @@ KEYS = st.sampled_from(["hot", "hot", "hot", "a", "b", None])
 VALUES = st.none() | st.integers(-3, 6).map(lambda number: number / 2)
 # Runs of equal cells make gaps that span several slices.
 PANELS = st.lists(st.tuples(KEYS, VALUES, st.integers(1, 9)), min_size=15, max_size=30).map(
-    lambda runs: [(key, time, value) for time, (key, value) in enumerate(run[:2] for run in runs for _ in range(run[2]))]
+    lambda runs: [
+        (key, time, value) for time, (key, value) in enumerate(run[:2] for run in runs for _ in range(run[2]))
+    ]
 )
 
 
@@ -148,7 +150,9 @@ def test_own_functions_can_mix_whole_and_running_figures(any_spark, key):
 
 def test_a_key_of_several_columns_needs_all_of_them(any_spark):
     rows = [("x", part, time, float(time) if time == 0 else None) for part in (1, None) for time in range(20)]
-    panel = Panel.of(shuffled(any_spark, rows, "key string, part int, time long, value double"), ["key", "part"], "time")
+    panel = Panel.of(
+        shuffled(any_spark, rows, "key string, part int, time long, value double"), ["key", "part"], "time"
+    )
     expected = [(key, part, time, 0.0 if part else value) for key, part, time, value in rows]
     assert_same_rows(panel.transform({"value": impute.forward_fill}).to_df(), expected)
 
@@ -188,7 +192,12 @@ def test_clusters_match_brute_force_on_a_long_chain_a_hub_and_loners(any_spark):
     chance = random.Random(3)
     chain = chance.sample(range(60), 60)
     holdings = [(entity, f"link {place + side}") for place, entity in enumerate(chain) for side in (0, 1)]
-    holdings += [(entity, "hub") for entity in range(100, 140)] + [(200, None), (201, None), (None, "hub"), (None, "link 1")]
+    holdings += [(entity, "hub") for entity in range(100, 140)] + [
+        (200, None),
+        (201, None),
+        (None, "hub"),
+        (None, "link 1"),
+    ]
     holdings += [(chance.randrange(300, 340), str(chance.randrange(40))) for _ in range(50)]
 
     label = {entity: entity for entity, _ in holdings if entity is not None}

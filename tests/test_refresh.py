@@ -52,7 +52,9 @@ def csv_rows(folder: Path) -> list[dict]:
 
 
 def published(folder: Path) -> dict[str, list]:
-    return {table.name: sorted(tuple(row.items()) for row in csv_rows(table)) for table in (folder / "silver").iterdir()}
+    return {
+        table.name: sorted(tuple(row.items()) for row in csv_rows(table)) for table in (folder / "silver").iterdir()
+    }
 
 
 def test_a_stopped_run_resumes_and_a_rerun_changes_nothing(spark, extracts, tmp_path):
@@ -70,8 +72,10 @@ def test_a_stopped_run_resumes_and_a_rerun_changes_nothing(spark, extracts, tmp_
     states = full_refresh(spark, FlakyExtracts(extracts, failures=1), str(base), out.as_uri(), run_id="tuesday")
     assert [state.attempts for state in states.values()] == [2, 1, 1]
     assert published(out) == resumed
-    assert tuple(dict(resumed[BANKING_TABLE][0])) == schema.BANKING_COLUMNS
-    assert_matches_sql(silver.read_bronze(spark, str(base)), with_shared_tables("FROM calendar_panel"), scale_folder("sf0.001"))
+    assert tuple(header.lower() for header, _ in resumed[BANKING_TABLE][0]) == schema.BANKING_COLUMNS
+    assert_matches_sql(
+        silver.read_bronze(spark, str(base)), with_shared_tables("FROM calendar_panel"), scale_folder("sf0.001")
+    )
 
 
 def test_a_stage_that_keeps_failing_ends_the_run_before_anything_is_published(spark, extracts, tmp_path):
@@ -90,10 +94,12 @@ def test_the_command_line_refreshes_from_plain_files(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "test.csv").write_text('Month,Customer_ID,Age,Branch_Code\r\nOctober,a,NA,07\r\nMay,"b\r\n')
     (tmp_path / "in" / "train.csv").write_text('Customer_ID,Month,Name,Age,SSN\na,May,"doe, ann",30_,007-00-1234\n')
-    assert main(["refresh", str(tmp_path / "in"), "--base", str(tmp_path), "--publish", str(tmp_path / "out")]) == 0
+    locations = [str(tmp_path / "in"), "--base", str(tmp_path), "--publish", str(tmp_path / "out")]
+    assert main(["refresh", *locations, "--sorted"]) == 0
 
-    person = {"id_do_cliente": "a", "nome": "Doe Ann", "idade": "30", "ssn": "007001234", "profissao": ""}
+    person = {"Id_do_Cliente": "a", "Nome": "Doe Ann", "Idade": "30", "SSN": "007001234", "Profissao": ""}
     assert csv_rows(tmp_path / "out" / "silver" / PERSONAL_TABLE) == [person]
+    assert [row["Mes"] for row in csv_rows(tmp_path / "out" / "silver" / BANKING_TABLE)] == ["May", "October"]
     panel = spark.read.parquet(str(tmp_path / "bronze" / "panel")).orderBy("row_no")
     assert [(row.src, row.branch_code) for row in panel.collect()] == [("test", "07"), ("train", None)]
     rejected = spark.read.parquet(str(tmp_path / "quarantine" / "rejected")).collect()
@@ -109,7 +115,11 @@ def test_the_command_line_lists_and_runs_queries(spark, tmp_path, capsys):
 
 def test_landing_a_newer_download_replaces_the_older_one(spark, tmp_path):
     old = [(1, date(2026, 1, 5), "old.csv", "ID")]
-    new = [(9, date(2026, 1, 8), "new.csv", ' "x\r'), (5, date(2026, 1, 8), "new.csv", ""), (2, date(2026, 1, 8), "new.csv", "ID")]
+    new = [
+        (9, date(2026, 1, 8), "new.csv", ' "x\r'),
+        (5, date(2026, 1, 8), "new.csv", ""),
+        (2, date(2026, 1, 8), "new.csv", "ID"),
+    ]
     for lines in (old, old + new):
         downloads.land_latest_download(frame(spark, lines, schema.LINES_SCHEMA), str(tmp_path))
     assert [part.read_bytes() for part in tmp_path.rglob("part-*")] == [b'ID\n\n "x\r\n']
@@ -122,7 +132,9 @@ def test_export_files_in_name_order_follow_the_reported_positions(spark, tmp_pat
     exported = csv_rows(tmp_path)
     assert len(list(tmp_path.glob("*.csv"))) > 1
     assert tuple(exported[0]) == schema.PANEL_COLUMNS
-    assert [(row["id_do_cliente"], row["mes"]) for row in exported] == [(row.id_do_cliente or "", row.mes or "") for row in positions]
+    assert [(row["id_do_cliente"], row["mes"]) for row in exported] == [
+        (row.id_do_cliente or "", row.mes or "") for row in positions
+    ]
 
 
 def test_one_month_is_read_from_its_own_folder(spark, odd_folder, tmp_path):

@@ -18,7 +18,24 @@ from panelmend.sources.text_files import read_lines, write_lines
 from tests.made_up import FACE, frame
 from tests.support import assert_same_rows, rows_of, settings
 
-AWKWARD = ["a,b", '"', 'a""b', "\\", '\\",', " x ", "\t", "a\nb", "a\r\nb", "\r", "#a", "007", "NA", "\x00", FACE, "x" * 50_000]
+AWKWARD = [
+    "a,b",
+    '"',
+    'a""b',
+    "\\",
+    '\\",',
+    " x ",
+    "\t",
+    "a\nb",
+    "a\r\nb",
+    "\r",
+    "#a",
+    "007",
+    "NA",
+    "\x00",
+    FACE,
+    "x" * 50_000,
+]
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1}
 
 
@@ -49,10 +66,14 @@ def test_rows_are_numbered_in_file_order_across_splits(any_spark, tmp_path):
     with settings(any_spark, SMALL_SPLITS):
         stacked = landing_scan(any_spark, str(tmp_path), {"test": "test.csv", "train": "train.csv"})
         lines = read_lines(any_spark, str(tmp_path)).orderBy("line_id").collect()
-    expected = [("test", n, str(n), "test", None) for n in range(1, 301)] + [("train", n, str(n), None, "train") for n in range(1, 501)]
+    expected = [("test", n, str(n), "test", None) for n in range(1, 301)] + [
+        ("train", n, str(n), None, "train") for n in range(1, 501)
+    ]
     assert_same_rows(stacked.select("src", "row_no", "a", "b", "c"), expected)
     for name in ("test.csv", "train.csv"):
-        assert [line.line_text for line in lines if line.file_name == name] == (tmp_path / name).read_text().splitlines()
+        assert [
+            line.line_text for line in lines if line.file_name == name
+        ] == (tmp_path / name).read_text().splitlines()
 
 
 def test_a_large_file_is_written_in_ordered_parts(spark, tmp_path):
@@ -73,6 +94,13 @@ def test_writing_a_layer_replaces_the_table_and_counts_its_rows(spark, tmp_path,
     assert_same_rows(layers.layer_scan(spark, str(tmp_path), layers.SILVER, "people", new.schema, file_format), new)
 
 
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        csv_sink(spark.range(3), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -105,7 +133,9 @@ def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, table):
 
 def test_a_merge_that_dies_leaves_the_table_as_it_was(table):
     def fail_on_one_row(stored):
-        return stored.withColumn("value", F.when(F.col("key") == 7, F.raise_error("lost")).otherwise(F.col("value") + 1))
+        return stored.withColumn(
+            "value", F.when(F.col("key") == 7, F.raise_error("lost")).otherwise(F.col("value") + 1)
+        )
 
     with pytest.raises(PySparkException, match="lost"):
         table.merge(table.read(), fail_on_one_row)

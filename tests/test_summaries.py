@@ -15,7 +15,11 @@ from tests.support import assert_same_rows
 
 
 def test_totals_count_each_entity_once(spark):
-    df = frame(spark, [("Good", "x", 100.0)] * 3 + [("Good", "y", 200.0), (None, None, None)], "class string, key string, income double")
+    df = frame(
+        spark,
+        [("Good", "x", 100.0)] * 3 + [("Good", "y", 200.0), (None, None, None)],
+        "class string, key string, income double",
+    )
     assert_same_rows(summaries.distinct_entities(df, "key"), [(5, 2)])
     assert_same_rows(summaries.mean_by_category(df, "class", "income"), [("Good", 125.0), (None, None)])
     expected = [("Good", 125.0, 500.0, 2, 150.0, 300.0), (None, None, None, 0, None, None)]
@@ -28,7 +32,9 @@ def test_histogram_keeps_empty_bins_and_closes_the_last(spark):
 
 
 def test_a_constant_column_has_no_correlation(spark):
-    df = frame(spark, [(1.0, 6.0, 0.1), (2.0, 4.0, 0.1), (3.0, 2.0, 0.1), (9.0, None, 0.1)] * 7, "a double, b double, c double")
+    df = frame(
+        spark, [(1.0, 6.0, 0.1), (2.0, 4.0, 0.1), (3.0, 2.0, 0.1), (9.0, None, 0.1)] * 7, "a double, b double, c double"
+    )
     expected = [("a", "b", 21, -1.0), ("a", "c", 28, None), ("b", "c", 21, None)]
     assert_same_rows(summaries.pairwise_correlations(df, df.columns), expected)
 
@@ -49,13 +55,18 @@ def test_sigma_clipping_matches_brute_force_beside_huge_outliers(spark):
 
 def test_distinct_estimates_are_close_at_every_level(spark):
     chance = random.Random(4)
-    rows = [(chance.choice(["x", "y", None]), chance.choice(["May", None]), str(chance.randrange(20_000))) for _ in range(60_000)]
+    rows = [
+        (chance.choice(["x", "y", None]), chance.choice(["May", None]), str(chance.randrange(20_000)))
+        for _ in range(60_000)
+    ]
     rows += [("rare", "May", ""), ("rare", "May", None)]
     exact = defaultdict(list)
     for group, month, key in rows[:-1]:
         for level in ((group, month, 0), (group, None, 1), (None, None, 2)):
             exact[level].append(key)
-    estimates = sketches.approx_distinct_rollup(frame(spark, rows, "g string, m string, key string"), ["g", "m"], "key").collect()
+    estimates = sketches.approx_distinct_rollup(
+        frame(spark, rows, "g string, m string, key string"), ["g", "m"], "key"
+    ).collect()
     assert Counter(row[:3] for row in estimates) == Counter(list(exact))
     for row in estimates:
         assert row.n_rows == len(exact[row[:3]])
@@ -79,6 +90,8 @@ def test_frequent_values_are_found_among_many_rare_ones(spark):
     values = list(Counter(planted).elements())
     values += map(str, range(100_000 - len(values)))
     random.Random(6).shuffle(values)
-    found = sketches.approx_frequent_values(frame(spark, [(value,) for value in values], "key string"), ["key"], 0.005).collect()
+    found = sketches.approx_frequent_values(
+        frame(spark, [(value,) for value in values], "key string"), ["key"], 0.005
+    ).collect()
     assert {row.value for row in found} == {"pool", "just enough", ""}
     assert all(row.total_rows == 100_000 and abs(row.approx_rows - planted[row.value]) < 125 for row in found)

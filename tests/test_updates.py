@@ -38,7 +38,11 @@ def test_recleaning_after_each_delivery_equals_a_full_rebuild(spark, odd_folder,
     reclean.reclean_affected(table, records, updates)
     assert reclean.reclean_affected(table, records, updates).isEmpty()
 
-    oldest_first = sorted(updates.collect(), key=lambda row: (row.changed_at is not None, row.changed_at, row.update_id))
-    winners = {row.id: row.asDict() | {"src": "update", "row_no": row.update_id} for row in oldest_first if row.id is not None}
+    oldest_first = sorted(
+        updates.collect(), key=lambda row: (row.changed_at is not None, row.changed_at, row.update_id)
+    )
+    winners = {
+        row.id: row.asDict() | {"src": "update", "row_no": row.update_id} for row in oldest_first if row.id is not None
+    }
     merged = [row.asDict() for row in records.collect() if row.id not in winners] + list(winners.values())
     assert_same_rows(table.read(), clean_records(frame(spark, merged, records.schema)))
