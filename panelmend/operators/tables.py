@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelmend.functions.rules import encode_values
 from panelmend.operators.names import Names, as_names
 from panelmend.operators.panel import Panel
 from panelmend.operators.skew import nulls_last_fields
@@ -54,6 +56,19 @@ def number_rows(df: DataFrame, order: Names, name: str) -> DataFrame:
     return Panel.of(df, (), order).derive(lambda table: {name: table.position()}).to_df()
 
 
+def number_stacked_rows(df: DataFrame, source: str, row_no: str, name: str) -> DataFrame:
+    """As `number_rows`, for a stack of a few sources that each number their own rows uniquely.
+
+    Where those numbers have no gaps, as is usual, shifting them is enough and no row is shuffled.
+    """
+    sources = sorted(df.groupBy(source).agg(F.count("*"), F.min(row_no), F.max(row_no)).collect())
+    if not sources or any(last - first + 1 != n_rows for _, n_rows, first, last in sources):
+        return number_rows(df, (source, row_no), name)
+    ends = accumulate(n_rows for _, n_rows, _, _ in sources)
+    shifts = {label: end - last for (label, _, _, last), end in zip(sources, ends)}
+    return df.withColumn(name, F.col(row_no) + encode_values(F.col(source), shifts))
+
+
 def latest_per_key(df: DataFrame, key: Names, order: Names, nulls_last: bool = True) -> DataFrame:
     """Keep each key's last whole row. Every task keeps only its own last row per key before the shuffle."""
     key, order = as_names(key), as_names(order)

@@ -65,10 +65,8 @@ def change_log(records: DataFrame) -> DataFrame:
         n_usable=lambda _, history: _usable_counts(history),
         carried=lambda _, history: F.struct(*[_carrying_rule(name, history).alias(name) for name in CARRIED_COLUMNS]),
     )
-    cells = (
-        cleaned.select(*ROW_ID, CUSTOMER, F.array(*map(_changed_cell, AUDITED_COLUMNS)).alias("cells"))
-        .select(*ROW_ID, CUSTOMER, F.inline(F.array_compact("cells")))
-    )
+    cells = melt(cleaned, (*ROW_ID, CUSTOMER), {name: _changed_cell(name) for name in AUDITED_COLUMNS})
+    cells = cells.where(F.col("value").isNotNull()).select(*ROW_ID, CUSTOMER, "column_name", "value.*")
 
     name, keeps_own = F.col("column_name"), F.col("keeps_own")
     has_range = name.isin(*[PANEL_NAMES[raw] for raw in VALID_RANGES], schema.DELAY)
@@ -141,7 +139,6 @@ def _changed_cell(name: str) -> Column:
     unchanged = new.eqNullSafe(old) if is_text else F.coalesce(new == coerce_numeric(old), new.isNull() & old.isNull())
     keeps_own = _usable(name, own).isNotNull() if AUDITED_COLUMNS[name] in VALID_RANGES else own == new
     facts = F.struct(
-        F.lit(name).alias("column_name"),
         old.alias("old_value"),
         new.cast("string").alias("new_value"),
         (F.lit(None) if is_text else new).cast("double").alias("new_number"),

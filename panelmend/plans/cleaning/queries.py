@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelmend.functions.numbers import round_to_long
-from panelmend.operators.tables import number_rows, rename_columns
+from panelmend.operators.tables import number_stacked_rows, rename_columns
 from panelmend.plans.cleaning import audit
 from panelmend.plans.cleaning.cells import read_cell, valid_cell
 from panelmend.plans.cleaning.repair import Profile, clean_records
@@ -63,7 +63,7 @@ NUMERIC_TEXT_COLUMNS = (
 def stack_and_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both extracts as unchanged text under their Portuguese names, numbered in file order."""
     stacked = rename_columns(read_records(spark, data_dir), PANEL_NAMES)
-    return number_rows(stacked, ROW_ID, "row_position").select(*ROW_ID, "row_position", *PANEL_COLUMNS)
+    return number_stacked_rows(stacked, *ROW_ID, "row_position").select(*ROW_ID, "row_position", *PANEL_COLUMNS)
 
 
 def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmend.plans.inputs import read_table
-from panelmend.plans.landing import downloads
+from panelmend.plans.landing import changes, downloads
 from panelmend.sources.csv_lines import CsvLines
 from panelmend.sources.layers import QUARANTINE, RAW, store
 from panelmend.sources.storage import join_path, work_folder
@@ -36,12 +36,12 @@ def validate_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each file's header with the expected columns before anything is cleaned."""
-    return downloads.header_drift(read_table(spark, data_dir, "landing_lines"))
+    return changes.header_drift(read_table(spark, data_dir, "landing_lines"))
 
 
 def daily_download_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records added, changed or removed between consecutive full downloads."""
-    return downloads.download_changes(_downloaded_files(spark, data_dir))
+    return changes.download_changes(_downloaded_files(spark, data_dir))
 
 
 def _downloaded_files(spark: SparkSession, data_dir: str) -> CsvLines:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelmend.plans.cleaning.repair import clean_records
 from panelmend.plans.inputs import read_banking, read_personal, read_records, read_table
 from panelmend.plans.models import anomalies, features, scoring
 from panelmend.plans.models.segments import segment_customers
@@ -46,5 +45,5 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_record_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned records ranked by how implausible they are as a whole, though each cell passes its range."""
-    return anomalies.rank_anomalies(clean_records(read_records(spark, data_dir), columns=anomalies.NEEDED_COLUMNS))
+    """Records ranked by how implausible they are as a whole, though each cell passes its range."""
+    return anomalies.rank_anomalies(read_records(spark, data_dir))

@@ -16,12 +16,14 @@ from panelmend.operators.tables import number_rows, rename_columns, sort_panel,
 from panelmend.plans import schema
 from panelmend.plans.cleaning.repair import Profile
 from panelmend.plans.inputs import read_banking, read_extracts, read_personal, read_records, read_table, with_month_no
-from panelmend.plans.landing.downloads import HEADER_METADATA, REJECTED_TABLE
+from panelmend.plans.landing import downloads
+from panelmend.plans.landing.downloads import REJECTED_TABLE
 from panelmend.plans.refresh import daily, silver
 from panelmend.plans.refresh.origins import Download, Extracts
 from panelmend.plans.schema import BANKING_TABLE, CALENDAR_ORDER, CUSTOMER, PERSONAL_TABLE, ROW_ID, SILVER_SCHEMAS
 from panelmend.sources import layers
 from panelmend.sources.csv_files import csv_sink
+from panelmend.sources.csv_lines import file_headers
 from panelmend.sources.storage import join_path, work_folder
 
 
@@ -58,13 +60,17 @@ def literal_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_from_download(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole refresh on the newest downloaded files; count what was stored and name any unknown columns."""
     base, publish_uri = _new_locations(spark, "refresh_from_download")
-    daily.full_refresh(spark, Download(read_table(spark, data_dir, "landing_lines")), base, publish_uri)
-    panel = spark.read.parquet(join_path(base, layers.BRONZE, silver.PANEL_TABLE))
-    rejected = layers.layer_scan(spark, base, layers.QUARANTINE, REJECTED_TABLE, schema.LINES_SCHEMA)
-    counts = stage_row_counts({REJECTED_TABLE: rejected, silver.PANEL_TABLE: panel, **silver.read_silver(spark, base)})
-    unknown = [field.metadata[HEADER_METADATA] for field in panel.schema if HEADER_METADATA in field.metadata]
-    extra_columns = F.when(F.col("table_name") == silver.PANEL_TABLE, F.lit(unknown)).otherwise(F.array())
-    return counts.withColumn("extra_columns", extra_columns.cast("array<string>"))
+    lines = read_table(spark, data_dir, "landing_lines")
+    daily.full_refresh(spark, Download(lines), base, publish_uri)
+    stored = {
+        REJECTED_TABLE: layers.layer_scan(spark, base, layers.QUARANTINE, REJECTED_TABLE, schema.LINES_SCHEMA),
+        silver.PANEL_TABLE: silver.read_bronze(spark, base),
+        **silver.read_silver(spark, base),
+    }
+    unknown = downloads.unknown_names(file_headers(downloads.latest_download(lines), downloads.FILE))
+    in_panel = unknown.agg(F.sort_array(F.collect_list("name"))).scalar()
+    extra_columns = F.when(F.col("table_name") == silver.PANEL_TABLE, in_panel).otherwise(F.array())
+    return stage_row_counts(stored).withColumn("extra_columns", extra_columns)
 
 
 def refresh_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:

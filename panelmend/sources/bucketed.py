@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelmend.operators.joins import join_profile
-from panelmend.sources.storage import Journal, join_path, materialise
+from panelmend.sources.storage import Journal, join_path, materialised
 
 # With more shuffle partitions than buckets, few buckets hash to the same task.
 _PARTITIONS_PER_BUCKET = 8
@@ -37,7 +37,7 @@ class BucketedTable:
         return self._journal.latest() is not None
 
     def read(self) -> DataFrame:
-        """The table as of the last finished write. Use it before the second merge from now."""
+        """The table as of the last finished write. Its files stay in place through one more merge."""
         state = self._journal.latest()
         if state is None:
             raise FileNotFoundError(f"There is no table at {self.path}.")
@@ -78,13 +78,13 @@ class BucketedTable:
             stored = self.read().select(row_key, F.struct(*version).alias("_stored"))
             is_newer = F.col("_stored").isNull() | (F.struct(*version) > F.col("_stored"))
             winners = winners.join(stored, "_key", "left").where(is_newer).drop("_stored")
-        winners = materialise(winners)
+        with materialised(winners) as changes:
 
-        def replace_matches(touched: DataFrame) -> DataFrame:
-            kept = join_profile(touched.select("*", row_key), winners.select("_key"), "_key", "left_anti")
-            return kept.unionByName(winners).drop("_key")
+            def replace_matches(touched: DataFrame) -> DataFrame:
+                kept = join_profile(touched.select("*", row_key), changes.select("_key"), "_key", "left_anti")
+                return kept.unionByName(changes).drop("_key")
 
-        self.merge(winners, replace_matches)
+            self.merge(changes, replace_matches)
 
     @property
     def _journal(self) -> Journal:

@@ -6,6 +6,9 @@ import json
 import re
 import tempfile
 import uuid
+from bisect import bisect_left
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -54,12 +57,22 @@ def materialise(df: DataFrame) -> DataFrame:
 
     The new folder that holds it is removed when the application ends.
     """
-    spark = df.sparkSession
-    folder = work_folder(spark, "scratch")
-    df.write.parquet(folder)
-    file_system, path = _locate(spark, folder)
+    folder = work_folder(df.sparkSession, "scratch")
+    stored = _write_and_read(df, folder)
+    file_system, path = _locate(df.sparkSession, folder)
     file_system.deleteOnExit(path)
-    return spark.read.schema(df.schema).parquet(folder)
+    return stored
+
+
+@contextmanager
+def materialised(df: DataFrame) -> Iterator[DataFrame]:
+    """As `materialise`, but the new folder is removed when the block ends, so that an endless job piles none up."""
+    folder = work_folder(df.sparkSession, "scratch")
+    try:
+        yield _write_and_read(df, folder)
+    finally:
+        file_system, path = _locate(df.sparkSession, folder)
+        file_system.delete(path, True)
 
 
 def replacing(df: DataFrame, folder: str) -> DataFrameWriter:
@@ -117,13 +130,26 @@ class Journal:
             raise OSError(f"Could not add a note to {self.folder}; is another job writing there?")
 
     def _last_number(self) -> int:
-        names = list_names(self.spark, self.folder)
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        """Notes are numbered without gaps, so a search finds the last without listing a long journal."""
+
+        def is_unused(number: int) -> bool:
+            file_system, path = _locate(self.spark, self._note_path(number))
+            return not file_system.exists(path)
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_unused)
 
     def _note_path(self, number: int) -> str:
         return join_path(self.folder, f"{number:09d}.json")
 
 
+def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """The Hadoop file system and path behind a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -10,9 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelmend.plans import schema
-from panelmend.plans.inputs import read_banking, read_table
+from panelmend.plans.inputs import read_banking, read_table, stack_extracts
 from panelmend.plans.models import anomalies, queries, scoring, segments
-from panelmend.plans.schema import INCOME, RATE, SALARY
 from tests.made_up import frame
 from tests.support import scale_folder
 
@@ -94,19 +93,23 @@ def test_cells_that_do_not_fit_together_rank_first(spark):
     chance = random.Random(8)
 
     def record(income, salary, **other):
-        noise = {name: chance.randrange(10, 20) for name in (*anomalies.MONEY_MEASURES, *anomalies.PLAIN_MEASURES)}
-        return noise | {INCOME: income, SALARY: salary} | other
+        noise = {name: chance.randrange(1, 10) for name in anomalies.MEASURES}
+        cells = noise | {"annual_income": income, "monthly_inhand_salary": salary} | other
+        return {name: str(cell) for name, cell in cells.items()}
 
-    mismatched = [record(25_000, 7_000), record(90_000, 2_000)] * 10
-    unusable = [record(50_000, None), record(50_000, 4_200, taxa_de_juros=5_000)]
+    mismatched = [record(25_000, 7_000), record(90_000, 2_000, num_of_loan=None)] * 10
+    partly_unusable = [record(95_000, None), record(50_000, 4_200, interest_rate=5_000)]
     normal = [record(income, income / 12 * chance.uniform(0.95, 1.05)) for income in range(20_000, 100_000, 80)]
-    rows = [row | {"src": "train", "row_no": number} for number, row in enumerate(mismatched + unusable + normal)]
-    ranked = anomalies.rank_anomalies(frame(spark, rows, schema.PANEL_SCHEMA)).orderBy("row_no").collect()
+    rows = [row | {"row_no": number} for number, row in enumerate([*mismatched, *partly_unusable, *normal, {}])]
+    records = stack_extracts({"train": frame(spark, rows, schema.TRAIN_SCHEMA)})
+    ranked = anomalies.rank_anomalies(records).orderBy("row_no").collect()
 
     assert sorted(row.anomaly_rank for row in ranked[:20]) == list(range(1, 21))
-    assert all(row.is_anomaly and row.suspect_column in (INCOME, SALARY) for row in ranked[:20])
-    assert [(row.anomaly_rank, row.suspect_column) for row in ranked[20:22]] == [(None, SALARY), (None, RATE)]
+    assert all(row.is_anomaly for row in ranked[:20])
+    assert {row.suspect_column for row in ranked[:20]} <= {"annual_income", "monthly_inhand_salary"}
+    assert [(row.n_cells, row.is_anomaly) for row in ranked[20:22]] == [(len(anomalies.MEASURES) - 1, False)] * 2
     assert sum(row.is_anomaly for row in ranked[22:]) <= 3
+    assert (ranked[-1].anomaly_score, ranked[-1].anomaly_rank) == (None, len(rows))
 
 
 def test_odd_records_are_all_kept_by_the_anomaly_ranking(spark, odd_folder):

@@ -19,6 +19,7 @@ from panelmend.plans.refresh.origins import CsvFolder, Extracts
 from panelmend.plans.refresh.queries import sorted_panel_export
 from panelmend.plans.schema import BANKING_TABLE, PERSONAL_TABLE
 from panelmend.plans.statements import with_shared_tables
+from panelmend.sources.csv_lines import CsvLines
 from tests.made_up import frame
 from tests.support import assert_matches_sql, plan_of, scale_folder
 
@@ -125,6 +126,15 @@ def test_landing_a_newer_download_replaces_the_older_one(spark, tmp_path):
     assert [part.read_bytes() for part in tmp_path.rglob("part-*")] == [b'ID\n\n "x\r\n']
 
 
+def test_any_number_of_unknown_columns_is_kept(spark):
+    names = [f"extra_{number}" for number in range(downloads.MAX_EXTRA_COLUMNS + 20)] + ["src", "a.b"]
+    texts = [",".join(["ID", *names]), ",".join(["7", *(name.upper() for name in names)])]
+    lines = frame(spark, [(n, date(2026, 1, 5), "a.csv", text) for n, text in enumerate(texts)], schema.LINES_SCHEMA)
+    record = downloads.read_download_records(CsvLines.of(lines, downloads.FILE), keep_unknown=True).first().asDict()
+    assert len(record[downloads.OTHER_COLUMNS]) == 22
+    assert all((record | record[downloads.OTHER_COLUMNS])[name] == name.upper() for name in names)
+
+
 def test_export_files_in_name_order_follow_the_reported_positions(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
