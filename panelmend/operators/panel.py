@@ -37,8 +37,8 @@ class Panel:
     def of(cls, df: DataFrame, key: Names, order: Names) -> Panel:
         """Group by `key` and sort by `order`, ascending with nulls last. With no key the table is one history.
 
-        This counts the rows and samples the key and order columns, so pass an input that is cheap to read and add
-        costly columns with `with_columns`.
+        Rows that tie in `order` come in no particular order. This counts the rows and samples the key and order
+        columns, so pass an input that is cheap to read and add costly columns with `with_columns`.
         """
         key, order = as_names(key), as_names(order)
         splits = measure_splits(df)

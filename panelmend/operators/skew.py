@@ -61,7 +61,7 @@ class HotKeys:
 
         It is the number of cuts up to the row, found by a binary search with one projection per halving.
         """
-        df = df.withColumns({"__place": self.place, name: F.lit(0)})
+        df = df.withColumns({"__place": self.place.cast(self.place_type), name: F.lit(0)})
         for bit in reversed(range(len(self.cuts).bit_length())):
             midpoints = self.cuts[2**bit - 1 :: 2 ** (bit + 1)]
             midpoints = F.from_json(F.lit(f"[{','.join(midpoints)}]"), ArrayType(self.place_type), _FULL_PRECISION)
@@ -96,7 +96,8 @@ def find_hot_keys(
         return None
     is_hot = key_hash.isin(sorted({cut.key_hash for cut in found}))
     only_null = not any(cut.has_key for cut in found)
-    return HotKeys(is_hot, only_null, place, [cut.text for cut in sorted(found)], sample.schema["place"].dataType)
+    place_type = sample.schema["place"].dataType.toNullable()
+    return HotKeys(is_hot, only_null, place, [cut.text for cut in sorted(found)], place_type)
 
 
 def has_key(key: Sequence[str]) -> Column:

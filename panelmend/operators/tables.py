@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from panelmend.functions.rules import encode_values
 from panelmend.operators.names import Names, as_names
 from panelmend.operators.panel import Panel
-from panelmend.operators.skew import nulls_last_fields
 
 # Up to this rank, Spark by default lets each task discard its losers before the shuffle.
 MAX_TOP_PLACES = 1_000
@@ -71,19 +70,16 @@ def number_stacked_rows(df: DataFrame, source: str, row_no: str, name: str) -> D
 
 def latest_per_key(df: DataFrame, key: Names, order: Names, nulls_last: bool = True) -> DataFrame:
     """Keep each key's last whole row. Every task keeps only its own last row per key before the shuffle."""
-    key, order = as_names(key), as_names(order)
-    place = F.struct(*(nulls_last_fields(order) if nulls_last else order))
-    others = F.struct(*[column for column in df.columns if column not in key])
-    latest = df.groupBy(*key).agg(F.max_by(others, place).alias("_row"))
-    return latest.select(*[column if column in key else F.col("_row")[column].alias(column) for column in df.columns])
+    backwards = F.desc_nulls_first if nulls_last else F.desc_nulls_last
+    return top_per_group(df, key, [backwards(name) for name in as_names(order)], 1, "_place").drop("_place")
 
 
-def top_per_group(df: DataFrame, group: Names, order: Sequence[Column], places: int) -> DataFrame:
-    """Keep each group's first rows in the given order, numbered from 1 in `place`."""
+def top_per_group(df: DataFrame, group: Names, order: Sequence[Column], places: int, name: str = "place") -> DataFrame:
+    """Keep each group's first rows in the given order, numbered from 1. Only each task's own top is shuffled."""
     if places > MAX_TOP_PLACES:
         raise ValueError(f"For more than {MAX_TOP_PLACES} places, filter on History.position instead.")
     place = F.row_number().over(Window.partitionBy(*as_names(group)).orderBy(*order))
-    return df.withColumn("place", place).where(F.col("place") <= places)
+    return df.withColumn(name, place).where(F.col(name) <= places)
 
 
 def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:

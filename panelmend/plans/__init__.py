@@ -1,5 +1,6 @@
 """Batch jobs for a lender's monthly credit records, composed from the general operators.
 
 Each sub-package holds functions from DataFrames to DataFrames, a `queries` module that runs them on a folder
-of Parquet tables, and in `sql` an independent DuckDB statement of what each query returns.
+of Parquet tables, and in `sql` an independent DuckDB statement of what each query returns. The modules of
+`steps` hold only queries.
 """

@@ -77,18 +77,21 @@ def clean_panel_literal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_row_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns that need no history: ids, month, delay, debt, utilisation and the minimum-payment code."""
+    """The part of the cleaning that looks at one record at a time, and therefore runs without a shuffle."""
     money = (DEBT, UTILISATION, MINIMUM_PAID)
     return clean_records(read_records(spark, data_dir), columns=("id", CUSTOMER, "mes", DELAY, *money))
 
 
 def clean_identity_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name, social security number and occupation, each the customer's most frequent scrubbed value."""
+    """One agreed name, number and occupation per customer, settled by majority over the scrubbed cells."""
     return clean_records(read_records(spark, data_dir), columns=("nome", "ssn", "profissao"))
 
 
 def clean_stable_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Income, account count, interest rate, credit mix and score, each the customer's most frequent value."""
+    """The five financial facts that should not move within a year, settled by majority per customer.
+
+    They are income, accounts, interest rate, credit mix and score. Valid minority values are overwritten too.
+    """
     columns = (INCOME, ACCOUNTS, RATE, CREDIT_MIX, SCORE)
     return clean_records(read_records(spark, data_dir), columns=columns)
 
@@ -106,29 +109,35 @@ def interpolate_credit_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_payment_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payment behaviour, with only its gaps filled by the customer's most frequent one."""
+    """A payment behaviour for every record; `was_filled` marks those that took the customer's usual one."""
     records = read_records(spark, data_dir).withColumn("was_filled", read_cell("payment_behaviour").isNull())
     return clean_records(records, columns=[BEHAVIOUR])
 
 
 def fill_money_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly investment and balance, with gaps filled by the customer's exact median."""
+    """Investment and balance for every record. Both swing widely, so a missing one becomes the customer's median."""
     return clean_records(read_records(spark, data_dir), columns=(INVESTMENT, BALANCE))
 
 
 def apply_loan_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer's loan count, with the loan type and the instalment made to agree with it."""
+    """Loan fields that cannot contradict each other: no loans means no type and no instalment.
+
+    A customer who does have loans gets their median instalment wherever a month shows none.
+    """
     return clean_records(read_records(spark, data_dir), columns=(LOANS, LOAN_TYPE, INSTALMENT))
 
 
 def repair_card_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Card counts, with missing or implausible ones replaced by the median of the customer's plausible ones."""
+    """A believable number of cards for every record; `was_repaired` marks those that took the customer's median."""
     records = read_records(spark, data_dir).withColumn("was_repaired", valid_cell("num_credit_card").isNull())
     return clean_records(records, columns=[CARDS])
 
 
 def repair_ages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ages, with missing or implausible ones taken from neighbouring months so that birthdays survive."""
+    """A believable age for every record; `was_repaired` marks those copied from an adjacent month.
+
+    Copying, unlike a median, keeps the step at the birthday where it is.
+    """
     records = read_records(spark, data_dir).withColumn("was_repaired", valid_cell("age").isNull())
     return clean_records(records, columns=[AGE])
 
@@ -139,7 +148,7 @@ def repair_late_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scrub_text_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five dirty text columns scrubbed cell by cell, with nothing filled."""
+    """What is left of each name, number, occupation, credit mix and behaviour once stray characters are gone."""
     cells = [read_cell(column).alias(PANEL_NAMES[column]) for column in DIRTY_TEXT_COLUMNS]
     return read_records(spark, data_dir).select(*ROW_ID, *cells)
 
@@ -152,12 +161,12 @@ def parse_numeric_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def literal_profile_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many cells the file-order and the calendar cleaning disagree on, to judge a switch between them."""
+    """What a switch of cleaning profile would change: per affected column, the cells and customers that differ."""
     return audit.profile_differences(read_records(spark, data_dir))
 
 
 def cleaning_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell that changes from raw to bronze, with its old value, new value and the rule that changed it."""
+    """An explanation for each difference between the raw records and the panel, one row per cell."""
     return audit.change_log(read_records(spark, data_dir))
 
 

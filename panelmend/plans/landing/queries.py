@@ -13,7 +13,10 @@ from panelmend.sources.storage import join_path, work_folder
 
 
 def extract_latest_download(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the newest download's files into the raw layer, replacing older ones, and list what landed."""
+    """An inventory of the raw layer after the most recent day's files have been written to it.
+
+    One row per file, measured on the stored text, so that a short or empty delivery shows before it is cleaned.
+    """
     raw = join_path(work_folder(spark, "extract_latest_download"), RAW)
     downloads.land_latest_download(read_table(spark, data_dir, "landing_lines"), raw)
     return downloads.landed_files(spark, raw)
@@ -29,18 +32,18 @@ def read_raw_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every line against its file's header, and quarantine the malformed ones with a reason."""
+    """The downloaded lines with an open quote or the wrong number of fields, as stored in quarantine."""
     malformed = _downloaded_files(spark, data_dir).checked().where(F.col("reason").isNotNull())
     return store(malformed, work_folder(spark, "validate_landing_lines"), QUARANTINE, "malformed")
 
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each file's header with the expected columns before anything is cleaned."""
+    """An early warning of changed exports: per file, the columns that were dropped, added or moved."""
     return changes.header_drift(read_table(spark, data_dir, "landing_lines"))
 
 
 def daily_download_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records added, changed or removed between consecutive full downloads."""
+    """What each day's download did to the records of the one before, down to the columns that changed."""
     return changes.download_changes(_downloaded_files(spark, data_dir))
 
 

@@ -11,22 +11,25 @@ from panelmend.sources.storage import materialise, work_folder
 
 
 def customer_credit_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's year as one row for credit models, without name or social security number."""
+    """A modelling table that condenses the banking records of every registered customer into a few figures."""
     return features.customer_features(read_personal(spark, data_dir), read_banking(spark, data_dir))
 
 
 def credit_measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlations among the main credit measures and the score, to choose model inputs."""
+    """Which measures move with the score, and which only repeat each other: Pearson's coefficient for 28 pairs."""
     return features.measure_correlations(read_banking(spark, data_dir))
 
 
 def salary_regression_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net salary estimated from annual income, for customers whose own history could not fill it."""
+    """A last resort for salaries that the cleaning left empty: the straight line from income to net pay."""
     return features.estimate_missing_salaries(read_banking(spark, data_dir))
 
 
 def predict_credit_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the score classifier on the labelled months, save it, and score the unlabelled months with it."""
+    """A likely score, with the probability of each class, for every record of September to December.
+
+    The classifier is fitted on January to August and saved, and the scores come from the saved copy.
+    """
     model_path = work_folder(spark, "score_model")
     scoring.train(read_table(spark, data_dir, "credit_train"), model_path)
     return scoring.predict(read_table(spark, data_dir, "credit_test"), model_path)
@@ -40,7 +43,7 @@ def cross_validate_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five segments of customers with similar income, debt and payment conduct."""
+    """Customers sorted into five kinds by k-means, with each one's distance from the centre of their kind."""
     return segment_customers(read_banking(spark, data_dir))
 
 

@@ -36,13 +36,16 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dirty_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most common shapes of unparsable text per numeric column, to decide which characters to scrub."""
+    """What the junk in numeric columns looks like: the top ten shapes per column, with digits written as `9`.
+
+    A new shape near the top means that the scrubbing rules need another look.
+    """
     columns = (*DIGIT_COLUMNS, *DECIMAL_COLUMNS, "monthly_balance")
     return profiling.dirty_patterns(read_records(spark, data_dir), columns)
 
 
 def range_violation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells and customers that break the age, card and late-payment ranges before they are repaired."""
+    """How much work the three range repairs will have, and for how many customers they will find no valid value."""
     records = read_records(spark, data_dir)
     report = profiling.range_violations(records, "customer_id", _numbers(VALID_RANGES), VALID_RANGES)
     return report.withColumnsRenamed(
@@ -56,7 +59,7 @@ def late_payment_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlier_range_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value frequencies and the maximum inside the doubtful ranges of age, cards and late payments."""
+    """A close look at the values around each upper bound, to see whether the bound cuts off real customers."""
     records = read_records(spark, data_dir)
     profile = summaries.range_profile(records, "customer_id", _numbers(DOUBTFUL_RANGES), DOUBTFUL_RANGES)
     return profile.withColumnRenamed("n_entities", "n_customers")
@@ -72,12 +75,12 @@ def late_payment_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def isolated_card_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Card counts that leap out of range for one record and then return to the same value."""
+    """Evidence that impossible card counts are typing errors: those whose two neighbours agree on a normal count."""
     return histories.card_spikes(read_records(spark, data_dir))
 
 
 def duplicate_customer_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer-months with several records, telling plain repeats from conflicting versions."""
+    """Where the panel has more than one record per customer and month, and whether those records agree."""
     return histories.duplicate_months(read_records(spark, data_dir))
 
 
@@ -87,7 +90,7 @@ def month_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stable_field_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much supposedly stable fields disagree within customers, and how many cells their mode would change."""
+    """The price of settling fields by majority: per field, the customers in doubt and the cells that would change."""
     values = _numbers(("annual_income", "num_bank_accounts", "interest_rate"))
     values |= {column: read_cell(column) for column in ("ssn", "credit_score")}
     return profiling.value_conflicts(read_records(spark, data_dir), "customer_id", values)
@@ -106,7 +109,7 @@ def gap_fill_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the distributions of five model inputs shift from January-August to September-December."""
+    """Whether a model fitted on January to August meets the same inputs afterwards: a stability index for five of them."""
     extracts = read_extracts(spark, data_dir)
     numbers = _numbers(("credit_utilization_ratio", "num_credit_inquiries"))
     buckets = {column: F.col(column) for column in ("credit_mix", "payment_behaviour", "payment_of_min_amount")}
@@ -116,24 +119,24 @@ def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sigma_clipped_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plausible ranges derived from the data by removing outliers repeatedly, instead of chosen by eye."""
+    """A data-driven second opinion on the valid ranges: what is left of five columns after three-sigma clipping."""
     columns = (*VALID_RANGES, "num_bank_accounts", "interest_rate")
     return profiling.sigma_clip(read_records(spark, data_dir), _numbers(columns))
 
 
 def approx_outlier_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate percentiles of six raw numeric columns, to propose outlier bounds in a single scan."""
+    """Where the tails of six numeric columns begin: sketched percentiles from a single scan."""
     columns = (*VALID_RANGES, "annual_income", "total_emi_per_month", "monthly_balance")
     return sketches.approx_percentiles(read_records(spark, data_dir), _numbers(columns), (1, 25, 50, 75, 95, 99))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pooled customer ids and placeholder social security numbers that fill 0.5% of the records or more."""
+    """The ids and numbers that are too common to belong to one person: 0.5% of all records or more."""
     return sketches.approx_frequent_values(read_records(spark, data_dir), ("customer_id", "ssn"), share=0.005)
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer ids linked by shared social security numbers, to review people registered more than once."""
+    """Which customer ids may be the same person, following shared social security numbers through any chain."""
     return histories.shared_identities(read_records(spark, data_dir))
 
 

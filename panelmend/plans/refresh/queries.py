@@ -99,7 +99,10 @@ def refresh_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the silver table with one row per customer: name, age, social security number and occupation."""
+    """Who the customers are: the silver table that holds all personal fields, one row each.
+
+    It comes from the stored bronze panel, and takes the age of the customer's last month.
+    """
     base = work_folder(spark, "personal_table")
     panel = silver.build_bronze(read_records(spark, data_dir), base)
     return layers.store(silver.silver_tables(panel)[PERSONAL_TABLE], base, layers.SILVER, PERSONAL_TABLE)
@@ -114,7 +117,10 @@ def banking_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_silver_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a finished pair of silver tables as CSV, and measure every column of what arrived."""
+    """A receipt for a publication: per column, the rows, gaps, values and characters found in the CSV copies.
+
+    The figures are read from the published files, so they show whether quoting or typing lost anything.
+    """
     published = _publish_prior_tables(spark, data_dir, work_folder(spark, "publish_silver_tables"))
     return union_by_name(
         content_summary(table).select(F.lit(name).alias("table_name"), "*") for name, table in published.items()

@@ -11,7 +11,10 @@ from panelmend.plans.schema import CUSTOMER, INCOME, SCORE
 
 
 def score_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From raw extracts to the dashboard: total customers, customers per score class and their mean income."""
+    """The headline figures, one row per score class: its customers, their share of the total, and mean income.
+
+    They equal what the cleaned panel would give, but need only three raw columns.
+    """
     return dashboard.score_overview(read_records(spark, data_dir))
 
 
@@ -21,7 +24,7 @@ def join_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact total of customers, reconciled between the personal and the banking table."""
+    """How many customers are registered, how many have records, and how far the two sets overlap."""
     return dashboard.customer_totals(read_personal(spark, data_dir), read_banking(spark, data_dir))
 
 
@@ -38,12 +41,12 @@ def income_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_by_occupation_and_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers, income and poor scores by occupation and age band, with subtotals."""
+    """Which jobs and decades of age hold the poor scores; `grain` tells detail rows from subtotals."""
     return dashboard.occupation_and_age_breakdown(read_banking(spark, data_dir), read_personal(spark, data_dir))
 
 
 def payment_behaviour_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payment behaviour against score class, with the share of records that pay the minimum amount."""
+    """Whether spending habits go with scores: one row per behaviour, one count per class."""
     return dashboard.behaviour_cross_table(read_banking(spark, data_dir))
 
 
@@ -53,7 +56,7 @@ def approx_customers_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_portfolio_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Debt, utilisation and payment delay per score class through the calendar year."""
+    """A time series for each score class, showing whether its debt and delays grow from one month to the next."""
     return portfolio.monthly_trend(read_banking(spark, data_dir))
 
 
@@ -68,12 +71,12 @@ def debt_to_income_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_debtors_per_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred most indebted customers in each score class, with their occupation."""
+    """A watch list per score class: the 100 highest peaks of debt, and what those customers do for a living."""
     return portfolio.top_debtors(read_banking(spark, data_dir), read_personal(spark, data_dir))
 
 
 def delinquency_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's unbroken runs of months paid thirty or more days late."""
+    """Spells of serious lateness: one row for each stretch of months in which a customer was 30 days overdue or more."""
     return portfolio.late_streaks(read_banking(spark, data_dir))
 
 
@@ -83,5 +86,5 @@ def score_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_share_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The portfolio's score mix projected twelve months ahead from the observed migration."""
+    """Where the class shares are heading over the next year, if customers keep moving between classes as they did."""
     return migration.project_shares(read_table(spark, data_dir, "credit_train"))

@@ -30,7 +30,7 @@ def customer_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's exact median salary, balance and utilisation."""
+    """The typical month of each customer: the middle salary, balance and utilisation of their raw records."""
     values = {
         "median_salary": raw_number("monthly_inhand_salary"),
         "median_balance": raw_number("monthly_balance"),
@@ -128,7 +128,7 @@ def customer_group_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_backward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Salary filled forward per customer, then backward across the table, showing which rows borrow from others."""
+    """Where the literal profile gets each salary from; an `origin` of `borrowed` means somebody else's."""
     records = read_records(spark, data_dir).select(*ROW_ID, "customer_id", "monthly_inhand_salary")
     panel = Panel.of(records, "customer_id", ROW_ID)
     forward = panel.with_columns({"own": raw_number("monthly_inhand_salary")}).apply("own", salary=impute.forward_fill)

@@ -19,7 +19,7 @@ from panelmend.sources.storage import work_folder
 
 
 def latest_record_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's last whole raw record in calendar order, where an unknown month comes after December."""
+    """The raw record that closes each customer's history. A record with an unknown month comes after December."""
     records = with_month_no(read_records(spark, data_dir)).where(F.col("customer_id").isNotNull())
     others = [column for column in schema.RAW_COLUMNS if column != "customer_id"]
     return tables.latest_per_key(records, "customer_id", CALENDAR_ORDER).select("customer_id", *ROW_ID, *others)

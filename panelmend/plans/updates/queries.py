@@ -46,6 +46,6 @@ def incremental_customer_reclean(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def customer_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the periods during which each customer's reported score held."""
+    """A dated score history from the feed, stored in silver, to answer what a customer's score was on a given day."""
     periods = score_periods(read_updates(spark, data_dir))
     return store(periods, work_folder(spark, "customer_score_history"), SILVER, "score_history")

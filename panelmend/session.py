@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM never compiles a longer method, so Spark should split the code for 28 columns instead of fusing it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A refresh generates more than the default 100 classes, and one that is evicted has to warm up again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -14,43 +14,43 @@ from panelmend.streaming.runner import parquet_stream
 
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store arriving CSV lines in the raw layer and keep a manifest per file."""
+    """The size and header of every downloaded file, kept current while its lines stream into the raw layer."""
     folder = folder or work_folder(spark, "stream_landing_ingest")
     return landing.ingest_lines(_feed(spark, data_dir, "landing_lines"), folder).catch_up()
 
 
 def stream_clean_updates(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Deduplicate, scrub and range-check arriving records, and append them to a typed table."""
+    """The feed as typed rows, one per message, with values outside their valid range set to null."""
     folder = folder or work_folder(spark, "stream_clean_updates")
     return updates.clean_updates(_feed(spark, data_dir), folder).catch_up()
 
 
 def stream_latest_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Keep the newest version of every record from an out-of-order feed."""
+    """The current content of each record id, however the messages that changed it were ordered on arrival."""
     folder = folder or work_folder(spark, "stream_latest_records")
     return updates.latest_records(_feed(spark, data_dir), folder).catch_up()
 
 
 def stream_daily_quality(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Monitor the feed per day of change: volume, late arrivals and values outside the valid ranges."""
+    """A health chart of the feed: for each day, how many updates there were and how many were late or faulty."""
     folder = folder or work_folder(spark, "stream_daily_quality")
     return updates.daily_quality(_feed(spark, data_dir), folder).catch_up()
 
 
 def stream_customer_state(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Keep each customer's last known salary, last valid age and most frequent interest rate."""
+    """The donors for repairing a customer's next record: newest salary, newest plausible age and usual rate."""
     folder = folder or work_folder(spark, "stream_customer_state")
     return updates.customer_state(_feed(spark, data_dir), folder).catch_up()
 
 
 def stream_score_dashboard(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Keep the customers per score class current as new labels arrive on top of the stored history."""
+    """Live class sizes, with the customers that the feed has added or moved compared with the labelled extract."""
     folder = folder or work_folder(spark, "stream_score_dashboard")
     return updates.score_counts(_feed(spark, data_dir), read_table(spark, data_dir, "credit_train"), folder).catch_up()
 
 
 def stream_identity_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Check arriving records against the personal table, and alert on unknown customers or a different number."""
+    """Updates that may not come from the customer they name, each with the reason for the doubt."""
     folder = folder or work_folder(spark, "stream_identity_alerts")
     return updates.identity_alerts(_feed(spark, data_dir), read_personal(spark, data_dir), folder).catch_up()
 

@@ -1,4 +1,4 @@
-"""The models, judged on rows that they have not seen or on structure planted by the test."""
+"""The models, measured on rows that they have not seen or on structure planted by the test."""
 
 from __future__ import annotations
 

@@ -61,6 +61,12 @@ def test_no_task_gets_a_whole_hot_key_in_a_join_with_a_large_table(wide_spark):
     assert largest_task_share(join_profile(skewed_rows(wide_spark), dimension, "key"), "name") < 0.1
 
 
+def test_latest_rows_are_picked_before_the_shuffle(spark):
+    assert re.search(
+        r"WindowGroupLimit .* 1, Partial", plan_of(tables.latest_per_key(skewed_rows(spark), "key", "time"))
+    )
+
+
 def test_even_input_is_left_alone(spark):
     even = spark.range(ROWS, numPartitions=spark.sparkContext.defaultParallelism)
     assert find_hot_keys(even, ["id"]) is None
