@@ -79,9 +79,9 @@ def scrub_cell(column: str) -> Column:
     return scrub_text(text, ALLOWED_CHARACTERS[column]) if column in ALLOWED_CHARACTERS else text
 
 
-def raw_number(column: str, text: Column | None = None) -> Column:
-    """The unrounded number in a raw numeric column, or in a copy of its `text`, after the scrubbing it gets."""
-    text = F.col(column) if text is None else text
+def raw_number(column: str) -> Column:
+    """The unrounded number in a raw numeric column, after the scrubbing it gets."""
+    text = F.col(column)
     if column in DIGIT_COLUMNS:
         return digits_as_number(text)
     if column in DECIMAL_COLUMNS:

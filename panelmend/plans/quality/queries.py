@@ -109,7 +109,7 @@ def gap_fill_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether a model fitted on January to August meets the same inputs afterwards: a stability index for five of them."""
+    """Whether a model fitted on January to August meets the same inputs afterwards, for five inputs."""
     extracts = read_extracts(spark, data_dir)
     numbers = _numbers(("credit_utilization_ratio", "num_credit_inquiries"))
     buckets = {column: F.col(column) for column in ("credit_mix", "payment_behaviour", "payment_of_min_amount")}

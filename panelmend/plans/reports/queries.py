@@ -76,7 +76,7 @@ def top_debtors_per_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delinquency_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spells of serious lateness: one row for each stretch of months in which a customer was 30 days overdue or more."""
+    """Spells of serious lateness: each stretch of months in which a customer was 30 days overdue or more."""
     return portfolio.late_streaks(read_banking(spark, data_dir))
 
 

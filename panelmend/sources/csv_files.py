@@ -55,12 +55,9 @@ def csv_scan(
     """Read a CSV file, or a folder of files with the same header. Text equal to one of `na_values` is null.
 
     Without a `schema` every column is text; with one, a header that disagrees is an error. `multi_line` allows
-    line breaks inside quotes, as `csv_sink` writes them. `row_number` names a column to count rows in file order.
+    line breaks inside quotes, at one task per file. `row_number` names a column to count rows in file order.
     """
-    reader = spark.read.options(**_DIALECT, enforceSchema=False)
-    if multi_line:
-        reader = reader.options(multiLine=True, lineSep="\n")
-    table = reader.csv(path, schema=schema)
+    table = spark.read.options(**_DIALECT, enforceSchema=False, multiLine=multi_line).csv(path, schema=schema)
     if row_number:
         table = number_in_file_order(table, row_number)
     if not na_values:

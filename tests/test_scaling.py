@@ -13,8 +13,15 @@ from panelmend.operators.panel import Panel
 from panelmend.operators.skew import find_hot_keys, spread
 from panelmend.plans.cleaning import queries as cleaning
 from panelmend.plans.cleaning.repair import clean_records
-from panelmend.plans.inputs import read_records
+from panelmend.plans.inputs import read_records, read_table, read_updates
+from panelmend.plans.landing.changes import download_changes
+from panelmend.plans.landing.downloads import FILE
+from panelmend.plans.refresh.silver import silver_tables
 from panelmend.plans.reports import queries as reports
+from panelmend.plans.schema import PANEL_SCHEMA, PERSONAL_TABLE
+from panelmend.plans.updates import merges
+from panelmend.sources.csv_lines import CsvLines
+from tests.made_up import frame
 from tests.support import plan_of, settings
 
 ROWS = 240_000
@@ -61,10 +68,16 @@ def test_no_task_gets_a_whole_hot_key_in_a_join_with_a_large_table(wide_spark):
     assert largest_task_share(join_profile(skewed_rows(wide_spark), dimension, "key"), "name") < 0.1
 
 
-def test_latest_rows_are_picked_before_the_shuffle(spark):
-    assert re.search(
-        r"WindowGroupLimit .* 1, Partial", plan_of(tables.latest_per_key(skewed_rows(spark), "key", "time"))
-    )
+def test_latest_rows_are_picked_before_the_shuffle(spark, odd_folder):
+    records, lines = read_records(spark, odd_folder), read_table(spark, odd_folder, "landing_lines")
+    results = [
+        tables.latest_per_key(skewed_rows(spark), "key", "time"),
+        silver_tables(frame(spark, [("test", row_no, "a", "b") for row_no in range(5)], PANEL_SCHEMA))[PERSONAL_TABLE],
+        merges.newest_versions(merges.as_records(read_updates(spark, odd_folder))),
+        merges.newest_versions(records.withColumn("changed_at", F.lit(None))),
+        download_changes(CsvLines.of(lines, FILE)),
+    ]
+    assert all(re.search(r"WindowGroupLimit .* 1, Partial", plan_of(result)) for result in results)
 
 
 def test_even_input_is_left_alone(spark):

@@ -52,10 +52,11 @@ def test_csv_round_trip_keeps_text_and_numbers(spark, tmp_path):
     assert sorted(texts) == sorted([*AWKWARD, ""])
 
 
-def test_missing_tokens_are_null_and_everything_else_stays_text(spark, tmp_path):
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_missing_tokens_are_null_and_everything_else_stays_text(spark, tmp_path, multi_line):
     fields = [*MISSING_TOKENS, '"NA"', "007", " NA", '"a, ""b"""']
     (tmp_path / "raw.csv").write_text("No.,Value\r\n" + "".join(f"x,{field}\r\n" for field in fields))
-    table = csv_scan(spark, str(tmp_path / "raw.csv"))
+    table = csv_scan(spark, str(tmp_path / "raw.csv"), multi_line=multi_line)
     assert table.dtypes == [("No.", "string"), ("Value", "string")]
     assert [row.Value for row in table.collect()] == [None] * (len(MISSING_TOKENS) + 1) + ["007", " NA", 'a, "b"']
 
