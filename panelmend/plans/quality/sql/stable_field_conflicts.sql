@@ -15,7 +15,8 @@ WITH votes AS (
     GROUP BY ALL
 )
 SELECT column_name, count(*) FILTER (n_values > 1) AS n_conflicted, count(*) FILTER (n_winners > 1) AS n_tied,
-    count(*) FILTER (n_values = 0) AS n_unknown, sum(n_known - top)::BIGINT AS cells_overwritten,
+    count(*) FILTER (n_values = 0) AS n_unknown, coalesce(sum(n_known - top), 0)::BIGINT AS cells_overwritten,
     coalesce(sum(n_gaps) FILTER (n_values > 0), 0)::BIGINT AS cells_filled
-FROM customers
+FROM (SELECT unnest(['ssn', 'annual_income', 'num_bank_accounts', 'interest_rate', 'credit_score']) AS column_name)
+    LEFT JOIN customers USING (column_name)
 GROUP BY ALL

@@ -22,7 +22,7 @@ from panelmend.plans.refresh import daily, silver
 from panelmend.plans.refresh.origins import Download, Extracts
 from panelmend.plans.schema import BANKING_TABLE, CALENDAR_ORDER, CUSTOMER, PERSONAL_TABLE, ROW_ID, SILVER_SCHEMAS
 from panelmend.sources import layers
-from panelmend.sources.csv_files import csv_sink
+from panelmend.sources.csv_files import csv_sink, tokens_to_null
 from panelmend.sources.csv_lines import file_headers
 from panelmend.sources.storage import join_path, work_folder
 
@@ -32,8 +32,9 @@ def daily_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     base, publish_uri = _new_locations(spark, "daily_full_refresh")
     extracts = Extracts(read_extracts(spark, data_dir))
     daily.full_refresh(spark, extracts, base, publish_uri)
+    raw_customer = F.col("customer_id").alias(CUSTOMER)
     stored = {
-        layers.RAW: extracts.landed(spark, base),
+        layers.RAW: {src: tokens_to_null(df.select(raw_customer)) for src, df in extracts.landed(spark, base).items()},
         layers.BRONZE: {silver.PANEL_TABLE: silver.read_bronze(spark, base)},
         layers.SILVER: silver.read_silver(spark, base),
         "published": layers.read_published(spark, publish_uri, SILVER_SCHEMAS),
@@ -43,7 +44,7 @@ def daily_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(layer).alias("layer"),
             F.lit(name).alias("table_name"),
             F.count("*").alias("n_rows"),
-            F.count_distinct("customer_id" if layer == layers.RAW else CUSTOMER).alias("n_customers"),
+            F.count_distinct(CUSTOMER).alias("n_customers"),
         )
         for layer, tables in stored.items()
         for name, table in tables.items()

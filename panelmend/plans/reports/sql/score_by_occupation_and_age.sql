@@ -6,3 +6,4 @@ SELECT CASE grouping(profissao, age_band) WHEN 0 THEN 'both' WHEN 1 THEN 'occupa
 FROM prior_banking
     JOIN (SELECT *, CASE WHEN idade > 0 THEN idade // 10 * 10 END AS age_band FROM prior_personal) USING (id_do_cliente)
 GROUP BY CUBE (profissao, age_band)
+HAVING count(*) > 0

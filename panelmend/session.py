@@ -14,6 +14,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A refresh generates more than the default 100 classes, and one that is evicted has to warm up again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The streams remember every message id for good, which only a state store on disk can bear.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 from panelmend.operators.joins import join_profile
 from panelmend.sources.storage import Journal, join_path, materialised
 
+BUCKETS_SETTING = "spark.panelmend.buckets"
+
 # With more shuffle partitions than buckets, few buckets hash to the same task.
 _PARTITIONS_PER_BUCKET = 8
 
@@ -30,7 +32,7 @@ class BucketedTable:
     path: str
     bucket_by: Column
     n_buckets: int | None = None
-    """Used when the table is created; by default one bucket per core."""
+    """Used when the table is created; by default `spark.panelmend.buckets`, or else one bucket per core."""
 
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been stored."""
@@ -103,7 +105,8 @@ class BucketedTable:
 
     def _replace_all(self, rows: DataFrame, batch_id: int | None) -> None:
         in_use = (self._journal.latest() or {}).get("sides", {})
-        self._write(rows, self.n_buckets or self.spark.sparkContext.defaultParallelism, in_use, {}, batch_id)
+        default = int(self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.sparkContext.defaultParallelism)
+        self._write(rows, self.n_buckets or default, in_use, {}, batch_id)
 
     def _write(
         self, rows: DataFrame, n_buckets: int, in_use: dict[str, int], kept: dict[str, int], batch_id: int | None

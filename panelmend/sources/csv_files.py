@@ -60,8 +60,11 @@ def csv_scan(
     table = spark.read.options(**_DIALECT, enforceSchema=False, multiLine=multi_line).csv(path, schema=schema)
     if row_number:
         table = number_in_file_order(table, row_number)
-    if not na_values:
-        return table
+    return tokens_to_null(table, na_values) if na_values else table
+
+
+def tokens_to_null(table: DataFrame, na_values: Sequence[str] = MISSING_TOKENS) -> DataFrame:
+    """Turn the fields that mean "missing" into null, in every text column."""
     tokens = [F.lit(token) for token in na_values]
     texts = [field.name for field in table.schema if field.dataType == StringType()]
     return table.withColumns({name: sentinel_to_null(F.col(quoted(name)), tokens) for name in texts})

@@ -1,7 +1,7 @@
 """Jobs on the stream of record updates. Each takes the stream and a folder, and returns a `StreamJob`.
 
 A repeated message is recognised by its `update_id` however late it comes, so the ids stay in the state store for
-good. On a long feed, run with Spark's RocksDB state store, which keeps them on disk.
+good. `build_session` therefore selects Spark's RocksDB state store, which keeps them on disk.
 """
 
 from __future__ import annotations

@@ -43,11 +43,12 @@ def test_stops_replays_and_late_repeats_do_not_change_the_result(spark, tmp_path
         assert [line.asDict() for line in stored] == sorted(rows, key=lambda line: line["line_id"])
 
 
-def test_a_running_job_picks_up_new_files_with_state_on_disk(spark, tmp_path):
+@pytest.mark.parametrize("store", ["RocksDB", "HDFSBacked"])
+def test_a_running_job_picks_up_new_files_with_either_state_store(spark, tmp_path, store):
     session = spark.newSession()
     session.conf.set(
         "spark.sql.streaming.stateStore.providerClass",
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"org.apache.spark.sql.execution.streaming.state.{store}StateStoreProvider",
     )
     rows, arrivals = made_up.odd_tables()["credit_updates"], tmp_path / "arrivals [1]"
     arrivals.mkdir()
