@@ -142,6 +142,7 @@ def distribution_drift(before: DataFrame, after: DataFrame, buckets: Mapping[str
         .groupBy("column_name", "value")
         .agg((F.count_if(~is_after) + 0.5).alias("before"), (F.count_if(is_after) + 0.5).alias("after"))
     )
+    # Raw text can make any number of buckets, so only the totals, one row per column, are broadcast.
     totals = [F.sum("before").alias("all_before"), F.sum("after").alias("all_after")]
     per_column = counts.groupBy("column_name").agg(*totals)
     p, q = F.col("before") / F.col("all_before"), F.col("after") / F.col("all_after")

@@ -56,6 +56,7 @@ def group_median(df: DataFrame, key: Names, columns: Names, *also: Column) -> Da
     ordinary = df.groupBy(*key).agg(
         *also, *[F.median(F.when(~hot.is_hot, F.col(column))).alias(column) for column in columns]
     )
+    # One row per hot key, of which there are at most `skew.MAX_SLICES`.
     hot_medians = medians_by_narrowing(materialise(df.where(hot.is_hot).select(*key, *columns)), key, columns)
     hot_medians = checkpoint(hot_medians.select(F.struct(*key).alias("_key"), F.struct(*columns).alias("_medians")))
     return (

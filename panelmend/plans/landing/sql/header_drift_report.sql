@@ -9,7 +9,8 @@ WITH headers AS (
     FROM csv_lines
     WHERE is_header
 ), placed AS (
-    SELECT *, list_filter(list_transform(expected, lambda e: list_position(names, e)), lambda p: p IS NOT NULL) AS places
+    SELECT *,
+        list_filter(list_transform(expected, lambda e: list_position(names, e)), lambda p: p IS NOT NULL) AS places
     FROM headers
 )
 SELECT download_date, file_name, len(names)::INT AS n_columns,

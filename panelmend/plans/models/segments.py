@@ -31,6 +31,7 @@ def segment_customers(banking: DataFrame, n_segments: int = 5, seed: int = 1) ->
         members = k_means.fit(customers).transform(customers)
 
     axes = [F.col("point")[index] for index in range(len(MEASURES))]
+    # One row per segment, which makes it safe to broadcast.
     centres = members.groupBy("segment").agg(F.array(*map(F.avg, axes)).alias("centre"))
     distance = F.sqrt(sum((axis - F.col("centre")[index]) ** 2 for index, axis in enumerate(axes)))
     placed = members.join(F.broadcast(centres), "segment")

@@ -1,5 +1,6 @@
 WITH newest AS (
-    SELECT *, is_open OR len(fields) > len(names) AS is_rejected, fields[list_position(names, 'customer_id')] AS customer
+    SELECT *, is_open OR len(fields) > len(names) AS is_rejected,
+        fields[list_position(names, 'customer_id')] AS customer
     FROM csv_lines
     WHERE download_date = (SELECT max(download_date) FROM landing_lines)
 ), counts AS (

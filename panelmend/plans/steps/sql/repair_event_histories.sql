@@ -8,7 +8,8 @@ WITH ordered AS MATERIALIZED (
         max(step) FILTER (valid_value IS NOT NULL) OVER up_to AS x0,
         min(step) FILTER (valid_value IS NOT NULL) OVER onward AS x1
     FROM ordered
-    WINDOW up_to AS (PARTITION BY user_id, alone ORDER BY step), onward AS (PARTITION BY user_id, alone ORDER BY step DESC)
+    WINDOW up_to AS (PARTITION BY user_id, alone ORDER BY step),
+        onward AS (PARTITION BY user_id, alone ORDER BY step DESC)
 )
 SELECT event_id, user_id, valid_value, coalesce(y0, y1) AS carried,
     CASE WHEN x0 < x1 THEN (y1 - y0) / (x1 - x0) * (step - x0) + y0 ELSE coalesce(y0, y1) END AS interpolated,

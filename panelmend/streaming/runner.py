@@ -16,10 +16,10 @@ from panelmend.sources.storage import join_path
 def parquet_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1_000) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, or a single file. A backlog is worked off in batches."""
     # The file source only takes a folder or a pattern, so the name is given as a pattern that matches just itself.
-    folder, _, name = str(path).rstrip("/").rpartition("/")
+    folder, slash, name = str(path).rstrip("/").rpartition("/")
     pattern = "{" + re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", name) + "}"
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(join_path(folder or ".", pattern))
+    return reader.parquet(folder + slash + pattern)
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,8 @@ from panelmend.operators.skew import SLICE_ROWS_SETTING
 from panelmend.session import build_session
 from tests import made_up
 
+SESSION_SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+
 settings.register_profile(
     "spark",
     max_examples=4,
@@ -23,7 +25,7 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    session = build_session("local[*]", SESSION_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
