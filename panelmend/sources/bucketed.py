@@ -114,9 +114,7 @@ class BucketedTable:
         on_first_side = {bucket for bucket, side in in_use.items() if side == 0}
         written = Observation()
         (
-            rows.withColumn("_bucket", self._bucket(n_buckets))
-            # Gathers each bucket into few files, while a hot bucket is still written by many tasks.
-            .hint("rebalance", _PARTITIONS_PER_BUCKET * n_buckets, "_bucket")
+            _gather_buckets(rows.withColumn("_bucket", self._bucket(n_buckets)), n_buckets)
             .withColumn("_side", F.col("_bucket").isin(sorted(on_first_side)).cast("int"))
             .observe(written, F.collect_set("_bucket").alias("buckets"))
             .write.mode("overwrite")
@@ -127,3 +125,14 @@ class BucketedTable:
         sides = kept | {bucket: int(bucket in on_first_side) for bucket in written.get["buckets"]}
         schema = rows.schema.jsonValue()
         self._journal.append({"schema": schema, "n_buckets": n_buckets, "sides": sides, "batch_id": batch_id})
+
+
+def _gather_buckets(rows: DataFrame, n_buckets: int) -> DataFrame:
+    """Bring each bucket together, so that it becomes few files instead of one per task.
+
+    Rebalancing still shares a hot bucket among many tasks, but needs adaptive execution. Streams with state run
+    without it; their tables hold aggregates, which leave no bucket hot.
+    """
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        return rows.hint("rebalance", _PARTITIONS_PER_BUCKET * n_buckets, "_bucket")
+    return rows.repartitionById(n_buckets, F.col("_bucket").cast("int"))

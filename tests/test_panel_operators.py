@@ -169,6 +169,13 @@ def test_latest_row_is_whole_and_an_unknown_time_is_last_unless_told_otherwise(s
     assert_same_rows(tables.latest_per_key(df, "key", "time", nulls_last=False), [("a", 2, None), ("b", 9, 4.0)])
 
 
+@pytest.mark.parametrize("numbers", [(-1, 0, 1), (2, 7, 2**40)], ids=["without gaps", "with gaps"])
+def test_stacked_sources_are_numbered_through(spark, numbers):
+    rows = [("test", 5), ("test", 6), *(("train", number) for number in numbers)]
+    numbered = tables.number_stacked_rows(shuffled(spark, rows, "src string, row_no long"), "src", "row_no", "n")
+    assert_same_rows(numbered, [(*row, place) for place, row in enumerate(rows, 1)])
+
+
 def test_sorting_puts_nulls_last(spark):
     rows = [("a", 1, 0.0), ("a", None, 0.0), ("b", 0, 0.0), (None, 0, 0.0)]
     assert rows_of(tables.sort_panel(shuffled(spark, rows), "key", "time")) == rows

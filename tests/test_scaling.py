@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from panelmend.catalog import all_queries
 from panelmend.operators import impute, tables
 from panelmend.operators.joins import BROADCAST_BYTES_SETTING, join_profile
 from panelmend.operators.panel import Panel
@@ -22,7 +23,7 @@ from panelmend.plans.schema import PANEL_SCHEMA, PERSONAL_TABLE
 from panelmend.plans.updates import merges
 from panelmend.sources.csv_lines import CsvLines
 from tests.made_up import frame
-from tests.support import plan_of, settings
+from tests.support import assert_same_rows, plan_of, settings
 
 ROWS = 240_000
 
@@ -80,6 +81,19 @@ def test_latest_rows_are_picked_before_the_shuffle(spark, odd_folder):
     assert all(re.search(r"WindowGroupLimit .* 1, Partial", plan_of(result)) for result in results)
 
 
+@pytest.mark.parametrize("name", ["repair_late_payments", "repair_event_histories", "identity_clusters"])
+def test_results_are_rebuilt_after_all_executor_storage_is_lost(skewed_spark, odd_folder, name):
+    result = all_queries()[name](skewed_spark, odd_folder)
+    before = result.collect()
+
+    context = skewed_spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows(result, before)
+
+
 def test_even_input_is_left_alone(spark):
     even = spark.range(ROWS, numPartitions=spark.sparkContext.defaultParallelism)
     assert find_hot_keys(even, ["id"]) is None

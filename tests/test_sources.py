@@ -6,6 +6,7 @@ import csv
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -108,6 +109,14 @@ def test_a_cluster_must_name_its_shared_folder():
         storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_scratch_table_lies_in_the_shared_folder_until_its_block_ends(spark):
+    with storage.materialised(spark.range(5)) as stored:
+        folder = Path(urlparse(stored.inputFiles()[0]).path).parent
+        assert stored.count() == 5
+        assert folder.is_relative_to(urlparse(storage.shared_folder(spark)).path)
+    assert not folder.exists()
+
+
 def test_a_journal_gives_its_last_whole_note(spark, tmp_path):
     journal = storage.Journal(spark, str(tmp_path / "journal"))
     assert journal.latest() is None
@@ -132,6 +141,13 @@ def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, table):
     assert len({Path(file).parent for file in before - set(table.read().inputFiles())}) == 1
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_small_bucket_is_one_file_however_many_tasks_had_its_rows(spark, table, adaptive):
+    with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        table.overwrite(spark.range(1_000, numPartitions=10).toDF("key"))
+    assert len(table.read().inputFiles()) == 4
+
+
 def test_a_merge_that_dies_leaves_the_table_as_it_was(table):
     def fail_on_one_row(stored):
         return stored.withColumn(

@@ -10,6 +10,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from panelmend.operators import profiling, sketches, summaries
+from panelmend.operators.backtest import backtest_fills
+from panelmend.operators.panel import Panel
 from tests.made_up import frame
 from tests.support import assert_same_rows
 
@@ -31,6 +33,13 @@ def test_histogram_keeps_empty_bins_and_closes_the_last(spark):
     assert_same_rows(summaries.histogram(df, F.col("x"), 20, 35, 5), [(20, 25, 2), (25, 30, 0), (30, 35, 2)])
 
 
+def test_a_backtest_prefers_interpolation_for_a_steady_rise(any_spark):
+    rows = [("rising", month, 10 * month) for month in range(1, 21)] + [("alone", 1, 5), (None, 1, 5), (None, 2, 6)]
+    panel = Panel.of(frame(any_spark, rows, "key string, month int, x long"), "key", "month")
+    expected = [("x", "carry_fill", 20, 10.0, 0.0), ("x", "interpolate_linear", 20, 1.0, 0.9)]
+    assert_same_rows(backtest_fills(panel, ["x"]), expected)
+
+
 def test_a_constant_column_has_no_correlation(spark):
     df = frame(
         spark, [(1.0, 6.0, 0.1), (2.0, 4.0, 0.1), (3.0, 2.0, 0.1), (9.0, None, 0.1)] * 7, "a double, b double, c double"
