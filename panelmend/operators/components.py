@@ -1,8 +1,8 @@
-"""Clusters of entities that are linked, directly or through others, by shared values.
+"""Clusters of entities that are linked, directly or through others.
 
 The links are contracted with the alternating large-star and small-star steps of Kiveris et al., "Connected
 Components in MapReduce and Beyond" (2014). The number of links never grows, and a chain needs a number of passes
-that is about logarithmic in its length.
+that is about logarithmic in its length. A node's neighbours meet only in a partial aggregate, however many they are.
 """
 
 from __future__ import annotations
@@ -10,8 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmend.operators.panel import Panel
-from panelmend.sources.storage import checkpoint
+from panelmend.operators.joins import join_profile
+from panelmend.sources.storage import materialise
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """The `root`, or smallest reachable node, of every `node` that is not its own root.
+
+    `links` has two columns of one orderable type, in either direction and with repeats at will.
+    """
+    links = links.toDF("one", "other")
+    links = _distinct_links(links.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")))
+    while not _are_stars(links):
+        links = _small_star(_large_star(links))
+    return links.toDF("node", "root")
 
 
 def link_clusters(df: DataFrame, entity: str, shared: str) -> DataFrame:
@@ -20,31 +32,24 @@ def link_clusters(df: DataFrame, entity: str, shared: str) -> DataFrame:
     Entities are linked when they have the same non-null `shared` value. Each is only tied to the smallest holder
     of the value, so a value held by many gives that many links, not their square.
     """
-    holdings = checkpoint(df.where(F.col(entity).isNotNull()).select(F.col(entity).alias("node"), shared).distinct())
-    holders = _with_smallest(holdings.where(F.col(shared).isNotNull()), shared, "node")
-    links = _distinct_links(holders.select(F.col("node").alias("high"), F.col("smallest").alias("low")))
-    while not _are_stars(links):
-        links = _small_star(_large_star(links))
-
-    members = Panel.of(links, "low", "high").derive(lambda star: {"others": star.whole(F.count("*"))}).to_df()
-    centres = links.groupBy("low").agg(F.count("*").alias("others")).withColumn("high", F.col("low"))
-    clustered = members.unionByName(centres).withColumnRenamed("high", "node")
-    return (
-        holdings.select("node")
-        .distinct()
-        .join(clustered, "node", "left")
-        .select(
-            F.col("node").alias(entity),
-            F.coalesce("low", "node").alias("cluster_id"),
-            F.coalesce(F.col("others") + 1, F.lit(1)).alias("cluster_size"),
-        )
+    holdings = df.where(F.col(entity).isNotNull()).select(entity, shared).toDF("node", "value")
+    holdings = materialise(holdings.distinct())
+    holders = _with_smallest(holdings.where(F.col("value").isNotNull()), "value", "node")
+    roots = connected_components(holders.select("node", "smallest"))
+    members = holdings.select("node").distinct().join(roots, "node", "left")
+    members = members.withColumn("root", F.coalesce("root", "node"))
+    return join_profile(members, roots.groupBy("root").agg(F.count("*").alias("others")), "root").select(
+        F.col("node").alias(entity),
+        F.col("root").alias("cluster_id"),
+        F.coalesce(F.col("others") + 1, F.lit(1)).alias("cluster_size"),
     )
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Tie every node's larger neighbours to the smallest node of its neighbourhood."""
-    around = _with_smallest(_both_ways(links), "node", "other").where(F.col("other") > F.col("node"))
-    return _distinct_links(around.select(F.col("other").alias("high"), F.least("node", "smallest").alias("low")))
+    smallest = links.groupBy(F.col("high").alias("centre")).agg(F.min("low").alias("smallest"))
+    around = join_profile(links.withColumnRenamed("low", "centre"), smallest, "centre")
+    return _distinct_links(around.select("high", F.coalesce("smallest", "centre").alias("low")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -56,18 +61,15 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other neighbour."""
+    both_ways = links.select("high", "low").union(links.select("low", "high")).toDF("node", "other")
     neighbours = [F.count("*").alias("all"), F.count_if(F.col("other") < F.col("node")).alias("smaller")]
-    nodes = _both_ways(links).groupBy("node").agg(*neighbours)
+    nodes = both_ways.groupBy("node").agg(*neighbours)
     return nodes.where((F.col("smaller") > 0) & (F.col("all") > 1)).isEmpty()
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.select("high", "low").union(links.select("low", "high")).toDF("node", "other")
-
-
 def _with_smallest(df: DataFrame, key: str, column: str) -> DataFrame:
-    return Panel.of(df, key, column).derive(lambda group: {"smallest": group.whole(F.min(column))}).to_df()
+    return join_profile(df, df.groupBy(key).agg(F.min(column).alias("smallest")), key)
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
-    return checkpoint(links.where(F.col("high") != F.col("low")).distinct())
+    return materialise(links.where(F.col("high") != F.col("low")).distinct())

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
-from panelmend.operators.names import Names, as_names
+from panelmend.operators.names import Names, as_names, quoted
 from panelmend.operators.skew import find_hot_keys
 
 BROADCAST_BYTES_SETTING = "spark.panelmend.broadcastBytes"
@@ -13,14 +14,17 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_FIELD = 16
 
 
-def join_profile(fact: DataFrame, dimension: DataFrame, key: Names, how: str = "left") -> DataFrame:
+def join_profile(
+    fact: DataFrame, dimension: DataFrame, key: Names, how: str = "left", is_small: bool | None = None
+) -> DataFrame:
     """Join many rows to a table with one row per key. `how` is `left`, `inner`, `left_semi` or `left_anti`.
 
-    The dimension is measured, and broadcast if it is small. Otherwise ordinary keys meet in a shuffle, while
-    the rows of hot keys stay where they are and only their own few dimension rows are broadcast.
+    The dimension is broadcast if it `fits_broadcast`; a job that joins it again and again passes that answer as
+    `is_small`. Otherwise ordinary keys meet in a shuffle, while the rows of hot keys stay where they are and only
+    their own few dimension rows are broadcast.
     """
     key = list(as_names(key))
-    if fits_broadcast(dimension):
+    if fits_broadcast(dimension) if is_small is None else is_small:
         return fact.join(F.broadcast(dimension), key, how)
     hot = find_hot_keys(fact, key)
     if hot is None:
@@ -32,8 +36,29 @@ def join_profile(fact: DataFrame, dimension: DataFrame, key: Names, how: str = "
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the table, measured uncompressed, is within `spark.panelmend.broadcastBytes`."""
-    limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    text = F.concat_ws("", *[F.col(column).cast("string") for column in df.columns])
-    size = df.agg(F.sum(F.octet_length(text) + _BYTES_PER_FIELD * len(df.columns))).first()[0]
-    return (size or 0) <= limit
+    """Whether the table, measured uncompressed, is within `spark.panelmend.broadcastBytes`.
+
+    Of a table that Spark expects to be larger, only as many rows are read as it takes to pass the limit.
+    """
+    limit = broadcast_limit(df.sparkSession)
+    most_rows = min(limit // (_BYTES_PER_FIELD * len(df.columns)), 2**30)
+    expected_bytes = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if expected_bytes > limit and not df.offset(most_rows).isEmpty():
+        return False
+    row_bytes = sum(_bytes_of(F.col(quoted(field.name)), field.dataType) for field in df.schema)
+    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a job may send to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """The size of a value. One of fixed width is not even read."""
+    fixed = F.lit(_BYTES_PER_FIELD).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), fixed)
+    if isinstance(kind, StringType | BinaryType):
+        return fixed + F.coalesce(F.octet_length(value), F.lit(0))
+    return fixed if isinstance(kind, AtomicType) else _bytes_of(value.cast("string"), StringType())

@@ -28,7 +28,7 @@ def join_path(base: str, *parts: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a local session may go without the setting; it gets a temporary folder.
+    Only a local session may go without the setting; it gets a temporary folder, which ends with the application.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -36,6 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="panelmend-")
+        _remove_at_exit(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -59,11 +60,19 @@ def materialise(df: DataFrame) -> DataFrame:
     """
     folder = work_folder(df.sparkSession, "scratch")
     stored = _write_and_read(df, folder)
-    file_system, path = _locate(df.sparkSession, folder)
-    file_system.deleteOnExit(path)
+    _remove_at_exit(df.sparkSession, folder)
     return stored
 
 
+def share_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Put a file in a new folder that every executor can reach until the application ends, and give its URI."""
+    folder = work_folder(spark, "scratch")
+    _write_file(spark, join_path(folder, name), content)
+    _remove_at_exit(spark, folder)
+    file_system, path = _locate(spark, join_path(folder, name))
+    return file_system.makeQualified(path).toUri().toString()
+
+
 @contextmanager
 def materialised(df: DataFrame) -> Iterator[DataFrame]:
     """As `materialise`, but the new folder is removed when the block ends, so that an endless job piles none up."""
@@ -119,12 +128,9 @@ class Journal:
 
     def append(self, note: dict[str, Any]) -> None:
         """Add a note, which becomes the one that counts."""
-        file_system, draft = _locate(self.spark, join_path(self.folder, f"draft-{uuid.uuid4().hex}"))
-        stream = file_system.create(draft, False)
-        try:
-            stream.write(json.dumps(note).encode())
-        finally:
-            stream.close()
+        draft_location = join_path(self.folder, f"draft-{uuid.uuid4().hex}")
+        _write_file(self.spark, draft_location, json.dumps(note).encode())
+        file_system, draft = _locate(self.spark, draft_location)
         _, final = _locate(self.spark, self._note_path(self._last_number() + 1))
         if not file_system.rename(draft, final):
             raise OSError(f"Could not add a note to {self.folder}; is another job writing there?")
@@ -150,6 +156,20 @@ def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def _write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    file_system, path = _locate(spark, location)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = _locate(spark, own_folder)
+    file_system.deleteOnExit(path)
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """The Hadoop file system and path behind a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -12,8 +12,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from panelmend.plans.inputs import TABLE_SCHEMAS
-
 
 def scale_folder(scale: str) -> str:
     """One of the folders of Parquet tables under `TEST_DATA_DIR`."""
@@ -39,10 +37,8 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement with the folder's tables as views."""
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 
