@@ -17,10 +17,10 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner comment complementary contentinfo dialog form menu menubar navigation search".split()
 )
 FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment commentlist comments consent
-    cookie cookies copyright disclaimer discussion footer gdpr header login masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo recommended related replies reply respond responses share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment commentlist comments
+    consent cookie cookies copyright disclaimer discussion footer gdpr header login masthead menu modal nav navbar
+    navigation newsletter notice pager pagination popup promo recommended related replies reply respond responses share
+    sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 ARTICLE_WORDS = frozenset("article articlebody body content entry main post story text".split())
 CONTAINER_TAGS = frozenset("article body center div form main section td".split())

@@ -123,9 +123,9 @@ def _seats(nodes: DataFrame, similarity: Similarity, tile_rows: int) -> DataFram
             F.count("*").alias("n_seats"),
         )
         seats = join_profile(seats, blocks.where(F.col("n_seats") > 1), "home", "inner")
-        lot = F.xxhash64("node")
-        tile = F.when(is_resident, F.pmod(lot, "own_tiles")).otherwise(F.pmod(lot, "visiting_tiles") + F.col("own_tiles"))
-        n_partners = F.col("own_tiles") + F.when(is_resident, F.col("visiting_tiles")).otherwise(0)
+        lot, own_tiles = F.xxhash64("node"), F.col("own_tiles")
+        tile = F.when(is_resident, F.pmod(lot, own_tiles)).otherwise(own_tiles + F.pmod(lot, "visiting_tiles"))
+        n_partners = own_tiles + F.when(is_resident, F.col("visiting_tiles")).otherwise(0)
         placed = seats.withColumns({"tile": tile, "n_partners": n_partners})
         return materialise(placed.select("node.text_key", "node", "copies", "home", "tile", "n_partners"))
 

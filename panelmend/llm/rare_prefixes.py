@@ -71,7 +71,8 @@ def rare_prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     frequent that is. Blocks of documents ask for counts once per distinct token, so no n-gram is a hot key.
     """
     carried = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in texts.schema.fields[1:])
-    rows = map_partitions(texts, partial(_leading_tokens, similarity), f"tokens binary, size long, block long, {carried}")
+    with_tokens = f"tokens binary, size long, block long, {carried}"
+    rows = map_partitions(texts, partial(_leading_tokens, similarity), with_tokens)
     rows = rows.withColumn("block", F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("block"))
     with materialised(rows) as rows:
         n_tokens = (rows.agg(F.sum("size")).first()[0] or 0) * similarity.counted_below // 256**_TOKEN_BYTES

@@ -1,4 +1,4 @@
-"""An inverted-file index: every vector joins the list of its nearest centroid, and lists are laid out in even shards."""
+"""An inverted-file index: every vector joins the list of its nearest centroid, and the lists fill even shards."""
 
 from __future__ import annotations
 

@@ -52,7 +52,7 @@ def test_notices_are_recognised_in_their_usual_forms(spark):
 def test_files_inherit_from_the_nearest_directory_with_a_licence_file(either_spark):
     mit, apache = ("MIT", "inherited", "LICENSE"), ("Apache-2.0", "inherited", "lib/COPYING.txt")
     cases = [
-        ("a", "LICENSE", f"MIT License\n\nCopyright 2031 Someone\n\n{NOTICES['MIT']}", "MIT", "license_file", "LICENSE"),
+        ("a", "LICENSE", f"MIT License\n\n(c) 2031 Someone\n\n{NOTICES['MIT']}", "MIT", "license_file", "LICENSE"),
         *[("a", f"src/{number % 25}/{number}.py", CODE, *mit) for number in range(60)],
         *[("a", "src/same.py", None, *mit)] * 30,
         ("a", "library/license.py", CODE, *mit),

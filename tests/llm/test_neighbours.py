@@ -80,7 +80,8 @@ def test_brute_force_is_exact_with_ties_and_a_hot_vector(large_spark, small_task
 
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
-    usable = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [-2.0]), (4, [0.0, 0.5, 4.0]), (4, [2.0**100, 1.0])]
+    usable = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [-2.0])]
+    usable += [(4, [0.0, 0.5, 4.0]), (4, [2.0**100, 1.0])]
     unusable = [(5, None), (6, []), (7, [0.0, -0.0]), (8, [1.0, None]), (9, [1.0, math.nan]), (10, [-math.inf, 1.0])]
     vectors = vectors_of(spark, [*usable, *unusable, (None, [1.0, 1.0])])
     found = nearest_neighbours(vectors, vectors, k=20)

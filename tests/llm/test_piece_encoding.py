@@ -77,7 +77,8 @@ def test_a_unigram_model_gets_its_best_scoring_pieces(piece_library):
     proto.trainer_spec.model_type = TrainerSpec.UNIGRAM
     for piece in proto.pieces[259:]:
         piece.score = -rng.randint(256, 4096) / 256
-    model, library = PieceModel(proto.SerializeToString()), SentencePieceProcessor(model_proto=proto.SerializeToString())
+    serialized = proto.SerializeToString()
+    model, library = PieceModel(serialized), SentencePieceProcessor(model_proto=serialized)
     for text in [prose(1, 60), "unknown 🙂𝒳 signs\n", *UNBROKEN]:
         for ids in (encode_whole(model, [text])[0], encode_in_chunks(model, text, 17)):
             assert library.decode(ids) == text

@@ -71,14 +71,16 @@ def test_neighbours_reach_the_recall(spark, folder):
     vectors = column_by_id(folder, "embeddings", "vec_id", "embedding")
     ids, matrix = np.array(list(vectors)), np.array(list(vectors.values()))
     products = matrix @ matrix.T - np.diag(np.full(len(ids), np.inf))
-    truth = {(ids[row], ids[other]) for row in np.flatnonzero(ids % 20 == 0) for other in np.argsort(-products[row])[:20]}
+    nearest = ids[np.argsort(-products, axis=1)[:, :20]]
+    truth = {(own, other) for own, others in zip(ids, nearest) if own % 20 == 0 for other in others}
     found = {(row.query_id, row.vec_id) for row in queries.embedding_neighbours(spark, folder).collect()}
     assert len(found) == len(truth) and len(found & truth) >= 0.95 * len(truth)
 
 
 def test_packed_pieces_have_the_right_checksums_and_little_padding(spark, folder, texts):
     library = Tokenizer.from_file(queries.tokenizer_path(queries.BYTE_TOKENIZER))
-    ids = {key: np.array([*library.encode(text, add_special_tokens=False).ids, 0], "<u4") for key, text in texts.items()}
+    encodings = library.encode_batch(list(texts.values()), add_special_tokens=False)
+    ids = {doc_id: np.array([*encoding.ids, 0], "<u4") for doc_id, encoding in zip(texts, encodings)}
     pieces = queries.packed_pieces(spark, folder).collect()
     assert all(row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start : row.start + row.length]) for row in pieces)
     n_tokens = sum(map(len, ids.values()))

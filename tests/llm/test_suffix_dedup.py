@@ -85,7 +85,8 @@ def test_few_suffixes_are_needed_even_for_periodic_text(content):
 
 
 def test_repeats_go_from_odd_rows(either_spark):
-    exactly, one_short, common = "x" + "0123456789" * 19 + "abcdefghi", prose(2, 60).replace("é", "e")[:199], prose(3, 45)
+    exactly, one_short = "x" + "0123456789" * 19 + "abcdefghi", prose(2, 60).replace("é", "e")[:199]
+    common = prose(3, 45)
     texts = [prose(4, 50), prose(5, 60), f"A{exactly}B", f"C{exactly}D", f"A{one_short}B", f"C{one_short}D"]
     texts += [common[:150], common[150:], "z" * 200, "y" * 201, f"{prose(6, 40)} and {prose(6, 40)}"]
     texts += [f"{prose(seed, 20)} {common} {prose(-seed, 9)[::-1]}" for seed in range(100, 220)]
