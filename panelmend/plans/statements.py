@@ -13,7 +13,10 @@ from importlib import resources
 
 def statement_for(query: Callable[..., object]) -> str | None:
     """The whole statement for a query function, or None if SQL cannot state its result."""
-    file = resources.files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    file = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return with_shared_tables(file.read_text(encoding="utf-8")) if file.is_file() else None
 
 
