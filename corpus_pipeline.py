@@ -10,6 +10,7 @@ repeated rows, empty tables and further columns are treated as the stage's opera
 from __future__ import annotations
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,11 +65,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply `STAGES` to the folder's `documents`. Each result is written to the shared folder and read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
-    return docs
+    """Apply `STAGES` to the folder's `documents`.
+
+    Each result is written to the shared folder as Parquet and read back, and is removed once the next one is there.
+    """
+    docs, (_, last_stage) = read_corpus_table(spark, sf_dir, "documents"), STAGES[-1]
+    with ExitStack() as stored:
+        for _, stage in STAGES[:-1]:
+            with stored.pop_all():
+                docs = stored.enter_context(materialised(stage(spark, docs, sf_dir)))
+        return materialise(last_stage(spark, docs, sf_dir))
 
 
 def _with_others_set_aside(docs: DataFrame) -> DataFrame:
