@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from panelmend.operators.tables import latest_per_key
 from panelmend.plans.cleaning.cells import read_cell, valid_cell
 from panelmend.plans.schema import CUSTOMER, PERSONAL_COLUMNS, RAW_COLUMNS, ROW_ID
-from panelmend.sources.bucketed import BucketedTable
-from panelmend.sources.storage import checkpoint
+from panelmend.sources.keyed_table import KeyedTable
+from panelmend.sources.storage import materialise
 
 UPDATE_ORDER = ("changed_at", "update_id")
 
@@ -35,27 +35,27 @@ def newest_versions(records: DataFrame) -> DataFrame:
     return latest_per_key(keyed, "record", _RECORD_VERSION, nulls_last=False).drop("record")
 
 
-def record_table(spark: SparkSession, path: str) -> BucketedTable:
+def record_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of raw records that `store_records` and `merge_records` keep."""
-    return BucketedTable(spark, path, _record_key())
+    return KeyedTable(spark, path, [_record_key()], _RECORD_VERSION)
 
 
-def store_records(table: BucketedTable, records: DataFrame) -> None:
+def store_records(table: KeyedTable, records: DataFrame) -> None:
     """Replace the table with the records of the extracts, one per record id."""
     table.overwrite(newest_versions(records.withColumn("changed_at", F.lit(None).cast("timestamp_ntz"))))
 
 
-def merge_records(table: BucketedTable, updates: DataFrame) -> None:
+def merge_records(table: KeyedTable, updates: DataFrame) -> None:
     """Merge updates by record id. Any batching, order or repetition of the updates gives the same table."""
-    table.upsert(newest_versions(as_records(updates)), [_record_key()], _RECORD_VERSION)
+    table.upsert(newest_versions(as_records(updates)))
 
 
-def personal_table(spark: SparkSession, path: str) -> BucketedTable:
+def personal_table(spark: SparkSession, path: str) -> KeyedTable:
     """The personal table that `merge_people` keeps."""
-    return BucketedTable(spark, path, F.col(CUSTOMER))
+    return KeyedTable(spark, path, [CUSTOMER])
 
 
-def merge_people(table: BucketedTable, updates: DataFrame) -> DataFrame:
+def merge_people(table: KeyedTable, updates: DataFrame) -> DataFrame:
     """Give each customer in the feed their newest usable name, age, number and occupation, column by column.
 
     Returns the rows that were written, with an `action` of `inserted` or `updated`. Merging again writes nothing.
@@ -66,23 +66,23 @@ def merge_people(table: BucketedTable, updates: DataFrame) -> DataFrame:
         "ssn": F.nullif(read_cell("ssn"), F.lit("")),
         "profissao": read_cell("occupation"),
     }
-    reported = (
+    reported = materialise(
         updates.where(F.col("customer_id").isNotNull())
         .withColumns(cells)
         .groupBy(F.col("customer_id").alias(CUSTOMER))
         .agg(*[latest_known(F.col(column)).alias(column) for column in cells])
     )
-    stored = table.read().select(CUSTOMER, F.struct(*cells).alias("stored"))
+    stored = table.rows_like(reported).select(CUSTOMER, F.struct(*cells).alias("stored"))
     is_new = F.col("stored").isNull()
     merged = {column: F.coalesce(column, f"stored.{column}") for column in cells}
     merged["idade"] = F.coalesce(merged["idade"], F.when(is_new, 0))
-    changes = checkpoint(
+    changes = materialise(
         reported.join(stored, CUSTOMER, "left")
         .withColumns(merged)
         .where(~F.struct(*cells).eqNullSafe(F.col("stored")))
         .select(*PERSONAL_COLUMNS, F.when(is_new, "inserted").otherwise("updated").alias("action"))
     )
-    table.upsert(changes.drop("action"), [CUSTOMER])
+    table.upsert(changes.drop("action"))
     return changes
 
 

@@ -12,16 +12,16 @@ from panelmend.operators.joins import join_profile
 from panelmend.plans.cleaning.repair import clean_records
 from panelmend.plans.schema import CUSTOMER, ROW_ID
 from panelmend.plans.updates.merges import UPDATE_SRC, as_records, newest_versions
-from panelmend.sources.bucketed import BucketedTable
-from panelmend.sources.storage import checkpoint, materialise
+from panelmend.sources.keyed_table import KeyedTable
+from panelmend.sources.storage import materialise
 
 
-def panel_table(spark: SparkSession, path: str) -> BucketedTable:
-    """A bronze panel that keeps each customer's rows in one bucket."""
-    return BucketedTable(spark, path, _history(CUSTOMER))
+def panel_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A bronze panel in which a merge replaces whole histories."""
+    return KeyedTable(spark, path, [_history(CUSTOMER)])
 
 
-def store_panel(table: BucketedTable, records: DataFrame) -> None:
+def store_panel(table: KeyedTable, records: DataFrame) -> None:
     """Replace the panel with a full cleaning of the raw records."""
     table.overwrite(clean_records(records))
 
@@ -36,7 +36,7 @@ def apply_updates(records: DataFrame, winners: DataFrame) -> DataFrame:
     return join_profile(records, winners.select("id"), "id", "left_anti").unionByName(winners)
 
 
-def reclean_affected(table: BucketedTable, records: DataFrame, updates: DataFrame) -> DataFrame:
+def reclean_affected(table: KeyedTable, records: DataFrame, updates: DataFrame) -> DataFrame:
     """Bring the stored panel up to date, and return the stored rows of the histories that were cleaned again.
 
     `records` are the extracts that the panel was first built from, and `updates` the whole feed since then.
@@ -45,17 +45,17 @@ def reclean_affected(table: BucketedTable, records: DataFrame, updates: DataFram
     winners = materialise(winning_updates(updates))
     stored = table.read()
     pending = winners.join(stored.where(F.col("src") == UPDATE_SRC), list(ROW_ID), "left_anti")
-    pending = checkpoint(pending.select("id", F.col("customer_id").alias(CUSTOMER)))
+    pending = materialise(pending.select("id", F.col("customer_id").alias(CUSTOMER)))
     replaced = join_profile(stored.select("id", CUSTOMER), pending.select("id"), "id", "left_semi")
     touched = pending.unionByName(replaced).withColumn("history", _history(CUSTOMER))
-    affected = checkpoint(touched.dropDuplicates(["history"]))
+    affected = materialise(touched.dropDuplicates(["history"]))
 
-    def of_affected(rows: DataFrame, customer: str, how: str = "left_semi") -> DataFrame:
+    def of_affected(rows: DataFrame, customer: str) -> DataFrame:
         named = rows.withColumn("history", _history(customer))
-        return join_profile(named, affected.select("history"), "history", how).drop("history")
+        return join_profile(named, affected.select("history"), "history", "left_semi").drop("history")
 
     cleaned = clean_records(materialise(of_affected(apply_updates(records, winners), "customer_id")))
-    table.merge(affected, lambda rows: of_affected(rows, CUSTOMER, "left_anti").unionByName(cleaned))
+    table.upsert(cleaned, cleared=affected.drop("history"))
     return of_affected(table.read(), CUSTOMER)
 
 

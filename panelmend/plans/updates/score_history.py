@@ -9,14 +9,14 @@ from panelmend.operators.history import History
 from panelmend.operators.panel import Panel
 from panelmend.plans.schema import CUSTOMER
 from panelmend.plans.updates.merges import UPDATE_ORDER
-from panelmend.sources.storage import checkpoint
+from panelmend.sources.storage import materialise
 
 
 def score_periods(updates: DataFrame) -> DataFrame:
     """One row per run of updates with the same score, numbered by `version`. The current run has no `valid_to`."""
     reports = updates.select(F.col("customer_id").alias(CUSTOMER), "credit_score", *UPDATE_ORDER).dropna()
     periods = (
-        Panel.of(checkpoint(reports.distinct()), CUSTOMER, UPDATE_ORDER)
+        Panel.of(materialise(reports.distinct()), CUSTOMER, UPDATE_ORDER)
         .derive(_mark_changes)
         .map_rows(lambda rows: rows.where("is_change"))
         .derive(_measure_periods)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmend.plans.landing.downloads import FILE
-from panelmend.sources.bucketed import BucketedTable
+from panelmend.sources.keyed_table import KeyedTable
 from panelmend.sources.layers import RAW
 from panelmend.sources.storage import join_path
 from panelmend.streaming.runner import StreamJob, for_each_batch
@@ -16,7 +16,7 @@ _COUNTS = ("n_lines", "n_empty", "n_odd_quotes", "n_chars")
 
 def ingest_lines(lines: DataFrame, folder: str) -> StreamJob:
     """Append arriving lines to `raw/`, one folder per download date. The result is the manifest of each file."""
-    manifest = BucketedTable(lines.sparkSession, join_path(folder, "manifest"), F.col("download_date"))
+    manifest = KeyedTable(lines.sparkSession, join_path(folder, "manifest"), FILE)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         # Each batch has its own sub-folders, so a replay overwrites what it wrote before.
@@ -28,7 +28,9 @@ def ingest_lines(lines: DataFrame, folder: str) -> StreamJob:
             .parquet(join_path(folder, RAW))
         )
         arrived = _per_file(_per_line(batch))
-        manifest.merge(arrived, lambda stored: _per_file(stored.unionByName(arrived)), batch_id)
+        if manifest.exists():
+            arrived = _per_file(manifest.rows_like(batch).unionByName(arrived))
+        manifest.upsert(arrived, batch_id)
 
     return StreamJob(for_each_batch(lines, land), folder, lambda: manifest.read().drop("header_id"))
 

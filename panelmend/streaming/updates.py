@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from panelmend.functions.numbers import round_to_long
 from panelmend.functions.text import keep_digits
-from panelmend.operators.joins import join_profile
+from panelmend.operators.joins import fits_broadcast, join_profile
 from panelmend.operators.statistics import most_voted
 from panelmend.operators.tables import latest_per_key, union_by_name
 from panelmend.plans.cleaning.cells import raw_number, read_cell, valid_cell
 from panelmend.plans.schema import CUSTOMER, PANEL_NAMES, RAW_COLUMNS, SCORE
 from panelmend.plans.updates.merges import UPDATE_ORDER
-from panelmend.sources.bucketed import BucketedTable
-from panelmend.sources.storage import join_path
+from panelmend.sources.keyed_table import KeyedTable
+from panelmend.sources.storage import join_path, materialised
 from panelmend.streaming.runner import StreamJob, for_each_batch
 
 # An update that takes longer than this to arrive counts as late.
@@ -47,10 +47,10 @@ def clean_updates(updates: DataFrame, folder: str) -> StreamJob:
 
 def latest_records(updates: DataFrame, folder: str) -> StreamJob:
     """Keep a table with the newest version of every record id. An older version never replaces a newer one."""
-    table = BucketedTable(updates.sparkSession, join_path(folder, "latest_records"), F.col("id"))
+    table = KeyedTable(updates.sparkSession, join_path(folder, "latest_records"), ["id"], UPDATE_ORDER)
 
     def upsert(batch: DataFrame, _: int) -> None:
-        table.upsert(latest_per_key(batch, "id", UPDATE_ORDER, nulls_last=False), ["id"], UPDATE_ORDER)
+        table.upsert(latest_per_key(batch, "id", UPDATE_ORDER, nulls_last=False))
 
     versions = updates.where(F.col("id").isNotNull()).select("id", *UPDATE_ORDER, *RAW_COLUMNS[1:])
     return StreamJob(versions.writeStream.foreachBatch(upsert), folder, lambda: table.read().drop("changed_at"))
@@ -71,7 +71,7 @@ def daily_quality(updates: DataFrame, folder: str) -> StreamJob:
         .groupBy("change_day")
         .agg(F.count("*").alias("n_updates"), *[F.count_if(name).alias(name) for name in flags])
     )
-    table = BucketedTable(updates.sparkSession, join_path(folder, "daily_quality"), F.col("change_day"), n_buckets=1)
+    table = KeyedTable(updates.sparkSession, join_path(folder, "daily_quality"), ["change_day"])
     writer = days.writeStream.outputMode("complete").foreachBatch(lambda batch, _: table.overwrite(batch))
     return StreamJob(writer, folder, table.read)
 
@@ -93,7 +93,7 @@ def customer_state(updates: DataFrame, folder: str) -> StreamJob:
         F.max(F.when(F.col(name).isNotNull(), F.struct(*UPDATE_ORDER, name))).alias(name) for name in ("salary", "age")
     ]
     by_rate = cells.groupBy(CUSTOMER, "rate").agg(F.count("*").alias("votes"), *newest)
-    table = BucketedTable(updates.sparkSession, join_path(folder, "customer_state"), F.col(CUSTOMER))
+    table = KeyedTable(updates.sparkSession, join_path(folder, "customer_state"), [CUSTOMER, "rate"])
 
     def per_customer() -> DataFrame:
         return (
@@ -108,7 +108,7 @@ def customer_state(updates: DataFrame, folder: str) -> StreamJob:
         )
 
     def upsert(changed: DataFrame, _: int) -> None:
-        table.upsert(changed, [CUSTOMER, "rate"])
+        table.upsert(changed)
 
     return StreamJob(by_rate.writeStream.outputMode("update").foreachBatch(upsert), folder, per_customer)
 
@@ -116,19 +116,23 @@ def customer_state(updates: DataFrame, folder: str) -> StreamJob:
 def score_counts(updates: DataFrame, history: DataFrame, folder: str) -> StreamJob:
     """Keep the customers per score class current, as updates vote on top of the raw labelled `history`.
 
-    The history is read once, when the job first runs, into a narrow table of votes per customer and score. Each
-    batch is merged into that table, and the figures are counted from it.
+    The history is read once, when the job first runs, into a narrow table of votes per customer and score. A
+    batch rewrites only the votes of the customers that it names, and moves only those customers in the figures.
     """
     spark = updates.sparkSession
-    votes = BucketedTable(spark, join_path(folder, "votes"), F.col("customer_id"))
-    figures = BucketedTable(spark, join_path(folder, "figures"), F.col(SCORE), n_buckets=1)
+    votes = KeyedTable(spark, join_path(folder, "votes"), ["customer_id"])
+    figures = KeyedTable(spark, join_path(folder, "figures"), [SCORE])
     if not votes.exists():
         votes.overwrite(_tally(_ballots(history, "history")))
+    if not figures.exists():
+        figures.overwrite(_class_figures(votes.read()))
 
     def count_votes(batch: DataFrame, batch_id: int) -> None:
-        arrived = _ballots(batch, "feed")
-        votes.merge(arrived, lambda stored: _tally(union_by_name([stored, arrived])), batch_id)
-        figures.overwrite(_class_figures(votes.read()))
+        with materialised(votes.rows_like(batch)) as before:
+            after = _tally(union_by_name([before, _ballots(batch, "feed")]))
+            # The figures go first: should the job die between the two writes, the replay still finds the old votes.
+            figures.overwrite(_adjusted(figures.read(), _class_figures(before), _class_figures(after)), batch_id)
+            votes.upsert(after, batch_id)
 
     ballots = _each_once(updates.where(F.col("customer_id").isNotNull()), "customer_id", "credit_score")
     return StreamJob(for_each_batch(ballots, count_votes), folder, figures.read)
@@ -148,9 +152,10 @@ def identity_alerts(updates: DataFrame, personal: DataFrame, folder: str) -> Str
         .when(F.col("is_registered").isNull(), "unknown_customer")
         .when(F.col("ssn") != F.col("stored_ssn"), "ssn_mismatch")
     )
+    is_small = fits_broadcast(registered)
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        checked = join_profile(batch, registered, "customer_id").withColumn("alert", alert)
+        checked = join_profile(batch, registered, "customer_id", is_small=is_small).withColumn("alert", alert)
         alerts = checked.where(F.col("alert").isNotNull()).select("update_id", "customer_id", "alert")
         # Each batch has its own folder, so a replay overwrites what it wrote before.
         alerts.write.mode("overwrite").parquet(join_path(path, f"batch={batch_id}"))
@@ -192,3 +197,9 @@ def _class_figures(votes: DataFrame) -> DataFrame:
         F.count_if("is_new").alias("n_new"),
         F.count_if(~F.col("is_new") & ~F.col(SCORE).eqNullSafe(F.col("earlier_class"))).alias("n_moved"),
     )
+
+
+def _adjusted(figures: DataFrame, leaving: DataFrame, entering: DataFrame) -> DataFrame:
+    counts = figures.drop(SCORE).columns
+    changes = union_by_name([figures, entering, leaving.withColumns({name: -F.col(name) for name in counts})])
+    return changes.groupBy(SCORE).agg(*[F.sum(name).alias(name) for name in counts]).where(F.col("n_customers") > 0)

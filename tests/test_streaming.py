@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import pytest
 
 from panelmend.catalog import all_queries
-from panelmend.plans.inputs import TABLE_SCHEMAS
+from panelmend.operators import joins
+from panelmend.plans.inputs import TABLE_SCHEMAS, read_personal
 from panelmend.plans.schema import UPDATES_SCHEMA
 from panelmend.plans.statements import statement_for
 from panelmend.streaming import updates
@@ -62,3 +65,14 @@ def test_a_running_job_picks_up_new_files_with_either_state_store(spark, tmp_pat
     finally:
         running.stop()
     assert sorted(row.update_id for row in job.result().collect()) == sorted({row["update_id"] for row in rows})
+
+
+def test_the_personal_table_is_measured_once_however_many_batches_follow(spark, odd_folder, tmp_path):
+    rows = made_up.odd_tables()["credit_updates"]
+    for file, delivery in (("a.parquet", rows[:50]), ("b.parquet", rows[50:])):
+        made_up.write_rows(tmp_path / "feed" / file, delivery, UPDATES_SCHEMA)
+    feed = parquet_stream(spark, str(tmp_path / "feed"), UPDATES_SCHEMA, files_per_batch=1)
+    with mock.patch.object(joins, "broadcast_limit", wraps=joins.broadcast_limit) as measuring:
+        updates.identity_alerts(feed, read_personal(spark, odd_folder), str(tmp_path / "job")).catch_up()
+    assert len(list((tmp_path / "job" / "alerts").iterdir())) == 2
+    assert measuring.call_count == 1
