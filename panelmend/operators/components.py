@@ -19,8 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     `links` has two columns of one orderable type, in either direction and with repeats at will.
     """
-    links = links.toDF("one", "other")
-    links = _distinct_links(links.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")))
+    ends = F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")
+    links = _distinct_links(links.toDF("one", "other").select(*ends))
     while not _are_stars(links):
         links = _small_star(_large_star(links))
     return links.toDF("node", "root")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from operator import add
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 POSITION = "__position"
 
+_MERGES = {F.sum: add, F.min: F.least, F.max: F.greatest}
+
 
 class Neighbour(NamedTuple):
     """The nearest known `value` in one direction: `lag` looks back and `lead` looks ahead."""
@@ -24,7 +27,7 @@ class Neighbour(NamedTuple):
 
 
 class Running(NamedTuple):
-    """An aggregate of `value` up to the row; see `History.so_far`."""
+    """An aggregate of `value` up to the row, and how to combine two of its results."""
 
     value: Column
     aggregate: Callable[[Column], Column]
@@ -46,6 +49,11 @@ class History:
     medians: dict[str, Column] = field(default_factory=dict)
     modes: dict[str, Column] = field(default_factory=dict)
 
+    @property
+    def needs_order(self) -> bool:
+        """Whether any question so far depends on the order of the rows."""
+        return bool(self.asks_position or self.neighbours or self.running)
+
     def position(self) -> Column:
         """The row's place in the history, from 1."""
         self.asks_position = True
@@ -59,15 +67,19 @@ class History:
         """The nearest non-null value after the row."""
         return _ask(self.neighbours, "next", Neighbour("lead", value))
 
-    def so_far(
-        self, value: Column, aggregate: Callable[[Column], Column], merge: Callable[[Column, Column], Column]
-    ) -> Column:
-        """An aggregate up to and including the row, such as `so_far(debt, F.max, F.greatest)`.
+    def so_far(self, value: Column, aggregate: Callable[[Column], Column]) -> Column:
+        """An aggregate up to and including the row, such as `so_far(debt, F.max)`.
 
-        `aggregate` must give the same result when applied to its own partial results, as `sum`, `min` and `max`
-        do. `merge(earlier, later)` combines two such results, neither of them null.
+        It must be `F.sum`, `F.min`, `F.max`, `F.count` or `F.avg`, whose results for the parts of a long history can
+        be combined. Any other is refused, however short the histories are.
         """
-        return _ask(self.running, "running", Running(value, aggregate, merge))
+        if aggregate is F.count:
+            return self.so_far(value.isNotNull().cast("long"), F.sum)
+        if aggregate in (F.avg, F.mean):
+            return F.try_divide(self.so_far(value.cast("double"), F.sum), self.so_far(value, F.count))
+        if aggregate not in _MERGES:
+            raise ValueError("A running figure must be F.sum, F.min, F.max, F.count or F.avg.")
+        return _ask(self.running, "running", Running(value, aggregate, _MERGES[aggregate]))
 
     def whole(self, aggregate: Column) -> Column:
         """A single aggregate function with a state of fixed size, such as `F.avg(debt)`, over the whole history."""

@@ -6,15 +6,17 @@ further arguments with `functools.partial`.
 
 from __future__ import annotations
 
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from panelmend.functions.numbers import round_to_long
 from panelmend.functions.rules import fill_constant, range_to_null
 from panelmend.operators.history import History
-from panelmend.operators.names import Names, as_names
+from panelmend.operators.names import Names, as_names, quoted
 from panelmend.operators.panel import Panel, group_transform
 
 
@@ -92,6 +94,32 @@ def table_backward_fill(df: DataFrame, order: Names, columns: Names) -> DataFram
     return group_transform(df, (), order, dict.fromkeys(as_names(columns), backward_fill))
 
 
+def repair_spikes(df: DataFrame, key: Names, columns: Names, limit: Rule) -> DataFrame:
+    """Replace values above their history's `limit` by the median of its other values, and count them in `n_repaired`.
+
+    No order is needed. Whole-number columns take the median rounded half to even.
+    """
+    flags = {column: f"__is_spike_{index}" for index, column in enumerate(as_names(columns))}
+
+    def find(history: History) -> dict[str, Column]:
+        values = {flag: F.col(quoted(column)) for column, flag in flags.items()}
+        return {flag: (value > limit(value, history)).eqNullSafe(True) for flag, value in values.items()}
+
+    def repair(column: str, value: Column, history: History) -> Column:
+        is_spike, kind = F.col(flags[column]), df.schema[column].dataType
+        usual = history.median(F.when(~is_spike, value))
+        return F.when(is_spike, round_to_long(usual) if isinstance(kind, IntegralType) else usual).otherwise(value)
+
+    repaired = Panel.of(df, key).derive(find).transform({column: partial(repair, column) for column in flags}).to_df()
+    n_repaired = sum(F.col(flag).cast("int") for flag in flags.values())
+    return repaired.withColumn("n_repaired", n_repaired).drop(*flags.values())
+
+
+def times_usual_level(value: Column, history: History, factor: float = 10, least_level: float = 1) -> Column:
+    """A limit for `repair_spikes`: a multiple of the history's median, or of `least_level` if that is more."""
+    return factor * F.greatest(history.median(value), F.lit(least_level))
+
+
 def compare_repairs(df: DataFrame, key: Names, order: Names, column: str, low: float, high: float) -> DataFrame:
     """The rows with the column's `valid_value`, and that value `carried`, `interpolated` and `median_filled`."""
     panel = Panel.of(df, key, order).with_columns({"valid_value": range_to_null(F.col(column), low, high)})

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from panelmend.operators.history import POSITION, History, Rule
 from panelmend.operators.names import Names, as_names, quoted
 from panelmend.operators.skew import HotKeys, find_hot_keys, has_key, measure_splits
-from panelmend.operators.slices import SLICE, answer_across_slices
+from panelmend.operators.slices import answer_across_slices
 from panelmend.sources.storage import materialise
 
-_TIE_BREAKER = "__tie_breaker"
+_LONER = "__loner"
 
 
 @dataclass(frozen=True)
@@ -30,39 +30,51 @@ class Panel:
     key: tuple[str, ...]
     order: tuple[str, ...]
     hot_keys: HotKeys | None
+
+    n_tasks: int | None = None
+    """Among how many tasks to share the rows out first, if they lie in lopsided splits."""
+
     ordinary: DataFrame | None = None
     sliced: DataFrame | None = None
 
     @classmethod
-    def of(cls, df: DataFrame, key: Names, order: Names) -> Panel:
+    def of(cls, df: DataFrame, key: Names, order: Names | None = None) -> Panel:
         """Group by `key` and sort by `order`, ascending with nulls last. With no key the table is one history.
 
-        Rows that tie in `order` come in no particular order. This counts the rows and samples the key and order
-        columns, so pass an input that is cheap to read and add costly columns with `with_columns`.
+        Rows that tie in `order` come in no particular order, and without one only questions about the whole history
+        can be asked. With a key this counts the rows and samples the key columns, so pass an input that is cheap to
+        read and add costly columns with `with_columns`.
         """
-        key, order = as_names(key), as_names(order)
+        key, order = as_names(key), as_names(order or ())
+        if not key:
+            return cls(key, order, None).with_rows(df)
         splits = measure_splits(df)
-        hot_keys = find_hot_keys(df, key, order, splits.n_rows)
-        if hot_keys and hot_keys.has_long_ties:
-            numbered = materialise(df.withColumn(_TIE_BREAKER, F.monotonically_increasing_id()))
-            return cls.of(numbered, key, (*order, _TIE_BREAKER))
-        panel = cls(key, order, hot_keys).with_rows(df)
-        if key and splits.are_lopsided:
-            # The windows need this shuffle anyway. Doing it first spreads the work per row over all cores.
-            return panel.map_rows(lambda rows: rows.repartition(splits.n_tasks, *panel._partition))
-        return panel
+        panel = cls(key, order, find_hot_keys(df, key, splits.n_rows), splits.n_tasks if splits.are_lopsided else None)
+        return panel.with_rows(df)
 
     def with_rows(self, df: DataFrame) -> Panel:
         """Group another version of the same rows, without looking for hot keys again."""
-        if self.hot_keys is None:
-            return replace(self, ordinary=df)
-        df = self.hot_keys.with_slice(df, SLICE)
         if not self.key:
             return replace(self, sliced=df)
-        if self.hot_keys.only_null:
-            return replace(self, ordinary=df)
-        is_sliced = self.hot_keys.is_hot & has_key(self.key)
-        return replace(self, ordinary=df.where(~is_sliced), sliced=df.where(is_sliced))
+        hot, keyed, ordinary, sliced = self.hot_keys, has_key(self.key), df, None
+        if hot and not hot.only_null:
+            ordinary, sliced = df.where(~(hot.is_hot & keyed)), df.where(hot.is_hot & keyed)
+        if hot and hot.include_null:
+            loners = materialise(df.where(~keyed).withColumn(_LONER, F.monotonically_increasing_id()))
+            ordinary = ordinary.where(keyed).withColumn(_LONER, F.lit(0)).union(loners)
+        if self.n_tasks:
+            # The windows need this shuffle anyway. Doing it first spreads the work per row over all cores.
+            ordinary = ordinary.repartition(self.n_tasks, *self._partition)
+            sliced = None if sliced is None else sliced.repartition(self.n_tasks)
+        return replace(self, ordinary=ordinary, sliced=sliced)
+
+    def ordered_by(self, order: Names) -> Panel:
+        """The same histories in another order, which costs a sort but no shuffle."""
+        return replace(self, order=as_names(order))
+
+    def split_by(self, column: str) -> Panel:
+        """Each history divided by a column that is never null, which costs a sort but no shuffle."""
+        return replace(self, key=(*self.key, column))
 
     def with_columns(self, columns: Mapping[str, Column]) -> Panel:
         """Add or replace columns other than the key and the order, row by row."""
@@ -85,6 +97,8 @@ class Panel:
         """Add or replace the columns that `define` builds from its questions about each row's history."""
         history = History()
         columns = {name: column.alias(name) for name, column in define(history).items()}
+        if history.needs_order and not self.order:
+            raise ValueError("Positions, neighbours and running figures need an order.")
 
         def finish(rows: DataFrame, answered: DataFrame) -> DataFrame:
             return answered.select(*({name: quoted(name) for name in rows.columns} | columns).values())
@@ -93,20 +107,18 @@ class Panel:
         if ordinary is not None:
             ordinary = finish(ordinary, self._answer_in_windows(ordinary, history))
         if sliced is not None:
-            # The slices are read several times, so they are picked out of the input only once.
-            picked = materialise(sliced) if self.key else sliced
-            sliced = finish(sliced, answer_across_slices(picked, self.key, self.order, history))
+            sliced = finish(sliced, answer_across_slices(sliced, self.key, self.order, history))
         return replace(self, ordinary=ordinary, sliced=sliced)
 
     def to_df(self) -> DataFrame:
         """All rows, in no particular order."""
-        parts = [rows for rows in (self.ordinary, self.sliced) if rows is not None]
-        return reduce(lambda upper, lower: upper.union(lower), parts).drop(SLICE, _TIE_BREAKER)
+        parts = [rows.drop(_LONER) for rows in (self.ordinary, self.sliced) if rows is not None]
+        return reduce(lambda upper, lower: upper.union(lower), parts)
 
     @property
     def _partition(self) -> tuple[str, ...]:
-        """Among ordinary rows the slice only spreads those without a key, should there be very many."""
-        return self.key if self.hot_keys is None else (*self.key, SLICE)
+        """Should there be very many rows without a key, each has a number of its own to spread them."""
+        return (*self.key, _LONER) if self.hot_keys and self.hot_keys.include_null else self.key
 
     def _answer_in_windows(self, rows: DataFrame, history: History) -> DataFrame:
         keyed = has_key(self.key)
@@ -135,12 +147,14 @@ class Panel:
         return rows
 
 
-def group_transform(df: DataFrame, key: Names, order: Names, rules: Mapping[str, Rule]) -> DataFrame:
+def group_transform(df: DataFrame, key: Names, order: Names | None, rules: Mapping[str, Rule]) -> DataFrame:
     """Rewrite columns from each entity's history, with the rules in `impute` or your own::
 
         group_transform(df, "customer", "month", {
             "salary": impute.carry_fill,
             "debt": lambda debt, history: debt - history.median(debt),
         })
+
+    `order` may be None if no rule depends on it.
     """
     return Panel.of(df, key, order).transform(rules).to_df()

@@ -1,4 +1,4 @@
-"""Finding keys that hold too many rows for one task, and cutting their rows into ordered slices.
+"""Finding keys that hold too many rows for one task.
 
 Adaptive execution can split a skewed join, but not a skewed window or an exact median. The operators that
 need those ask here which keys are hot. A sample decides how work is divided; it never changes a result.
@@ -11,106 +11,69 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import IntegralType, StringType
 
 SLICE_ROWS_SETTING = "spark.panelmend.sliceRows"
 
-# A key is hot when it fills more slices than a core gets if the rows are shared out evenly.
+# A key is hot when it fills more slices than a core gets if the rows are shared out evenly. However large the table
+# is, that takes no more than a million rows.
 SLICES_PER_CORE = 4
-MIN_KEY_SLICE_ROWS = 5_000
-MIN_TABLE_SLICE_ROWS = 50
+MIN_SLICE_ROWS = 5_000
 MAX_SLICE_ROWS = 250_000
+SAMPLES_PER_SLICE = 25
 
-# Slices grow rather than exceed this number. It bounds the sample, the hot keys and every per-slice table.
+# These bound the lists and per-slice tables that are broadcast. Slices grow rather than exceed their number, and with
+# so many hot keys the smaller ones already fill a cluster evenly, so they stay in ordinary windows.
 MAX_SLICES = 200_000
-SAMPLES_PER_SLICE = 100
-
-_FULL_PRECISION = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+MAX_HOT_KEYS = 50_000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot keys of a table and where to cut them. Both depend only on the row, so a retried task agrees."""
+    """The hot keys of a table."""
 
     is_hot: Column
-    """True on every row of a hot key."""
-
-    only_null: bool
-    """Whether the rows without a key are the only hot group."""
-
-    place: Column
-    """A value that sorts rows by key, then order."""
-
-    cuts: Sequence[str]
-    """The places at which slices begin, ascending, as JSON."""
-
-    place_type: DataType
+    """True on every row of a hot key, and never null."""
 
-    @property
-    def has_long_ties(self) -> bool:
-        """Whether more than a slice of rows are equal in key and order, so that no cut can part them."""
-        return len(set(self.cuts)) < len(self.cuts)
+    include_null: bool
+    """Whether rows without a key are among them."""
 
-    def with_slice(self, df: DataFrame, name: str) -> DataFrame:
-        """Add a number that rises with the order within a hot key, and is the same on all rows of any other key.
-
-        It is the number of cuts up to the row, found by a binary search with one projection per halving.
-        """
-        df = df.withColumns({"__place": self.place.cast(self.place_type), name: F.lit(0)})
-        for bit in reversed(range(len(self.cuts).bit_length())):
-            midpoints = self.cuts[2**bit - 1 :: 2 ** (bit + 1)]
-            midpoints = F.from_json(F.lit(f"[{','.join(midpoints)}]"), ArrayType(self.place_type), _FULL_PRECISION)
-            upper_half = F.when(F.get(midpoints, name) <= F.col("__place"), 1).otherwise(0)
-            df = df.withColumn(name, 2 * F.col(name) + upper_half)
-        return df.drop("__place")
+    only_null: bool
 
 
-def find_hot_keys(
-    df: DataFrame, key: Sequence[str], order: Sequence[str] = (), n_rows: int | None = None
-) -> HotKeys | None:
-    """Look for hot keys, reading only the key and order columns. Without a key the table is one group."""
+def find_hot_keys(df: DataFrame, key: Sequence[str], n_rows: int | None = None) -> HotKeys | None:
+    """Look for hot keys by counting a sample of the key columns."""
     n_rows = df.count() if n_rows is None else n_rows
-    slice_rows = _slice_rows(df, n_rows, MIN_KEY_SLICE_ROWS if key else MIN_TABLE_SLICE_ROWS)
+    slice_rows = _slice_rows(df, n_rows)
     if n_rows <= slice_rows * SLICES_PER_CORE:
         return None
 
-    key_hash = F.xxhash64(*key) if key else F.lit(0)
-    place = F.struct(key_hash.alias("key_hash"), *nulls_last_fields(order))
-    stride = min(slice_rows, SAMPLES_PER_SLICE)
-    sample = df.select(*key, *order).sample(stride / slice_rows, seed=1)
-    sample = sample.select(place.alias("place"), has_key(key).alias("has_key"))
-    same_key = Window.partitionBy("place.key_hash")
-    found = (
-        sample.withColumn("rank", F.row_number().over(same_key.orderBy("place")))
-        .withColumn("size", F.count("*").over(same_key))
-        .where((F.col("size") > stride * SLICES_PER_CORE) & (F.col("rank") % stride == 0))
-        .select("place.key_hash", "rank", F.to_json("place", _FULL_PRECISION).alias("text"), "has_key")
-        .collect()
-    )
+    # A filter on plain values reaches the scan. Other keys are recognised by their hash.
+    is_plain = len(key) == 1 and isinstance(df.select(*key).schema[0].dataType, StringType | IntegralType)
+    label = F.col(key[0]) if is_plain else F.xxhash64(*key)
+    share = min(1.0, SAMPLES_PER_SLICE / slice_rows)
+    sizes = df.select(*key).sample(share, seed=1).groupBy(label.alias("label"), has_key(key).alias("has_key")).count()
+    large = sizes.where(F.col("count") > share * slice_rows * SLICES_PER_CORE)
+    found = large.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     if not found:
         return None
-    is_hot = key_hash.isin(sorted({cut.key_hash for cut in found}))
-    only_null = not any(cut.has_key for cut in found)
-    place_type = sample.schema["place"].dataType.toNullable()
-    return HotKeys(is_hot, only_null, place, [cut.text for cut in sorted(found)], place_type)
+    labels = {row.label for row in found}
+    is_listed = label.isin(sorted(labels - {None}))
+    is_hot = label.isNull() | is_listed if None in labels else label.isNotNull() & is_listed
+    return HotKeys(is_hot, not all(row.has_key for row in found), not any(row.has_key for row in found))
 
 
-def has_key(key: Sequence[str]) -> Column:
-    """Whether none of the key's columns is null."""
-    return reduce(and_, [F.col(name).isNotNull() for name in key]) if key else F.lit(True)
+def count_slices(rows: DataFrame) -> int:
+    """Into how many slices to cut the rows of hot keys, or those of a table that is one history."""
+    n_rows = rows.count()
+    return min(n_rows // _slice_rows(rows, n_rows) + 1, MAX_SLICES)
 
 
-def nulls_last_fields(order: Sequence[str]) -> list[Column]:
-    """Fields of a struct that compares like the columns in ascending order with nulls last."""
-    fields = []
-    for index, name in enumerate(order):
-        fields += [F.col(name).isNull().alias(f"n{index}"), F.col(name).alias(f"v{index}")]
-    return fields
+def has_key(key: Sequence[str]) -> Column:
+    """Whether none of the key's columns is null."""
+    return reduce(and_, [F.col(name).isNotNull() for name in key])
 
 
 @dataclass(frozen=True)
@@ -131,7 +94,7 @@ def measure_splits(df: DataFrame) -> Splits:
     cores = df.sparkSession.sparkContext.defaultParallelism
     sizes = df.groupBy(F.spark_partition_id()).count()
     n_rows, largest = sizes.agg(F.sum("count").alias("all"), F.max("count").alias("most")).fillna(0).first()
-    fair_share = max(n_rows // cores, MIN_KEY_SLICE_ROWS)
+    fair_share = max(n_rows // cores, MIN_SLICE_ROWS)
     return Splits(n_rows, largest > 2 * fair_share, max(cores, n_rows // (MAX_SLICE_ROWS * SLICES_PER_CORE)))
 
 
@@ -141,8 +104,7 @@ def spread(df: DataFrame, row_id: str) -> DataFrame:
     return df.repartition(splits.n_tasks, row_id) if splits.are_lopsided else df
 
 
-def _slice_rows(df: DataFrame, n_rows: int, smallest: int) -> int:
+def _slice_rows(df: DataFrame, n_rows: int) -> int:
     spark = df.sparkSession
     even_share = n_rows // (spark.sparkContext.defaultParallelism * SLICES_PER_CORE)
-    wanted = spark.conf.get(SLICE_ROWS_SETTING, None) or min(max(even_share, smallest), MAX_SLICE_ROWS)
-    return max(int(wanted), n_rows // MAX_SLICES + 1)
+    return int(spark.conf.get(SLICE_ROWS_SETTING, None) or min(max(even_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS))

@@ -1,81 +1,94 @@
-"""Answers for histories that are cut into ordered slices, each of which goes to its own task.
+"""Answers for histories that are too long for one task.
 
-Figures that follow the order are found by a window inside the slice, and completed with what the other slices
-hold: their sizes, totals, and first and last known values. Figures over the whole history come from ordinary
-aggregations. Both kinds of table have at most one row per slice, so `skew.MAX_SLICES` bounds what is broadcast.
+Spark's range partitioning cuts them into ordered slices, which are stored so that a retried task sees the same ones.
+Figures that follow the order are found inside each slice, and completed with what the other slices hold: their sizes,
+totals, and first and last known values. Figures over the whole history come from ordinary aggregations. Both kinds of
+table have at most one row per slice and hot key, so `skew.MAX_SLICES` and `skew.MAX_HOT_KEYS` bound what is broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelmend.operators.history import POSITION, History, Neighbour
-from panelmend.operators.skew import nulls_last_fields
+from panelmend.operators.skew import count_slices
 from panelmend.operators.statistics import group_mode, medians_by_narrowing
 from panelmend.sources.storage import checkpoint, materialise
 
-SLICE = "__slice"
+SLICE, PLACE = "__slice", "__place"
+
+# The distinct values of one column in this many slices are no more than a narrowing pass may have to sort anyway.
+_SLICES_PER_SORT = 16
 
 
 def answer_across_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str], history: History) -> DataFrame:
-    """Add the answers to all of a history's questions to rows that have a `SLICE` number."""
+    """Add the answers to all of a history's questions. The rows are computed only once."""
+    rows = materialise(with_places(rows))
+    n_slices = count_slices(rows)
+    if history.needs_order:
+        # The place in the first copy parts rows that are equal in key and order.
+        ordering = [F.asc_nulls_last(name) for name in (*key, *order, PLACE)]
+        in_ranges = rows.repartitionByRange(n_slices, *ordering).sortWithinPartitions(*ordering)
+        rows = materialise(with_places(in_ranges))
     if history.asks_position:
-        rows = _with_positions(rows, key, order)
+        rows = with_positions(rows, key, POSITION)
     if history.neighbours or history.running:
-        rows = _with_figures_in_order(rows, key, order, history)
+        rows = _with_figures_in_order(rows, key, history)
     if history.aggregates or history.modes or history.medians:
-        rows = _attach(rows, _whole_figures(rows, key, history), key)
+        if history.neighbours or history.running:
+            rows = materialise(rows)
+        rows = _attach(rows, checkpoint(_whole_figures(rows, key, history, n_slices > _SLICES_PER_SORT)), key)
     return rows
 
 
-def _with_positions(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    sizes = rows.groupBy(*key, SLICE).count()
-    offsets = sizes.select(*key, SLICE, F.sum("count").over(_earlier_slices(key)).alias(_outside(POSITION)))
-    position = F.row_number().over(_inside_slice(key, order)) + F.coalesce(_outside(POSITION), F.lit(0))
-    return _attach(rows, offsets, (*key, SLICE)).withColumn(POSITION, position)
+def with_places(rows: DataFrame) -> DataFrame:
+    """Note each row's partition as its `SLICE`, and its `PLACE` there. Store the result before relying on them."""
+    return rows.withColumns({SLICE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()})
+
+
+def with_positions(placed: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """Number the stored, sorted rows of each key from 1. Only the size of each slice is shuffled."""
+    sizes = placed.groupBy(*key, SLICE).agg(F.count("*").alias("__rows"), F.max(PLACE).alias("__last"))
+    shift = F.sum("__rows").over(_all_slices(key)) - F.col("__last")
+    shifted = _attach(placed, sizes.select(*key, SLICE, shift.alias("__shift")), (*key, SLICE))
+    return shifted.withColumn(name, F.col(PLACE) + F.col("__shift")).drop("__shift")
 
 
-def _with_figures_in_order(rows: DataFrame, key: Sequence[str], order: Sequence[str], history: History) -> DataFrame:
-    inside = _inside_slice(key, order)
+def _with_figures_in_order(rows: DataFrame, key: Sequence[str], history: History) -> DataFrame:
+    inside = Window.partitionBy(*key, SLICE).orderBy(PLACE)
     per_slice, from_other_slices, answers = {}, {}, {}
     for name, neighbour in history.neighbours.items():
         nearest_end = F.max_by if neighbour.direction == "lag" else F.min_by
-        per_slice[name] = nearest_end(neighbour.value, F.when(neighbour.value.isNotNull(), F.col("__place")))
+        per_slice[name] = nearest_end(neighbour.value, F.when(neighbour.value.isNotNull(), F.col(PLACE)))
         from_other_slices[name] = Neighbour(neighbour.direction, F.col(name)).function().over(_all_slices(key))
         answers[name] = F.coalesce(neighbour.function().over(inside), _outside(name))
     for name, (value, aggregate, merge) in history.running.items():
         per_slice[name] = aggregate(value)
-        from_other_slices[name] = aggregate(F.col(name)).over(_earlier_slices(key))
+        from_other_slices[name] = aggregate(name).over(_all_slices(key).rowsBetween(Window.unboundedPreceding, -1))
         own = aggregate(value).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        answers[name] = _merge_known(F.col(_outside(name)), own, merge)
+        answers[name] = F.coalesce(merge(F.col(_outside(name)), own), own, _outside(name))
 
-    place = F.col(POSITION) if history.asks_position else F.struct(*nulls_last_fields(order))
-    outside = (
-        rows.withColumn("__place", place)
-        .groupBy(*key, SLICE)
-        .agg(*_named(per_slice))
-        .select(*key, SLICE, *[figure.alias(_outside(name)) for name, figure in from_other_slices.items()])
-    )
-    return _attach(rows, outside, (*key, SLICE)).withColumns(answers)
+    slices = rows.groupBy(*key, SLICE).agg(*_named(per_slice))
+    outside = slices.select(*key, SLICE, *[figure.alias(_outside(name)) for name, figure in from_other_slices.items()])
+    typed = {name: answers[name].cast(slices.schema[name].dataType) for name in history.running}
+    return _attach(rows, outside, (*key, SLICE)).withColumns(answers | typed)
 
 
-def _whole_figures(rows: DataFrame, key: Sequence[str], history: History) -> DataFrame:
+def _whole_figures(rows: DataFrame, key: Sequence[str], history: History, narrow: bool) -> DataFrame:
     """One row per key. The kinds of figure meet in one plan, so that Spark works on them at the same time."""
     kinds = []
     if history.aggregates:
         kinds.append(rows.groupBy(*key).agg(*_named(history.aggregates)))
     if history.modes:
-        modes = group_mode(rows.withColumns(history.modes), key, list(history.modes))
+        modes = group_mode(rows.select(*key, *_named(history.modes)), key, list(history.modes))
         kinds.append(modes.select(*key, *history.modes))
     if history.medians:
         values = rows.select(*key, *_named(history.medians))
-        if history.asks_position or history.neighbours or history.running:
-            values = materialise(values)
-        kinds.append(medians_by_narrowing(values, key, list(history.medians)))
+        kinds.append(medians_by_narrowing(values, key, list(history.medians), narrow))
     if len(kinds) == 1:
         return kinds[0]
     stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), kinds)
@@ -84,28 +97,15 @@ def _whole_figures(rows: DataFrame, key: Sequence[str], history: History) -> Dat
 
 
 def _attach(rows: DataFrame, figures: DataFrame, on: Sequence[str]) -> DataFrame:
-    figures = checkpoint(figures)
     if not on:
         return rows.withColumns({name: figures.select(name).scalar() for name in figures.columns})
     return rows.join(F.broadcast(figures), list(on), "left")
 
 
-def _merge_known(earlier: Column, later: Column, merge: Callable[[Column, Column], Column]) -> Column:
-    return F.when(earlier.isNull(), later).when(later.isNull(), earlier).otherwise(merge(earlier, later))
-
-
-def _inside_slice(key: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*key, SLICE).orderBy(*map(F.asc_nulls_last, order))
-
-
 def _all_slices(key: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*key).orderBy(SLICE)
 
 
-def _earlier_slices(key: Sequence[str]) -> WindowSpec:
-    return _all_slices(key).rowsBetween(Window.unboundedPreceding, -1)
-
-
 def _outside(name: str) -> str:
     return f"{name}_outside"
 

@@ -66,17 +66,18 @@ def group_median(df: DataFrame, key: Names, columns: Names, *also: Column) -> Da
     )
 
 
-def medians_by_narrowing(df: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def medians_by_narrowing(df: DataFrame, key: Sequence[str], columns: Sequence[str], narrow: bool = True) -> DataFrame:
     """Exact medians for a few keys with very many values each. No value is shuffled or sorted, only counts.
 
     Each of three passes counts the values in ordered buckets and keeps the range of the buckets that hold the middle
-    ranks, for the next pass to divide more finely. That range, one row per key and column, is broadcast.
+    ranks, for the next pass to divide more finely. That range, one row per key and column, is broadcast. Without
+    `narrow` there is only the last pass, in which every distinct value is a bucket.
     """
     value = F.col("value")
     numbers = F.array(*[F.col(column).cast("double") for column in columns])
     values = df.select(F.struct(*key).alias("key"), F.posexplode(numbers).alias("index", "value"))
     inside = values.where(value.isNotNull()).withColumns({"n_below": F.lit(0), "n_above": F.lit(0)})
-    for resolution in _BUCKETS_PER_DOUBLING:
+    for resolution in _BUCKETS_PER_DOUBLING if narrow else ():
         magnitude = F.rint((F.log2(F.abs(value)) - _SMALLEST_EXPONENT) * resolution)
         middle = _middle_range(inside, F.coalesce(F.signum(value) * magnitude, F.lit(0.0)))
         inside = values.join(F.broadcast(middle), ["key", "index"]).where(value.between(F.col("low"), F.col("high")))

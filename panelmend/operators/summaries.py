@@ -70,13 +70,13 @@ def histogram(df: DataFrame, value: Column, low: float, high: float, width: floa
 def range_profile(df: DataFrame, key: str, values: Mapping[str, Column], ranges: Mapping[str, Bounds]) -> DataFrame:
     """Per `column_name` and `value` inside its range: `n_rows`, `n_entities` and the column's `range_max`."""
     low, high = bounds_of(ranges)
-    counts = (
-        melt(df, key, values)
-        .where(F.col("value").between(low, high))
-        .groupBy("column_name", "value")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct(key).alias("n_entities"))
+    inside = melt(df, key, values).where(F.col("value").between(low, high))
+    counts = inside.groupBy("column_name", "value").agg(
+        F.count("*").alias("n_rows"), F.count_distinct(key).alias("n_entities")
     )
-    return counts.withColumn("range_max", F.max("value").over(Window.partitionBy("column_name")))
+    # One row per column, which makes it safe to broadcast.
+    peaks = inside.groupBy("column_name").agg(F.max("value").alias("range_max"))
+    return counts.join(F.broadcast(peaks), "column_name")
 
 
 def bounds_of(ranges: Mapping[str, Bounds]) -> tuple[Column, Column]:

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from panelmend.functions.rules import encode_values
 from panelmend.operators.names import Names, as_names
 from panelmend.operators.panel import Panel
+from panelmend.operators.slices import PLACE, SLICE, with_places, with_positions
+from panelmend.sources.storage import checkpoint
 
-# Up to this rank, Spark by default lets each task discard its losers before the shuffle.
-MAX_TOP_PLACES = 1_000
+# Up to the rank in this setting, Spark lets each task discard its losers before the shuffle.
+_GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 # Spark pads part numbers to five digits, so more parts than this would not sort by name.
 MAX_ORDERED_PARTS = 100_000
@@ -55,6 +57,11 @@ def number_rows(df: DataFrame, order: Names, name: str) -> DataFrame:
     return Panel.of(df, (), order).derive(lambda table: {name: table.position()}).to_df()
 
 
+def sort_and_number(df: DataFrame, key: Names, order: Names, name: str) -> DataFrame:
+    """As `sort_panel`, with the rows numbered from 1. They are sorted once, however often the result is used."""
+    return with_positions(checkpoint(with_places(sort_panel(df, key, order))), (), name).drop(SLICE, PLACE)
+
+
 def number_stacked_rows(df: DataFrame, source: str, row_no: str, name: str) -> DataFrame:
     """As `number_rows`, for a stack of a few sources that each number their own rows uniquely.
 
@@ -75,11 +82,15 @@ def latest_per_key(df: DataFrame, key: Names, order: Names, nulls_last: bool = T
 
 
 def top_per_group(df: DataFrame, group: Names, order: Sequence[Column], places: int, name: str = "place") -> DataFrame:
-    """Keep each group's first rows in the given order, numbered from 1. Only each task's own top is shuffled."""
-    if places > MAX_TOP_PLACES:
-        raise ValueError(f"For more than {MAX_TOP_PLACES} places, filter on History.position instead.")
-    place = F.row_number().over(Window.partitionBy(*as_names(group)).orderBy(*order))
-    return df.withColumn(name, place).where(F.col(name) <= places)
+    """Keep each group's first rows in the given order, numbered from 1. Only each task's own top meets the rest."""
+
+    def leaders(rows: DataFrame, *within: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*as_names(group), *within).orderBy(*order))
+        return rows.withColumn(name, place).where(F.col(name) <= places)
+
+    if places > int(df.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
+        df = leaders(df.withColumn("__task", F.spark_partition_id()), "__task").drop("__task")
+    return leaders(df)
 
 
 def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:

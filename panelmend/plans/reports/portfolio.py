@@ -9,7 +9,7 @@ from panelmend.functions.calendar import MONTHS, month_number
 from panelmend.operators.tables import number_rows, top_per_group
 from panelmend.plans.cleaning.repair import NO_LOAN
 from panelmend.plans.schema import CUSTOMER, DEBT, DELAY, INCOME, LOAN_TYPE, SCORE, UTILISATION
-from panelmend.sources.storage import checkpoint
+from panelmend.sources.storage import materialise
 
 
 def monthly_trend(banking: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def debt_to_income_deciles(banking: DataFrame) -> DataFrame:
         )
         .where(F.col("debt").isNotNull() & (F.col("income") > 0))
     )
-    customers = checkpoint(peaks.select(CUSTOMER, F.try_divide("debt", "income").alias("ratio"), "was_poor"))
+    customers = materialise(peaks.select(CUSTOMER, F.try_divide("debt", "income").alias("ratio"), "was_poor"))
     decile = F.expr(f"10 * (place - 1) DIV {max(customers.count(), 1)} + 1").cast("int")
     return (
         number_rows(customers, ("ratio", CUSTOMER), "place")

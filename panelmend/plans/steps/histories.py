@@ -15,7 +15,6 @@ from panelmend.plans.cleaning.cells import raw_number, read_cell
 from panelmend.plans.cleaning.repair import UNSPECIFIED_MIX
 from panelmend.plans.inputs import customer_histories, read_banking, read_records, read_table
 from panelmend.plans.schema import BEHAVIOUR, CUSTOMER, INSTALMENT, INVESTMENT, ROW_ID, VALID_RANGES
-from panelmend.sources.storage import checkpoint
 
 # Inclusive bounds of a plausible event value.
 EVENT_RANGE = (0, 100)
@@ -118,7 +117,7 @@ def customer_group_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's utilisation beside the customer's mean, and the customer's peak up to that month."""
 
     def peak(value: Column, history: History) -> Column:
-        return history.so_far(value, F.max, F.greatest)
+        return history.so_far(value, F.max)
 
     def mean(value: Column, history: History) -> Column:
         return history.whole(F.avg(value))
@@ -133,7 +132,7 @@ def table_backward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = Panel.of(records, "customer_id", ROW_ID)
     forward = panel.with_columns({"own": raw_number("monthly_inhand_salary")}).apply("own", salary=impute.forward_fill)
     donor = F.when(F.col("salary").isNotNull(), F.struct("salary", "customer_id"))
-    filled = impute.table_backward_fill(checkpoint(forward.to_df()).withColumn("donor", donor), ROW_ID, "donor")
+    filled = impute.table_backward_fill(forward.to_df().withColumn("donor", donor), ROW_ID, "donor")
     origin = (
         F.when(F.col("own").isNotNull(), "own")
         .when(F.col("salary").isNotNull(), "forward")

@@ -6,7 +6,6 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from itertools import accumulate
-from operator import add
 
 import numpy as np
 import pytest
@@ -133,7 +132,7 @@ def test_own_functions_can_mix_whole_and_running_figures(any_spark, key):
     def describe(value, history):
         return F.struct(
             value - history.whole(F.avg(value)),
-            history.so_far(value, F.sum, add),
+            history.so_far(value, F.sum),
             history.position(),
             history.previous(value),
             history.median(value) + history.mode(value),
@@ -148,6 +147,39 @@ def test_own_functions_can_mix_whole_and_running_figures(any_spark, key):
     assert_same_rows(result.select("time", "value.*"), expected)
 
 
+def test_running_counts_and_means_do_not_depend_on_slicing(any_spark):
+    values = [None if time % 5 == 0 or 20 < time < 30 else float(time % 7) for time in range(60)]
+    panel = Panel.of(shuffled(any_spark, [("hot", *row) for row in enumerate(values)]), "key", "time")
+    figures = {"count": F.count, "mean": F.avg, "least": F.min}
+    result = panel.derive(lambda history: {name: history.so_far(F.col("value"), f) for name, f in figures.items()})
+    seen = [known(values[: time + 1]) for time in range(60)]
+    expected = [(n, len(own), np.mean(own) if own else None, min(own, default=None)) for n, own in enumerate(seen)]
+    assert_same_rows(result.to_df().select("time", *figures), expected)
+    with pytest.raises(ValueError, match="running figure"):
+        panel.transform({"value": lambda value, history: history.so_far(value, F.stddev)})
+
+
+def test_rules_about_the_whole_history_need_no_order(any_spark):
+    rows = [("hot", 0, 2.0)] * 30 + [("hot", 0, None), ("a", 0, None)] + [(None, 0, 1.0), (None, 0, None)] * 15
+    df = shuffled(any_spark, rows)
+    assert_same_rows(group_transform(df, "key", None, {"value": impute.median_fill}), [rows[0], *rows[:30], *rows[31:]])
+    with pytest.raises(ValueError, match="need an order"):
+        group_transform(df, "key", None, {"value": impute.forward_fill})
+
+
+def test_only_values_above_the_limit_are_spikes(any_spark):
+    usual = [("a", 2, 0.5)] * 8 + [("a", 3, 0.25)] * 7 + [("a", 30, 10.0), ("a", None, None), (None, 99, 99.0)]
+    df = shuffled(any_spark, [*usual, ("a", 31, 10.5)])
+    repaired = impute.repair_spikes(df, "key", ["time", "value"], impute.times_usual_level)
+    assert_same_rows(repaired, [("a", 2, 0.5, 2), *[(*row, 0) for row in usual]])
+
+
+def test_any_number_of_top_places_can_be_asked_for(spark):
+    rows = spark.range(30_000, numPartitions=3).withColumn("key", F.col("id") % 2)
+    top = tables.top_per_group(rows, "key", [F.desc("id")], 5_000)
+    assert_same_rows(top, [(number, number % 2, 15_000 - number // 2) for number in range(20_000, 30_000)])
+
+
 def test_a_key_of_several_columns_needs_all_of_them(any_spark):
     rows = [("x", part, time, float(time) if time == 0 else None) for part in (1, None) for time in range(20)]
     panel = Panel.of(

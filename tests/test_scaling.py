@@ -11,7 +11,7 @@ from panelmend.catalog import all_queries
 from panelmend.operators import impute, tables
 from panelmend.operators.joins import BROADCAST_BYTES_SETTING, join_profile
 from panelmend.operators.panel import Panel
-from panelmend.operators.skew import find_hot_keys, spread
+from panelmend.operators.skew import SLICE_ROWS_SETTING, find_hot_keys, spread
 from panelmend.plans.cleaning import queries as cleaning
 from panelmend.plans.cleaning.repair import clean_records
 from panelmend.plans.inputs import read_records, read_table, read_updates
@@ -30,9 +30,10 @@ ROWS = 240_000
 
 @pytest.fixture(scope="module")
 def wide_spark(spark):
-    """A session with many small shuffle partitions, in which a hot key stands out."""
+    """A session with many small shuffle and scan partitions, in which a hot key stands out."""
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set("spark.sql.files.minPartitionNum", "64")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.panelmend.sliceRows", "5000")
@@ -61,7 +62,7 @@ def test_no_task_gets_a_whole_hot_history(wide_spark, skew):
 
 
 def test_no_task_gets_the_whole_table_for_a_global_order(wide_spark):
-    assert largest_task_share(tables.number_rows(skewed_rows(wide_spark), ["key", "time"], "n"), "n") < 0.15
+    assert largest_task_share(tables.number_rows(skewed_rows(wide_spark), ["key", "time"], "n"), "n") < 0.1
 
 
 def test_no_task_gets_a_whole_hot_key_in_a_join_with_a_large_table(wide_spark):
@@ -100,12 +101,32 @@ def test_even_input_is_left_alone(spark):
     assert spread(even, "id") is even
 
 
-@pytest.mark.parametrize(("session", "n_branches"), [("spark", 1), ("skewed_spark", 2)])
-def test_the_whole_cleaning_shuffles_and_sorts_each_row_once(request, odd_folder, session, n_branches):
-    """With hot keys, ordinary and sliced rows each take a branch of their own."""
-    plan = plan_of(clean_records(read_records(request.getfixturevalue(session), odd_folder)))
-    assert re.findall(r"- Exchange (\w+)", plan) == ["hashpartitioning"] * n_branches
-    assert plan.count("- Sort ") == n_branches
+def test_the_whole_cleaning_shuffles_and_sorts_each_ordinary_row_once(any_spark, odd_folder):
+    plan = plan_of(clean_records(read_records(any_spark, odd_folder)))
+    assert re.findall(r"- Exchange (\w+)", plan) == ["hashpartitioning"]
+    assert plan.count("- Sort ") == 1
+
+
+@pytest.mark.parametrize(("slice_rows", "most_jobs"), [(1_000, 6), (20, 32)], ids=["no hot key", "one hot key"])
+def test_the_whole_cleaning_takes_few_jobs_with_all_its_stored_steps(spark, odd_folder, slice_rows, most_jobs):
+    context, group = spark.sparkContext, f"cleaning in slices of {slice_rows}"
+    context.setJobGroup(group, group)
+    with settings(spark, {SLICE_ROWS_SETTING: slice_rows}):
+        clean_records(read_records(spark, odd_folder)).write.format("noop").mode("overwrite").save()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup(group)) <= most_jobs
+
+
+def test_hot_keys_are_filtered_in_the_scan(skewed_spark, odd_folder):
+    records = read_records(skewed_spark, odd_folder)
+    with settings(skewed_spark, {"spark.sql.maxMetadataStringLength": 1_000}):
+        plan = plan_of(records.where(find_hot_keys(records, ["customer_id"]).is_hot))
+    assert re.search(r"PushedFilters: .*In\(customer_id, .*pool", plan)
+
+
+def test_a_key_of_two_million_rows_is_hot_in_a_table_of_any_size(spark):
+    rows = spark.range(2_000_000).select(F.lit(7).alias("key"))
+    assert find_hot_keys(rows, ["key"], n_rows=2 * 10**12) is not None
 
 
 def test_lopsided_input_is_shared_out_without_a_second_shuffle(spark):
