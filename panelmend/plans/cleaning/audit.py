@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmend.functions.numbers import coerce_numeric
-from panelmend.functions.rules import encode_values, range_to_null
+from panelmend.functions.rules import encode_values, range_to_null, zero_when
 from panelmend.operators.history import History
 from panelmend.operators.tables import complete_groups, melt
 from panelmend.plans import schema
@@ -14,9 +14,10 @@ from panelmend.plans.cleaning.repair import (
     CALENDAR_RULES,
     PROFILE_COLUMNS,
     UNSPECIFIED_MIX,
-    Profile,
+    apply_row_rules,
     apply_rules,
-    clean_records,
+    literal_rules,
+    with_literal_values,
 )
 from panelmend.plans.schema import CUSTOMER, PANEL_NAMES, ROW_ID, VALID_RANGES
 
@@ -93,14 +94,14 @@ def change_summary(log: DataFrame) -> DataFrame:
 
 def profile_differences(records: DataFrame) -> DataFrame:
     """Per column that the profile affects, the rows and customers on which the two profiles disagree."""
-    calendar = clean_records(records, Profile.CALENDAR, (CUSTOMER, *PROFILE_COLUMNS)).alias("calendar")
-    literal = clean_records(records, Profile.LITERAL, PROFILE_COLUMNS).alias("literal")
-    differs = {name: ~F.col(f"calendar.{name}").eqNullSafe(F.col(f"literal.{name}")) for name in PROFILE_COLUMNS}
-    per_customer = (
-        calendar.join(literal, list(ROW_ID))
-        .groupBy(CUSTOMER)
-        .agg(F.count("*").alias("n_rows"), *[F.count_if(different).alias(name) for name, different in differs.items()])
-    )
+    columns = (CUSTOMER, schema.LOANS, *PROFILE_COLUMNS)
+    rules = {name: rule for name, rule in CALENDAR_RULES.items() if name in columns}
+    rules |= {f"literal_{name}": rule for name, rule in literal_rules(columns).items()}
+    both = apply_row_rules(with_literal_values(records, columns).transform(rules).to_df(), columns)
+    literal = {name: F.col(f"literal_{name}") for name in PROFILE_COLUMNS}
+    literal[schema.INSTALMENT] = zero_when(literal[schema.INSTALMENT], F.col(schema.LOANS) == 0)
+    n_different = [F.count_if(~F.col(name).eqNullSafe(value)).alias(name) for name, value in literal.items()]
+    per_customer = both.groupBy(CUSTOMER).agg(F.count("*").alias("n_rows"), *n_different)
     report = (
         melt(per_customer, (CUSTOMER, "n_rows"), {name: F.col(name) for name in PROFILE_COLUMNS})
         .groupBy("column_name")

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelmend.functions.numbers import round_to_long
+from panelmend.operators.impute import repair_spikes, times_usual_level
 from panelmend.operators.tables import number_stacked_rows, rename_columns
 from panelmend.plans.cleaning import audit
 from panelmend.plans.cleaning.cells import read_cell, valid_cell
 from panelmend.plans.cleaning.repair import Profile, clean_records
-from panelmend.plans.inputs import read_records
+from panelmend.plans.cleaning.snapshots import snapshots
+from panelmend.plans.inputs import read_banking, read_records
 from panelmend.plans.refresh.silver import build_bronze
 from panelmend.plans.schema import (
     ACCOUNTS,
@@ -147,6 +151,18 @@ def repair_late_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_records(read_records(spark, data_dir), columns=[LATE_PAYMENTS])
 
 
+def repair_residual_spikes(spark: SparkSession, data_dir: str, factor: float = 10) -> DataFrame:
+    """Banking rows in which inquiries, instalments and investments above `factor` times the usual are replaced."""
+    columns = (INQUIRIES, INSTALMENT, INVESTMENT)
+    banking = read_banking(spark, data_dir).select(CUSTOMER, "id", "mes", *columns)
+    return repair_spikes(banking, CUSTOMER, columns, partial(times_usual_level, factor=factor))
+
+
+def month_end_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's banking record as it could be cleaned at each month's end, beside the next month's score."""
+    return snapshots(read_records(spark, data_dir))
+
+
 def scrub_text_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each name, number, occupation, credit mix and behaviour once stray characters are gone."""
     cells = [read_cell(column).alias(PANEL_NAMES[column]) for column in DIRTY_TEXT_COLUMNS]

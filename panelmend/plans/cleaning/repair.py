@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from enum import StrEnum
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from panelmend.functions.numbers import round_to_long
 from panelmend.functions.rules import clip_lower, fill_constant, label_blank, label_when, zero_when
 from panelmend.operators import impute
 from panelmend.operators.history import History, Rule
+from panelmend.operators.joins import join_profile
 from panelmend.operators.names import quoted
 from panelmend.operators.panel import Panel
 from panelmend.plans.cleaning.cells import read_cell
@@ -108,24 +110,26 @@ def clean_records(
     if Profile(profile) is Profile.CALENDAR:
         cleaned = apply_rules(records, columns, CALENDAR_RULES)
     else:
-        rules = CALENDAR_RULES | {INSTALMENT: lambda paid, _: fill_constant(paid, 0)}
-        cleaned = apply_rules(records, set(columns) - set(FILE_ORDER_RULES), rules)
-        if in_file_order := [column for column in columns if column in FILE_ORDER_RULES]:
-            cleaned = cleaned.join(_fill_in_file_order(records, in_file_order).hint("merge"), list(ROW_ID))
+        wanted = _with_loans(columns)
+        rules = {name: rule for name, rule in CALENDAR_RULES.items() if name in wanted and name not in PROFILE_COLUMNS}
+        panel = with_literal_values(records, wanted).transform(rules | literal_rules(wanted))
+        cleaned = apply_row_rules(panel.to_df(), wanted)
     unknown = [quoted(column) for column in records.columns if column not in (*ROW_ID, *PANEL_NAMES)]
     return cleaned.select(*ROW_ID, *columns, *unknown)
 
 
 def apply_rules(records: DataFrame, columns: Collection[str], rules: Mapping[str, Rule], **also: Rule) -> DataFrame:
     """Read the panel's `columns` and repair them in calendar order. `also` adds columns in the same passes."""
-    columns = {*columns, LOANS} if LOAN_TYPE in columns or INSTALMENT in columns else set(columns)
+    columns = _with_loans(columns)
     rules = {column: rule for column, rule in rules.items() if column in columns} | also
-    if rules:
-        panel = Panel.of(with_month_no(records), "customer_id", CALENDAR_ORDER)
-        repaired = panel.map_rows(partial(_read_cells, columns)).transform(rules).to_df()
-    else:
-        repaired = _read_cells(columns, records)
+    if not rules:
+        return apply_row_rules(read_cells(columns, records), columns)
+    panel = Panel.of(with_month_no(records), "customer_id", CALENDAR_ORDER)
+    return apply_row_rules(panel.map_rows(partial(read_cells, columns)).transform(rules).to_df(), columns)
+
 
+def apply_row_rules(repaired: DataFrame, columns: Collection[str]) -> DataFrame:
+    """The last steps of the cleaning, which need only the repaired row itself."""
     without_loans = F.col(LOANS) == 0
     row_rules = {
         DELAY: clip_lower(F.col(DELAY), 0),
@@ -136,7 +140,7 @@ def apply_rules(records: DataFrame, columns: Collection[str], rules: Mapping[str
     return repaired.withColumns({column: value for column, value in row_rules.items() if column in columns})
 
 
-def _read_cells(columns: Collection[str], records: DataFrame) -> DataFrame:
+def read_cells(columns: Collection[str], records: DataFrame) -> DataFrame:
     """Replace the raw columns, except the customer id, by the cells of the wanted panel columns."""
     return records.select(
         *[quoted(column) for column in records.columns if column not in PANEL_NAMES or column == "customer_id"],
@@ -144,14 +148,45 @@ def _read_cells(columns: Collection[str], records: DataFrame) -> DataFrame:
     )
 
 
-def _fill_in_file_order(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The literal profile's own columns. They take three shuffles, so they go without the rest of the record."""
-    panel = Panel.of(records.select(*ROW_ID, *PANEL_NAMES), "customer_id", ROW_ID)
-    rules = {column: FILE_ORDER_RULES[column] for column in columns}
-    filled = panel.map_rows(partial(_read_cells, columns)).transform(rules).to_df()
-    if borrowing := [column for column in columns if column in BORROWING_COLUMNS]:
-        filled = impute.table_backward_fill(materialise(filled), ROW_ID, borrowing)
-    if LATE_PAYMENTS in columns:
-        repair = partial(_repair_count, "num_of_delayed_payment")
-        filled = panel.with_rows(filled).transform({LATE_PAYMENTS: repair}).to_df()
-    return filled.select(*ROW_ID, *columns)
+def with_literal_values(records: DataFrame, columns: Collection[str]) -> Panel:
+    """The cells in calendar order, and beside them their fills in file order, for `literal_rules` to finish.
+
+    Both orders share one shuffle. Only the gaps that lead a history are filled across the table and joined in.
+    """
+    records = with_month_no(records)
+    panel = Panel.of(records, "customer_id", ROW_ID)
+    if borrowing := [column for column in BORROWING_COLUMNS if column in columns]:
+        panel = panel.with_rows(join_profile(records, _borrowed_values(panel, borrowing), ROW_ID))
+
+    def fill(history: History) -> dict[str, Column]:
+        filled = {name: rule(F.col(name), history) for name, rule in FILE_ORDER_RULES.items() if name in columns}
+        filled |= {name: F.coalesce(filled[name], f"_borrowed_{name}") for name in borrowing}
+        return {f"_filled_{name}": value for name, value in filled.items()}
+
+    return panel.map_rows(partial(read_cells, columns)).derive(fill).ordered_by(CALENDAR_ORDER)
+
+
+def literal_rules(columns: Collection[str]) -> dict[str, Rule]:
+    """The literal profile's rules for those of `PROFILE_COLUMNS` that are wanted."""
+
+    def finish(name: str, _: Column, history: History) -> Column:
+        if name == INSTALMENT:
+            return fill_constant(F.col(name), 0)
+        filled = F.col(f"_filled_{name}")
+        return _repair_count("num_of_delayed_payment", filled, history) if name == LATE_PAYMENTS else filled
+
+    return {name: partial(finish, name) for name in PROFILE_COLUMNS if name in columns}
+
+
+def _borrowed_values(panel: Panel, columns: Sequence[str]) -> DataFrame:
+    """For each row with a gap that no earlier row of its customer fills, the next values in the whole table."""
+    forward = panel.map_rows(partial(read_cells, columns)).transform(dict.fromkeys(columns, impute.forward_fill))
+    has_gap = reduce(or_, [F.col(name).isNull() for name in columns])
+    cells = forward.to_df().select(*ROW_ID, *columns, has_gap.alias("has_gap"))
+    gaps = impute.table_backward_fill(cells, ROW_ID, columns).where("has_gap")
+    return materialise(gaps.select(*ROW_ID, *[F.col(name).alias(f"_borrowed_{name}") for name in columns]))
+
+
+def _with_loans(columns: Collection[str]) -> set[str]:
+    """The columns, and the loan count if their rules need it."""
+    return {*columns, LOANS} if LOAN_TYPE in columns or INSTALMENT in columns else set(columns)

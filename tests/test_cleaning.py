@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from panelmend.functions.calendar import MONTHS
 from panelmend.plans.cleaning import audit
 from panelmend.plans.cleaning.repair import Profile, clean_records
+from panelmend.plans.cleaning.snapshots import snapshots
 from panelmend.plans.inputs import read_records
 from panelmend.plans.refresh.silver import silver_tables
 from panelmend.plans.schema import (
     AGE,
+    BANKING_COLUMNS,
     CREDIT_HISTORY,
     CUSTOMER,
     INSTALMENT,
@@ -20,9 +22,12 @@ from panelmend.plans.schema import (
     PERSONAL_TABLE,
     RAW_COLUMNS,
     SALARY,
+    SCORE_CLASSES,
 )
+from panelmend.plans.statements import with_shared_tables
+from tests import made_up
 from tests.made_up import frame
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_sql
 
 RECORD_COLUMNS = "src string, row_no long, " + ", ".join(f"{column} string" for column in RAW_COLUMNS)
 
@@ -181,3 +186,21 @@ def test_the_change_log_names_problem_and_rule(spark):
     expected = [(PANEL_NAMES[column], *cell) for column, cells in cases.items() for cell in cells if cell[1]]
     assert_same_rows(log.select("column_name", "old_value", "problem", "rule"), expected)
     assert_same_rows(audit.change_summary(log), [(name, problem, rule, 1, 1) for name, _, problem, rule in expected])
+
+
+def test_a_snapshot_is_the_cleaning_of_the_months_so_far(any_spark, odd_folder, tmp_path):
+    tables, expected = made_up.odd_tables(), []
+
+    def of_months(table, months):
+        return [row for row in tables[table] if row["customer_id"] is not None and row["month_name"] in months]
+
+    for month_no, month in enumerate(MONTHS, start=1):
+        known = {table: of_months(table, MONTHS[:month_no]) for table in ("credit_test", "credit_train")}
+        folder = made_up.write_tables(tmp_path / month, known | {"credit_updates": []})
+        panel = run_sql(with_shared_tables("FROM calendar_panel ORDER BY src, row_no"), folder).to_pylist()
+        following = sorted(of_months("credit_train", MONTHS[month_no : month_no + 1]), key=lambda row: row["row_no"])
+        scores = {row["customer_id"]: row["credit_score"] for row in following if row["credit_score"] in SCORE_CLASSES}
+        for customer, row in {row[CUSTOMER]: row for row in panel if row["mes"] == month}.items():
+            n_known, cells = sum(other[CUSTOMER] == customer for other in panel), map(row.get, BANKING_COLUMNS)
+            expected.append((row["src"], row["row_no"], month_no, *cells, n_known, scores.get(customer)))
+    assert_same_rows(snapshots(read_records(any_spark, odd_folder)), expected)
