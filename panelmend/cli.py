@@ -37,7 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--base", required=True, help="where the raw, bronze and silver layers are kept")
     refresh.add_argument("--publish", required=True, help="path or URI that gets the CSV tables under silver/")
     refresh.add_argument("--profile", type=Profile, choices=list(Profile), default=Profile.CALENDAR)
-    refresh.add_argument("--sorted", action="store_true", help="publish the rows by customer and calendar month")
+    refresh.add_argument("--unsorted", action="store_true", help="do not order the rows by customer and month")
     refresh.add_argument("--run-id", help="for example the date; the same id resumes a run that did not finish")
     refresh.set_defaults(command=_refresh)
 
@@ -62,7 +62,7 @@ def _refresh(options: argparse.Namespace) -> int:
             options.base,
             options.publish,
             options.profile,
-            in_order=options.sorted,
+            in_order=not options.unsorted,
             run_id=options.run_id,
             stop_before=lambda step: stop_requested.is_set(),
         )

@@ -26,7 +26,7 @@ def read_raw_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all downloads as CSV files and read them into one all-text table, aligned by column name."""
     base = work_folder(spark, "read_raw_csv_files")
     lines = downloads.archive_downloads(read_table(spark, data_dir, "landing_lines"), join_path(base, RAW))
-    files = CsvLines.of(lines, downloads.FILE)
+    files = CsvLines.stored(lines, downloads.FILE)
     downloads.quarantine_unreadable(files, base)
     return downloads.read_download_records(files)
 

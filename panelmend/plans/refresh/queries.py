@@ -12,33 +12,33 @@ from pyspark.sql import functions as F
 from panelmend.functions.calendar import known_month
 from panelmend.operators.profiling import content_summary
 from panelmend.operators.summaries import stage_row_counts
-from panelmend.operators.tables import number_rows, rename_columns, sort_panel, union_by_name
+from panelmend.operators.tables import rename_columns, sort_and_number, union_by_name
 from panelmend.plans import schema
 from panelmend.plans.cleaning.repair import Profile
 from panelmend.plans.inputs import read_banking, read_extracts, read_personal, read_records, read_table, with_month_no
 from panelmend.plans.landing import downloads
 from panelmend.plans.landing.downloads import REJECTED_TABLE
 from panelmend.plans.refresh import daily, silver
+from panelmend.plans.refresh.erasure import erase_customers
 from panelmend.plans.refresh.origins import Download, Extracts
 from panelmend.plans.schema import BANKING_TABLE, CALENDAR_ORDER, CUSTOMER, PERSONAL_TABLE, ROW_ID, SILVER_SCHEMAS
 from panelmend.sources import layers
 from panelmend.sources.csv_files import csv_sink, tokens_to_null
 from panelmend.sources.csv_lines import file_headers
-from panelmend.sources.storage import join_path, work_folder
+from panelmend.sources.publishing import publish_tables, read_published
+from panelmend.sources.storage import join_path, materialise, work_folder
+
+_LAYERS = (layers.RAW, layers.BRONZE, layers.SILVER, "published")
+
+# These queries only count what is stored, so they have no use for sorted files.
+_unsorted_refresh = partial(daily.full_refresh, in_order=False)
 
 
 def daily_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every layer from both extracts, publish, and count the rows and customers of each stored table."""
     base, publish_uri = _new_locations(spark, "daily_full_refresh")
     extracts = Extracts(read_extracts(spark, data_dir))
-    daily.full_refresh(spark, extracts, base, publish_uri)
-    raw_customer = F.col("customer_id").alias(CUSTOMER)
-    stored = {
-        layers.RAW: {src: tokens_to_null(df.select(raw_customer)) for src, df in extracts.landed(spark, base).items()},
-        layers.BRONZE: {silver.PANEL_TABLE: silver.read_bronze(spark, base)},
-        layers.SILVER: silver.read_silver(spark, base),
-        "published": layers.read_published(spark, publish_uri, SILVER_SCHEMAS),
-    }
+    _unsorted_refresh(spark, extracts, base, publish_uri)
     return union_by_name(
         table.agg(
             F.lit(layer).alias("layer"),
@@ -46,7 +46,7 @@ def daily_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("n_rows"),
             F.count_distinct(CUSTOMER).alias("n_customers"),
         )
-        for layer, tables in stored.items()
+        for layer, tables in _stored_tables(spark, extracts, base, publish_uri).items()
         for name, table in tables.items()
     )
 
@@ -54,7 +54,7 @@ def daily_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def literal_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole refresh with the file-order cleaning, and count the rows of the bronze and silver tables."""
     base, publish_uri = _new_locations(spark, "literal_full_refresh")
-    daily.full_refresh(spark, Extracts(read_extracts(spark, data_dir)), base, publish_uri, Profile.LITERAL)
+    _unsorted_refresh(spark, Extracts(read_extracts(spark, data_dir)), base, publish_uri, Profile.LITERAL)
     return stage_row_counts({silver.PANEL_TABLE: silver.read_bronze(spark, base), **silver.read_silver(spark, base)})
 
 
@@ -62,7 +62,7 @@ def refresh_from_download(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole refresh on the newest downloaded files; count what was stored and name any unknown columns."""
     base, publish_uri = _new_locations(spark, "refresh_from_download")
     lines = read_table(spark, data_dir, "landing_lines")
-    daily.full_refresh(spark, Download(lines), base, publish_uri)
+    _unsorted_refresh(spark, Download(lines), base, publish_uri)
     stored = {
         REJECTED_TABLE: layers.layer_scan(spark, base, layers.QUARANTINE, REJECTED_TABLE, schema.LINES_SCHEMA),
         silver.PANEL_TABLE: silver.read_bronze(spark, base),
@@ -78,7 +78,7 @@ def refresh_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a refresh between its two published tables, resume it, and report each stage."""
     base, publish_uri = _new_locations(spark, "refresh_restart_after_stop")
     extracts = Extracts(read_extracts(spark, data_dir))
-    refresh = partial(daily.full_refresh, spark, extracts, base, publish_uri, run_id="drill")
+    refresh = partial(_unsorted_refresh, spark, extracts, base, publish_uri, run_id="drill")
     with suppress(daily.RefreshStopped):
         refresh(stop_before=lambda step: step == BANKING_TABLE)
     states = refresh()
@@ -94,11 +94,38 @@ def refresh_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = {
         daily.EXTRACT: extracts.landed(spark, base),
         daily.TRANSFORM: silver.read_silver(spark, base),
-        daily.LOAD: layers.read_published(spark, publish_uri, SILVER_SCHEMAS),
+        daily.LOAD: read_published(spark, publish_uri, SILVER_SCHEMAS),
     }
     return union_by_name(stage_row(stage, tables.values()) for stage, tables in outputs.items())
 
 
+def erase_customers_everywhere(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the customers who left before September from every layer, and count what is left of each customer."""
+    base, publish_uri = _new_locations(spark, "erase_customers_everywhere")
+    extracts = Extracts(read_extracts(spark, data_dir))
+    _unsorted_refresh(spark, extracts, base, publish_uri)
+
+    def stored_rows() -> DataFrame:
+        return union_by_name(
+            table.select(CUSTOMER, F.lit(layer).alias("layer"), F.lit(name).alias("table_name"))
+            for layer, tables in _stored_tables(spark, extracts, base, publish_uri).items()
+            for name, table in tables.items()
+        )
+
+    has_left = F.col(CUSTOMER).isNotNull() & ~F.bool_or(F.col("table_name") == "test")
+    before = materialise(stored_rows().groupBy(CUSTOMER).agg(has_left.alias("erased"), F.count("*").alias("n_before")))
+    erase_customers(before.where("erased").select(CUSTOMER), base, publish_uri)
+    return (
+        union_by_name([before, stored_rows()])
+        .groupBy(CUSTOMER)
+        .agg(
+            F.bool_or("erased").alias("erased"),
+            *[F.count_if(F.col("layer") == layer).alias(f"n_{layer}") for layer in _LAYERS],
+            (F.sum("n_before") - F.count("layer")).alias("n_removed"),
+        )
+    )
+
+
 def personal_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who the customers are: the silver table that holds all personal fields, one row each.
 
@@ -147,16 +174,29 @@ def sorted_panel_export(spark: SparkSession, data_dir: str, path: str | None = N
     """
     records = rename_columns(with_month_no(read_records(spark, data_dir)), schema.PANEL_NAMES)
     records = records.withColumn("mes", known_month(F.col("mes")))
-    export = sort_panel(records, CUSTOMER, CALENDAR_ORDER).select(*schema.PANEL_COLUMNS)
-    csv_sink(export, path or work_folder(spark, "sorted_panel_export"))
-    numbered = number_rows(records, (CUSTOMER, *CALENDAR_ORDER), "row_position")
+    numbered = sort_and_number(records, CUSTOMER, CALENDAR_ORDER, "row_position")
+    csv_sink(numbered.select(*schema.PANEL_COLUMNS), path or work_folder(spark, "sorted_panel_export"))
     return numbered.select(*ROW_ID, "row_position", CUSTOMER, "mes", "month_no")
 
 
+def _stored_tables(
+    spark: SparkSession, extracts: Extracts, base: str, publish_uri: str
+) -> dict[str, dict[str, DataFrame]]:
+    """The tables of each layer as they are stored now. Of the raw ones, only the customer."""
+    raw_customer = F.col("customer_id").alias(CUSTOMER)
+    tables = (
+        {src: tokens_to_null(df.select(raw_customer)) for src, df in extracts.landed(spark, base).items()},
+        {silver.PANEL_TABLE: silver.read_bronze(spark, base)},
+        silver.read_silver(spark, base),
+        read_published(spark, publish_uri, SILVER_SCHEMAS),
+    )
+    return dict(zip(_LAYERS, tables))
+
+
 def _publish_prior_tables(spark: SparkSession, data_dir: str, uri: str) -> dict[str, DataFrame]:
     personal, banking = read_personal(spark, data_dir), read_banking(spark, data_dir)
-    layers.publish_tables({PERSONAL_TABLE: personal, BANKING_TABLE: banking}, uri)
-    return layers.read_published(spark, uri, SILVER_SCHEMAS)
+    publish_tables({PERSONAL_TABLE: personal, BANKING_TABLE: banking}, uri)
+    return read_published(spark, uri, SILVER_SCHEMAS)
 
 
 def _new_locations(spark: SparkSession, purpose: str) -> tuple[str, str]:

@@ -9,19 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmend.functions.calendar import month_number
-from panelmend.operators.tables import latest_per_key, rename_columns, sort_panel, split_domains
+from panelmend.operators.tables import latest_per_key, sort_panel, split_domains
 from panelmend.plans import schema
 from panelmend.plans.cleaning.repair import Profile, clean_records
 from panelmend.plans.schema import BANKING_TABLE, CALENDAR_ORDER, CUSTOMER, PERSONAL_TABLE
 from panelmend.sources.layers import BRONZE, SILVER, layer_scan, layer_write
+from panelmend.sources.storage import materialised
 
 PANEL_TABLE = "panel"
 
 
-def build_bronze(records: DataFrame, base: str, profile: Profile = Profile.CALENDAR) -> DataFrame:
+def build_bronze(
+    records: DataFrame, base: str, profile: Profile = Profile.CALENDAR, in_order: bool = False
+) -> DataFrame:
     """Clean raw records, replace the bronze panel under `base`, and return the panel as stored."""
     panel = clean_records(records, profile)
-    layer_write(panel, base, BRONZE, PANEL_TABLE)
+    if in_order:
+        # A sort reads its input twice, first to sample it, and the cleaning costs more than this copy.
+        with materialised(panel) as cleaned:
+            layer_write(_by_customer_and_month(cleaned), base, BRONZE, PANEL_TABLE)
+    else:
+        layer_write(panel, base, BRONZE, PANEL_TABLE)
     return read_bronze(records.sparkSession, base)
 
 
@@ -38,9 +46,13 @@ def silver_tables(panel: DataFrame) -> dict[str, DataFrame]:
     return tables | {PERSONAL_TABLE: latest.select(*schema.PERSONAL_COLUMNS)}
 
 
-def build_silver(panel: DataFrame, base: str) -> dict[str, int]:
+def build_silver(panel: DataFrame, base: str, in_order: bool = False) -> dict[str, int]:
     """Replace both silver tables under `base` and return their row counts."""
-    return {name: layer_write(table, base, SILVER, name) for name, table in silver_tables(panel).items()}
+    tables = silver_tables(panel)
+    if in_order:
+        tables[PERSONAL_TABLE] = sort_panel(tables[PERSONAL_TABLE], CUSTOMER, ())
+        tables[BANKING_TABLE] = _by_customer_and_month(panel).select(*schema.BANKING_COLUMNS)
+    return {name: layer_write(table, base, SILVER, name) for name, table in tables.items()}
 
 
 def read_silver(spark: SparkSession, base: str) -> dict[str, DataFrame]:
@@ -48,16 +60,6 @@ def read_silver(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return {name: layer_scan(spark, base, SILVER, name, columns) for name, columns in schema.SILVER_SCHEMAS.items()}
 
 
-def for_publication(table: DataFrame, in_order: bool = False) -> DataFrame:
-    """A silver table under the headers that dashboards know, and if asked sorted by customer and calendar month."""
-    if in_order and "mes" in table.columns:
-        monthly = table.withColumn("month_no", month_number(F.col("mes")))
-        table = sort_panel(monthly, CUSTOMER, ("month_no", "id")).drop("month_no")
-    elif in_order:
-        table = sort_panel(table, CUSTOMER, ())
-    return rename_columns(table, schema.PUBLISHED_NAMES)
-
-
 def store_banking_by_month(banking: DataFrame, base: str) -> int:
     """Replace the silver banking table with one that has a folder per month."""
     return layer_write(banking, base, SILVER, BANKING_TABLE, partition_by=["mes"])
@@ -66,3 +68,8 @@ def store_banking_by_month(banking: DataFrame, base: str) -> int:
 def read_banking_month(spark: SparkSession, base: str, month: str) -> DataFrame:
     """One month of the silver banking table. If it is stored by month, no other month's files are opened."""
     return layer_scan(spark, base, SILVER, BANKING_TABLE, schema.BANKING_SCHEMA).where(F.col("mes") == month)
+
+
+def _by_customer_and_month(panel: DataFrame) -> DataFrame:
+    monthly = panel.withColumn("month_no", month_number(F.col("mes")))
+    return sort_panel(monthly, CUSTOMER, CALENDAR_ORDER).drop("month_no")

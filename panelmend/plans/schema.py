@@ -44,12 +44,6 @@ PANEL_NAMES = dict(zip(RAW_COLUMNS, PANEL_COLUMNS))
 # What downloaded CSV files call each raw column, in lower case.
 HEADER_NAMES = {raw: raw for raw in RAW_COLUMNS} | {"month_name": "month", "full_name": "name"}
 
-# The refresh publishes each column with its words capitalised, except these: `Id_do_Cliente`, `Taxa_de_Juros`.
-_SMALL_WORDS = ("de", "do", "em", "na")
-PUBLISHED_NAMES = {
-    name: "_".join(word if word in _SMALL_WORDS else word.title() for word in name.split("_")) for name in PANEL_COLUMNS
-} | {"id": "ID", "ssn": "SSN"}
-
 # English handles for the panel's columns.
 CUSTOMER = PANEL_NAMES["customer_id"]
 AGE = PANEL_NAMES["age"]

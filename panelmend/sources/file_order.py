@@ -1,4 +1,4 @@
-"""The order of rows in text files, which Spark does not keep once it packs file splits into tasks."""
+"""The order of rows in files, which Spark does not keep once it packs file splits into tasks."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmend.operators.joins import join_profile
+from panelmend.operators.tables import sort_for_files
 from panelmend.sources.storage import checkpoint, materialise
 
 _SPLIT = ("_path", "_split_start")
@@ -26,6 +27,11 @@ def file_place() -> Column:
     return F.struct(*_SPLIT, "_index")
 
 
+def in_file_order(placed: DataFrame) -> DataFrame:
+    """The rows of `with_file_place` with their own columns, sorted so that writing them keeps their order."""
+    return sort_for_files(placed, [F.col(name) for name in (*_SPLIT, "_index")]).drop(*_SPLIT, "_index")
+
+
 def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
     """Number the rows of a fresh file scan from 1, by file path and place in the file, without a sort.
 

@@ -1,9 +1,9 @@
-"""Named tables in the layers of one base folder, and their publication for other teams."""
+"""Named tables in the layers of one base folder."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -55,13 +55,3 @@ def store(df: DataFrame, base: str, layer: str, name: str, partition_by: Sequenc
     """Replace a Parquet table and return it as stored, so that later steps do not compute it again."""
     layer_write(df, base, layer, name, partition_by=partition_by)
     return layer_scan(df.sparkSession, base, layer, name, df.schema)
-
-
-def publish_tables(tables: Mapping[str, DataFrame], uri: str) -> dict[str, int]:
-    """Replace each table under `uri/silver/` with CSV that executors write directly. Returns the row counts."""
-    return {name: layer_write(table, uri, SILVER, name, "csv") for name, table in tables.items()}
-
-
-def read_published(spark: SparkSession, uri: str, schemas: Mapping[str, StructType]) -> dict[str, DataFrame]:
-    """Read published tables back, checking each file's header against the declared schema."""
-    return {name: layer_scan(spark, uri, SILVER, name, schema, "csv") for name, schema in schemas.items()}

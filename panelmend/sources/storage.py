@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import re
 import tempfile
 import uuid
@@ -14,6 +15,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # What Spark puts in a table's folder: parts, partition folders, markers and the staging folders of a cut-off write.
@@ -48,7 +51,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute a small table once and keep it where the loss of an executor cannot take it."""
+    """Compute a table once and keep it, in the same partitions and order, where no lost executor takes it along."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
@@ -74,14 +77,23 @@ def share_file(spark: SparkSession, name: str, content: bytes) -> str:
 
 
 @contextmanager
-def materialised(df: DataFrame) -> Iterator[DataFrame]:
-    """As `materialise`, but the new folder is removed when the block ends, so that an endless job piles none up."""
-    folder = work_folder(df.sparkSession, "scratch")
+def materialised(df: DataFrame, keep_on_error: bool = False) -> Iterator[DataFrame]:
+    """As `materialise`, but the new folder is removed when the block ends, so that an endless job piles none up.
+
+    With `keep_on_error` it outlives a block that fails, for when it may be the only copy left.
+    """
+    folder, is_needed = work_folder(df.sparkSession, "scratch"), False
     try:
-        yield _write_and_read(df, folder)
+        stored = _write_and_read(df, folder)
+        is_needed = keep_on_error
+        yield stored
+        is_needed = False
     finally:
-        file_system, path = _locate(df.sparkSession, folder)
-        file_system.delete(path, True)
+        if is_needed:
+            log.error("The rows that were being written are kept in %s", folder)
+        else:
+            file_system, path = _locate(df.sparkSession, folder)
+            file_system.delete(path, True)
 
 
 def replacing(df: DataFrame, folder: str) -> DataFrameWriter:

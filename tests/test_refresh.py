@@ -5,9 +5,13 @@ from __future__ import annotations
 import csv
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from panelmend.cli import main
 from panelmend.plans import schema
@@ -15,13 +19,15 @@ from panelmend.plans.inputs import read_banking, read_extracts
 from panelmend.plans.landing import downloads
 from panelmend.plans.refresh import silver
 from panelmend.plans.refresh.daily import RefreshStopped, StageState, full_refresh
+from panelmend.plans.refresh.erasure import erase_customers
 from panelmend.plans.refresh.origins import CsvFolder, Extracts
 from panelmend.plans.refresh.queries import sorted_panel_export
 from panelmend.plans.schema import BANKING_TABLE, PERSONAL_TABLE
 from panelmend.plans.statements import with_shared_tables
 from panelmend.sources.csv_lines import CsvLines
+from panelmend.sources.publishing import current_release, publish_tables
 from tests.made_up import frame
-from tests.support import assert_matches_sql, plan_of, scale_folder
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, rows_of, scale_folder
 
 
 @dataclass
@@ -29,11 +35,11 @@ class FlakyExtracts:
     extracts: Extracts
     failures: int
 
-    def land(self, base):
+    def land(self, spark, base):
         self.failures -= 1
         if self.failures >= 0:
             raise OSError("storage is away")
-        self.extracts.land(base)
+        self.extracts.land(spark, base)
 
     def read(self, spark, base):
         return self.extracts.read(spark, base)
@@ -52,28 +58,27 @@ def csv_rows(folder: Path) -> list[dict]:
     return rows
 
 
-def published(folder: Path) -> dict[str, list]:
-    return {
-        table.name: sorted(tuple(row.items()) for row in csv_rows(table)) for table in (folder / "silver").iterdir()
-    }
+def published(spark, folder: Path) -> dict[str, list[dict]]:
+    release = folder / "silver" / current_release(spark, str(folder))
+    return {table.name: csv_rows(table) for table in release.iterdir()}
 
 
 def test_a_stopped_run_resumes_and_a_rerun_changes_nothing(spark, extracts, tmp_path):
     base, out = tmp_path / "base", tmp_path / "out"
     with pytest.raises(RefreshStopped):
         full_refresh(spark, extracts, str(base), out.as_uri(), run_id="monday", stop_before=BANKING_TABLE.__eq__)
-    assert set(published(out)) == {PERSONAL_TABLE}
+    assert current_release(spark, str(out)) is None
     finished_parts = set(base.rglob("part-*"))
 
     states = full_refresh(spark, extracts, str(base), out.as_uri(), run_id="monday")
     assert list(states.values()) == [StageState(1, "success"), StageState(1, "success"), StageState(2, "success")]
     assert set(base.rglob("part-*")) == finished_parts
-    resumed = published(out)
+    resumed = published(spark, out)
 
     states = full_refresh(spark, FlakyExtracts(extracts, failures=1), str(base), out.as_uri(), run_id="tuesday")
     assert [state.attempts for state in states.values()] == [2, 1, 1]
-    assert published(out) == resumed
-    assert tuple(header.lower() for header, _ in resumed[BANKING_TABLE][0]) == schema.BANKING_COLUMNS
+    assert published(spark, out) == resumed
+    assert tuple(resumed[BANKING_TABLE][0]) == schema.BANKING_COLUMNS
     assert_matches_sql(
         silver.read_bronze(spark, str(base)), with_shared_tables("FROM calendar_panel"), scale_folder("sf0.001")
     )
@@ -91,20 +96,71 @@ def test_a_folder_without_files_does_not_empty_the_published_tables(spark, tmp_p
     assert not (tmp_path / "out").exists()
 
 
-def test_the_command_line_refreshes_from_plain_files(spark, tmp_path):
+def test_the_command_line_refreshes_from_files_with_quoted_line_breaks(spark, tmp_path):
+    files = {
+        "test.csv": b'Month,Customer_ID,Age,Branch Code\r\nOctober,a,NA,07\r\nMay,"b\r\ntail,c\r\n',
+        "train 1+.csv": b'Name,Customer_ID,Month,Age,SSN\n"Bo\r\n\nLee, ""x""",b,May,31,\n"doe, ann",a,May,30_,0-07\n',
+    }
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "test.csv").write_text('Month,Customer_ID,Age,Branch_Code\r\nOctober,a,NA,07\r\nMay,"b\r\n')
-    (tmp_path / "in" / "train.csv").write_text('Customer_ID,Month,Name,Age,SSN\na,May,"doe, ann",30_,007-00-1234\n')
-    locations = [str(tmp_path / "in"), "--base", str(tmp_path), "--publish", str(tmp_path / "out")]
-    assert main(["refresh", *locations, "--sorted"]) == 0
-
-    person = {"Id_do_Cliente": "a", "Nome": "Doe Ann", "Idade": "30", "SSN": "007001234", "Profissao": ""}
-    assert csv_rows(tmp_path / "out" / "silver" / PERSONAL_TABLE) == [person]
-    assert [row["Mes"] for row in csv_rows(tmp_path / "out" / "silver" / BANKING_TABLE)] == ["May", "October"]
-    panel = spark.read.parquet(str(tmp_path / "bronze" / "panel")).orderBy("row_no")
-    assert [(row.src, row.branch_code) for row in panel.collect()] == [("test", "07"), ("train", None)]
-    rejected = spark.read.parquet(str(tmp_path / "quarantine" / "rejected")).collect()
-    assert [(line.line_text, line.reason) for line in rejected] == [('May,"b', "open_quote")]
+    for name, content in files.items():
+        (tmp_path / "in" / name).write_bytes(content)
+    assert main(["refresh", str(tmp_path / "in"), "--base", str(tmp_path), "--publish", str(tmp_path / "out")]) == 0
+
+    tables = published(spark, tmp_path / "out")
+    people = [("a", "Doe Ann", "30", "007", ""), ("b", "Bo\r\n\nLee X", "31", "", "")]
+    assert [tuple(row.values()) for row in tables[PERSONAL_TABLE]] == people
+    months = [("a", "May"), ("a", "October"), ("b", "May")]
+    assert [(row["id_do_cliente"], row["mes"]) for row in tables[BANKING_TABLE]] == months
+    assert [part.read_bytes() for part in sorted((tmp_path / "raw").rglob("part-*"))] == list(files.values())
+    panel = spark.read.parquet(str(tmp_path / "bronze" / "panel")).orderBy("row_no").select("src", "other_columns")
+    assert rows_of(panel) == [("test", {"branch code": "07"}), ("train", {}), ("train", {})]
+    rejected = spark.read.parquet(str(tmp_path / "quarantine" / "rejected")).select("line_text", "reason")
+    assert sorted(rows_of(rejected)) == [('May,"b', "open_quote"), ("tail,c", "open_quote")]
+
+
+def test_a_resumed_run_reads_what_had_landed(spark, tmp_path):
+    (tmp_path / "train.csv").write_text("Customer_ID\nearly\n")
+    run = partial(full_refresh, spark, CsvFolder(str(tmp_path)), str(tmp_path / "base"), str(tmp_path), run_id="r")
+    with pytest.raises(RefreshStopped):
+        run(stop_before="transform".__eq__)
+    (tmp_path / "train.csv").write_text("Customer_ID\nlate\n")
+    run()
+    assert [row["id_do_cliente"] for row in published(spark, tmp_path)[PERSONAL_TABLE]] == ["early"]
+
+
+def test_readers_keep_the_last_good_pair_when_a_publication_fails(spark, tmp_path):
+    def pair(first):
+        return dict.fromkeys(("one", "other"), spark.range(first, first + 40, numPartitions=4))
+
+    publish_tables(pair(0), str(tmp_path))
+    earlier = published(spark, tmp_path)
+    dying = pair(100)["other"].select(F.when(F.col("id") == 135, F.raise_error("lost")).otherwise(F.col("id")))
+    with pytest.raises(PySparkException, match="lost"):
+        publish_tables(pair(100) | {"other": dying}, str(tmp_path))
+    assert published(spark, tmp_path) == earlier
+
+    publish_tables(pair(200), str(tmp_path))
+    assert published(spark, tmp_path) == dict.fromkeys(earlier, [{"id": str(number)} for number in range(200, 240)])
+    assert not [part for part in tmp_path.rglob("*.csv") if "\n100\n" in part.read_text()]
+
+
+def test_erased_customers_leave_no_copy_and_others_stay_as_they_were(spark, extracts, tmp_path):
+    base, out = str(tmp_path / "base"), tmp_path / "out"
+    full_refresh(spark, extracts, base, str(out))
+    publish_tables(silver.read_silver(spark, base), str(out))
+    before, panel = published(spark, out), silver.read_bronze(spark, base).collect()
+    gone = [row["id_do_cliente"] for row in before[PERSONAL_TABLE][5:8]]
+    listed = frame(spark, [(customer,) for customer in [*gone, *gone, None, "never seen"]], "customer string")
+
+    assert len(erase_customers(listed, base, str(out))) == 7
+    stays = {name: [row for row in rows if row["id_do_cliente"] not in gone] for name, rows in before.items()}
+    assert published(spark, out) == stays
+    assert_same_rows(silver.read_bronze(spark, base), [row for row in panel if row.id_do_cliente not in gone])
+    parts = set(tmp_path.rglob("part-*"))
+    for part in parts:
+        rows = pq.read_table(part).to_pylist() if part.suffix == ".parquet" else csv_rows(part.parent)
+        assert not [row for row in rows if set(row.values()) & set(gone)]
+    assert erase_customers(listed, base, str(out)) == [] and set(tmp_path.rglob("part-*")) == parts
 
 
 def test_the_command_line_lists_and_runs_queries(spark, tmp_path, capsys):
@@ -126,13 +182,20 @@ def test_landing_a_newer_download_replaces_the_older_one(spark, tmp_path):
     assert [part.read_bytes() for part in tmp_path.rglob("part-*")] == [b'ID\n\n "x\r\n']
 
 
-def test_any_number_of_unknown_columns_is_kept(spark):
-    names = [f"extra_{number}" for number in range(downloads.MAX_EXTRA_COLUMNS + 20)] + ["src", "a.b"]
+@pytest.mark.parametrize("n_unknown", [2, 150])
+def test_any_number_of_unknown_columns_is_kept_in_one_map(spark, n_unknown):
+    names = ["Branch Code", "Região", "src", "a.b", *[f"extra_{number}" for number in range(150)]][:n_unknown]
     texts = [",".join(["ID", *names]), ",".join(["7", *(name.upper() for name in names)])]
     lines = frame(spark, [(n, date(2026, 1, 5), "a.csv", text) for n, text in enumerate(texts)], schema.LINES_SCHEMA)
-    record = downloads.read_download_records(CsvLines.of(lines, downloads.FILE), keep_unknown=True).first().asDict()
-    assert len(record[downloads.OTHER_COLUMNS]) == 22
-    assert all((record | record[downloads.OTHER_COLUMNS])[name] == name.upper() for name in names)
+    records = downloads.read_download_records(CsvLines.of(lines, downloads.FILE), keep_unknown=True)
+    assert records.columns == ["line_id", *downloads.FILE, *schema.RAW_COLUMNS, downloads.OTHER_COLUMNS]
+    assert records.first()[downloads.OTHER_COLUMNS] == {name.lower(): name.upper() for name in names}
+
+
+def test_archived_downloads_are_valid_csv_files(spark, tmp_path):
+    rows = [(49, date(2026, 1, 5), "a.csv", "ID,Age"), (52, date(2026, 1, 5), "a.csv", "7,30")]
+    downloads.archive_downloads(frame(spark, rows, schema.LINES_SCHEMA), str(tmp_path))
+    assert [part.read_text() for part in tmp_path.rglob("part-*")] == ["Line_ID,ID,Age\n52,7,30\n"]
 
 
 def test_export_files_in_name_order_follow_the_reported_positions(spark, tmp_path):

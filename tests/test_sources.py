@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import csv
+import io
 import random
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from panelmend.sources import layers, storage
-from panelmend.sources.bucketed import BucketedTable
 from panelmend.sources.csv_files import MISSING_TOKENS, csv_scan, csv_sink, landing_scan, read_csv_sink
+from panelmend.sources.csv_records import join_quoted_lines
+from panelmend.sources.keyed_table import KeyedTable
 from panelmend.sources.text_files import read_lines, write_lines
 from tests.made_up import FACE, frame
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, plan_of, rows_of, settings
 
 AWKWARD = [
     "a,b",
@@ -67,7 +70,7 @@ def test_rows_are_numbered_in_file_order_across_splits(any_spark, tmp_path):
     (tmp_path / "train.csv").write_text("c,a\n" + "".join(f"train,{n}\n" for n in range(1, 501)))
     with settings(any_spark, SMALL_SPLITS):
         stacked = landing_scan(any_spark, str(tmp_path), {"test": "test.csv", "train": "train.csv"})
-        lines = read_lines(any_spark, str(tmp_path)).orderBy("line_id").collect()
+        lines = read_lines(any_spark, str(tmp_path), ".csv").orderBy("line_id").collect()
     expected = [("test", n, str(n), "test", None) for n in range(1, 301)] + [
         ("train", n, str(n), None, "train") for n in range(1, 501)
     ]
@@ -78,6 +81,18 @@ def test_rows_are_numbered_in_file_order_across_splits(any_spark, tmp_path):
         ] == (tmp_path / name).read_text().splitlines()
 
 
+def test_lines_are_joined_into_the_records_that_a_csv_writer_made(any_spark):
+    chance, records = random.Random(4), []
+    for _ in range(80):
+        text = io.StringIO()
+        csv.writer(text).writerow("".join(chance.choices('a,"\n\r', k=chance.randrange(5))) for _ in range(3))
+        records.append(chance.choice(["", 'stray"quote,']) + text.getvalue())
+    lines = [(name, *line) for name in "ab" for line in enumerate("".join(records).split("\n")[:-1])]
+    table = frame(any_spark, lines, "f string, line_id long, line_text string")
+    joined = join_quoted_lines(table, ["f"]).orderBy("f", "line_id")
+    assert [row.line_text + "\r\n" for row in joined.collect()] == records * 2
+
+
 def test_a_large_file_is_written_in_ordered_parts(spark, tmp_path):
     rows = [("big.csv", number, f"line {number}") for number in range(400)]
     lines = frame(spark, random.Random(0).sample(rows, len(rows)), "file_name string, line_id long, line_text string")
@@ -126,48 +141,56 @@ def test_a_journal_gives_its_last_whole_note(spark, tmp_path):
     assert journal.latest() == {"number": 10}
 
 
+def pairs(spark, *rows):
+    return frame(spark, list(rows), "key long, value long")
+
+
 @pytest.fixture
-def table(spark, tmp_path):
-    stored = BucketedTable(spark, str(tmp_path), F.col("key"), n_buckets=4)
-    stored.overwrite(frame(spark, [(key, 0) for key in range(20)], "key long, value long"))
+def table(any_spark, tmp_path):
+    stored = KeyedTable(any_spark, str(tmp_path), ["key"], merges_before_compaction=3)
+    stored.overwrite(pairs(any_spark, *[(key, 0) for key in range(20)]))
     return stored
 
 
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, table):
-    before = set(table.read().inputFiles())
-    for value in (1, 2, 3):
-        table.upsert(frame(spark, [(5, value)], "key long, value long"), ["key"])
-    assert_same_rows(table.read(), [(key, 3 * (key == 5)) for key in range(20)])
-    assert len({Path(file).parent for file in before - set(table.read().inputFiles())}) == 1
+def test_a_small_merge_writes_only_its_rows_and_reading_shuffles_no_others(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.overwrite(spark.range(200_000).select(F.col("id").alias("key"), F.col("id").alias("value")))
+    before = set(tmp_path.rglob("*.parquet"))
+    table.upsert(pairs(spark, *[(key, -1) for key in range(0, 200_000, 10_000)]))
+    assert sum(pq.read_metadata(part).num_rows for part in set(tmp_path.rglob("*.parquet")) - before) == 20
+    assert rows_of(table.read().agg(F.count("*"), F.count_if(F.col("value") < 0))) == [(200_000, 20)]
+    assert "SortMergeJoin" not in plan_of(table.read())
+
 
+def test_the_last_merge_of_a_key_counts_before_and_after_compaction(table):
+    for value in range(1, 8):
+        table.upsert(pairs(table.spark, (5, value), (None, value)))
+        if value in (2, 3, 7):
+            assert_same_rows(table.read(), [(None, value), *[(key, value * (key == 5)) for key in range(20)]])
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
-@pytest.mark.parametrize("adaptive", ["true", "false"])
-def test_a_small_bucket_is_one_file_however_many_tasks_had_its_rows(spark, table, adaptive):
-    with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
-        table.overwrite(spark.range(1_000, numPartitions=10).toDF("key"))
-    assert len(table.read().inputFiles()) == 4
 
+def test_an_older_version_never_replaces_a_newer_one(any_spark, tmp_path):
+    table = KeyedTable(any_spark, str(tmp_path), ["key"], ["value"])
+    for rows in ([(1, 5), (2, None), (3, 1)], [(1, 4), (2, 2), (3, 1)], [(2, None), (4, None)]):
+        table.upsert(pairs(any_spark, *rows))
+    assert_same_rows(table.read(), [(1, 5), (2, 2), (3, 1), (4, None)])
 
-def test_a_merge_that_dies_leaves_the_table_as_it_was(table):
-    def fail_on_one_row(stored):
-        return stored.withColumn(
-            "value", F.when(F.col("key") == 7, F.raise_error("lost")).otherwise(F.col("value") + 1)
-        )
 
-    with pytest.raises(PySparkException, match="lost"):
-        table.merge(table.read(), fail_on_one_row)
+def test_a_write_that_dies_leaves_the_table_as_it_was(table):
+    dying = table.read().withColumn("value", F.when(F.col("key") == 7, F.raise_error("lost")).otherwise(F.col("key")))
+    for write in (table.upsert, table.overwrite):
+        with pytest.raises(PySparkException, match="lost"):
+            write(dying)
     assert_same_rows(table.read(), [(key, 0) for key in range(20)])
 
 
 def test_a_replayed_batch_is_merged_once(table):
-    for batch_id in (0, 0, 1, 1):
-        table.merge(table.read(), lambda stored: stored.withColumn("value", F.col("value") + 1), batch_id)
-    assert_same_rows(table.read(), [(key, 2) for key in range(20)])
+    for batch_id in (0, 0, 1, 1, 2, 2):
+        table.upsert(table.read().withColumn("value", F.col("value") + 1), batch_id)
+    assert_same_rows(table.read(), [(key, 3) for key in range(20)])
 
 
-def test_emptied_buckets_do_not_bring_old_rows_back(table):
-    table.merge(table.read(), lambda stored: stored)
-    table.merge(table.read(), lambda stored: stored.where(F.col("key") == 3))
-    assert_same_rows(table.read(), [(3, 0)])
-    table.merge(table.read(), lambda stored: stored.where(F.col("key") < 0))
-    assert_same_rows(table.read(), [])
+def test_a_key_can_get_several_rows_or_none(table):
+    table.upsert(pairs(table.spark, (3, 1), (3, 2)), cleared=table.spark.range(19).toDF("key"))
+    assert_same_rows(table.read(), [(3, 1), (3, 2), (19, 0)])
