@@ -1,7 +1,8 @@
 """A classifier for the monthly credit score.
 
-It learns from raw records, each read on its own. The cleaned panel would not do: it copies one score into all of
-a customer's months, which leaks labels. Ids, names and social security numbers are never inputs.
+Its inputs are the financial columns, each cleaned to its usual level among the customer's records in the same table,
+which no gap or spike disturbs. The labels stay as reported: the cleaned panel would not do, as it copies one score into
+all of a customer's months. Ids, names and social security numbers are never inputs.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmend.functions.rules import category_ordinal
-from panelmend.operators.skew import spread
+from panelmend.operators.panel import Panel
 from panelmend.operators.tables import union_by_name
 from panelmend.plans.cleaning.cells import read_cell
 from panelmend.plans.models.features import signed_log, usual_ranges
@@ -101,19 +102,21 @@ def report_accuracy(predictions: DataFrame) -> float | None:
 
 
 def _inputs(records: DataFrame, keep: Sequence[str]) -> DataFrame:
-    return records.select(
-        *keep,
-        *[signed_log(read_cell(column)).alias(column) for column in MONEY_INPUTS],
-        *[read_cell(column).cast("double").alias(column) for column in PLAIN_INPUTS],
-        *[read_cell(column).eqNullSafe(value).alias(name) for name, (column, value) in FLAG_INPUTS.items()],
-    )
+    """The customer's median of each measure, and the share of their records with each flag."""
+    measures = {column: signed_log(read_cell(column)) for column in MONEY_INPUTS}
+    measures |= {column: read_cell(column) for column in PLAIN_INPUTS}
+    flags = {name: read_cell(column).eqNullSafe(value).cast("double") for name, (column, value) in FLAG_INPUTS.items()}
+    rules = dict.fromkeys(measures, lambda value, history: history.median(value))
+    rules |= dict.fromkeys(flags, lambda flag, history: history.whole(F.avg(flag)))
+    needed = dict.fromkeys(["customer_id", *keep, *measures, *[column for column, _ in FLAG_INPUTS.values()]])
+    panel = Panel.of(records.select(*needed), "customer_id").with_columns(measures | flags)
+    return panel.transform(rules).to_df().select(*keep, *rules)
 
 
 def _labelled_inputs(records: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The inputs and `label` of the records with a known score, parsed once for the many passes of fitting."""
+    """The inputs and `label` of the records with a known score, prepared once for the many passes of fitting."""
     label = (category_ordinal(F.col("credit_score"), SCORE_CLASSES) - 1).cast("double")
-    labelled = records.where(F.col("credit_score").isin(*SCORE_CLASSES)).withColumn("label", label)
-    return materialise(_inputs(spread(labelled, "row_no"), (*keep, "label")))
+    return materialise(_inputs(records.withColumn("label", label), (*keep, "label")).dropna(subset="label"))
 
 
 def _fit(inputs: DataFrame) -> PipelineModel:
@@ -127,14 +130,14 @@ def _fit(inputs: DataFrame) -> PipelineModel:
     usable = [f"usable_{column}" for column in ranges]
     assemble = VectorAssembler(inputCols=[*usable, *FLAG_INPUTS], outputCol="features")
     examples = assemble.transform(repair.transform(_with_every_class(inputs))).withMetadata("label", _LABEL_METADATA)
-    classifier = LogisticRegression(family="multinomial", regParam=0.001, maxIter=50, tol=0.01).fit(examples)
+    classifier = LogisticRegression(family="multinomial", regParam=0.001).fit(examples)
     return PipelineModel([repair, assemble, classifier])
 
 
 def _with_every_class(inputs: DataFrame) -> DataFrame:
     """Add one blank example per class (Laplace smoothing), so that no class is ever impossible."""
     labels = inputs.sparkSession.range(len(SCORE_CLASSES), numPartitions=1)
-    no_flags = [F.lit(False).alias(name) for name in FLAG_INPUTS]
+    no_flags = [F.lit(0.0).alias(name) for name in FLAG_INPUTS]
     blanks = labels.select(F.col("id").cast("double").alias("label"), *no_flags)
     return union_by_name([inputs, blanks])
 

@@ -27,7 +27,7 @@ def segment_customers(banking: DataFrame, n_segments: int = 5, seed: int = 1) ->
         # No two customers differ, which k-means cannot handle.
         members = customers.withColumn("segment", F.lit(0))
     else:
-        k_means = KMeans(k=n_segments, seed=seed, maxIter=100, tol=0.02, predictionCol="segment")
+        k_means = KMeans(k=n_segments, seed=seed, maxIter=100, predictionCol="segment")
         members = k_means.fit(customers).transform(customers)
 
     axes = [F.col("point")[index] for index in range(len(MEASURES))]

@@ -10,18 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelmend.plans import schema
-from panelmend.plans.inputs import read_banking, read_table, stack_extracts
+from panelmend.plans.inputs import read_banking, read_records, read_table, stack_extracts
 from panelmend.plans.models import anomalies, queries, scoring, segments
 from tests.made_up import frame
 from tests.support import scale_folder
 
 
-def test_the_saved_model_beats_any_constant_answer_on_later_months(spark):
-    folder = scale_folder("sf0.01")
+def margin_over_a_constant_answer(spark, folder):
     labels = defaultdict(Counter)
-    for customer, score in read_table(
-        spark, folder, "credit_train"
-    ).select("customer_id", "credit_score").dropna().collect():
+    labelled = read_table(spark, folder, "credit_train").select("customer_id", "credit_score").dropna()
+    for customer, score in labelled.collect():
         labels[customer][score] += score in schema.SCORE_CLASSES
     usual = {customer: max(sorted(votes), key=votes.get) for customer, votes in labels.items() if votes.total()}
     outcomes = [
@@ -30,7 +28,20 @@ def test_the_saved_model_beats_any_constant_answer_on_later_months(spark):
         if row.customer_id in usual
     ]
     best_constant = max(Counter(truth for _, truth in outcomes).values())
-    assert sum(guess == truth for guess, truth in outcomes) > best_constant + 0.12 * len(outcomes)
+    return (sum(guess == truth for guess, truth in outcomes) - best_constant) / len(outcomes)
+
+
+def test_the_saved_model_beats_any_constant_answer_on_later_months(spark):
+    assert margin_over_a_constant_answer(spark, scale_folder("sf0.01")) > 0.12
+
+
+def test_the_margin_holds_when_one_id_pools_a_third_of_the_rows(spark, tmp_path):
+    pooled = F.when(F.pmod(F.xxhash64("customer_id"), 100) < 26, "CU0").otherwise(F.col("customer_id"))
+    for name in ("credit_train", "credit_test"):
+        extract = read_table(spark, scale_folder("sf0.01"), name).withColumn("customer_id", pooled)
+        assert extract.where("customer_id = 'CU0'").count() > 0.3 * extract.count()
+        extract.write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert margin_over_a_constant_answer(spark, str(tmp_path)) > 0.08
 
 
 def test_every_odd_record_gets_probabilities(spark, odd_folder):
@@ -112,6 +123,17 @@ def test_cells_that_do_not_fit_together_rank_first(spark):
     assert (ranked[-1].anomaly_score, ranked[-1].anomaly_rank) == (None, len(rows))
 
 
+def test_a_nearly_empty_column_barely_changes_what_is_flagged(spark):
+    records = read_records(spark, scale_folder("sf0.01"))
+    rarely = F.when(F.pmod(F.xxhash64("src", "row_no"), 1000) == 0, F.col("credit_utilization_ratio"))
+    usual, sparse = (
+        anomalies.rank_anomalies(version).where("is_anomaly").count()
+        for version in (records, records.withColumn("credit_utilization_ratio", rarely))
+    )
+    assert 0 < usual < 0.02 * records.count()
+    assert sparse == pytest.approx(usual, rel=0.25)
+
+
 def test_odd_records_are_all_kept_by_the_anomaly_ranking(spark, odd_folder):
     ranked = queries.learned_record_anomalies(spark, odd_folder)
     assert ranked.count() == sum(
