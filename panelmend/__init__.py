@@ -11,4 +11,4 @@ from panelmend.operators.panel import Panel, group_transform
 from panelmend.session import build_session
 
 __all__ = ["History", "Panel", "build_session", "group_transform", "impute"]
-__version__ = "0.1.0"
+__version__ = "0.2.0"
