@@ -42,6 +42,7 @@ from panelmend.sources.storage import materialise, materialised
 # Larger slices repeat more of their words, and each distinct word of a slice is solved only once.
 ENCODING_SLICE_BYTES = 8 << 20
 
+_DECODING_SLICE_IDS = 1 << 17
 _CHUNK_KEY = ["text_key", "number"]
 _UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -77,7 +78,7 @@ def decode_pieces(ids: Column, model: PieceModel) -> Column:
     piece, and each byte piece that is not part of a character becomes U+FFFD.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
-    return row_function(lambda lists: _decode(shared.value, lists), "string")(ids)
+    return row_function(lambda lists: _decode(shared.value, lists), "string", _DECODING_SLICE_IDS)(ids)
 
 
 def normalised_text(model: PieceModel, text: str) -> Column:

@@ -28,6 +28,10 @@ Columns = Mapping[str, Any]
 # How much text a task works on at a time, unless an operator gains from more. It bounds the task's arrays.
 SLICE_BYTES = 1 << 20
 
+# By default Spark sends Python up to 64 MiB at once, and holds several copies of that outside its heap in each task.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 7 << 20
+
 # Among a trillion texts, the chance that any two share 96 bits of a digest is below one in 100,000.
 FINGERPRINT_BYTES = 12
 
@@ -40,7 +44,7 @@ def row_function(compute: Callable[..., Any], returns: str, slice_size: int = SL
 
     `compute` gives one value per row: an array, or named arrays if `returns` lists several fields.
     """
-    _ship_package(SparkSession.active())
+    _prepare(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -49,6 +53,7 @@ def row_function(compute: Callable[..., Any], returns: str, slice_size: int = SL
             arrays = batch if isinstance(batch, tuple) else (batch,)
             for rows in slices_of(row_sizes(arrays[0]), slice_size):
                 yield _as_arrow(compute(*[array[rows] for array in arrays]), arrow_type)
+        _release_memory()
 
     # Marked so only to keep Spark from running it once more for every filter on its result.
     return F.arrow_udf(over_slices, spark_type).asNondeterministic()
@@ -74,6 +79,7 @@ def map_partitions(
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
             yield from as_table(columns).to_batches()
+        _release_memory()
 
     return df.mapInArrow(over_partition, returns)
 
@@ -136,7 +142,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def _table_maker(spark: SparkSession, returns: str) -> Callable[[Columns], pa.Table]:
-    _ship_package(spark)
+    _prepare(spark)
     schema = to_arrow_schema(DataType.fromDDL(returns))
     return lambda columns: pa.table([_as_arrow(columns[field.name], field.type) for field in schema], schema=schema)
 
@@ -149,6 +155,19 @@ def _as_arrow(values: Any, kind: pa.DataType) -> pa.Array:
     return pa.array(values, kind)
 
 
+def _release_memory() -> None:
+    """A Python worker outlives its task, and would keep the most memory that any task has needed of it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Make the session ready for Python tasks. A batch size that the caller has chosen is left as it is."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_package(spark)
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Let executors import this package even where it is not installed."""
     with _shipping:
