@@ -23,6 +23,7 @@ FURNITURE_WORDS = frozenset(
     sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 ARTICLE_WORDS = frozenset("article articlebody body content entry main post story text".split())
+PART_WORDS = ARTICLE_WORDS | frozenset("chapter chunk para paragraph part section".split())
 CONTAINER_TAGS = frozenset("article body center div form main section td".split())
 
 # Text counts fully for the container that holds it, and by this factor less for each container further out.
@@ -46,6 +47,10 @@ class _Traits(NamedTuple):
     step: str
     """The tag with its lasting labels, sorted and without numbers: one step of a generalised path."""
 
+    exact_step: str
+    may_be_part: bool
+    """Whether siblings with the same step are likely to be parts of one text."""
+
     is_furniture: bool
     is_header: bool
     is_article: bool
@@ -62,6 +67,7 @@ class Page:
         self._blocks = [block for block in self._blocks if not is_set_aside[block.element]]
         self._title = next((block for block in self._blocks if self._elements[block.element].tag.name == "h1"), None)
         self._scores = self._score_containers()
+        self._steps = self._tell_siblings_apart()
         self._by_path: dict[int, list[int]] = {}
         path_ids = self._path_ids()
         for number in sorted(self._scores, key=lambda number: (-self._scores[number], number)):
@@ -73,17 +79,18 @@ class Page:
         return list(self._by_path)
 
     def choose(self, winners: Sequence[int]) -> int | None:
-        """The first of the host's winning paths that is on this page. One around the title goes before the others."""
+        """The first of the host's winning paths that is on this page.
+
+        One around the title goes before the others, and none leads away from a best container that has the title.
+        """
         present = [path for path in winners if path in self._by_path]
-        around_title = set(self._lineage(self._title.element)) if self._title else set()
-        return min(present, key=lambda path: around_title.isdisjoint(self._by_path[path]), default=None)
+        around_title = set(self._lineage(self._title.element)[:-1]) if self._title else set()
+        titled = [path for path in [*present, *self.paths[:1]] if not around_title.isdisjoint(self._by_path[path])]
+        return next((path for path in titled or present if path in present), None)
 
     def text_at(self, path: int) -> str:
         """The blocks inside the containers of a path, after the title if that stands before them."""
         containers = self._by_path[path]
-        if self._traits[containers[0]].step in ("div", "td"):
-            # Unlabelled siblings are as likely to be columns of the layout as parts of one text.
-            containers = containers[:1]
         inside = set(containers)
         for element in self._elements[min(containers) :]:
             if element.parent in inside:
@@ -95,7 +102,7 @@ class Page:
 
     def spell(self, path: int) -> str:
         """A path as text, such as `body>div.post-#>section`."""
-        return ">".join(self._traits[number].step for number in reversed(self._lineage(self._by_path[path][0])))
+        return ">".join(self._steps[number] for number in reversed(self._lineage(self._by_path[path][0])))
 
     def _find_furniture(self) -> list[bool]:
         elements = self._elements
@@ -116,7 +123,7 @@ class Page:
         is_set_aside, in_article, in_header = ([False] * len(elements) for _ in range(3))
         for element, traits in zip(elements[1:], self._traits[1:]):
             number, parent = element.number, element.parent
-            in_article[number] = in_article[parent] or traits.is_article
+            in_article[number] = in_article[parent] or traits.may_be_part
             is_menu = element.tag.name != "p" and _is_menu(links[number], link_chars[number], chars[number])
             # Some sites wrap the whole page in a form, or in a class such as `sidebar-layout`.
             is_wrapper = holds_core[number] and not traits.is_header and 2 * chars[number] > chars[0]
@@ -150,11 +157,23 @@ class Page:
             weights[container_of[self._title.element]] *= TITLE_BONUS
         return {number: weight * self._traits[number].bonus for number, weight in weights.items()}
 
+    def _tell_siblings_apart(self) -> list[str]:
+        """Each element's step. Columns of a layout, such as `col-8` beside `col-4`, keep their numbers or get one."""
+        steps, alike = [traits.step for traits in self._traits], {}
+        for number in sorted(self._scores):
+            if not self._traits[number].may_be_part:
+                alike.setdefault((self._elements[number].parent, steps[number]), []).append(number)
+        for siblings in alike.values():
+            for place, number in enumerate(siblings if len(siblings) > 1 else [], start=1):
+                exact = self._traits[number].exact_step
+                steps[number] = f"{exact}[{place}]" if exact in CONTAINER_TAGS else exact
+        return steps
+
     def _path_ids(self) -> list[int]:
         """Each hash builds on its parent's, so that a deep page costs no more than a flat one."""
         ids = [0]
-        for element, traits in zip(self._elements[1 : max(self._scores, default=0) + 1], self._traits[1:]):
-            ids.append(xxh3_64_intdigest(traits.step.encode(), seed=ids[element.parent]) >> 1)
+        for element, step in zip(self._elements[1 : max(self._scores, default=0) + 1], self._steps[1:]):
+            ids.append(xxh3_64_intdigest(step.encode(), seed=ids[element.parent]) >> 1)
         return ids
 
     def _lineage(self, number: int) -> list[int]:
@@ -180,6 +199,8 @@ def _traits_of(tag: Tag) -> _Traits:
     bonus = ARTICLE_WORD_BONUS if ARTICLE_WORDS & {*words, tag.name, tag.role} else 1.0
     return _Traits(
         step=tag.name + "".join(sorted({re.sub(r"\d+", "#", label.lower()) for label in labels})),
+        exact_step=tag.name + "".join(sorted({label.lower() for label in labels})),
+        may_be_part=bool(PART_WORDS & {*words, tag.name, tag.role}),
         is_furniture=bool(signs),
         is_header=signs == {"header"},
         is_article=is_article,

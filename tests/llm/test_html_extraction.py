@@ -115,5 +115,23 @@ def test_the_host_outvotes_a_misleading_page(either_spark):
     assert tally(pages, "page_id", "text", "path", "by_consensus") == Counter(expected)
 
 
+def test_columns_without_telling_names_are_kept_apart(spark):
+    layouts = {
+        "grid": "<div class=row><div class=col-4><p>{side}</div><div class=col-8><p>{article}</div></div>",
+        "table": "<table><tr><td>{side}<td><p>{article}<td>Contact us</table>",
+        "bare": "<div><p>{article}</div><div><p>{side}</div>",
+    }
+    articles = [*[prose(number, 60) for number in range(6)], "Short note."]
+    rows = [(0, host, layout.format(side=NOISE, article=text)) for host, layout in layouts.items() for text in articles]
+    assert tally(with_main_text(pages_of(spark, rows)), "text") == Counter([(text,) for text in articles] * 3)
+
+
+def test_a_page_that_breaks_its_template_keeps_the_container_of_its_title():
+    usual = Page(f"<div><h1>T</h1><p>{ONE}</div><div><p>{NOISE}</div>")
+    shifted = Page(f"<div><p>{NOISE}</div><div><h1>T</h1><p>{ONE}</div>")
+    assert usual.choose(usual.paths[:1]) == usual.paths[0]
+    assert usual.paths[0] in shifted.paths and shifted.choose(usual.paths[:1]) is None
+
+
 def test_no_pages_give_no_rows(spark):
     assert with_main_text(pages_of(spark, [])).collect() == []
