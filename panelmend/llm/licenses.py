@@ -32,6 +32,8 @@ NEUTRAL_WORDS = (
 ).split()
 
 _LICENSE_FILE = r"^(?:\w+[-_])?(?:(?:un)?licen[cs]e|copying)(?:[-_][\w-]+(?:\.\d+)?)?(?:\.(?:txt|md|rst|lesser))?$"
+# A date, the `v` before a version, and the `.0` after one.
+_NOISE = r"\b(?:\d\d? )?[a-z]{3,9} (?:19|20)\d\d\b|v(?=\d)|(?<=\d)\.0\b"
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%)[^\n]*+\n?)++"
 
 
@@ -48,7 +50,8 @@ def scan_licenses(
     The origin is `header` for a notice anywhere in the file, `license_file` for such a file itself, and `inherited`
     for a licence taken from the file at `license_path`. A named licence, also an inherited one, goes before a mere
     reservation of rights. A licence file that matches no template is `UNRECOGNISED`, and hides those above it.
-    `templates` are pairs of a licence and a wording. Ties go to the licence, then the path, that sorts first.
+    `templates` are pairs of a licence and a wording, and only a passage with all of a wording's numbers can match it,
+    so that no version passes for another. Ties go to the licence, then the path, that sorts first.
 
     Without any licence all four are null. A null or empty text has no notice, and a row with a null repository or path
     neither inherits nor passes anything on. Texts of any length are searched whole. Repeated rows get equal results.
@@ -115,7 +118,7 @@ def _has_cue(lowered: Column) -> Column:
 
 def _term_counts(passages: DataFrame, *key: str) -> DataFrame:
     """The sparse vector of each lower-case `passage`, as one row per `term` with its dampened frequency `tf`."""
-    plain = F.regexp_replace(F.replace("passage", F.lit("licenc"), F.lit("licens")), r"v(?=\d)|(?<=\d)\.0\b", " ")
+    plain = F.regexp_replace(F.replace("passage", F.lit("licenc"), F.lit("licens")), _NOISE, " ")
     words = F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
     worded = passages.select(*key, F.filter(words, lambda word: ~word.isin(NEUTRAL_WORDS)).alias("words"))
     pairs = F.transform("words", lambda word, place: F.concat(word, F.lit(" "), F.get("words", place + 1)))
@@ -129,9 +132,15 @@ def _vocabulary(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Da
     wordings = pairs.select("pos", F.col("col")[0], F.lower(F.col("col")[1])).toDF("template", "license", "passage")
     terms = _term_counts(wordings.coalesce(1), "template", "license")
     terms = terms.withColumn("idf", _idf(F.count("*").over(Window.partitionBy("term")), len(templates)))
-    weight = F.col("tf") * F.col("idf")
-    terms = terms.withColumn("weight", weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template"))))
-    return terms.groupBy("term", "idf").agg(F.collect_list(F.struct("template", "license", "weight")).alias("postings"))
+    weight, is_number = F.col("tf") * F.col("idf"), F.col("term").rlike(r"^[\d.]+$")
+    own = Window.partitionBy("template")
+    features = {
+        "weight": weight / F.sqrt(F.sum(weight * weight).over(own)),
+        "is_number": is_number,
+        "n_numbers": F.count_if(is_number).over(own),
+    }
+    postings = F.collect_list(F.struct("template", "license", *features)).alias("postings")
+    return terms.withColumns(features).groupBy("term", "idf").agg(postings)
 
 
 def _idf(n_with_term: Column, n_templates: int) -> Column:
@@ -149,8 +158,9 @@ def _best_matches(notices: DataFrame, templates: Sequence[tuple[str, str]], min_
     with materialised(terms.select(*key, weight.alias("own"), "postings")) as terms:
         own = F.col("own")
         norms = terms.groupBy(*key).agg(F.sqrt(F.sum(own * own)).alias("norm"))
-        products = terms.select(*key, own, F.inline("postings")).groupBy(*key, "template", "license")
-        products = products.agg(F.sum(own * F.col("weight")).alias("product"))
+        products = terms.select(*key, own, F.inline("postings")).groupBy(*key, "template", "license", "n_numbers")
+        products = products.agg(F.sum(own * F.col("weight")).alias("product"), F.count_if("is_number").alias("n_found"))
+        products = products.where(F.col("n_found") == F.col("n_numbers"))
         # Rounded, so that the order of a sum cannot decide a tie.
         scored = products.join(norms, key).withColumn("similarity", F.round(F.col("product") / F.col("norm"), 6))
         doubt = (F.col("license") == ALL_RIGHTS_RESERVED).cast("double") - F.col("similarity")

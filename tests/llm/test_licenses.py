@@ -77,6 +77,15 @@ def test_files_inherit_from_the_nearest_directory_with_a_licence_file(either_spa
     assert found == Counter(case[:2] + case[3:] for case in cases)
 
 
+def test_a_full_licence_is_known_by_its_title_and_no_version_passes_for_another(spark):
+    body = f"{prose(1, 300)}\nSee the GNU General Public License\nor version 3 of GNU Affero General Public License"
+    titles = {"Version 3, 29 June 2007": "GPL-3.0", "Version 2, June 1991": "GPL-2.0"}
+    cases = {f"  GNU GENERAL PUBLIC LICENSE\n  {title}\n\n{body}": name for title, name in titles.items()}
+    cases["Mozilla Public License Version 1.1"] = UNRECOGNISED
+    scanned = scan_licenses(files_of(spark, [(name, "COPYING", text) for text, name in cases.items()]))
+    assert tally(scanned, "repository", "license") == Counter((name, name) for name in cases.values())
+
+
 def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     templates = [("Red", "red license"), ("Blue", "blue license")]
     row = scan_licenses(files_of(spark, [("r", "x", "red red license green")]), templates).first()
