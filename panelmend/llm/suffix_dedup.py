@@ -132,14 +132,23 @@ def _sample(corpus: DataFrame, scheme: SuffixScheme, bucket_bytes: int) -> DataF
 
 def _penalties(sample: DataFrame, scheme: SuffixScheme) -> np.ndarray:
     """A table of fixed size that holds, for each slot of gram hashes, how frequent its most frequent gram is."""
+    n_groups = shuffle_partitions(sample.sparkSession)
 
     def count_grams(batch: pa.RecordBatch) -> Columns:
         grams, counts = np.unique(scheme.gram_hashes(Ragged.of_bytes(batch["text"]).values), return_counts=True)
-        return {"gram": grams, "n": counts}
-
-    grams = map_slices(sample, count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    frequent = grams.where(F.col("n") >= _FREQUENT_IN_SAMPLE)
-    slots, counts = frequent.groupBy(F.col("gram") % PENALTY_SLOTS).max("n").toArrow().columns
+        groups, parcels = group_by(counts << 32 | grams, grams % PENALTY_SLOTS % n_groups)
+        return {"group": groups, "counted": parcels.to_binary()}
+
+    def frequent_grams(parcels: pa.Table) -> Columns:
+        counted = Ragged.of_bytes(parcels["counted"], np.int64).values
+        grams, which = np.unique(counted & 0xFFFFFFFF, return_inverse=True)
+        totals = np.bincount(which, counted >> 32)
+        is_frequent = totals >= _FREQUENT_IN_SAMPLE
+        return {"slot": grams[is_frequent] % PENALTY_SLOTS, "n": totals[is_frequent]}
+
+    parcels = map_slices(sample, count_grams, "group long, counted binary", _BYTES_PER_SHIPMENT)
+    frequent = map_groups(parcels, ["group"], frequent_grams, "slot long, n double")
+    slots, counts = frequent.groupBy("slot").max("n").toArrow().columns
     penalties = np.zeros(PENALTY_SLOTS, np.uint8)
     penalties[slots.to_numpy()] = np.log2(counts.to_numpy()) / 2
     return penalties
