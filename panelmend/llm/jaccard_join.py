@@ -12,12 +12,13 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmend.llm.rare_prefixes import REQUIRED_MATCHES, Similarity, rare_prefixes
@@ -32,6 +33,9 @@ from panelmend.sources.storage import materialise, materialised
 TILE_ROWS = 1024
 _SHINGLES_PER_ROW = 512
 
+# Up to this many tiles, multiplying all of them costs less than a second pass.
+_CROWDED_TILES = 4
+
 
 def jaccard_groups(
     docs: DataFrame,
@@ -49,7 +53,7 @@ def jaccard_groups(
     document, so repeated rows link to each other, and rows that only share an id do not. A null id names a component
     only if all its ids are null. Other columns are ignored.
     """
-    rows, groups = _join(docs, similarity, text, doc_id, tile_rows)
+    rows, groups = _Join(_texts(docs, text, doc_id), similarity, tile_rows).run(count_links=True)
     group = F.col("group")
     return look_up(rows, F.col("text_key"), groups, "group").select(
         "doc_id",
@@ -60,81 +64,116 @@ def jaccard_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), text: str = "text", doc_id: str = "doc_id"
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    text: str = "text",
+    doc_id: str = "doc_id",
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Exactly one row of each component of `jaccard_groups`, with its own columns: the one with the smallest id.
 
-    Among equal ids the text with the smallest fingerprint stays, and of rows equal in both, any one.
+    Among equal ids the text with the smallest fingerprint stays, and of rows equal in both, any one. No links are
+    counted here, so a very large group of near copies costs about as much as its size, not its square.
     """
-    _, groups = _join(docs, similarity, text, doc_id, TILE_ROWS)
+    _, groups = _Join(_texts(docs, text, doc_id), similarity, tile_rows).run(count_links=False)
     name = spare_name()
     group, marked = F.col(name), look_up(docs, fingerprint(text_of(text)), groups, name)
     is_first = group.is_root & F.col(quoted(doc_id)).eqNullSafe(group.root.doc_id)
     return marked.where(group.isNull()).union(marked.where(is_first).dropDuplicates([name])).drop(name)
 
 
-def _join(docs: DataFrame, similarity: Similarity, text: str, doc_id: str, tile_rows: int) -> tuple[DataFrame, ...]:
-    """A slim row for every document, and the `group` of every `text_key` that may have links."""
-    text_key = fingerprint(text_of(text)).alias("text_key")
-    texts = docs.select(text_of(text).alias("text"), F.col(quoted(doc_id)).alias("doc_id"), text_key)
-    rows = rare_prefixes(texts, similarity)
-
-    # A node stands for all copies of a text. Nodes sort by their smallest id, with null last.
-    node = F.struct(F.min("doc_id").isNull().alias("has_no_id"), F.min("doc_id").alias("doc_id"), "text_key")
-    alike = [F.first(name).alias(name) for name in ("size", "home", "prefix")]
-    nodes = rows.where(F.col("home").isNotNull()).groupBy("text_key")
-    with materialised(nodes.agg(node.alias("node"), F.count("*").alias("copies"), *alike)) as nodes:
-        seats = _seats(nodes, similarity, tile_rows)
-        needed = join_profile(texts, seats.select("text_key").distinct(), "text_key", "left_semi")
-        tiles = _into_tile_pairs(needed.select("text_key", "text").dropDuplicates(["text_key"]).join(seats, "text_key"))
-        node_type = nodes.schema["node"].dataType.simpleString()
-        returns = f"node {node_type}, first {node_type}, n_links long"
-        products = map_groups(tiles, ["home", "left", "right"], partial(_multiply, similarity), returns)
-        with materialised(products) as linked:
-            roots = connected_components(linked.select("node", "first"))
-            n_links = linked.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-            group = F.struct(
-                F.coalesce("root", "node").alias("root"),
-                F.col("root").isNull().alias("is_root"),
-                (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            )
-            grouped = nodes.join(roots, "node", "left").join(n_links, "node", "left")
-            return rows, materialise(grouped.select("text_key", group.alias("group")))
-
-
-def _seats(nodes: DataFrame, similarity: Similarity, tile_rows: int) -> DataFrame:
-    """One row for each node and block that it takes part in, with its `tile` there. Residents' tiles come first."""
-    size, percent = F.col("size"), similarity.percent
-    entries = nodes.select("node", "copies", "size", "home", F.explode("prefix").alias("token"))
-    columns = entries.groupBy("token", F.col("home").alias("host"))
-    columns = columns.agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
-    sizes_fit = (100 * F.col("largest") >= percent * size) & (100 * size >= percent * F.col("smallest"))
-    matches = entries.join(columns, "token").where((F.col("host") < F.col("home")) & sizes_fit)
-    matches = matches.groupBy("node", "copies", "size", "host").agg(F.count("*").alias("matches"))
-    visits = matches.where((F.col("matches") >= REQUIRED_MATCHES) | (100 * F.col("matches") >= percent * size))
-    residents = nodes.select("node", "copies", "size", "home", F.lit(True).alias("is_resident"))
-
-    with materialised(residents.union(visits.drop("matches").withColumn("is_resident", F.lit(False)))) as seats:
-        is_resident, load = F.col("is_resident"), F.greatest(size / _SHINGLES_PER_ROW, F.lit(1.0)) / tile_rows
-        load = F.least(load, F.lit(1.0))
-        blocks = seats.groupBy("home").agg(
-            F.ceil(F.sum(F.when(is_resident, load).otherwise(0))).alias("own_tiles"),
-            F.ceil(F.sum(F.when(is_resident, 0).otherwise(load))).alias("visiting_tiles"),
-            F.count("*").alias("n_seats"),
-        )
-        seats = join_profile(seats, blocks.where(F.col("n_seats") > 1), "home", "inner")
-        lot, own_tiles = F.xxhash64("node"), F.col("own_tiles")
+def _texts(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
+    return docs.select(text_of(text), quoted(doc_id), fingerprint(text_of(text))).toDF("text", "doc_id", "text_key")
+
+
+@dataclass(frozen=True)
+class _Join:
+    """A `node` stands for all copies of a text. Nodes sort by their smallest id, with null last."""
+
+    texts: DataFrame
+    similarity: Similarity
+    tile_rows: int
+
+    def run(self, count_links: bool) -> tuple[DataFrame, DataFrame]:
+        """A slim row for every document, and the `group` of every `text_key` that may have links."""
+        rows = rare_prefixes(self.texts, self.similarity)
+        node = F.struct(F.min("doc_id").isNull().alias("has_no_id"), F.min("doc_id").alias("doc_id"), "text_key")
+        alike = [F.first(name).alias(name) for name in ("size", "home", "prefix")]
+        copies = rows.where(F.col("home").isNotNull()).groupBy("text_key")
+        with materialised(copies.agg(node.alias("node"), F.count("*").alias("copies"), *alike)) as nodes:
+            seats = self._in_tiles(self._members(nodes))
+            fields = [F.coalesce("root", "node").alias("root"), F.col("root").isNull().alias("is_root")]
+            if count_links:
+                linked = self._multiplied(seats, _all_partners())
+                roots = connected_components(linked.select("node", "first"))
+                nodes = nodes.join(linked.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
+                fields.append((F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+            else:
+                roots = self._roots_without_counting(seats)
+            groups = nodes.join(roots, "node", "left").select("text_key", F.struct(*fields).alias("group"))
+            return rows, materialise(groups)
+
+    def _members(self, nodes: DataFrame) -> DataFrame:
+        """One row for each node and block that it takes part in, as a resident or a visitor."""
+        size, percent = F.col("size"), self.similarity.percent
+        entries = nodes.select("node", "copies", "size", "home", F.explode("prefix").alias("token"))
+        columns = entries.groupBy("token", F.col("home").alias("host"))
+        columns = columns.agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
+        sizes_fit = (100 * F.col("largest") >= percent * size) & (100 * size >= percent * F.col("smallest"))
+        matches = entries.join(columns, "token").where((F.col("host") < F.col("home")) & sizes_fit)
+        matches = matches.groupBy("node", "copies", "size", "host").agg(F.count("*").alias("matches"))
+        visits = matches.where((F.col("matches") >= REQUIRED_MATCHES) | (100 * F.col("matches") >= percent * size))
+        residents = nodes.select("node", "copies", "size", "home", F.lit(True).alias("is_resident"))
+        return residents.union(visits.drop("matches").withColumn("is_resident", F.lit(False)))
+
+    def _in_tiles(self, members: DataFrame) -> DataFrame:
+        """Give members their `tile`, residents' first, and the number of tiles that it meets. Visitors never meet."""
+        is_resident, lot, own_tiles = F.col("is_resident"), F.xxhash64("node"), F.col("own_tiles")
+        load = F.least(F.greatest(F.col("size") / _SHINGLES_PER_ROW, F.lit(1.0)) / self.tile_rows, F.lit(1.0))
         tile = F.when(is_resident, F.pmod(lot, own_tiles)).otherwise(own_tiles + F.pmod(lot, "visiting_tiles"))
         n_partners = own_tiles + F.when(is_resident, F.col("visiting_tiles")).otherwise(0)
-        placed = seats.withColumns({"tile": tile, "n_partners": n_partners})
-        return materialise(placed.select("node.text_key", "node", "copies", "home", "tile", "n_partners"))
-
-
-def _into_tile_pairs(seats: DataFrame) -> DataFrame:
-    """Every tile meets every tile of residents once, so each pair of documents is multiplied in exactly one task."""
-    paired = seats.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
-    pair = F.least("tile", "partner").alias("left"), F.greatest("tile", "partner").alias("right")
-    return paired.select("home", *pair, "tile", "node", "copies", "text")
+        with materialised(members) as members:
+            blocks = members.groupBy("home").agg(
+                F.ceil(F.sum(F.when(is_resident, load).otherwise(0))).alias("own_tiles"),
+                F.ceil(F.sum(F.when(is_resident, 0).otherwise(load))).alias("visiting_tiles"),
+                F.count("*").alias("n_members"),
+            )
+            seats = join_profile(members, blocks.where((F.col("n_members") > 1) & (own_tiles > 0)), "home", "inner")
+            placed = "node", "copies", "size", "home", own_tiles, tile.alias("tile"), n_partners.alias("n_partners")
+            return materialise(seats.select("node.text_key", *placed))
+
+    def _multiplied(self, seats: DataFrame, partners: Column) -> DataFrame:
+        """Bring each tile together with its partners, so that each pair of documents meets in exactly one task."""
+        needed = join_profile(self.texts, seats.select("text_key").distinct(), "text_key", "left_semi")
+        paired = needed.select("text_key", "text").dropDuplicates(["text_key"]).join(seats, "text_key")
+        pair = F.least("tile", "partner").alias("left"), F.greatest("tile", "partner").alias("right")
+        paired = paired.withColumn("partner", F.explode(partners))
+        paired = paired.select("home", *pair, "tile", "node", "copies", "text")
+        node_type = seats.schema["node"].dataType.simpleString()
+        returns = f"node {node_type}, first {node_type}, n_links long"
+        return materialise(map_groups(paired, ["home", "left", "right"], partial(_multiply, self.similarity), returns))
+
+    def _roots_without_counting(self, seats: DataFrame) -> DataFrame:
+        """In a crowded block each tile first meets only the first tile, which connects most of a group of near copies.
+
+        Links within the largest component so far can change nothing, so its members then merely visit the others.
+        """
+        is_crowded = F.col("own_tiles") > _CROWDED_TILES
+        links = self._multiplied(seats, F.when(is_crowded, F.array(F.lit(0))).otherwise(_all_partners()))
+        roots, crowd = connected_components(links.select("node", "first")), seats.where(is_crowded)
+        if crowd.isEmpty():
+            return roots
+        crowd = crowd.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        sizes = crowd.groupBy("home", "root").count()
+        largest = sizes.groupBy("home").agg(F.max(F.struct("count", "root")).alias("top"))
+        is_resident = (F.col("root") != F.col("top.root")).alias("is_resident")
+        members = join_profile(crowd, largest, "home").select("node", "copies", "size", "home", is_resident)
+        further = self._multiplied(self._in_tiles(members), _all_partners())
+        return connected_components(roots.union(further.select("node", "first")))
+
+
+def _all_partners() -> Column:
+    return F.sequence(F.lit(0), F.col("n_partners") - 1)
 
 
 def _multiply(similarity: Similarity, rows: pa.Table) -> Columns:

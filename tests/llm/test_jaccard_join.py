@@ -92,5 +92,14 @@ def test_one_row_of_each_group_stays(spark):
     assert tally(kept, "doc_id") == Counter([(3,), (6,), (7,), (8,), (None,), (9,), (9,), (10,)])
 
 
+def test_skipping_links_within_a_crowd_loses_no_component(spark):
+    crowd = [f"{prose(70, 200)} {prose(seed, seed % 23)}" for seed in range(100, 160)]
+    twins = [f"{text} again" for text in crowd[::3]]
+    documents = list(enumerate([*drifting_copies(1), *crowd, *twins]))
+    kept = drop_near_duplicates(table_of(spark, documents), Similarity(3, 90), tile_rows=2)
+    components = {component for _, _, component, _ in groups_by_all_pairs(documents, Similarity(3, 90))}
+    assert tally(kept, "doc_id") == Counter((component,) for component in components)
+
+
 def test_no_documents_give_no_groups(spark):
     assert jaccard_groups(table_of(spark, [])).collect() == []
