@@ -67,6 +67,15 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def lose_executor_storage(spark: SparkSession) -> None:
+    """Forget all shuffle output and cached blocks, as when every executor is lost."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [
         (field.name, f"list of {field.type.value_type}" if pa.types.is_list(field.type) else str(field.type))

@@ -23,7 +23,7 @@ from panelmend.plans.schema import PANEL_SCHEMA, PERSONAL_TABLE
 from panelmend.plans.updates import merges
 from panelmend.sources.csv_lines import CsvLines
 from tests.made_up import frame
-from tests.support import assert_same_rows, plan_of, settings
+from tests.support import assert_same_rows, lose_executor_storage, plan_of, settings
 
 ROWS = 240_000
 
@@ -86,12 +86,7 @@ def test_latest_rows_are_picked_before_the_shuffle(spark, odd_folder):
 def test_results_are_rebuilt_after_all_executor_storage_is_lost(skewed_spark, odd_folder, name):
     result = all_queries()[name](skewed_spark, odd_folder)
     before = result.collect()
-
-    context = skewed_spark.sparkContext._jsc
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in context.getPersistentRDDs().values():
-        cached.unpersist(True)
+    lose_executor_storage(skewed_spark)
     assert_same_rows(result, before)
 
 
