@@ -46,13 +46,17 @@ class BatchTokenizer:
             self._pairs = pd.Index([ids[left] * self._size + ids[right] for left, right in merges], np.int64)
             self._merged = np.array([ids[left + right] for left, right in merges], np.int64)
             self._is_plain = self._pairs.is_unique
+            special = "".join(token["content"] for token in settings["added_tokens"])
+            characters = map(chr, range(256))
+            self._ends_letters = np.array([c.isascii() and not c.isalpha() and c not in special for c in characters])
+            self._special_starts = [token["content"].encode()[0] for token in settings["added_tokens"]]
 
     def encode(self, column: pa.Array) -> Ragged:
         """The unsigned 32-bit ids of each text."""
         if not self._is_plain:
             return self._ask_library(column)
         texts = Ragged.of_bytes(column)
-        words, uses = distinct_segments(texts, _pre_token_ends(texts.values))
+        words, uses = distinct_segments(texts, self._pre_token_starts(texts))
         words = words.to_binary().view(pa.large_string())
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
         numbers, parts = self._merge(Ragged.of_bytes(words), np.flatnonzero(is_plain))
@@ -61,8 +65,27 @@ class BatchTokenizer:
         row_of_word = np.argsort(np.concatenate(numbers))
         return Ragged.concatenate(parts, np.uint32).take(row_of_word[uses.values]).joined(uses.offsets)
 
+    def _pre_token_starts(self, texts: Ragged) -> np.ndarray:
+        """Marks places at which the text can be cut without changing any pre-token or special string.
+
+        They lie before a space that follows a visible character, before the ASCII character that ends a run of
+        letters, and on both sides of a line feed that ordinary visible text follows.
+        """
+        data = texts.values
+        lead, before, here = data[:-2], data[1:-1], data[2:]
+        is_visible = ((data > 0x20) & (data < 0x7F)) | ((data >= 0xC3) & (data <= 0xDF))
+        after_visible = is_visible[1:-1] | (is_visible[:-2] & (lead >= 0xC3))
+        after_accented = (lead == 0xC3) & (before != "×".encode()[1]) & (before != "÷".encode()[1])
+        after_letter = after_accented | ((before | 0x20) - np.uint8(ord("a")) < 26)
+        marks = np.zeros(len(data), bool)
+        marks[2:] = (after_visible & (here == ord(" "))) | (after_letter & self._ends_letters[here])
+        line_starts = np.setdiff1d(np.flatnonzero((data[:-1] == ord("\n")) & is_visible[1:]) + 1, texts.offsets)
+        line_starts = line_starts[~np.isin(data[line_starts], self._special_starts)]
+        marks[line_starts - 1] = marks[line_starts] = True
+        return marks
+
     def _ask_library(self, texts: pa.Array) -> Ragged:
-        ids = [self._library.encode(text.as_py(), add_special_tokens=False).ids for text in texts]
+        ids = [self._library.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
         return Ragged.of_lengths(np.fromiter(chain.from_iterable(ids), np.uint32), [len(own) for own in ids])
 
     def _merge(self, words: Ragged, wanted: np.ndarray) -> tuple[list[np.ndarray], list[Ragged]]:
@@ -96,16 +119,6 @@ def batch_tokenizer(definition: str) -> BatchTokenizer:
     return BatchTokenizer(definition)
 
 
-def _pre_token_ends(data: np.ndarray) -> np.ndarray:
-    """Marks bytes that surely start a pre-token: a space after a visible character, a stop or comma after a letter."""
-    before, here = data[1:-1], data[2:]
-    after_visible = ((before > 0x20) & (before < 0x7F)) | ((data[:-2] >= 0xC3) & (data[:-2] <= 0xDF))
-    after_letter = (before | 0x20) - np.uint8(ord("a")) < 26
-    marks = np.zeros(len(data), bool)
-    marks[2:] = (after_visible & (here == ord(" "))) | (after_letter & ((here == ord(".")) | (here == ord(","))))
-    return marks
-
-
 def _is_plain_byte_level(settings: dict) -> bool:
     """Whether nothing but the usual pattern and the list of merges decides the ids."""
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
@@ -118,7 +131,7 @@ def _is_plain_byte_level(settings: dict) -> bool:
         and not any(model.get(extra) for extra in extras)
         and all(spelling in model["vocab"] for spelling in _SPELLING.values())
         and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or re.search("[ .,]", token["content"])
+            token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"\s", token["content"])
             for token in settings["added_tokens"]
         )
     )

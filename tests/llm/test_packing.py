@@ -60,6 +60,12 @@ def test_words_glued_from_random_tokens_get_the_ids_of_the_library(tokenizer, li
     assert_same_ids(tokenizer, library, [*texts, *[text.replace(" ", "") for text in texts], "a" * 31, "Ökönömie жук"])
 
 
+def test_no_mix_of_spaces_letters_and_signs_is_cut_wrongly(tokenizer, library):
+    rng = random.Random(1)
+    parts = [*"astd  \n\n\r\t.,'|<>é×÷ÿªЖ҂1²漢\x00\x0b\x1c\x7f\x85\xa0\u0301\u2028\u3000", "'re", "ll", "<|endoftext|>"]
+    assert_same_ids(tokenizer, library, ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(60_000)])
+
+
 def test_any_other_tokenizer_goes_through_the_library():
     path = tokenizer_path("word_bpe_49k.json")
     assert_same_ids(BatchTokenizer(Path(path).read_text(encoding="utf-8")), Tokenizer.from_file(path), ODD_TEXTS[1:])
