@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from panelmend.llm import queries
 from panelmend.plans.statements import statement_for
 from tests.llm.test_suffix_dedup import expected_rows
-from tests.support import assert_matches_sql, assert_same_rows, scale_folder
+from tests.support import assert_matches_sql, assert_same_rows, lose_executor_storage, scale_folder
 
 
 @pytest.fixture(scope="module")
@@ -85,3 +85,11 @@ def test_packed_pieces_have_the_right_checksums_and_little_padding(spark, folder
     assert all(row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start : row.start + row.length]) for row in pieces)
     n_tokens = sum(map(len, ids.values()))
     assert sum(row.length for row in pieces) == n_tokens > 0.99 * 1024 * len({row.sequence_id for row in pieces})
+
+
+@pytest.mark.parametrize("query", [queries.packed_pieces, queries.embedding_neighbours])
+def test_results_that_number_their_rows_are_rebuilt_alike_after_a_loss_of_executors(large_spark, folder, query):
+    result = query(large_spark, folder)
+    before = result.collect()
+    lose_executor_storage(large_spark)
+    assert_same_rows(result, before)
