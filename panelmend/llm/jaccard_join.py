@@ -159,7 +159,7 @@ class _Join:
         Links within the largest component so far can change nothing, so its members then merely visit the others.
         """
         is_crowded = F.col("own_tiles") > _CROWDED_TILES
-        links = self._multiplied(seats, F.when(is_crowded, F.array(F.lit(0))).otherwise(_all_partners()))
+        links = self._multiplied(seats, F.when(is_crowded, _with_first_tile()).otherwise(_all_partners()))
         roots, crowd = connected_components(links.select("node", "first")), seats.where(is_crowded)
         if crowd.isEmpty():
             return roots
@@ -176,6 +176,11 @@ def _all_partners() -> Column:
     return F.sequence(F.lit(0), F.col("n_partners") - 1)
 
 
+def _with_first_tile() -> Column:
+    """Partners by which every tile meets only the first. Two tiles meet only if each names the other."""
+    return F.when(F.col("tile") == 0, _all_partners()).otherwise(F.array(F.lit(0)))
+
+
 def _multiply(similarity: Similarity, rows: pa.Table) -> Columns:
     rows = rows.sort_by("tile")
     n_left = np.count_nonzero(rows["tile"].to_numpy() == rows["left"][0].as_py())

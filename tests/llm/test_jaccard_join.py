@@ -12,10 +12,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from panelmend.llm import jaccard_join
 from panelmend.llm.arrays import Ragged
 from panelmend.llm.jaccard_join import drop_near_duplicates, jaccard_groups
 from panelmend.llm.rare_prefixes import Similarity
 from panelmend.llm.shingles import overlap_counts, shingle_sets
+from panelmend.llm.tasks import map_groups
 from tests.llm.corpus import many_examples, prose, table_of, tally, tricky_text, with_odd_rows
 
 
@@ -50,6 +52,25 @@ def drifting_copies(seed: int) -> list[str]:
     return texts
 
 
+def close_copies(n_copies: int) -> list[str]:
+    """One text again and again, each time with another word replaced."""
+    words = prose(80, 200).split()
+    return [" ".join([*words[: copy % 200], f"edit{copy}", *words[copy % 200 + 1 :]]) for copy in range(n_copies)]
+
+
+@pytest.fixture
+def rows_in_tiles(monkeypatch) -> list[int]:
+    """How many rows each pass of the join sends to pairs of tiles."""
+    counts = []
+
+    def counting(rows, *arguments):
+        counts.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "map_groups", counting)
+    return counts
+
+
 @many_examples
 @given(st.lists(tricky_text | st.text("aA b\n", max_size=40), max_size=5), st.integers(1, 5))
 def test_hashed_sets_overlap_as_the_real_ones_do(texts, n_words):
@@ -101,5 +122,11 @@ def test_skipping_links_within_a_crowd_loses_no_component(spark):
     assert tally(kept, "doc_id") == Counter((component,) for component in components)
 
 
+def test_dropping_a_crowd_of_forty_tiles_sends_each_row_only_a_few_times(spark, rows_in_tiles):
+    kept = drop_near_duplicates(table_of(spark, list(enumerate(close_copies(800)))), tile_rows=20)
+    assert tally(kept, "doc_id") == Counter([(0,)])
+    assert sum(rows_in_tiles) < 4 * 800
+
+
 def test_no_documents_give_no_groups(spark):
     assert jaccard_groups(table_of(spark, [])).collect() == []
