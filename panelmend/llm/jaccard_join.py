@@ -8,12 +8,17 @@
 4. A task accumulates the overlap counts of its tiles and discards the pairs below the bound for their two sizes. It
    returns one row per document, its number of links and the first document that it reaches, and never the pairs.
 5. Spark contracts what is left into connected components.
+
+A very large group of near copies crowds one block. Its core are the rows so close to the block's consensus that their
+sizes alone prove a link between any two of them. Those links are counted without a product, in linear time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +41,11 @@ _SHINGLES_PER_ROW = 512
 # Up to this many tiles, multiplying all of them costs less than a second pass.
 _CROWDED_TILES = 4
 
+# A member's role in a block is a sum of these flags. Two members with a flag in common are never multiplied.
+_RESIDENT, _IN_CORE, _VISITOR = 0, 1, 2
+_ROLES = range(_IN_CORE + _VISITOR + 1)
+_MEMBER = ("node", "copies", "size", "home")
+
 
 def jaccard_groups(
     docs: DataFrame,
@@ -104,7 +114,7 @@ class _Join:
             seats = self._in_tiles(self._members(nodes))
             fields = [F.coalesce("root", "node").alias("root"), F.col("root").isNull().alias("is_root")]
             if count_links:
-                linked = self._multiplied(seats, _all_partners())
+                linked = self._counted_links(seats)
                 roots = connected_components(linked.select("node", "first"))
                 nodes = nodes.join(linked.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
                 fields.append((F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
@@ -123,57 +133,89 @@ class _Join:
         matches = entries.join(columns, "token").where((F.col("host") < F.col("home")) & sizes_fit)
         matches = matches.groupBy("node", "copies", "size", "host").agg(F.count("*").alias("matches"))
         visits = matches.where((F.col("matches") >= REQUIRED_MATCHES) | (100 * F.col("matches") >= percent * size))
-        residents = nodes.select("node", "copies", "size", "home", F.lit(True).alias("is_resident"))
-        return residents.union(visits.drop("matches").withColumn("is_resident", F.lit(False)))
+        residents = nodes.select(*_MEMBER, F.lit(_RESIDENT).alias("role"))
+        return residents.union(visits.drop("matches").withColumn("role", F.lit(_VISITOR)))
 
     def _in_tiles(self, members: DataFrame) -> DataFrame:
-        """Give members their `tile`, residents' first, and the number of tiles that it meets. Visitors never meet."""
-        is_resident, lot, own_tiles = F.col("is_resident"), F.xxhash64("node"), F.col("own_tiles")
+        """Give members their `tile`. Each role has tiles of its own, which lie between two of the block's `bounds`."""
+        role, bounds = F.col("role"), F.col("bounds")
         load = F.least(F.greatest(F.col("size") / _SHINGLES_PER_ROW, F.lit(1.0)) / self.tile_rows, F.lit(1.0))
-        tile = F.when(is_resident, F.pmod(lot, own_tiles)).otherwise(own_tiles + F.pmod(lot, "visiting_tiles"))
-        n_partners = own_tiles + F.when(is_resident, F.col("visiting_tiles")).otherwise(0)
+        n_tiles = [F.ceil(F.sum(F.when(role == each, load).otherwise(0))) for each in _ROLES]
+        tile = bounds[role] + F.pmod(F.xxhash64("node"), bounds[role + 1] - bounds[role])
         with materialised(members) as members:
             blocks = members.groupBy("home").agg(
-                F.ceil(F.sum(F.when(is_resident, load).otherwise(0))).alias("own_tiles"),
-                F.ceil(F.sum(F.when(is_resident, 0).otherwise(load))).alias("visiting_tiles"),
-                F.count("*").alias("n_members"),
+                F.array(F.lit(0), *accumulate(n_tiles)).alias("bounds"), F.count("*").alias("n_members")
             )
-            seats = join_profile(members, blocks.where((F.col("n_members") > 1) & (own_tiles > 0)), "home", "inner")
-            placed = "node", "copies", "size", "home", own_tiles, tile.alias("tile"), n_partners.alias("n_partners")
-            return materialise(seats.select("node.text_key", *placed))
+            blocks = blocks.where((F.col("n_members") > 1) & (_resident_tiles() > 0))
+            seats = join_profile(members, blocks, "home", "inner")
+            return materialise(seats.select("node.text_key", *_MEMBER, role, bounds, tile.alias("tile")))
 
     def _multiplied(self, seats: DataFrame, partners: Column) -> DataFrame:
+        """Each linked `node`, the `first` that it reaches and its `n_links`, for each pair of tiles."""
+        node_type = seats.schema["node"].dataType.simpleString()
+        return self._per_tile_pair(seats, partners, _multiply, f"node {node_type}, first {node_type}, n_links long")
+
+    def _per_tile_pair(
+        self, seats: DataFrame, partners: Column, compute: Callable[[Similarity, pa.Table], Columns], returns: str
+    ) -> DataFrame:
         """Bring each tile together with its partners, so that each pair of documents meets in exactly one task."""
         needed = join_profile(self.texts, seats.select("text_key").distinct(), "text_key", "left_semi")
         paired = needed.select("text_key", "text").dropDuplicates(["text_key"]).join(seats, "text_key")
         pair = F.least("tile", "partner").alias("left"), F.greatest("tile", "partner").alias("right")
         paired = paired.withColumn("partner", F.explode(partners))
         paired = paired.select("home", *pair, "tile", "node", "copies", "text")
-        node_type = seats.schema["node"].dataType.simpleString()
-        returns = f"node {node_type}, first {node_type}, n_links long"
-        return materialise(map_groups(paired, ["home", "left", "right"], partial(_multiply, self.similarity), returns))
+        return materialise(map_groups(paired, ["home", "left", "right"], partial(compute, self.similarity), returns))
+
+    def _counted_links(self, seats: DataFrame) -> DataFrame:
+        """As `_multiplied` for all pairs, but the links within the core of a crowded block are only added up."""
+        crowd = seats.where(_is_crowded())
+        if crowd.isEmpty():
+            return self._multiplied(seats, _all_partners())
+        returns = f"home long, node {seats.schema['node'].dataType.simpleString()}, is_core boolean"
+        crowd = crowd.join(self._per_tile_pair(crowd, _with_first_tile(), _find_core, returns), ["home", "node"])
+        role = F.col("role") + F.when(F.col("is_core"), _IN_CORE).otherwise(0)
+        crowd = self._in_tiles(crowd.select(*_MEMBER, role.alias("role")))
+        seats = seats.where(~_is_crowded()).union(crowd.where(F.size(_all_partners()) > 0))
+        return self._multiplied(seats, _all_partners()).union(_links_within(crowd.where(_has_role(_IN_CORE))))
 
     def _roots_without_counting(self, seats: DataFrame) -> DataFrame:
         """In a crowded block each tile first meets only the first tile, which connects most of a group of near copies.
 
         Links within the largest component so far can change nothing, so its members then merely visit the others.
         """
-        is_crowded = F.col("own_tiles") > _CROWDED_TILES
-        links = self._multiplied(seats, F.when(is_crowded, _with_first_tile()).otherwise(_all_partners()))
-        roots, crowd = connected_components(links.select("node", "first")), seats.where(is_crowded)
+        links = self._multiplied(seats, F.when(_is_crowded(), _with_first_tile()).otherwise(_all_partners()))
+        roots, crowd = connected_components(links.select("node", "first")), seats.where(_is_crowded())
         if crowd.isEmpty():
             return roots
         crowd = crowd.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         sizes = crowd.groupBy("home", "root").count()
         largest = sizes.groupBy("home").agg(F.max(F.struct("count", "root")).alias("top"))
-        is_resident = (F.col("root") != F.col("top.root")).alias("is_resident")
-        members = join_profile(crowd, largest, "home").select("node", "copies", "size", "home", is_resident)
+        role = F.when(F.col("root") == F.col("top.root"), _VISITOR).otherwise(_RESIDENT)
+        members = join_profile(crowd, largest, "home").select(*_MEMBER, role.alias("role"))
         further = self._multiplied(self._in_tiles(members), _all_partners())
         return connected_components(roots.union(further.select("node", "first")))
 
 
+def _has_role(flags: int) -> Column:
+    return F.col("role").bitwiseAND(flags) != 0
+
+
+def _resident_tiles() -> Column:
+    return F.col("bounds")[_VISITOR]
+
+
+def _is_crowded() -> Column:
+    return _resident_tiles() > _CROWDED_TILES
+
+
 def _all_partners() -> Column:
-    return F.sequence(F.lit(0), F.col("n_partners") - 1)
+    """The tiles of every role that has no flag in common with the member's own."""
+
+    def tiles_of(role: int) -> Column:
+        first, beyond = F.col("bounds")[role], F.col("bounds")[role + 1]
+        return F.when(~_has_role(role) & (first < beyond), F.sequence(first, beyond - 1)).otherwise(F.array())
+
+    return F.concat(*map(tiles_of, _ROLES))
 
 
 def _with_first_tile() -> Column:
@@ -181,6 +223,35 @@ def _with_first_tile() -> Column:
     return F.when(F.col("tile") == 0, _all_partners()).otherwise(F.array(F.lit(0)))
 
 
+def _find_core(similarity: Similarity, rows: pa.Table) -> Columns:
+    """Which rows of the right tile are in the core. The consensus is the n-grams of most rows of the left one.
+
+    Two sets that hold `a` and `b` of its `c` n-grams share at least `a + b - c`. That reaches the bound for their two
+    sizes whenever `a - c / 2` and `b - c / 2` each reach their own part of it, which is what makes a row core.
+    """
+    sets, tiles, percent = shingle_sets(rows["text"], similarity.n_words), rows["tile"].to_numpy(), similarity.percent
+    voters = np.flatnonzero(tiles == rows["left"][0].as_py())
+    grams, votes = np.unique(sets.take(voters).values, return_counts=True)
+    consensus = grams[2 * votes > len(voters)]
+    held = sets.count(np.isin(sets.values, consensus))
+    is_core = (100 + percent) * (2 * held - len(consensus)) >= 2 * percent * sets.lengths
+    judged = np.flatnonzero(tiles == rows["right"][0].as_py())
+    return {"home": rows["home"].take(judged), "node": rows["node"].take(judged), "is_core": is_core[judged]}
+
+
+def _links_within(core: DataFrame) -> DataFrame:
+    """What multiplying each block's core with itself would give. Two visitors count their link in another block."""
+    copies, is_visitor = F.col("copies"), _has_role(_VISITOR)
+    blocks = core.groupBy("home").agg(
+        F.min("node").alias("first"),
+        F.sum(copies).alias("n_rows"),
+        F.sum(F.when(~is_visitor, copies)).alias("n_residents"),
+    )
+    n_links = F.when(is_visitor, F.col("n_residents")).otherwise(F.col("n_rows") - copies)
+    linked = join_profile(core, blocks.where(F.col("n_residents") > 0), "home", "inner")
+    return linked.select("node", "first", n_links.alias("n_links"))
+
+
 def _multiply(similarity: Similarity, rows: pa.Table) -> Columns:
     rows = rows.sort_by("tile")
     n_left = np.count_nonzero(rows["tile"].to_numpy() == rows["left"][0].as_py())

@@ -128,5 +128,24 @@ def test_dropping_a_crowd_of_forty_tiles_sends_each_row_only_a_few_times(spark,
     assert sum(rows_in_tiles) < 4 * 800
 
 
+def test_counting_the_links_of_a_crowd_of_forty_tiles_sends_each_row_only_a_few_times(spark, rows_in_tiles):
+    groups = jaccard_groups(table_of(spark, list(enumerate(close_copies(800)))), Similarity(3, 90), tile_rows=20)
+    assert Counter((row.component_id, row.n_links) for row in groups.collect()) == {(0, 799): 800}
+    assert sum(rows_in_tiles) < 4 * 800
+
+
+@pytest.mark.parametrize("similarity", [Similarity(1, 80), Similarity(3, 70)])
+def test_a_crowd_with_a_core_a_fringe_and_copies_has_the_links_of_all_pairs(spark, similarity):
+    rng, texts = random.Random(5), []
+    for copy in range(150):
+        words = [f"word{place}" for place in range(90)]
+        for place in rng.sample(range(80), copy % 13):
+            words[place] = rng.choice(["", f"own{copy}at{place}", f"shared{place}"])
+        texts += [" ".join(words)] * (1 + (copy % 7 == 0))
+    documents = list(enumerate(texts))
+    groups = jaccard_groups(table_of(spark, documents), similarity, tile_rows=8)
+    assert Counter(map(tuple, groups.collect())) == Counter(groups_by_all_pairs(documents, similarity))
+
+
 def test_no_documents_give_no_groups(spark):
     assert jaccard_groups(table_of(spark, [])).collect() == []
