@@ -4,29 +4,52 @@ from __future__ import annotations
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# The conditions and the versions that make up the names of Creative Commons licences.
+_CREATIVE_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_CREATIVE_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
 # SPDX identifiers, each with the other names that the licence goes by.
 _NAMES = {
     "AGPL-3.0": ["GNU Affero General Public License 3", "GNU AGPL 3"],
+    "Apache-1.1": ["Apache Software License 1.1"],
     "Apache-2.0": ["Apache License 2.0"],
+    "Artistic-1.0": ["Artistic License"],
+    "Artistic-2.0": ["Artistic License 2.0"],
     "BSD-2-Clause": ["2-Clause BSD License", "Simplified BSD License"],
     "BSD-3-Clause": ["3-Clause BSD License", "New BSD License"],
     "BSL-1.0": ["Boost Software License 1.0"],
-    "CC-BY-4.0": ["Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-NC-ND-4.0": ["Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
-    "CC-BY-NC-SA-4.0": ["Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
-    "CC-BY-ND-4.0": ["Creative Commons Attribution-NoDerivatives 4.0 International License"],
-    "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International License"],
+    **{
+        f"CC-{terms}-{version}": [f"Creative Commons {name} {version} {reach} License"]
+        for terms, name in _CREATIVE_COMMONS_TERMS.items()
+        for version, reach in _CREATIVE_COMMONS_VERSIONS.items()
+    },
     "CC0-1.0": ["CC0 1.0 Universal Public Domain Dedication"],
+    "CDDL-1.0": ["Common Development and Distribution License 1.0"],
+    "EPL-1.0": ["Eclipse Public License 1.0"],
     "EPL-2.0": ["Eclipse Public License 2.0"],
+    "EUPL-1.2": ["European Union Public Licence 1.2"],
+    "GFDL-1.2": ["GNU Free Documentation License 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License 1.3"],
+    "GPL-1.0": ["GNU General Public License 1", "GNU GPL 1"],
     "GPL-2.0": ["GNU General Public License 2", "GNU GPL 2"],
     "GPL-3.0": ["GNU General Public License 3", "GNU GPL 3"],
     "ISC": ["ISC License"],
+    "LGPL-2.0": ["GNU Library General Public License 2"],
     "LGPL-2.1": ["GNU Lesser General Public License 2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License 3"],
     "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License 1.1"],
     "MPL-2.0": ["Mozilla Public License 2.0"],
+    "OFL-1.1": ["SIL Open Font License 1.1"],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "Zlib": ["zlib License"],
 }
 
 _GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
@@ -61,6 +84,7 @@ language governing permissions and limitations under the License.""",
 hereby granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE
 IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED
 WARRANTIES OF MERCHANTABILITY AND FITNESS.""",
+    "LGPL-2.0": _GNU_NOTICE.format(kind="Library General", version="2"),
     "LGPL-2.1": _GNU_NOTICE.format(kind="Lesser General", version="2.1"),
     "LGPL-3.0": _GNU_NOTICE.format(kind="Lesser General", version="3"),
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and

@@ -31,6 +31,9 @@ NEUTRAL_WORDS = (
     "terms the this to under version work"
 ).split()
 
+# Words in the names of many licences. They count in the cosine, but a match needs another word too.
+COMMON_NAME_WORDS = ("license", "public")
+
 _LICENSE_FILE = r"^(?:\w+[-_])?(?:(?:un)?licen[cs]e|copying)(?:[-_][\w-]+(?:\.\d+)?)?(?:\.(?:txt|md|rst|lesser))?$"
 # A date, the `v` before a version, and the `.0` after one.
 _NOISE = r"\b(?:\d\d? )?[a-z]{3,9} (?:19|20)\d\d\b|v(?=\d)|(?<=\d)\.0\b"
@@ -50,8 +53,9 @@ def scan_licenses(
     The origin is `header` for a notice anywhere in the file, `license_file` for such a file itself, and `inherited`
     for a licence taken from the file at `license_path`. A named licence, also an inherited one, goes before a mere
     reservation of rights. A licence file that matches no template is `UNRECOGNISED`, and hides those above it.
-    `templates` are pairs of a licence and a wording, and only a passage with all of a wording's numbers can match it,
-    so that no version passes for another. Ties go to the licence, then the path, that sorts first.
+    `templates` are pairs of a licence and a wording, and a passage can match one only with all of its numbers and a
+    word beyond `COMMON_NAME_WORDS`, so that no version or name passes for another. Ties go to the licence, then the
+    path, that sorts first.
 
     Without any licence all four are null. A null or empty text has no notice, and a row with a null repository or path
     neither inherits nor passes anything on. Texts of any length are searched whole. Repeated rows get equal results.
@@ -138,6 +142,7 @@ def _vocabulary(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Da
         "weight": weight / F.sqrt(F.sum(weight * weight).over(own)),
         "is_number": is_number,
         "n_numbers": F.count_if(is_number).over(own),
+        "is_telling": F.col("term").rlike(r"^\p{L}+$") & ~F.col("term").isin(*COMMON_NAME_WORDS),
     }
     postings = F.collect_list(F.struct("template", "license", *features)).alias("postings")
     return terms.withColumns(features).groupBy("term", "idf").agg(postings)
@@ -159,8 +164,9 @@ def _best_matches(notices: DataFrame, templates: Sequence[tuple[str, str]], min_
         own = F.col("own")
         norms = terms.groupBy(*key).agg(F.sqrt(F.sum(own * own)).alias("norm"))
         products = terms.select(*key, own, F.inline("postings")).groupBy(*key, "template", "license", "n_numbers")
-        products = products.agg(F.sum(own * F.col("weight")).alias("product"), F.count_if("is_number").alias("n_found"))
-        products = products.where(F.col("n_found") == F.col("n_numbers"))
+        may_match = (F.count_if("is_number") == F.col("n_numbers")) & F.bool_or("is_telling")
+        products = products.agg(F.sum(own * F.col("weight")).alias("product"), may_match.alias("may_match"))
+        products = products.where("may_match")
         # Rounded, so that the order of a sum cannot decide a tie.
         scored = products.join(norms, key).withColumn("similarity", F.round(F.col("product") / F.col("norm"), 6))
         doubt = (F.col("license") == ALL_RIGHTS_RESERVED).cast("double") - F.col("similarity")

@@ -37,6 +37,10 @@ def test_notices_are_recognised_in_their_usual_forms(spark):
         ("LICENSED UNDER THE GNU LESSER GENERAL PUBLIC LICENSE V2.1", "LGPL-2.1"),
         ("Licensed under CC BY 4.0", "CC-BY-4.0"),
         ("Licensed under CC BY-NC-SA 4.0", "CC-BY-NC-SA-4.0"),
+        ("Licensed under CC BY 2.5", "CC-BY-2.5"),
+        ("Text is available under the Creative Commons Attribution-ShareAlike License 3.0.", "CC-BY-SA-3.0"),
+        ("# SPDX-License-Identifier: EPL-1.0", "EPL-1.0"),
+        ("Released under the Artistic License 2.0.", "Artistic-2.0"),
         (f"{prose(1, 90_000)}\nLicensed under the Apache License, Version 2.0.\n{prose(2, 9)}", "Apache-2.0"),
         ("# a comment\n" * 50_000, None),
         ("The pilot had lost a license and asked MIT for permission to apply again.", None),
@@ -81,7 +85,9 @@ def test_a_full_licence_is_known_by_its_title_and_no_version_passes_for_another(
     body = f"{prose(1, 300)}\nSee the GNU General Public License\nor version 3 of GNU Affero General Public License"
     titles = {"Version 3, 29 June 2007": "GPL-3.0", "Version 2, June 1991": "GPL-2.0"}
     cases = {f"  GNU GENERAL PUBLIC LICENSE\n  {title}\n\n{body}": name for title, name in titles.items()}
-    cases["Mozilla Public License Version 1.1"] = UNRECOGNISED
+    cases[f"GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\n{body}"] = "LGPL-2.0"
+    cases["Mozilla Public License Version 1.1"] = "MPL-1.1"
+    cases["Mozilla Public License Version 1.0"] = UNRECOGNISED
     scanned = scan_licenses(files_of(spark, [(name, "COPYING", text) for text, name in cases.items()]))
     assert tally(scanned, "repository", "license") == Counter((name, name) for name in cases.values())
 
