@@ -9,7 +9,7 @@ import tempfile
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from typing import Any
 
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # What Spark puts in a table's folder: parts, partition folders, markers and the staging folders of a cut-off write.
 _TABLE_ENTRY = re.compile(r"part-|\w+=|_|\.spark-staging-")
@@ -56,13 +57,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialise(df: DataFrame) -> DataFrame:
+def materialise(df: DataFrame, release_shuffles: bool = False) -> DataFrame:
     """Compute a large table once, as Parquet, so that later passes read only the columns they need.
 
-    The new folder that holds it is removed when the application ends.
+    The new folder that holds it is removed when the application ends. With `release_shuffles`, Spark frees the shuffle
+    files of the computation as soon as the table is written, instead of after some later garbage collection.
     """
     folder = work_folder(df.sparkSession, "scratch")
-    stored = _write_and_read(df, folder)
+    stored = _write_and_read(df, folder, release_shuffles)
     _remove_at_exit(df.sparkSession, folder)
     return stored
 
@@ -77,14 +79,14 @@ def share_file(spark: SparkSession, name: str, content: bytes) -> str:
 
 
 @contextmanager
-def materialised(df: DataFrame, keep_on_error: bool = False) -> Iterator[DataFrame]:
+def materialised(df: DataFrame, keep_on_error: bool = False, release_shuffles: bool = False) -> Iterator[DataFrame]:
     """As `materialise`, but the new folder is removed when the block ends, so that an endless job piles none up.
 
     With `keep_on_error` it outlives a block that fails, for when it may be the only copy left.
     """
     folder, is_needed = work_folder(df.sparkSession, "scratch"), False
     try:
-        stored = _write_and_read(df, folder)
+        stored = _write_and_read(df, folder, release_shuffles)
         is_needed = keep_on_error
         yield stored
         is_needed = False
@@ -163,11 +165,22 @@ class Journal:
         return join_path(self.folder, f"{number:09d}.json")
 
 
-def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(folder)
+def _write_and_read(df: DataFrame, folder: str, release_shuffles: bool) -> DataFrame:
+    with _shuffles_released(df.sparkSession) if release_shuffles else nullcontext():
+        df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def _write_file(spark: SparkSession, location: str, content: bytes) -> None:
     file_system, path = _locate(spark, location)
     stream = file_system.create(path, False)

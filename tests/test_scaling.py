@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from panelmend.plans.reports import queries as reports
 from panelmend.plans.schema import PANEL_SCHEMA, PERSONAL_TABLE
 from panelmend.plans.updates import merges
 from panelmend.sources.csv_lines import CsvLines
+from panelmend.sources.storage import SHUFFLE_CLEANUP_SETTING, materialise
 from tests.made_up import frame
 from tests.support import assert_same_rows, lose_executor_storage, plan_of, settings
 
@@ -90,6 +92,21 @@ def test_results_are_rebuilt_after_all_executor_storage_is_lost(skewed_spark, od
     assert_same_rows(result, before)
 
 
+def test_a_stored_table_can_release_its_shuffle_files_at_once(spark):
+    def shuffle_files() -> set[str]:
+        blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllBlocks()
+        return set(re.findall(r"shuffle_\w+", blocks.mkString(" ")))
+
+    earlier = shuffle_files()
+    stored = materialise(spark.range(ROWS).repartition(5, "id"), release_shuffles=True)
+    deadline = time.monotonic() + 5
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert shuffle_files() <= earlier
+    assert stored.count() == ROWS
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+
+
 def test_even_input_is_left_alone(spark):
     even = spark.range(ROWS, numPartitions=spark.sparkContext.defaultParallelism)
     assert find_hot_keys(even, ["id"]) is None
