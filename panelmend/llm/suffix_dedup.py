@@ -77,7 +77,8 @@ def with_repeated_spans(
     shipments = map_partitions(corpus, partial(_ship, source, splitters), "bucket int, records binary")
     buckets = shipments.repartitionById(len(splitters.value) + 1, "bucket")
     findings = map_partitions(buckets, partial(_sort_bucket, scheme), f"{_SPANS}, lead binary, records binary")
-    with materialised(findings) as findings:
+    # The suffixes take about three times the text, so they must be gone before the last join may shuffle the documents.
+    with materialised(findings, release_shuffles=True) as findings:
         ends = findings.where(F.col("lead").isNotNull()).select("lead", "records")
         across = map_groups(ends, ["lead"], partial(_compare_across, scheme), _SPANS)
         spans = findings.where(F.col("lead").isNull()).select(*across.columns).union(across)
