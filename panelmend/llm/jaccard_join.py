@@ -9,8 +9,9 @@
    returns one row per document, its number of links and the first document that it reaches, and never the pairs.
 5. Spark contracts what is left into connected components.
 
-A very large group of near copies crowds one block. Its core are the rows so close to the block's consensus that their
-sizes alone prove a link between any two of them. Those links are counted without a product, in linear time.
+Very many near copies, or texts made from one template, crowd one block. Sizes alone then decide two kinds of pair, in
+linear time and without a product: any two rows of the core, which are close to the block's consensus, have a link, and
+two rows that stand apart, with much text of their own, have none.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelmend.llm.arrays import Ragged
 from panelmend.llm.rare_prefixes import REQUIRED_MATCHES, Similarity, rare_prefixes
 from panelmend.llm.shingles import overlap_counts, shingle_sets
 from panelmend.llm.tasks import Columns, fingerprint, look_up, map_groups, spare_name, text_of
@@ -42,8 +44,8 @@ _SHINGLES_PER_ROW = 512
 _CROWDED_TILES = 4
 
 # A member's role in a block is a sum of these flags. Two members with a flag in common are never multiplied.
-_RESIDENT, _IN_CORE, _VISITOR = 0, 1, 2
-_ROLES = range(_IN_CORE + _VISITOR + 1)
+_RESIDENT, _IN_CORE, _APART, _VISITOR = 0, 1, 2, 4
+_ROLES = range(_APART + _VISITOR + 1)
 _MEMBER = ("node", "copies", "size", "home")
 
 
@@ -114,7 +116,7 @@ class _Join:
             seats = self._in_tiles(self._members(nodes))
             fields = [F.coalesce("root", "node").alias("root"), F.col("root").isNull().alias("is_root")]
             if count_links:
-                linked = self._counted_links(seats)
+                linked = self._all_links(seats)
                 roots = connected_components(linked.select("node", "first"))
                 nodes = nodes.join(linked.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
                 fields.append((F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
@@ -166,18 +168,34 @@ class _Join:
         paired = paired.select("home", *pair, "tile", "node", "copies", "text")
         return materialise(map_groups(paired, ["home", "left", "right"], partial(compute, self.similarity), returns))
 
-    def _counted_links(self, seats: DataFrame) -> DataFrame:
-        """As `_multiplied` for all pairs, but the links within the core of a crowded block are only added up."""
+    def _all_links(self, seats: DataFrame) -> DataFrame:
+        """As `_multiplied` for all partners, but in crowded blocks only for the pairs that their sizes leave open."""
         crowd = seats.where(_is_crowded())
         if crowd.isEmpty():
             return self._multiplied(seats, _all_partners())
-        returns = f"home long, node {seats.schema['node'].dataType.simpleString()}, is_core boolean"
-        crowd = crowd.join(self._per_tile_pair(crowd, _with_first_tile(), _find_core, returns), ["home", "node"])
-        role = F.col("role") + F.when(F.col("is_core"), _IN_CORE).otherwise(0)
-        crowd = self._in_tiles(crowd.select(*_MEMBER, role.alias("role")))
+        crowd = self._in_tiles(self._flagged(crowd))
         seats = seats.where(~_is_crowded()).union(crowd.where(F.size(_all_partners()) > 0))
         return self._multiplied(seats, _all_partners()).union(_links_within(crowd.where(_has_role(_IN_CORE))))
 
+    def _flagged(self, crowd: DataFrame) -> DataFrame:
+        """The members of crowded blocks, with a flag in their role if they are in the core or stand apart.
+
+        A row stands apart if, without the n-grams that it alone has, it could not link to a row of its own size. Of two
+        such rows the smaller then shares too little with the other.
+        """
+        returns = f"home long, node {crowd.schema['node'].dataType.simpleString()}, is_core boolean, extras array<long>"
+        judged = self._per_tile_pair(crowd, _with_first_tile(), _compare_with_consensus, returns)
+        member = F.xxhash64("home", "node").alias("member")
+        grams = judged.select(member, "home", F.explode("extras").alias("gram")).groupBy(F.xxhash64("home", "gram"))
+        holders = grams.agg(F.min("member").alias("member"), F.count("*").alias("n_holders"))
+        own = holders.where(F.col("n_holders") == 1).groupBy("member").agg(F.count("*").alias("n_own"))
+        verdicts = judged.select(member, "home", "node", "is_core").join(own, "member", "left").fillna({"n_own": 0})
+
+        size, percent = F.col("size"), self.similarity.percent
+        stands_apart = (100 + percent) * (size - F.col("n_own")) < 2 * percent * size
+        flag = F.when(F.col("is_core"), _IN_CORE).when(stands_apart, _APART).otherwise(0)
+        return crowd.join(verdicts, ["home", "node"]).select(*_MEMBER, (F.col("role") + flag).alias("role"))
+
     def _roots_without_counting(self, seats: DataFrame) -> DataFrame:
         """In a crowded block each tile first meets only the first tile, which connects most of a group of near copies.
 
@@ -192,7 +210,7 @@ class _Join:
         largest = sizes.groupBy("home").agg(F.max(F.struct("count", "root")).alias("top"))
         role = F.when(F.col("root") == F.col("top.root"), _VISITOR).otherwise(_RESIDENT)
         members = join_profile(crowd, largest, "home").select(*_MEMBER, role.alias("role"))
-        further = self._multiplied(self._in_tiles(members), _all_partners())
+        further = self._all_links(self._in_tiles(members))
         return connected_components(roots.union(further.select("node", "first")))
 
 
@@ -223,20 +241,23 @@ def _with_first_tile() -> Column:
     return F.when(F.col("tile") == 0, _all_partners()).otherwise(F.array(F.lit(0)))
 
 
-def _find_core(similarity: Similarity, rows: pa.Table) -> Columns:
-    """Which rows of the right tile are in the core. The consensus is the n-grams of most rows of the left one.
+def _compare_with_consensus(similarity: Similarity, rows: pa.Table) -> Columns:
+    """Which rows of the right tile are in the core, and for the others their `extras`: n-grams beyond the consensus.
 
-    Two sets that hold `a` and `b` of its `c` n-grams share at least `a + b - c`. That reaches the bound for their two
-    sizes whenever `a - c / 2` and `b - c / 2` each reach their own part of it, which is what makes a row core.
+    The consensus is the `c` n-grams that most rows of the left tile have. Two sets that hold `a` and `b` of them share
+    at least `a + b - c`. That reaches the bound for their two sizes whenever `a - c / 2` and `b - c / 2` each reach
+    their own part of it, which is what puts a row in the core.
     """
     sets, tiles, percent = shingle_sets(rows["text"], similarity.n_words), rows["tile"].to_numpy(), similarity.percent
     voters = np.flatnonzero(tiles == rows["left"][0].as_py())
     grams, votes = np.unique(sets.take(voters).values, return_counts=True)
     consensus = grams[2 * votes > len(voters)]
-    held = sets.count(np.isin(sets.values, consensus))
-    is_core = (100 + percent) * (2 * held - len(consensus)) >= 2 * percent * sets.lengths
+    is_agreed = np.isin(sets.values, consensus)
+    is_core = (100 + percent) * (2 * sets.count(is_agreed) - len(consensus)) >= 2 * percent * sets.lengths
+    extras = Ragged(sets.values.view(np.int64), sets.offsets).where(~is_agreed & ~is_core[sets.owners])
     judged = np.flatnonzero(tiles == rows["right"][0].as_py())
-    return {"home": rows["home"].take(judged), "node": rows["node"].take(judged), "is_core": is_core[judged]}
+    members = {name: rows[name].take(judged) for name in ("home", "node")}
+    return {**members, "is_core": is_core[judged], "extras": extras.take(judged).to_lists()}
 
 
 def _links_within(core: DataFrame) -> DataFrame:

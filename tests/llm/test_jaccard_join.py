@@ -134,6 +134,13 @@ def test_counting_the_links_of_a_crowd_of_forty_tiles_sends_each_row_only_a_few_
     assert sum(rows_in_tiles) < 4 * 800
 
 
+def test_unlinked_texts_of_one_template_are_not_compared_with_each_other(spark, rows_in_tiles):
+    documents = [(number, f"{prose(80, 200)} {prose(1000 + number, 20)}") for number in range(800)]
+    groups = jaccard_groups(table_of(spark, documents), Similarity(3, 90), tile_rows=20)
+    assert sorted((row.component_id, row.n_links) for row in groups.collect()) == [(n, 0) for n in range(800)]
+    assert 800 < sum(rows_in_tiles) < 4 * 800
+
+
 @pytest.mark.parametrize("similarity", [Similarity(1, 80), Similarity(3, 70)])
 def test_a_crowd_with_a_core_a_fringe_and_copies_has_the_links_of_all_pairs(spark, similarity):
     rng, texts = random.Random(5), []
@@ -141,6 +148,8 @@ def test_a_crowd_with_a_core_a_fringe_and_copies_has_the_links_of_all_pairs(spar
         words = [f"word{place}" for place in range(90)]
         for place in rng.sample(range(80), copy % 13):
             words[place] = rng.choice(["", f"own{copy}at{place}", f"shared{place}"])
+        tail = f"joint{copy // 3}" if copy > 100 else f"lone{copy}"
+        words += [f"{tail}at{place}" for place in range(rng.choice([0, 0, 9, 14, 20]))]
         texts += [" ".join(words)] * (1 + (copy % 7 == 0))
     documents = list(enumerate(texts))
     groups = jaccard_groups(table_of(spark, documents), similarity, tile_rows=8)
