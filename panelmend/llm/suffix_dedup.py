@@ -177,8 +177,12 @@ def _ship(
 
 
 def _at_most_twice(records: np.ndarray) -> np.ndarray:
-    """Rows with the same id and text give suffixes that no salt can part, and two of them say all there is to say."""
-    places = _as_binary(np.hstack([records["owner"], records["anchor"].copy().view(np.uint8).reshape(-1, 4)]))
+    """Rows with the same id and text give suffixes that no salt can part, and two of them say all there is to say.
+
+    The edge of a block can divide an anchor's windows between two records, so equal ones must also reach equally far.
+    """
+    windows = np.column_stack([records[field] for field in ("anchor", "behind", "ahead")])
+    places = _as_binary(np.hstack([records["owner"], windows.view(np.uint8)]))
     _, rows = group_by(np.arange(len(records)), places.dictionary_encode().indices.to_numpy())
     return records.take(rows.values[rows.places < 2]) if len(rows) < len(records) else records
 

@@ -101,6 +101,15 @@ def test_repeats_are_found_across_the_boundaries_of_buckets(spark):
     assert found_rows(spark, documents, 15, bucket_bytes=100) == Counter(expected_rows(documents, 15))
 
 
+@pytest.mark.parametrize("doc_id, windows_before_edge", [(7, 1), (None, 400)], ids=["first_window", "last_window"])
+def test_a_repeated_row_goes_whole_when_a_block_of_text_ends_among_its_windows(spark, doc_id, windows_before_edge):
+    rng = random.Random(3)
+    filler, text = ("".join(rng.choices("abcdefgh", k=size)) for size in (65_536 - windows_before_edge, 600))
+    docs = spark.createDataFrame([(1, filler), *[(doc_id, text)] * 3], "doc_id long, text string").coalesce(1)
+    found = Counter((row.doc_id, *map(tuple, row.repeated_spans)) for row in with_repeated_spans(docs).collect())
+    assert found == {(1,): 1, (doc_id, (0, 600)): 3}
+
+
 def test_a_character_that_a_span_cuts_goes_whole_from_the_text(spark):
     docs = with_repeated_spans(table_of(spark, [(1, "xé0123456789èy"), (2, "zĩ0123456789êw")]), min_bytes=10)
     kept = docs.select("doc_id", text_outside(F.col("text"), F.col("repeated_spans")))
