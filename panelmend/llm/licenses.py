@@ -7,9 +7,8 @@ are read once and never shuffled: only their notices go on, and each distinct no
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,9 +21,6 @@ from panelmend.sources.storage import materialise, materialised
 
 UNRECOGNISED = "NOASSERTION"
 
-# A line or comment can be a notice only if it has one of these, in lower case.
-CUES = ("licen", "rights reserved", "permission", "redistribut", "public domain", "creative commons")
-
 # Words that introduce any licence, and so say nothing about which one it is.
 NEUTRAL_WORDS = (
     "a an and are as available code distributed file identifier is it licensed of or project released software spdx "
@@ -37,6 +33,7 @@ COMMON_NAME_WORDS = ("license", "public")
 _LICENSE_FILE = r"^(?:\w+[-_])?(?:(?:un)?licen[cs]e|copying)(?:[-_][\w-]+(?:\.\d+)?)?(?:\.(?:txt|md|rst|lesser))?$"
 # A date, the `v` before a version, and the `.0` after one.
 _NOISE = r"\b(?:\d\d? )?[a-z]{3,9} (?:19|20)\d\d\b|v(?=\d)|(?<=\d)\.0\b"
+_LEGAL_WORDING = r"(?i)licen|right|permission|distribut|release|public|\bunder\b|\bterms\b|\(c\)|©"
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%)[^\n]*+\n?)++"
 
 
@@ -54,14 +51,17 @@ def scan_licenses(
     for a licence taken from the file at `license_path`. A named licence, also an inherited one, goes before a mere
     reservation of rights. A licence file that matches no template is `UNRECOGNISED`, and hides those above it.
     `templates` are pairs of a licence and a wording, and a passage can match one only with all of its numbers and a
-    word beyond `COMMON_NAME_WORDS`, so that no version or name passes for another. Ties go to the licence, then the
-    path, that sorts first.
+    word beyond `COMMON_NAME_WORDS`, so that no version or name passes for another. A single shared word may be an
+    ordinary one, as in German `mit` or `import zlib`, so it is enough only beside legal wording or if it is the whole
+    template in the template's own case. Ties go to the licence, then the path, that sorts first.
 
     Without any licence all four are null. A null or empty text has no notice, and a row with a null repository or path
     neither inherits nor passes anything on. Texts of any length are searched whole. Repeated rows get equal results.
     """
     own, match, above = spare_name(), spare_name(), spare_name()
-    files = materialise(_with_notices(files, text, repository, path, own))
+    terms = _vocabulary(files.sparkSession, templates).select("term").collect()
+    screen = _Screen([F.lit(row.term) for row in terms], min_similarity)
+    files = materialise(_with_notices(files, screen, text, repository, path, own))
     file = F.col(own)
     notices = files.select(file.notice_key.alias("notice_key"), F.explode(file.passages).alias("passage"))
     files = look_up(files, file.notice_key, _best_matches(notices, templates, min_similarity), match)
@@ -92,23 +92,64 @@ def scan_licenses(
     return files.withColumns(results).drop(own, match, above)
 
 
-def _with_notices(files: DataFrame, text: str, repository: str, path: str, name: str) -> DataFrame:
+@dataclass(frozen=True)
+class _Screen:
+    """Spares the shuffle those passages that provably match no template. `terms` are all that the templates have."""
+
+    terms: list[Column]
+    min_similarity: float
+
+    def ceiling(self, passage: Column) -> Column:
+        """An upper bound of a passage's cosine with every template, or null if it has no words.
+
+        A cosine is at most the share of the vector's length that lies in the templates' terms. None of them has a
+        higher idf than an unknown word, and their squared frequencies sum to the most when they are equally frequent.
+        """
+
+        def known(terms: Column) -> Column:
+            return F.filter(terms, lambda term: term.isin(self.terms))
+
+        def most_weight(terms: Column) -> Column:
+            n_distinct = F.size(F.array_distinct(terms))
+            return F.coalesce(n_distinct * _tf(F.try_divide(F.size(terms), n_distinct)) ** 2, F.lit(0.0))
+
+        def share(words: Column, known_words: Column) -> Column:
+            n_unknown = F.size(F.array_except(words, known_words))
+            # Pairing the known words across the unknown ones can only add terms, and so raise the bound.
+            weight = _let(known(_terms(known_words)), most_weight)
+            return _let(weight, lambda inside: F.sqrt(F.try_divide(inside, inside + n_unknown)))
+
+        return _let(_words(passage), lambda words: _let(known(words), lambda known_words: share(words, known_words)))
+
+    def admits(self, ceiling: Column) -> Column:
+        """The margin allows for the rounding of similarities."""
+        return ceiling > max(self.min_similarity - 1e-6, 0)
+
+    def admitted(self, passages: Column) -> Column:
+        return F.filter(F.array_distinct(passages), lambda passage: self.admits(self.ceiling(passage)))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once however often it is used, which Spark does not do by itself within a lambda."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _with_notices(files: DataFrame, screen: _Screen, text: str, repository: str, path: str, name: str) -> DataFrame:
     """Replace the text by a struct of the file's place and the passages that may state a licence.
 
-    The passages are each line and each block of comment lines with a cue. A licence file adds its whole text, and its
-    first two lines, which is where a full licence has its title.
+    The passages are each line and each block of comment lines. A licence file adds its whole text, and its first two
+    lines, which is where a full licence has its title.
     """
     steps = F.filter(F.split(text_of(path), r"[/\\]"), lambda step: ~step.isin("", "."))
     is_license_file = F.coalesce(F.lower(F.try_element_at(steps, F.lit(-1))).rlike(_LICENSE_FILE), F.lit(False))
     has_place = F.col(quoted(repository)).isNotNull() & (F.size(steps) > 0)
     directory = F.when(has_place, F.concat(F.array(text_of(repository)), F.slice(steps, 1, F.size(steps) - 1)))
 
-    lowered = F.col(name)
-    candidates = F.concat(F.split(lowered, "\n"), F.regexp_extract_all(lowered, F.lit(_COMMENT_BLOCK), 0))
-    with_cue = F.when(_has_cue(lowered), F.filter(candidates, _has_cue)).otherwise(F.array())
-    whole = F.array(lowered, F.regexp_extract(lowered, r"^\s*+[^\n]*+\s*+[^\n]*+", 0))
-    passages = F.concat(with_cue, F.when(is_license_file, whole).otherwise(F.array()))
-    files = files.withColumn(name, F.lower(text_of(text))).withColumn(name, passages)
+    content = F.col(name)
+    candidates = F.concat(F.split(content, "\n"), F.regexp_extract_all(content, F.lit(_COMMENT_BLOCK), 0))
+    whole = F.array(content, F.regexp_extract(content, r"^\s*+[^\n]*+\s*+[^\n]*+", 0))
+    passages = screen.admitted(F.concat(candidates, F.when(is_license_file, whole).otherwise(F.array())))
+    files = files.withColumn(name, text_of(text)).withColumn(name, passages)
 
     notice_key = F.when(F.size(name) > 0, fingerprint(F.to_json(name)))
     fields = {"directory": directory, "is_license_file": is_license_file, "notice_key": notice_key}
@@ -116,24 +157,35 @@ def _with_notices(files: DataFrame, text: str, repository: str, path: str, name:
     return files.withColumn(name, described).drop(text)
 
 
-def _has_cue(lowered: Column) -> Column:
-    return reduce(or_, [lowered.contains(cue) for cue in CUES])
+def _words(passage: Column) -> Column:
+    """The words and numbers of a passage that count in its vector."""
+    spelt = F.replace(F.lower(passage), F.lit("licenc"), F.lit("licens"))
+    # All noise has a digit, which is much cheaper to look for.
+    plain = F.when(passage.rlike(r"\d"), F.regexp_replace(spelt, _NOISE, " ")).otherwise(spelt)
+    words = F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
+    return F.filter(words, lambda word: ~word.isin(NEUTRAL_WORDS))
+
+
+def _terms(words: Column) -> Column:
+    pairs = F.transform(words, lambda word, place: F.concat(word, F.lit(" "), F.get(words, place + 1)))
+    return F.concat(words, F.array_compact(pairs))
+
+
+def _tf(count: Column) -> Column:
+    return 1 + F.log(count)
 
 
 def _term_counts(passages: DataFrame, *key: str) -> DataFrame:
-    """The sparse vector of each lower-case `passage`, as one row per `term` with its dampened frequency `tf`."""
-    plain = F.regexp_replace(F.replace("passage", F.lit("licenc"), F.lit("licens")), _NOISE, " ")
-    words = F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
-    worded = passages.select(*key, F.filter(words, lambda word: ~word.isin(NEUTRAL_WORDS)).alias("words"))
-    pairs = F.transform("words", lambda word, place: F.concat(word, F.lit(" "), F.get("words", place + 1)))
-    terms = worded.select(*key, F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
-    return terms.groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
+    """The sparse vector of each `passage`, as one row per `term` with its dampened frequency `tf`."""
+    worded = passages.select(*key, _words(F.col("passage")).alias("words"))
+    terms = worded.select(*key, F.explode(_terms(F.col("words"))).alias("term"))
+    return terms.groupBy(*key, "term").agg(_tf(F.count("*")).alias("tf"))
 
 
 def _vocabulary(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """Each term of the templates with its `idf`, and its `postings`: its weight in each template's unit vector."""
     pairs = spark.range(1, numPartitions=1).select(F.posexplode(F.lit([list(pair) for pair in templates])))
-    wordings = pairs.select("pos", F.col("col")[0], F.lower(F.col("col")[1])).toDF("template", "license", "passage")
+    wordings = pairs.select("pos", F.col("col")[0], F.col("col")[1]).toDF("template", "license", "passage")
     terms = _term_counts(wordings.coalesce(1), "template", "license")
     terms = terms.withColumn("idf", _idf(F.count("*").over(Window.partitionBy("term")), len(templates)))
     weight, is_number = F.col("tf") * F.col("idf"), F.col("term").rlike(r"^[\d.]+$")
@@ -152,10 +204,17 @@ def _idf(n_with_term: Column, n_templates: int) -> Column:
     return 1 + F.log((1 + n_templates) / (1 + n_with_term))
 
 
+def _names_in(passage: Column, templates: Sequence[tuple[str, str]]) -> Column:
+    """The places of the one-word templates that a passage spells exactly."""
+    places = [F.when(passage.contains(name), place) for place, (_, name) in enumerate(templates) if name.isalpha()]
+    return F.array_compact(F.array(*places).cast("array<int>"))
+
+
 def _best_matches(notices: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
     """The best match of any passage of each `notice_key`. The vocabulary is no larger than the given templates."""
     passages = notices.distinct().withColumn("passage_key", F.xxhash64("passage"))
-    key = ["notice_key", "passage_key"]
+    signs = {"is_legal": F.col("passage").rlike(_LEGAL_WORDING), "names": _names_in(F.col("passage"), templates)}
+    passages, key = passages.withColumns(signs), ["notice_key", "passage_key", *signs]
     terms = _term_counts(passages, *key).join(F.broadcast(_vocabulary(notices.sparkSession, templates)), "term", "left")
     # A word that no template has lengthens the vector. The two pairs around it would only count it again.
     terms = terms.where(F.col("idf").isNotNull() | ~F.col("term").contains(" "))
@@ -165,6 +224,7 @@ def _best_matches(notices: DataFrame, templates: Sequence[tuple[str, str]], min_
         norms = terms.groupBy(*key).agg(F.sqrt(F.sum(own * own)).alias("norm"))
         products = terms.select(*key, own, F.inline("postings")).groupBy(*key, "template", "license", "n_numbers")
         may_match = (F.count_if("is_number") == F.col("n_numbers")) & F.bool_or("is_telling")
+        may_match &= (F.count("*") > 1) | F.col("is_legal") | F.array_contains("names", F.col("template"))
         products = products.agg(F.sum(own * F.col("weight")).alias("product"), may_match.alias("may_match"))
         products = products.where("may_match")
         # Rounded, so that the order of a sum cannot decide a tie.

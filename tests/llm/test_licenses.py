@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from panelmend.llm.license_templates import ALL_RIGHTS_RESERVED, NOTICES
+from panelmend.llm.license_templates import ALL_RIGHTS_RESERVED, NOTICES, TEMPLATES
 from panelmend.llm.licenses import UNRECOGNISED, scan_licenses
 from tests.llm.corpus import CLASHING_NAMES, prose, tally
 
@@ -104,5 +104,31 @@ def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     )
 
 
+def test_a_notice_needs_no_word_beyond_those_of_its_template(spark):
+    cases = [
+        ("Released under the GNU GPL v3.", "GPL-3.0"),
+        ("Available under CC BY-SA 4.0", "CC-BY-SA-4.0"),
+        ("Distributed under Apache-2.0", "Apache-2.0"),
+        *[(" ".join(wording.split()), name) for name, wording in TEMPLATES if name != ALL_RIGHTS_RESERVED],
+    ]
+    rows = [("r", f"{number}.py", f"{notice}\n{CODE}") for number, (notice, _) in enumerate(cases)]
+    scanned = scan_licenses(files_of(spark, [("r", "LICENSE", "MIT License"), *rows])).where("origin = 'header'")
+    assert tally(scanned, "path", "license") == Counter((row[1], name) for row, (_, name) in zip(rows, cases))
+
+
+def test_an_ordinary_word_does_not_pass_for_the_name_of_a_licence(spark):
+    cases = {"Komm mit.": None, "Mit.": None, "import zlib": None, "This is new.": None}
+    cases |= {"// MIT, Example": "MIT", "license: mit": "MIT", "Released under zlib.": "Zlib"}
+    scanned = scan_licenses(files_of(spark, [(text, "x", text) for text in cases]))
+    assert tally(scanned, "repository", "license") == Counter(cases.items())
+
+
+def test_a_given_template_matches_right_down_to_the_least_similarity(spark):
+    cosine = round((1 + math.log(3)) / math.hypot(1 + math.log(3), 1, 1, 1), 6)
+    files = files_of(spark, [("r", "at", "red red red one two three"), ("r", "under", "red red one two three")])
+    scanned = scan_licenses(files, [("Red", "red")], min_similarity=cosine)
+    assert tally(scanned, "path", "license", "similarity") == Counter([("at", "Red", cosine), ("under", None, None)])
+
+
 def test_no_files_give_no_licences(spark):
     assert scan_licenses(files_of(spark, [])).collect() == []
