@@ -35,6 +35,12 @@ _LICENSE_FILE = r"^(?:\w+[-_])?(?:(?:un)?licen[cs]e|copying)(?:[-_][\w-]+(?:\.\d
 _NOISE = r"\b(?:\d\d? )?[a-z]{3,9} (?:19|20)\d\d\b|v(?=\d)|(?<=\d)\.0\b"
 _LEGAL_WORDING = r"(?i)licen|right|permission|distribut|release|public|\bunder\b|\bterms\b|\(c\)|©"
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%)[^\n]*+\n?)++"
+# A comment that is never closed runs to the end of the text, so that it is not searched again from each later opener.
+_DELIMITED_COMMENTS = [
+    rf"(?s){opener}(.*?)(?:{closer}|\z)"
+    for opener, closer in [(r"/\*", r"\*/"), ("<!--", "-->"), ('"' * 3, '"' * 3), ("'" * 3, "'" * 3)]
+]
+_PARAGRAPH_BREAK = r"\n[^\p{L}\d]*\n"
 
 
 def scan_licenses(
@@ -137,8 +143,9 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 def _with_notices(files: DataFrame, screen: _Screen, text: str, repository: str, path: str, name: str) -> DataFrame:
     """Replace the text by a struct of the file's place and the passages that may state a licence.
 
-    The passages are each line and each block of comment lines. A licence file adds its whole text, and its first two
-    lines, which is where a full licence has its title.
+    The passages are each line and paragraph, the runs of either that are worded like the templates, and each block of
+    comment lines, delimited comment and docstring. A licence file adds its whole text, and its first two lines, which
+    is where a full licence has its title.
     """
     steps = F.filter(F.split(text_of(path), r"[/\\]"), lambda step: ~step.isin("", "."))
     is_license_file = F.coalesce(F.lower(F.try_element_at(steps, F.lit(-1))).rlike(_LICENSE_FILE), F.lit(False))
@@ -146,9 +153,13 @@ def _with_notices(files: DataFrame, screen: _Screen, text: str, repository: str,
     directory = F.when(has_place, F.concat(F.array(text_of(repository)), F.slice(steps, 1, F.size(steps) - 1)))
 
     content = F.col(name)
-    candidates = F.concat(F.split(content, "\n"), F.regexp_extract_all(content, F.lit(_COMMENT_BLOCK), 0))
+    parts = F.array(F.split(content, "\n"), F.split(content, _PARAGRAPH_BREAK))
+    running_text = F.flatten(F.transform(parts, lambda alike: _parts_and_runs(alike, screen)))
+    delimited = [F.regexp_extract_all(content, F.lit(pattern), 1) for pattern in _DELIMITED_COMMENTS]
+    comments = F.concat(F.regexp_extract_all(content, F.lit(_COMMENT_BLOCK), 0), *delimited)
     whole = F.array(content, F.regexp_extract(content, r"^\s*+[^\n]*+\s*+[^\n]*+", 0))
-    passages = screen.admitted(F.concat(candidates, F.when(is_license_file, whole).otherwise(F.array())))
+    blocks = screen.admitted(F.concat(comments, F.when(is_license_file, whole).otherwise(F.array())))
+    passages = F.array_union(running_text, blocks)
     files = files.withColumn(name, text_of(text)).withColumn(name, passages)
 
     notice_key = F.when(F.size(name) > 0, fingerprint(F.to_json(name)))
@@ -157,6 +168,29 @@ def _with_notices(files: DataFrame, screen: _Screen, text: str, repository: str,
     return files.withColumn(name, described).drop(text)
 
 
+def _parts_and_runs(parts: Column, screen: _Screen) -> Column:
+    """The lines or paragraphs that may match, and the longest runs of those that are mostly the templates' terms.
+
+    A run goes on over parts without words. So it holds a whole notice however that is wrapped, marked or surrounded.
+    """
+
+    def passages(rated: Column) -> Column:
+        alone = F.filter(rated, lambda part: screen.admits(part.ceiling)).text
+        broken = F.transform(rated, lambda part: F.when(part.ceiling**2 < 0.5, "\n").otherwise(_one_line(part.text)))
+        runs = F.regexp_extract_all(F.array_join(broken, "\t"), F.lit(r"\S[^\n]*+"), 0)
+        return F.concat(alone, F.transform(runs, lambda run: F.btrim(run, F.lit("\t"))))
+
+    return _let(F.transform(parts, lambda part: _rated(part, screen)), passages)
+
+
+def _rated(part: Column, screen: _Screen) -> Column:
+    return F.struct(part.alias("text"), screen.ceiling(part).alias("ceiling"))
+
+
+def _one_line(passage: Column) -> Column:
+    return F.replace(passage, F.lit("\n"), F.lit("\t"))
+
+
 def _words(passage: Column) -> Column:
     """The words and numbers of a passage that count in its vector."""
     spelt = F.replace(F.lower(passage), F.lit("licenc"), F.lit("licens"))

@@ -130,5 +130,28 @@ def test_a_given_template_matches_right_down_to_the_least_similarity(spark):
     assert tally(scanned, "path", "license", "similarity") == Counter([("at", "Red", cosine), ("under", None, None)])
 
 
+def test_wrapped_notices_need_no_marker_on_each_line(spark):
+    around = textwrap.fill(prose(1, 900), 70)
+    in_one_line = prose(2, 900)
+    surroundings = [
+        ("/*\n", f"\n*/\n{CODE}"),
+        ("<!--\n", "\n-->\n<p>Hello</p>"),
+        ('"""', f'\n"""\n{CODE}'),
+        ("{-\n", f"\n-}}\n{around}"),
+        (f"{in_one_line} /* ", f" */ {in_one_line}"),
+        (f"{around}\n\n", f"\n\n{around}"),
+        (f"{around}\n", f"\n{around}"),
+    ]
+    cases = [
+        (before + line_break.join(textwrap.wrap(notice, 60)) + after, name)
+        for name, notice in NOTICES.items()
+        for before, after in surroundings
+        for line_break in ("\n", "\r\n\r\n  ")
+    ]
+    scanned = scan_licenses(files_of(spark, [("r", str(number), text) for number, (text, _) in enumerate(cases)]))
+    expected = Counter((str(number), name, 1.0) for number, (_, name) in enumerate(cases))
+    assert tally(scanned, "path", "license", "similarity") == expected
+
+
 def test_no_files_give_no_licences(spark):
     assert scan_licenses(files_of(spark, [])).collect() == []
