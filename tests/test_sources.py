@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from panelmend.sources import layers, storage
 from panelmend.sources.csv_files import MISSING_TOKENS, csv_scan, csv_sink, landing_scan, read_csv_sink
-from panelmend.sources.csv_records import join_quoted_lines
+from panelmend.sources.csv_records import join_quoted_lines, join_scanned_lines
 from panelmend.sources.keyed_table import KeyedTable
-from panelmend.sources.text_files import read_lines, write_lines
+from panelmend.sources.text_files import read_lines, scan_written_lines, write_lines
 from tests.made_up import FACE, frame
 from tests.support import assert_same_rows, plan_of, rows_of, settings
 
@@ -93,6 +93,27 @@ def test_lines_are_joined_into_the_records_that_a_csv_writer_made(any_spark):
     assert [row.line_text + "\r\n" for row in joined.collect()] == records * 2
 
 
+@pytest.mark.parametrize("block_lines", [1, 4])
+def test_files_land_without_a_copy_and_their_records_cross_blocks_and_parts(spark, tmp_path, block_lines):
+    records = ["a,b", '"one\n\n""two""\n,\n",x', "", f'stray"quote,"{FACE}\n"', '"\n","\n\n\n\n\n\n\n\n"rest"'] * 40
+    unclosed = ['a,"never', "b", "", '""', "c,d", "e"]
+    content = "".join(f"{text}\n" for text in records + unclosed)
+    (tmp_path / "a.csv").write_text(content, encoding="utf-8")
+    with settings(spark, SMALL_SPLITS):
+        lines = read_lines(spark, str(tmp_path), ".csv")
+        assert [Path(file).name for file in lines.inputFiles()] == ["a.csv"]
+        write_lines(lines, str(tmp_path / "landed"), ["file_name"], as_read=True)
+        landed = scan_written_lines(spark, str(tmp_path / "landed"), ["file_name"])
+        joined = rows_of(join_scanned_lines(landed, ["file_name"], block_lines))
+    parts = sorted(tmp_path.rglob("part-*"))
+    assert len(parts) > 1 and b"".join(part.read_bytes() for part in parts) == content.encode()
+    expected, line_id = [], 1
+    for place, text in enumerate(records + unclosed):
+        expected.append(("a.csv", line_id, text, "\n" in text or place >= len(records)))
+        line_id += text.count("\n") + 1
+    assert sorted(joined) == expected
+
+
 def test_a_large_file_is_written_in_ordered_parts(spark, tmp_path):
     rows = [("big.csv", number, f"line {number}") for number in range(400)]
     lines = frame(spark, random.Random(0).sample(rows, len(rows)), "file_name string, line_id long, line_text string")
@@ -132,6 +153,15 @@ def test_a_scratch_table_lies_in_the_shared_folder_until_its_block_ends(spark):
     assert not folder.exists()
 
 
+def test_a_scratch_space_removes_only_the_tables_made_in_it(spark):
+    earlier = storage.materialise(spark.range(3))
+    with storage.scratch_space(spark):
+        folder = Path(urlparse(storage.materialise(earlier).inputFiles()[0]).path).parent
+        assert folder.exists()
+    assert not folder.exists()
+    assert earlier.count() == 3
+
+
 def test_a_journal_gives_its_last_whole_note(spark, tmp_path):
     journal = storage.Journal(spark, str(tmp_path / "journal"))
     assert journal.latest() is None
