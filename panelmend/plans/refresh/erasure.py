@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelmend.functions.rules import sentinel_to_null
 from panelmend.operators.joins import fits_broadcast, join_profile
 from panelmend.plans.refresh.silver import PANEL_TABLE
 from panelmend.plans.schema import CUSTOMER, SILVER_SCHEMAS
+from panelmend.session import setting
 from panelmend.sources.csv_files import MISSING_TOKENS, csv_scan
-from panelmend.sources.file_order import in_file_order, with_file_place
+from panelmend.sources.file_order import in_file_order, rescan_in_order, with_file_place
 from panelmend.sources.layers import BRONZE, QUARANTINE, RAW, SILVER, Format, layer_write
 from panelmend.sources.publishing import RELEASES, current_release, publish_tables
-from panelmend.sources.storage import has_entry, join_path, list_names, materialised
+from panelmend.sources.storage import has_entry, join_path, list_names, materialised, scratch_space
 
 
 def erase_customers(customers: DataFrame, base: str, publish_uri: str) -> list[str]:
@@ -29,19 +31,21 @@ def erase_customers(customers: DataFrame, base: str, publish_uri: str) -> list[s
     tables: list[tuple[str, str, Format]] = [(RAW, name, "csv") for name in list_names(spark, join_path(base, RAW))]
     tables += [(BRONZE, PANEL_TABLE, "parquet"), *[(SILVER, name, "parquet") for name in SILVER_SCHEMAS]]
 
-    with materialised(customers.toDF("_erased").dropna().distinct()) as listed:
+    # Spark would cut each file that is scanned on its own into a piece per core, and every rewrite multiply the files.
+    whole_files = setting(spark, "spark.sql.files.minPartitionNum", "1")
+    with whole_files, scratch_space(spark), materialised(customers.toDF("_erased").dropna().distinct()) as listed:
         erasure, rewritten = _Erasure(listed), []
         for layer, name, file_format in tables:
             stored = _scan(spark, join_path(base, layer, name), file_format)
             if erasure.concerns(stored):
-                with materialised(erasure.others_in(stored), keep_on_error=True) as kept:
-                    layer_write(in_file_order(kept), base, layer, name, file_format)
+                with materialised(erasure.others_in(stored, file_format), keep_on_error=True) as kept:
+                    layer_write(_in_order(kept, "parquet"), base, layer, name, file_format)
                 rewritten.append(join_path(base, layer, name))
         for _ in RELEASES:
             if _needs_new_release(spark, erasure, publish_uri):
                 current = join_path(publish_uri, SILVER, current_release(spark, publish_uri))
                 published = {name: _scan(spark, join_path(current, name), "csv") for name in SILVER_SCHEMAS}
-                kept = {name: in_file_order(erasure.others_in(table)) for name, table in published.items()}
+                kept = {name: erasure.others_in(table, "csv") for name, table in published.items()}
                 publish_tables(kept, publish_uri)
                 rewritten.append(join_path(publish_uri, SILVER, current_release(spark, publish_uri)))
     return rewritten
@@ -54,8 +58,11 @@ class _Erasure:
     def concerns(self, table: DataFrame) -> bool:
         return not self._join(table, "left_semi").isEmpty()
 
-    def others_in(self, scan: DataFrame) -> DataFrame:
-        return self._join(with_file_place(scan), "left_anti")
+    def others_in(self, scan: DataFrame, file_format: Format) -> DataFrame:
+        """The rows that stay, in their order. Only a list that is too long to broadcast makes them need a sort."""
+        if self._is_small:
+            return self._join(_in_order(scan, file_format), "left_anti")
+        return in_file_order(self._join(with_file_place(scan), "left_anti"))
 
     def _join(self, table: DataFrame, how: str) -> DataFrame:
         named = table.withColumn("_erased", _customer_of(table))
@@ -66,9 +73,15 @@ def _customer_of(table: DataFrame) -> Column:
     return F.col(CUSTOMER) if CUSTOMER in table.columns else sentinel_to_null(F.col("customer_id"), MISSING_TOKENS)
 
 
-def _scan(spark: SparkSession, path: str, file_format: Format) -> DataFrame:
+def _scan(spark: SparkSession, path: str, file_format: Format, schema: StructType | None = None) -> DataFrame:
     """A table with all the columns that it has. CSV is read as text, so that it is written back as it was."""
-    return csv_scan(spark, path, na_values=(), multi_line=True) if file_format == "csv" else spark.read.parquet(path)
+    if file_format == "csv":
+        return csv_scan(spark, path, schema, na_values=(), multi_line=True)
+    return spark.read.load(path, file_format, schema)
+
+
+def _in_order(scan: DataFrame, file_format: Format) -> DataFrame:
+    return rescan_in_order(scan, lambda file: _scan(scan.sparkSession, file, file_format, scan.schema))
 
 
 def _needs_new_release(spark: SparkSession, erasure: _Erasure, publish_uri: str) -> bool:

@@ -163,6 +163,21 @@ def test_erased_customers_leave_no_copy_and_others_stay_as_they_were(spark, extr
     assert erase_customers(listed, base, str(out)) == [] and set(tmp_path.rglob("part-*")) == parts
 
 
+def test_erasure_rewrites_each_part_in_place_of_sorting_the_table(spark, tmp_path):
+    numbers = spark.range(300, numPartitions=3)
+    rows = numbers.select((F.col("id") % 7).cast("string").alias(schema.CUSTOMER), (F.col("id") ** 3).alias("value"))
+    folders = [tmp_path / "bronze" / "panel", *[tmp_path / "silver" / name for name in schema.SILVER_SCHEMAS]]
+    for folder in folders:
+        rows.write.parquet(str(folder))
+
+    def parts(folder):
+        return [pq.read_table(part).to_pylist() for part in sorted(folder.glob("part-*"))]
+
+    stays = [[row for row in part if row[schema.CUSTOMER] != "3"] for part in parts(folders[0])]
+    erase_customers(frame(spark, [("3",)], "customer string"), str(tmp_path), str(tmp_path / "out"))
+    assert [parts(folder) for folder in folders] == [stays] * len(folders)
+
+
 def test_the_command_line_lists_and_runs_queries(spark, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "score_dashboard" in capsys.readouterr().out
