@@ -9,18 +9,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelmend.catalog import all_queries
+from panelmend.functions.calendar import MONTHS
 from panelmend.operators import impute, tables
 from panelmend.operators.joins import BROADCAST_BYTES_SETTING, join_profile
 from panelmend.operators.panel import Panel
-from panelmend.operators.skew import SLICE_ROWS_SETTING, find_hot_keys, spread
+from panelmend.operators.skew import SLICE_ROWS_SETTING, TASK_ROWS_SETTING, find_hot_keys, spread
 from panelmend.plans.cleaning import queries as cleaning
+from panelmend.plans.cleaning.audit import change_log
 from panelmend.plans.cleaning.repair import clean_records
 from panelmend.plans.inputs import read_records, read_table, read_updates
 from panelmend.plans.landing.changes import download_changes
 from panelmend.plans.landing.downloads import FILE
 from panelmend.plans.refresh.silver import silver_tables
 from panelmend.plans.reports import queries as reports
-from panelmend.plans.schema import PANEL_SCHEMA, PERSONAL_TABLE
+from panelmend.plans.schema import PANEL_SCHEMA, PERSONAL_TABLE, RAW_COLUMNS
 from panelmend.plans.updates import merges
 from panelmend.sources.csv_lines import CsvLines
 from panelmend.sources.storage import SHUFFLE_CLEANUP_SETTING, materialise
@@ -52,6 +54,20 @@ def skewed_rows(spark, hot_key=0, copies=False):
     )
 
 
+def yearly_records(spark, n_customers):
+    """Made-up raw records, one for each customer and month."""
+    row_no = F.col("row_no")
+    cells = dict.fromkeys(RAW_COLUMNS, row_no.cast("string")) | {
+        "customer_id": F.floor(row_no / 12).cast("string"),
+        "month_name": F.get(F.lit(list(MONTHS)), (row_no % 12).cast("int")),
+    }
+    return spark.range(12 * n_customers).toDF("row_no").withColumns({"src": F.lit("train"), **cells})
+
+
+def shuffle_widths(df):
+    return [int(width) for width in re.findall(r"- Exchange hashpartitioning\(.*, (\d+)\), ", plan_of(df))]
+
+
 def largest_task_share(df, column):
     tasks = df.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.count(column)).collect()
     return max(task.rows for task in tasks) / ROWS
@@ -162,3 +178,14 @@ def test_top_places_are_cut_before_the_shuffle_and_filters_reach_the_scan(spark,
         pushed = plan_of(reports.delinquency_streaks(spark, odd_folder)).partition("PushedFilters")[2]
     assert "IsNotNull(id_do_cliente)" in pushed
     assert "GreaterThanOrEqual(atraso_na_data_de_vencimento,30)" in pushed
+
+
+@pytest.mark.parametrize(("n_customers", "n_tasks"), [(10, 8), (100, 13), (1_000, 121)])
+def test_the_change_log_gets_more_tasks_for_more_rows_in_its_one_shuffle(spark, n_customers, n_tasks):
+    with settings(spark, {TASK_ROWS_SETTING: 100}):
+        assert shuffle_widths(change_log(yearly_records(spark, n_customers))) == [n_tasks]
+
+
+def test_the_windows_over_slices_get_more_tasks_for_more_rows(spark):
+    with settings(spark, {TASK_ROWS_SETTING: 100}):
+        assert 13 in shuffle_widths(impute.table_backward_fill(yearly_records(spark, 100), "row_no", "age"))
