@@ -189,3 +189,20 @@ def test_the_change_log_gets_more_tasks_for_more_rows_in_its_one_shuffle(spark,
 def test_the_windows_over_slices_get_more_tasks_for_more_rows(spark):
     with settings(spark, {TASK_ROWS_SETTING: 100}):
         assert 13 in shuffle_widths(impute.table_backward_fill(yearly_records(spark, 100), "row_no", "age"))
+
+
+def test_numbering_sources_with_gaps_neither_copies_nor_shuffles_their_rows(spark, tmp_path):
+    numbers = sorted({-(2**63), *range(-700, 700, 3), *range(1_000, 1_600), 2**40, 2**63 - 1})
+    rows = [(src, number, f"row {number}") for src in ("test", "train") for number in numbers]
+    frame(spark, rows[::-1], "src string, row_no long, text string").write.parquet(str(tmp_path / "rows"))
+    stacked = spark.read.parquet(str(tmp_path / "rows"))
+    numbered = tables.number_stacked_rows(stacked, "src", "row_no", "n")
+    assert set(stacked.inputFiles()) <= set(numbered.inputFiles()) and not shuffle_widths(numbered)
+    assert_same_rows(numbered, [(*row, place) for place, row in enumerate(rows, 1)])
+
+
+@pytest.mark.parametrize("last", [9, None], ids=["repeated", "missing"])
+def test_rows_without_a_number_of_their_own_still_get_a_position(spark, last):
+    stacked = frame(spark, [("test", 1), ("test", 9), ("test", last)], "src string, row_no long")
+    numbered = tables.number_stacked_rows(stacked, "src", "row_no", "n")
+    assert_same_rows(numbered, [("test", 1, 1), ("test", 9, 2), ("test", last, 3)])
