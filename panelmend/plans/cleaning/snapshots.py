@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmend.functions.calendar import MONTHS
+from panelmend.functions.rules import ordered_category
 from panelmend.operators.history import History
 from panelmend.operators.panel import Panel
 from panelmend.plans.cleaning.repair import CALENDAR_RULES, apply_row_rules, read_cells
@@ -26,26 +27,31 @@ def snapshots(records: DataFrame) -> DataFrame:
     rules = {column: rule for column, rule in CALENDAR_RULES.items() if column in BANKING_COLUMNS}
     rules |= {"n_rows_known": lambda _, known: known.position(), "n_rows": lambda _, known: known.whole(F.count("*"))}
     known = (
-        Panel.of(used, "customer_id", CALENDAR_ORDER)
+        Panel.of(used, "customer_id", CALENDAR_ORDER, fan_out=len(MONTHS) // 2)
+        .with_columns({"label": ordered_category(F.col("credit_score"), SCORE_CLASSES)})
         .map_rows(partial(read_cells, BANKING_COLUMNS))
-        .derive(_months_with_rows)
+        .derive(lambda history: _months_with_rows(history) | _next_score(history))
         .map_rows(_once_per_later_month)
         .split_by("as_of")
         .transform(rules)
     )
     last_rows = apply_row_rules(known.to_df().where(F.col("n_rows_known") == F.col("n_rows")), BANKING_COLUMNS)
-
-    labelled = used.where(F.col("credit_score").isin(*SCORE_CLASSES))
-    outcomes = labelled.groupBy("customer_id", (F.col("month_no") - 1).alias("month_no"))
-    outcomes = outcomes.agg(F.max_by("credit_score", "row_no").alias("next_score"))
-    with_outcome = last_rows.join(outcomes, ["customer_id", "month_no"], "left")
-    return with_outcome.select(*ROW_ID, "month_no", *BANKING_COLUMNS, "n_rows_known", "next_score")
+    return last_rows.select(*ROW_ID, "month_no", *BANKING_COLUMNS, "n_rows_known", "next_score")
 
 
 def _months_with_rows(history: History) -> dict[str, Column]:
     return {"months": history.whole(F.bit_or(F.expr("shiftleft(1, month_no)")))}
 
 
+def _next_score(history: History) -> dict[str, Column]:
+    labelled_month = F.when(F.col("label").isNotNull(), F.col("month_no"))
+    last_labels = [
+        history.whole(F.max_by("label", F.when(labelled_month == month_no, F.col("row_no"))))
+        for month_no in range(2, len(MONTHS) + 1)
+    ]
+    return {"next_score": F.get(F.array(*last_labels), F.col("month_no") - 1)}
+
+
 def _once_per_later_month(rows: DataFrame) -> DataFrame:
     repeated = rows.withColumn("as_of", F.explode(F.sequence("month_no", F.lit(len(MONTHS)))))
     return repeated.where(F.bit_get("months", "as_of") == 1)

@@ -17,6 +17,7 @@ from panelmend.operators.skew import SLICE_ROWS_SETTING, TASK_ROWS_SETTING, find
 from panelmend.plans.cleaning import queries as cleaning
 from panelmend.plans.cleaning.audit import change_log
 from panelmend.plans.cleaning.repair import clean_records
+from panelmend.plans.cleaning.snapshots import snapshots
 from panelmend.plans.inputs import read_records, read_table, read_updates
 from panelmend.plans.landing.changes import download_changes
 from panelmend.plans.landing.downloads import FILE
@@ -206,3 +207,14 @@ def test_rows_without_a_number_of_their_own_still_get_a_position(spark, last):
     stacked = frame(spark, [("test", 1), ("test", 9), ("test", last)], "src string, row_no long")
     numbered = tables.number_stacked_rows(stacked, "src", "row_no", "n")
     assert_same_rows(numbered, [("test", 1, 1), ("test", 9, 2), ("test", last, 3)])
+
+
+def test_snapshots_shuffle_once_into_tasks_with_room_for_the_repeated_rows(spark):
+    with settings(spark, {TASK_ROWS_SETTING: 100}):
+        assert shuffle_widths(snapshots(yearly_records(spark, 100))) == [73]
+
+
+def test_a_key_is_hot_sooner_if_its_rows_will_be_repeated(spark):
+    rows = spark.range(500_000).select(F.lit(7).alias("key"))
+    assert find_hot_keys(rows, ["key"], n_rows=10**9) is None
+    assert find_hot_keys(rows, ["key"], n_rows=10**9, fan_out=6) is not None
