@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -24,10 +25,11 @@ from panelmend.plans.refresh.origins import CsvFolder, Extracts
 from panelmend.plans.refresh.queries import sorted_panel_export
 from panelmend.plans.schema import BANKING_TABLE, PERSONAL_TABLE
 from panelmend.plans.statements import with_shared_tables
+from panelmend.session import METHOD_LIMIT_SETTING
 from panelmend.sources.csv_lines import CsvLines
 from panelmend.sources.publishing import current_release, publish_tables
 from tests.made_up import frame
-from tests.support import assert_matches_sql, assert_same_rows, plan_of, rows_of, scale_folder
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, rows_of, scale_folder, settings
 
 
 @dataclass
@@ -90,6 +92,16 @@ def test_a_stage_that_keeps_failing_ends_the_run_before_anything_is_published(sp
     assert [path.name for path in tmp_path.iterdir()] == ["runs"]
 
 
+def test_stages_keep_generated_methods_short_in_any_session_and_leave_it_as_it_was(spark, tmp_path):
+    def land(session, base):
+        raise OSError(f"limit {session.conf.get(METHOD_LIMIT_SETTING)}")
+
+    with settings(spark, {METHOD_LIMIT_SETTING: 65535}):
+        with pytest.raises(OSError, match="limit 8000"):
+            full_refresh(spark, SimpleNamespace(land=land), str(tmp_path), str(tmp_path / "out"), retries=0)
+        assert spark.conf.get(METHOD_LIMIT_SETTING) == "65535"
+
+
 def test_a_folder_without_files_does_not_empty_the_published_tables(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         full_refresh(spark, CsvFolder(str(tmp_path)), str(tmp_path / "base"), str(tmp_path / "out"), retries=0)

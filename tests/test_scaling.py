@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelmend.catalog import all_queries
 from panelmend.functions.calendar import MONTHS
 from panelmend.operators import impute, tables
-from panelmend.operators.joins import BROADCAST_BYTES_SETTING, join_profile
+from panelmend.operators.joins import BROADCAST_BYTES_SETTING, join_profile, join_sparse, sift
 from panelmend.operators.panel import Panel
 from panelmend.operators.skew import SLICE_ROWS_SETTING, TASK_ROWS_SETTING, find_hot_keys, spread
 from panelmend.plans.cleaning import queries as cleaning
@@ -218,3 +218,18 @@ def test_a_key_is_hot_sooner_if_its_rows_will_be_repeated(spark):
     rows = spark.range(500_000).select(F.lit(7).alias("key"))
     assert find_hot_keys(rows, ["key"], n_rows=10**9) is None
     assert find_hot_keys(rows, ["key"], n_rows=10**9, fan_out=6) is not None
+
+
+def test_sifting_keeps_every_match_and_hardly_any_other_row(spark):
+    wanted = spark.range(0, ROWS, 10)
+    candidates, others = sift(spark.range(ROWS), wanted, "id")
+    found = {row.id for row in candidates.collect()}
+    assert found >= set(range(0, ROWS, 10)) and len(found) < 0.101 * ROWS
+    assert others.count() == ROWS - len(found)
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_sparse_join_with_a_large_table_gives_the_rows_of_a_plain_one(wide_spark, how):
+    fact = frame(wide_spark, [(None, 0), (None, 1), *[(row % 40, row) for row in range(80)]], "key long, row long")
+    dimension = frame(wide_spark, [(None, "a"), (3, "b"), (7, None), (99, "c")], "key long, name string")
+    assert_same_rows(join_sparse(fact, dimension, "key", how), fact.join(dimension, "key", how))
