@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelmend.operators.joins import sift
 from panelmend.operators.tables import latest_per_key
 from panelmend.plans.cleaning.cells import read_cell, valid_cell
 from panelmend.plans.schema import CUSTOMER, PERSONAL_COLUMNS, RAW_COLUMNS, ROW_ID
 from panelmend.sources.keyed_table import KeyedTable
-from panelmend.sources.storage import materialise
+from panelmend.sources.storage import materialise, materialised
 
 UPDATE_ORDER = ("changed_at", "update_id")
 
@@ -41,8 +42,15 @@ def record_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def store_records(table: KeyedTable, records: DataFrame) -> None:
-    """Replace the table with the records of the extracts, one per record id."""
-    table.overwrite(newest_versions(records.withColumn("changed_at", F.lit(None).cast("timestamp_ntz"))))
+    """Replace the table with the records of the extracts, one per record id.
+
+    Hashes of the ids show which ones may repeat, so that all other rows go to the table without a shuffle.
+    """
+    undated = records.withColumn("changed_at", F.lit(None).cast("timestamp_ntz"))
+    hashed = undated.withColumn("_hash", F.xxhash64(_record_key()))
+    with materialised(hashed.groupBy("_hash").count().where(F.col("count") > 1)) as repeated:
+        rivals, single = sift(hashed, repeated, "_hash")
+        table.overwrite(newest_versions(rivals).unionByName(single).drop("_hash"))
 
 
 def merge_records(table: KeyedTable, updates: DataFrame) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelmend.operators.joins import fits_broadcast, join_profile
+from panelmend.operators.joins import fits_broadcast, join_profile, sift
 from panelmend.sources.storage import Journal, join_path, replacing
 
 
@@ -40,21 +40,15 @@ class KeyedTable:
         return self._journal.latest() is not None
 
     def read(self) -> DataFrame:
-        """The table as of the last finished write. Unchanged rows are not shuffled while the changed keys are few."""
+        """The table as of the last finished write. Hardly any rows but those of changed keys are ever shuffled."""
         state = self._journal.latest()
         if state is None:
             raise FileNotFoundError(f"There is no table at {self.path}.")
         scan = self.spark.read.schema(StructType.fromJson(state["schema"]).add("_merge", "integer"))
         rows = scan.parquet(self._side(state["side"])).where(F.col("_merge") <= state["n_merges"])
         if state["n_merges"]:
-            rows = rows.withColumns({"_key": F.struct(*self.key), "_age": F.struct(*self.version, "_merge")})
-            newest = rows.where(F.col("_merge") > 0).groupBy("_key").agg(F.max("_age").alias("_newest"))
-            is_small = fits_broadcast(newest)
-            if self.version:
-                rivals = join_profile(rows, newest.select("_key"), "_key", "left_semi", is_small)
-                newest = rivals.groupBy("_key").agg(F.max("_age").alias("_newest"))
-            rows = join_profile(rows, newest, "_key", is_small=is_small)
-            rows = rows.where(F.col("_newest").isNull() | (F.col("_age") == F.col("_newest")))
+            keyed = rows.withColumns({"_key": F.struct(*self.key), "_age": F.struct(*self.version, "_merge")})
+            rows = self._without_replaced(keyed)
         return rows.where(~F.col("_is_removal")).drop("_key", "_age", "_newest", "_merge", "_is_removal")
 
     def rows_like(self, others: DataFrame) -> DataFrame:
@@ -89,6 +83,20 @@ class KeyedTable:
             if number >= self.merges_before_compaction:
                 self.overwrite(self.read())
 
+    def _without_replaced(self, rows: DataFrame) -> DataFrame:
+        merged, untouched = rows.where(F.col("_merge") > 0), None
+        newest = merged.groupBy("_key").agg(F.max("_age").alias("_newest"))
+        is_small = fits_broadcast(newest)
+        if not is_small:
+            rows, untouched = sift(rows, merged, "_key")
+        if self.version:
+            rivals = join_profile(rows, newest.select("_key"), "_key", "left_semi", True) if is_small else rows
+            ages = rivals.groupBy("_key").agg(F.max("_age").alias("_newest"), F.max("_merge").alias("_last_merge"))
+            newest = ages.where(F.col("_last_merge") > 0).drop("_last_merge")
+        rows = join_profile(rows, newest, "_key", is_small=is_small)
+        rows = rows.where(F.col("_newest").isNull() | (F.col("_age") == F.col("_newest")))
+        return rows if untouched is None else rows.unionByName(untouched, allowMissingColumns=True)
+
     @property
     def _journal(self) -> Journal:
         return Journal(self.spark, join_path(self.path, "journal"))

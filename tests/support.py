@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
@@ -67,6 +67,21 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffle_file_sizes(spark: SparkSession) -> dict[str, int]:
+    """The bytes of each shuffle file that the local session holds now."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    sizes = {}
+    for file in (file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")):
+        with suppress(FileNotFoundError):
+            sizes[file.name] = file.stat().st_size
+    return sizes
+
+
+def bytes_shuffled_since(spark: SparkSession, earlier: dict[str, int]) -> int:
+    """The bytes of the shuffle files that are new since `shuffle_file_sizes` gave `earlier`."""
+    return sum(size for name, size in shuffle_file_sizes(spark).items() if name not in earlier)
+
+
 def lose_executor_storage(spark: SparkSession) -> None:
     """Forget all shuffle output and cached blocks, as when every executor is lost."""
     context = spark.sparkContext._jsc

@@ -28,7 +28,14 @@ from panelmend.plans.updates import merges
 from panelmend.sources.csv_lines import CsvLines
 from panelmend.sources.storage import SHUFFLE_CLEANUP_SETTING, materialise
 from tests.made_up import frame
-from tests.support import assert_same_rows, lose_executor_storage, plan_of, settings
+from tests.support import (
+    assert_same_rows,
+    bytes_shuffled_since,
+    lose_executor_storage,
+    plan_of,
+    settings,
+    shuffle_file_sizes,
+)
 
 ROWS = 240_000
 
@@ -233,3 +240,22 @@ def test_a_sparse_join_with_a_large_table_gives_the_rows_of_a_plain_one(wide_spa
     fact = frame(wide_spark, [(None, 0), (None, 1), *[(row % 40, row) for row in range(80)]], "key long, row long")
     dimension = frame(wide_spark, [(None, "a"), (3, "b"), (7, None), (99, "c")], "key long, name string")
     assert_same_rows(join_sparse(fact, dimension, "key", how), fact.join(dimension, "key", how))
+
+
+def bulky_records(spark):
+    """Made-up records with 5 MB of loan types that do not compress, and updates to three of them."""
+    digests = F.transform(F.sequence(F.lit(1), F.lit(64)), lambda part: F.sha2(F.concat_ws(" ", "id", part), 256))
+    records = materialise(yearly_records(spark, 100).withColumn("type_of_loan", F.array_join(digests, "")))
+    changes = {"update_id": F.col("row_no"), "changed_at": F.lit(None).cast("timestamp_ntz")}
+    return records, records.where(F.col("row_no") % 400 == 0).withColumns(changes)
+
+
+def test_merging_many_keys_shuffles_only_the_records_that_have_rivals(spark, tmp_path):
+    records, updates = bulky_records(spark)
+    table, earlier = merges.record_table(spark, str(tmp_path)), shuffle_file_sizes(spark)
+    with settings(spark, {BROADCAST_BYTES_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        merges.store_records(table, records)
+        merges.merge_records(table, updates)
+        merged = table.read()
+        assert sorted(row.src for row in merged.collect()) == ["train"] * 1_197 + ["update"] * 3
+    assert bytes_shuffled_since(spark, earlier) < 1_000_000

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from panelmend.operators.joins import BROADCAST_BYTES_SETTING
 from panelmend.plans.cleaning.repair import clean_records
 from panelmend.plans.inputs import read_personal, read_records, read_updates
 from panelmend.plans.statements import statement_for
 from panelmend.plans.updates import merges, queries, reclean
 from tests.made_up import frame
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, settings
 
 
 def test_records_merge_the_same_in_any_batches(spark, odd_folder, tmp_path):
@@ -21,6 +22,12 @@ def test_records_merge_the_same_in_any_batches(spark, odd_folder, tmp_path):
     assert_matches_sql(merged, statement_for(queries.upsert_monthly_records), odd_folder)
 
 
+def test_records_merge_the_same_when_the_changed_keys_are_too_many_to_broadcast(spark, odd_folder):
+    with settings(spark, {BROADCAST_BYTES_SETTING: 0}):
+        merged = queries.upsert_monthly_records(spark, odd_folder)
+    assert_matches_sql(merged, statement_for(queries.upsert_monthly_records), odd_folder)
+
+
 def test_merging_people_again_changes_nothing(spark, odd_folder, tmp_path):
     table, updates = merges.personal_table(spark, str(tmp_path)), read_updates(spark, odd_folder)
     table.overwrite(read_personal(spark, odd_folder))
