@@ -8,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelmend.operators.joins import join_profile
+from panelmend.operators.joins import join_profile, join_sparse
 from panelmend.plans.cleaning.repair import clean_records
 from panelmend.plans.schema import CUSTOMER, ROW_ID
 from panelmend.plans.updates.merges import UPDATE_SRC, as_records, newest_versions
+from panelmend.session import short_methods
 from panelmend.sources.keyed_table import KeyedTable
 from panelmend.sources.storage import materialise
 
@@ -23,7 +24,8 @@ def panel_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def store_panel(table: KeyedTable, records: DataFrame) -> None:
     """Replace the panel with a full cleaning of the raw records."""
-    table.overwrite(clean_records(records))
+    with short_methods(table.spark):
+        table.overwrite(clean_records(records))
 
 
 def winning_updates(updates: DataFrame) -> DataFrame:
@@ -31,9 +33,13 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     return newest_versions(as_records(updates.where(F.col("id").isNotNull()))).drop("changed_at")
 
 
-def apply_updates(records: DataFrame, winners: DataFrame) -> DataFrame:
-    """The raw records with each winning update in place of all rows that have its id."""
-    return join_profile(records, winners.select("id"), "id", "left_anti").unionByName(winners)
+def apply_updates(records: DataFrame, winners: DataFrame, added: DataFrame | None = None) -> DataFrame:
+    """The raw records with each winning update in place of all rows that have its id.
+
+    If the records are only some of the histories, `added` are the winners that belong to those.
+    """
+    kept = join_profile(records, winners.select("id"), "id", "left_anti")
+    return kept.unionByName(winners if added is None else added)
 
 
 def reclean_affected(table: KeyedTable, records: DataFrame, updates: DataFrame) -> DataFrame:
@@ -46,17 +52,18 @@ def reclean_affected(table: KeyedTable, records: DataFrame, updates: DataFrame)
     stored = table.read()
     pending = winners.join(stored.where(F.col("src") == UPDATE_SRC), list(ROW_ID), "left_anti")
     pending = materialise(pending.select("id", F.col("customer_id").alias(CUSTOMER)))
-    replaced = join_profile(stored.select("id", CUSTOMER), pending.select("id"), "id", "left_semi")
+    replaced = join_sparse(stored.select("id", CUSTOMER), pending.select("id"), "id", "left_semi")
     touched = pending.unionByName(replaced).withColumn("history", _history(CUSTOMER))
     affected = materialise(touched.dropDuplicates(["history"]))
 
-    def of_affected(rows: DataFrame, customer: str) -> DataFrame:
-        named = rows.withColumn("history", _history(customer))
-        return join_profile(named, affected.select("history"), "history", "left_semi").drop("history")
-
-    cleaned = clean_records(materialise(of_affected(apply_updates(records, winners), "customer_id")))
+    named = records.unionByName(winners).withColumn("history", _history("customer_id"))
+    rows = materialise(join_sparse(named, affected.select("history"), "history", "left_semi").drop("history"))
+    is_update = F.col("src") == UPDATE_SRC
+    merged = apply_updates(rows.where(~is_update), winners, added=rows.where(is_update))
+    with short_methods(table.spark):
+        cleaned = materialise(clean_records(materialise(merged)))
     table.upsert(cleaned, cleared=affected.drop("history"))
-    return of_affected(table.read(), CUSTOMER)
+    return cleaned
 
 
 def _history(customer: str) -> Column:

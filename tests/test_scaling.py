@@ -24,7 +24,7 @@ from panelmend.plans.landing.downloads import FILE
 from panelmend.plans.refresh.silver import silver_tables
 from panelmend.plans.reports import queries as reports
 from panelmend.plans.schema import PANEL_SCHEMA, PERSONAL_TABLE, RAW_COLUMNS
-from panelmend.plans.updates import merges
+from panelmend.plans.updates import merges, reclean
 from panelmend.sources.csv_lines import CsvLines
 from panelmend.sources.storage import SHUFFLE_CLEANUP_SETTING, materialise
 from tests.made_up import frame
@@ -259,3 +259,14 @@ def test_merging_many_keys_shuffles_only_the_records_that_have_rivals(spark, tmp
         merged = table.read()
         assert sorted(row.src for row in merged.collect()) == ["train"] * 1_197 + ["update"] * 3
     assert bytes_shuffled_since(spark, earlier) < 1_000_000
+
+
+def test_recleaning_many_customers_shuffles_only_their_histories(spark, tmp_path):
+    records, updates = bulky_records(spark)
+    table = reclean.panel_table(spark, str(tmp_path))
+    reclean.store_panel(table, records)
+    earlier = shuffle_file_sizes(spark)
+    with settings(spark, {BROADCAST_BYTES_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        cleaned = reclean.reclean_affected(table, records, updates).collect()
+    assert bytes_shuffled_since(spark, earlier) < 1_000_000
+    assert_same_rows(cleaned, table.read().where(F.col("id_do_cliente").isin("0", "33", "66")))
