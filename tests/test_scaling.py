@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import time
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from panelmend.plans.refresh.silver import silver_tables
 from panelmend.plans.reports import queries as reports
 from panelmend.plans.schema import PANEL_SCHEMA, PERSONAL_TABLE, RAW_COLUMNS
 from panelmend.plans.updates import merges, reclean
+from panelmend.session import setting
 from panelmend.sources.csv_lines import CsvLines
 from panelmend.sources.storage import SHUFFLE_CLEANUP_SETTING, materialise
 from tests.made_up import frame
@@ -270,3 +272,12 @@ def test_recleaning_many_customers_shuffles_only_their_histories(spark, tmp_path
         cleaned = reclean.reclean_affected(table, records, updates).collect()
     assert bytes_shuffled_since(spark, earlier) < 1_000_000
     assert_same_rows(cleaned, table.read().where(F.col("id_do_cliente").isin("0", "33", "66")))
+
+
+def test_overlapping_jobs_leave_a_setting_as_it_was(spark):
+    with ExitStack() as first, ExitStack() as second:
+        for job in (first, second):
+            job.enter_context(setting(spark, SHUFFLE_CLEANUP_SETTING, "true"))
+        first.close()
+        assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
