@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from pathlib import Path
 
@@ -67,6 +68,18 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def count_jobs(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many Spark jobs `work` starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def shuffle_file_sizes(spark: SparkSession) -> dict[str, int]:
     """The bytes of each shuffle file that the local session holds now."""
     folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()

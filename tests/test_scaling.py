@@ -14,7 +14,7 @@ from panelmend.functions.calendar import MONTHS
 from panelmend.operators import impute, tables
 from panelmend.operators.joins import BROADCAST_BYTES_SETTING, join_profile, join_sparse, sift
 from panelmend.operators.panel import Panel
-from panelmend.operators.skew import SLICE_ROWS_SETTING, TASK_ROWS_SETTING, find_hot_keys, spread
+from panelmend.operators.skew import SLICE_ROWS_SETTING, TASK_ROWS_SETTING, find_hot_keys, measure_splits, spread
 from panelmend.plans.cleaning import queries as cleaning
 from panelmend.plans.cleaning.audit import change_log
 from panelmend.plans.cleaning.repair import clean_records
@@ -33,6 +33,7 @@ from tests.made_up import frame
 from tests.support import (
     assert_same_rows,
     bytes_shuffled_since,
+    count_jobs,
     lose_executor_storage,
     plan_of,
     settings,
@@ -139,6 +140,38 @@ def test_even_input_is_left_alone(spark):
     assert spread(even, "id") is even
 
 
+def test_rows_are_not_counted_if_a_whole_table_lies_in_even_files(spark, tmp_path):
+    folder = str(tmp_path / "rows")
+    spark.range(ROWS, numPartitions=2 * spark.sparkContext.defaultParallelism).write.parquet(folder)
+    even = spark.read.parquet(folder)
+    assert count_jobs(spark, lambda: spread(even, "id")) == 0
+    assert spread(even, "id") is even
+    assert count_jobs(spark, lambda: spread(even.where("id < 100"), "id")) > 0
+
+    spark.range(4 * ROWS, numPartitions=1).write.mode("append").parquet(folder)
+    uneven = spark.read.parquet(folder)
+    assert count_jobs(spark, lambda: spread(uneven, "id")) > 0
+
+
+@pytest.mark.parametrize("key", [["key"], ["key", "time"]], ids=["plain", "hashed"])
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_a_panel_counts_its_rows_and_finds_hot_keys_in_one_pass(wide_spark, key, hot_key):
+    rows = skewed_rows(wide_spark, hot_key, copies=True)
+    one_aggregation, storing_keyless_rows = 2, int(hot_key is None)
+    assert count_jobs(wide_spark, lambda: Panel.of(rows, key)) == one_aggregation + storing_keyless_rows
+    assert measure_splits(rows, key).n_rows == ROWS
+    hot = Panel.of(rows, key).hot_keys
+    assert rows.where(hot.is_hot).count() == ROWS // 3
+    assert hot.include_null == hot.only_null == (hot_key is None)
+
+
+@pytest.mark.parametrize("keys", [[], [None], ["a", "a", "", None]], ids=["empty", "null", "repeated"])
+def test_sampling_the_key_leaves_the_count_of_a_few_odd_rows_exact(any_spark, keys):
+    rows = frame(any_spark, [(key,) for key in keys], "split string")
+    assert measure_splits(rows, ["split"]) == measure_splits(rows)
+    assert measure_splits(rows).n_rows == len(keys)
+
+
 def test_the_whole_cleaning_shuffles_and_sorts_each_ordinary_row_once(any_spark, odd_folder):
     plan = plan_of(clean_records(read_records(any_spark, odd_folder)))
     assert re.findall(r"- Exchange (\w+)", plan) == ["hashpartitioning"]
