@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelmend.functions.rules import sentinel_to_null
 from panelmend.operators.joins import fits_broadcast, join_profile
+from panelmend.operators.names import quoted
 from panelmend.plans.refresh.silver import PANEL_TABLE
 from panelmend.plans.schema import CUSTOMER, SILVER_SCHEMAS
 from panelmend.session import setting
 from panelmend.sources.csv_files import MISSING_TOKENS, csv_scan
-from panelmend.sources.file_order import in_file_order, rescan_in_order, with_file_place
+from panelmend.sources.file_order import MAX_SEPARATE_SCANS, in_file_order, rescan_in_order, with_file_place
 from panelmend.sources.layers import BRONZE, QUARANTINE, RAW, SILVER, Format, layer_write
 from panelmend.sources.publishing import RELEASES, current_release, publish_tables
 from panelmend.sources.storage import has_entry, join_path, list_names, materialised, scratch_space
@@ -33,22 +37,15 @@ def erase_customers(customers: DataFrame, base: str, publish_uri: str) -> list[s
 
     # Spark would cut each file that is scanned on its own into a piece per core, and every rewrite multiply the files.
     whole_files = setting(spark, "spark.sql.files.minPartitionNum", "1")
-    with whole_files, scratch_space(spark), materialised(customers.toDF("_erased").dropna().distinct()) as listed:
+    with whole_files, scratch_space(spark), materialised(customers.toDF(CUSTOMER).dropna().distinct()) as listed:
         erasure, rewritten = _Erasure(listed), []
         for layer, name, file_format in tables:
             stored = _scan(spark, join_path(base, layer, name), file_format)
             if erasure.concerns(stored):
-                with materialised(erasure.others_in(stored, file_format), keep_on_error=True) as kept:
-                    layer_write(_in_order(kept, "parquet"), base, layer, name, file_format)
+                with erasure.copy_of_others(stored, file_format) as kept:
+                    layer_write(kept, base, layer, name, file_format)
                 rewritten.append(join_path(base, layer, name))
-        for _ in RELEASES:
-            if _needs_new_release(spark, erasure, publish_uri):
-                current = join_path(publish_uri, SILVER, current_release(spark, publish_uri))
-                published = {name: _scan(spark, join_path(current, name), "csv") for name in SILVER_SCHEMAS}
-                kept = {name: erasure.others_in(table, "csv") for name, table in published.items()}
-                publish_tables(kept, publish_uri)
-                rewritten.append(join_path(publish_uri, SILVER, current_release(spark, publish_uri)))
-    return rewritten
+        return rewritten + _erase_from_releases(spark, erasure, publish_uri)
 
 
 class _Erasure:
@@ -61,12 +58,27 @@ class _Erasure:
     def others_in(self, scan: DataFrame, file_format: Format) -> DataFrame:
         """The rows that stay, in their order. Only a list that is too long to broadcast makes them need a sort."""
         if self._is_small:
-            return self._join(_in_order(scan, file_format), "left_anti")
-        return in_file_order(self._join(with_file_place(scan), "left_anti"))
+            return self._unlisted(_in_order(scan, file_format))
+        return in_file_order(self._unlisted(with_file_place(scan)))
+
+    @contextmanager
+    def copy_of_others(self, scan: DataFrame, file_format: Format) -> Iterator[DataFrame]:
+        """As `others_in`, but read from a copy, so that the table itself can be replaced."""
+        if len(scan.inputFiles()) <= MAX_SEPARATE_SCANS:
+            with materialised(self.others_in(scan, file_format), keep_on_error=True) as kept:
+                yield _in_order(kept, "parquet")
+        else:
+            # A copy of so many files must be sorted when it is read, so it is not sorted before as well.
+            with materialised(self._unlisted(with_file_place(scan)), keep_on_error=True) as placed:
+                yield in_file_order(placed)
+
+    def _unlisted(self, table: DataFrame) -> DataFrame:
+        """Stacked files share one outer join, whereas Spark would plan and compile an anti join for each of them."""
+        return self._join(table, "left").where(F.col("_is_listed").isNull()).select(*map(quoted, table.columns))
 
     def _join(self, table: DataFrame, how: str) -> DataFrame:
-        named = table.withColumn("_erased", _customer_of(table))
-        return join_profile(named, self._listed, "_erased", how, self._is_small).drop("_erased")
+        named = table.withColumn(CUSTOMER, _customer_of(table))
+        return join_profile(named, self._listed.withColumn("_is_listed", F.lit(True)), CUSTOMER, how, self._is_small)
 
 
 def _customer_of(table: DataFrame) -> Column:
@@ -84,9 +96,28 @@ def _in_order(scan: DataFrame, file_format: Format) -> DataFrame:
     return rescan_in_order(scan, lambda file: _scan(scan.sparkSession, file, file_format, scan.schema))
 
 
-def _needs_new_release(spark: SparkSession, erasure: _Erasure, publish_uri: str) -> bool:
-    """Whether either release folder holds a listed customer, or an unfinished table that might."""
-    folders = [join_path(publish_uri, SILVER, release, name) for release in RELEASES for name in SILVER_SCHEMAS]
+def _erase_from_releases(spark: SparkSession, erasure: _Erasure, publish_uri: str) -> list[str]:
+    """A new release overwrites the spare folder, so it takes a second one, a plain copy, to overwrite the current."""
+    current = current_release(spark, publish_uri)
+    if current and _needs_new_release(spark, erasure, publish_uri, [current]):
+        rewrites = [erasure.others_in, _in_order]
+    elif _needs_new_release(spark, erasure, publish_uri, [release for release in RELEASES if release != current]):
+        rewrites = [_in_order]
+    else:
+        return []
+    folder, schemas, rewritten = join_path(publish_uri, SILVER, current), dict.fromkeys(SILVER_SCHEMAS), []
+    for rewrite in rewrites:
+        published = {name: _scan(spark, join_path(folder, name), "csv", schema) for name, schema in schemas.items()}
+        publish_tables({name: rewrite(table, "csv") for name, table in published.items()}, publish_uri)
+        schemas = {name: table.schema for name, table in published.items()}
+        folder = join_path(publish_uri, SILVER, current_release(spark, publish_uri))
+        rewritten.append(folder)
+    return rewritten
+
+
+def _needs_new_release(spark: SparkSession, erasure: _Erasure, publish_uri: str, releases: Sequence[str]) -> bool:
+    """Whether one of these release folders holds a listed customer, or an unfinished table that might."""
+    folders = [join_path(publish_uri, SILVER, release, name) for release in releases for name in SILVER_SCHEMAS]
     return any(
         not has_entry(spark, folder, "_SUCCESS") or erasure.concerns(_scan(spark, folder, "csv"))
         for folder in folders

@@ -18,7 +18,7 @@ from panelmend.cli import main
 from panelmend.plans import schema
 from panelmend.plans.inputs import read_banking, read_extracts
 from panelmend.plans.landing import downloads
-from panelmend.plans.refresh import silver
+from panelmend.plans.refresh import erasure, silver
 from panelmend.plans.refresh.daily import RefreshStopped, StageState, full_refresh
 from panelmend.plans.refresh.erasure import erase_customers
 from panelmend.plans.refresh.origins import CsvFolder, Extracts
@@ -26,6 +26,8 @@ from panelmend.plans.refresh.queries import sorted_panel_export
 from panelmend.plans.schema import BANKING_TABLE, PERSONAL_TABLE
 from panelmend.plans.statements import with_shared_tables
 from panelmend.session import METHOD_LIMIT_SETTING
+from panelmend.sources import file_order
+from panelmend.sources.csv_files import csv_sink
 from panelmend.sources.csv_lines import CsvLines
 from panelmend.sources.publishing import current_release, publish_tables
 from tests.made_up import frame
@@ -190,6 +192,68 @@ def test_erasure_rewrites_each_part_in_place_of_sorting_the_table(spark, tmp_pat
     assert [parts(folder) for folder in folders] == [stays] * len(folders)
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """The plan of every table that is written from now on."""
+    plans, frame_class = [], type(spark.range(0))
+    writer_of = frame_class.write.fget
+
+    def write(df):
+        plans.append(plan_of(df))
+        return writer_of(df)
+
+    monkeypatch.setattr(frame_class, "write", property(write))
+    return plans
+
+
+def store_parquet_layers(rows, base: Path) -> None:
+    for folder in (base / "bronze" / "panel", *[base / "silver" / name for name in schema.SILVER_SCHEMAS]):
+        rows.write.parquet(str(folder))
+
+
+def test_erasure_joins_each_table_once_however_many_files_and_releases_it_has(spark, tmp_path, written_plans):
+    rows = spark.range(40, numPartitions=4).select(F.col("id").cast("string").alias(schema.CUSTOMER))
+    out = tmp_path / "out"
+    store_parquet_layers(rows, tmp_path)
+    publish_tables(dict.fromkeys(schema.SILVER_SCHEMAS, rows), str(out))
+    erase_customers(frame(spark, [("3",)], "customer string"), str(tmp_path), str(out))
+    assert [plan.count("Join") for plan in written_plans if "Join" in plan] == [1] * 5
+    stays = [{schema.CUSTOMER: str(number)} for number in range(40) if number != 3]
+    assert [csv_rows(table) for table in out.glob("silver/*/dados_*")] == [stays] * 4
+
+
+def test_a_customer_who_is_only_in_the_previous_release_takes_one_new_release(spark, tmp_path):
+    gone, stays = (frame(spark, [(customer,)], f"{schema.CUSTOMER} string") for customer in ("gone", "stays"))
+    store_parquet_layers(stays, tmp_path)
+    for rows in (gone, stays):
+        publish_tables(dict.fromkeys(schema.SILVER_SCHEMAS, rows), str(tmp_path / "out"))
+    assert erase_customers(gone, str(tmp_path), str(tmp_path / "out")) == [str(tmp_path / "out" / "silver" / "blue")]
+    assert [csv_rows(table) for table in tmp_path.glob("out/silver/*/dados_*")] == [[{schema.CUSTOMER: "stays"}]] * 4
+
+
+@pytest.mark.parametrize("most_scans", [1, 400], ids=["many files", "few files"])
+def test_erasure_keeps_odd_rows_in_order_with_one_sort_at_most(
+    any_spark, tmp_path, monkeypatch, written_plans, most_scans
+):
+    for module in (erasure, file_order):
+        monkeypatch.setattr(module, "MAX_SEPARATE_SCANS", most_scans, raising=False)
+    customers = ["b", "gone", None, "NA", "gone ", "b", "gone", "a", "GONE"]
+    rows = [(customer, text) for customer in customers for text in (None, 'x,"y"\nz', 'x,"y"\nz')]
+    raw, emptied = tmp_path / "raw" / "train", tmp_path / "raw" / "test"
+    table = frame(any_spark, rows, "customer_id string, text string")
+    csv_sink(table.repartition(3), str(raw))
+    csv_sink(table.where("customer_id = 'gone'").repartition(3), str(emptied))
+    store_parquet_layers(frame(any_spark, [], f"{schema.CUSTOMER} string"), tmp_path)
+    stays = [row for row in csv_rows(raw) if row["customer_id"] != "gone"]
+
+    listed = frame(any_spark, [("gone",), ("gone",), ("NA",), ("",), (None,)], "customer string")
+    with settings(any_spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        rewritten = erase_customers(listed, str(tmp_path), str(tmp_path / "out"))
+    assert rewritten == [str(emptied), str(raw)]
+    assert (csv_rows(raw), csv_rows(emptied)) == (stays, [])
+    assert sum(plan.count("Exchange rangepartitioning") for plan in written_plans) <= len(rewritten)
+
+
 def test_the_command_line_lists_and_runs_queries(spark, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "score_dashboard" in capsys.readouterr().out
