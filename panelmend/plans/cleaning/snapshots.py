month_end_snapshots: clean each history once, not once a month

Symptom: Each record was repeated for every later month and all copies were sorted and cleaned, though only the last row of a month is kept.
Evidence: On 1,149,885 records the query took 1,923 CPU s/GB, sorted three times, spilled 119 MB, held 629 MB in its largest task and read 3,449,655 rows in 6 scans.
Fix: Ordinary histories take medians and modes from a window that runs through the row's month, with the same cleaning rules and no repeated rows. Hot keys are still sliced and repeated; that path was not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2334 -> 1684 s, shuffle 3.76 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 3.07 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 319 -> 285 MB; at 6 GB of input CPU 11331 -> 7483 s, shuffle 23.11 -> 22.69 GB, spill 0.00 -> 0.00 GB, read 19.22 -> 18.33 GB, longest task 45 -> 47 s, peak JVM execution memory of a task 671 -> 570 MB; with hot keys, at 1 GB of input CPU 2672 -> 2314 s, shuffle 7.52 -> 7.33 GB, spill 0.00 -> 0.00 GB, read 6.47 -> 6.16 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -2,43 +2,95 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmend.functions.calendar import MONTHS
 from panelmend.functions.rules import ordered_category
-from panelmend.operators.history import History
+from panelmend.operators.history import History, Rule
+from panelmend.operators.impute import forward_fill
 from panelmend.operators.panel import Panel
+from panelmend.operators.tables import union_by_name
 from panelmend.plans.cleaning.repair import CALENDAR_RULES, apply_row_rules, read_cells
 from panelmend.plans.inputs import with_month_no
-from panelmend.plans.schema import BANKING_COLUMNS, CALENDAR_ORDER, ROW_ID, SCORE_CLASSES
+from panelmend.plans.schema import BANKING_COLUMNS, CALENDAR_ORDER, LATE_PAYMENTS, ROW_ID, SCORE_CLASSES
 
 
 def snapshots(records: DataFrame) -> DataFrame:
     """Each customer's last record of each month, cleaned from that month and earlier ones only.
 
     `n_rows_known` counts the rows behind it, and `next_score` is the last known class of the following month. Rows
-    without a customer or a calendar month play no part. A row is repeated for the later months that can see it only
-    after the shuffle, and its cells are read before.
+    without a customer or a calendar month play no part. Ordinary histories are cleaned once, with running figures.
+    Medians and modes cannot run on across the slices of a hot key, so its rows are repeated for each later month.
     """
     used = with_month_no(records.where(F.col("customer_id").isNotNull() & F.col("month_name").isin(*MONTHS)))
-    rules = {column: rule for column, rule in CALENDAR_RULES.items() if column in BANKING_COLUMNS}
+    rules = {column: _month_end_rule(column) for column in CALENDAR_RULES if column in BANKING_COLUMNS}
     rules |= {"n_rows_known": lambda _, known: known.position(), "n_rows": lambda _, known: known.whole(F.count("*"))}
-    known = (
+    panel = (
         Panel.of(used, "customer_id", CALENDAR_ORDER, fan_out=len(MONTHS) // 2)
         .with_columns({"label": ordered_category(F.col("credit_score"), SCORE_CLASSES)})
         .map_rows(partial(read_cells, BANKING_COLUMNS))
-        .derive(lambda history: _months_with_rows(history) | _next_score(history))
-        .map_rows(_once_per_later_month)
-        .split_by("as_of")
-        .transform(rules)
     )
-    last_rows = apply_row_rules(known.to_df().where(F.col("n_rows_known") == F.col("n_rows")), BANKING_COLUMNS)
+    running_rules = {column: _ThroughMonth.applied_to(rule) for column, rule in rules.items()}
+    parts = [replace(panel, sliced=None).transform(running_rules).derive(_next_score)]
+    if panel.sliced is not None:
+        hot = replace(panel, ordinary=None).derive(lambda history: _months_with_rows(history) | _next_score(history))
+        parts.append(hot.map_rows(_once_per_later_month).split_by("as_of").transform(rules))
+    known = union_by_name(part.to_df() for part in parts)
+    last_rows = apply_row_rules(known.where(F.col("n_rows_known") == F.col("n_rows")), BANKING_COLUMNS)
     return last_rows.select(*ROW_ID, "month_no", *BANKING_COLUMNS, "n_rows_known", "next_score")
 
 
+@dataclass(frozen=True)
+class _View:
+    """Answers some questions about a history in its own way, and passes the others on."""
+
+    history: History
+
+    def __getattr__(self, question: str) -> Callable[..., Column]:
+        return getattr(self.history, question)
+
+    @classmethod
+    def applied_to(cls, rule: Rule) -> Rule:
+        return lambda value, history: rule(value, cls(history))
+
+
+class _ThroughMonth(_View):
+    """Figures over the whole history end with the row's month. Spark works them out once for all rows of a month."""
+
+    def whole(self, aggregate: Column) -> Column:
+        by_month = Window.partitionBy("customer_id").orderBy(F.asc_nulls_last("month_no"))
+        return aggregate.over(by_month.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+
+    def median(self, value: Column) -> Column:
+        # This is what `F.median` computes, but Spark refuses that name in an ordered window.
+        return self.whole(F.percentile(value.cast("double"), 0.5))
+
+    def mode(self, value: Column) -> Column:
+        return self.whole(F.mode(value, deterministic=True))
+
+
+class _AsLastRow(_View):
+    """No value follows the row."""
+
+    def next(self, value: Column) -> Column:
+        return F.when(F.lit(False), value)
+
+
+def _month_end_rule(column: str) -> Rule:
+    """The column's cleaning rule, for the last row of a month."""
+    return _late_payments_so_far if column == LATE_PAYMENTS else _AsLastRow.applied_to(CALENDAR_RULES[column])
+
+
+def _late_payments_so_far(late: Column, history: History) -> Column:
+    """Leading gaps enter the median with the first known count, so this rule must look ahead, once there is one."""
+    return F.when(forward_fill(late, history).isNotNull(), CALENDAR_RULES[LATE_PAYMENTS](late, history)).otherwise(0)
+
+
 def _months_with_rows(history: History) -> dict[str, Column]:
     return {"months": history.whole(F.bit_or(F.expr("shiftleft(1, month_no)")))}
 

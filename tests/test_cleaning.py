@@ -13,10 +13,12 @@ from panelmend.plans.inputs import read_records
 from panelmend.plans.refresh.silver import silver_tables
 from panelmend.plans.schema import (
     AGE,
+    BALANCE,
     BANKING_COLUMNS,
     CREDIT_HISTORY,
     CUSTOMER,
     INSTALMENT,
+    LATE_PAYMENTS,
     PANEL_NAMES,
     PANEL_SCHEMA,
     PERSONAL_TABLE,
@@ -27,7 +29,7 @@ from panelmend.plans.schema import (
 from panelmend.plans.statements import with_shared_tables
 from tests import made_up
 from tests.made_up import frame
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plan_of, run_sql
 
 RECORD_COLUMNS = "src string, row_no long, " + ", ".join(f"{column} string" for column in RAW_COLUMNS)
 
@@ -204,3 +206,35 @@ def test_a_snapshot_is_the_cleaning_of_the_months_so_far(any_spark, odd_folder,
             n_known, cells = sum(other[CUSTOMER] == customer for other in panel), map(row.get, BANKING_COLUMNS)
             expected.append((row["src"], row["row_no"], month_no, *cells, n_known, scores.get(customer)))
     assert_same_rows(snapshots(read_records(any_spark, odd_folder)), expected)
+
+
+def test_snapshots_of_ordinary_histories_sort_each_row_once_and_repeat_none(spark, odd_folder):
+    plan = plan_of(snapshots(read_records(spark, odd_folder)))
+    assert "Generate" not in plan
+    assert plan.count("- Sort ") == plan.count("- Exchange ") == 1
+
+
+def test_snapshots_of_gaps_and_repeated_rows_take_nothing_from_later_months(spark):
+    cells = ("num_of_delayed_payment", "monthly_inhand_salary", "credit_history_age", "monthly_balance")
+    rows = [
+        (1, "a", "January", None, None, None, None),
+        (1, "a", "January", None, None, None, None),
+        (2, "a", "February", "4", "100", "1 Years and 0 Months", "10"),
+        (3, "a", "April", "20", None, None, "30"),
+        (4, "a", "April", "20", None, "", None),
+        (5, "a", "May", "99", "200", "2 Years and 0 Months", "90"),
+        (6, "a", None, "1", "1", None, "1"),
+        (7, None, "May", "1", "1", None, "1"),
+        (8, "", "May", None, None, None, None),
+    ]
+    named = [dict(zip(("row_no", "customer_id", "month_name", *cells), row)) for row in rows]
+    raw = frame(spark, [("train", row["row_no"], *map(row.get, RAW_COLUMNS)) for row in named], RECORD_COLUMNS)
+    expected = [
+        ("a", 1, 2, 0, None, None, 0.0),
+        ("a", 2, 3, 4, 100.0, 12, 10.0),
+        ("a", 4, 5, 20, 100.0, 12, 20.0),
+        ("a", 5, 6, 4, 200.0, 24, 90.0),
+        ("", 5, 1, 0, None, None, 0.0),
+    ]
+    columns = (CUSTOMER, "month_no", "n_rows_known", LATE_PAYMENTS, SALARY, CREDIT_HISTORY, BALANCE)
+    assert_same_rows(snapshots(raw).select(*columns), expected)
